@@ -21,9 +21,9 @@ from tickmart.dates import calendar_through
 from tickmart.functions.numbers import exact_sum
 from tickmart.functions.times import parse_date
 from tickmart.jobs.warehouse import Outcome, Warehouse
-from tickmart.models import marts
 from tickmart.models.lineage import LAYERS, Models
-from tickmart.models.metrics import COIN_DAYS, ROLLING_ROWS, rolling_average
+from tickmart.models.marts import dim_coin
+from tickmart.models.metrics import COIN_DAYS, ROLLING_ROWS
 from tickmart.operators.selection import top_per_key
 from tickmart.quality.checks import quality_report
 from tickmart.quality.suite import WAREHOUSE_CHECKS
@@ -107,6 +107,13 @@ def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> Outcome
     return warehouse.finish_run("checks", report, failures)
 
 
+def check_warehouse(warehouse: Warehouse, pair_coins: DataFrame) -> Outcome:
+    """Run all checks on the marts as they are stored and on the models below them."""
+    models = warehouse.models(pair_coins, calendar_through()).pinned().by_name()
+    stored = {name: table.read() for name, table in warehouse.marts.items()}
+    return run_checks(warehouse, models | stored)
+
+
 def refresh_marts(
     warehouse: Warehouse, pair_coins: DataFrame, today: date | None = None
 ) -> list[date]:
@@ -129,9 +136,10 @@ def refresh_marts(
         _coin_days(warehouse).overwrite_folders(arrivals.coin_days)
     coin_days, days = _coin_days(warehouse).read(), sorted({row.dt for row in changes})
     _write_dimensions(warehouse, models, coin_days)
+    fact = warehouse.marts["fact_trades"]
     if days:
-        _upsert_facts(warehouse.marts["fact_trades"], models, coin_days, since=days[0])
-    _register_marts(warehouse)
+        _upsert_facts(fact, models, coin_days, since=days[0])
+    fact.register(warehouse.schema_name("marts"), "fact_trades")
     built_days.overwrite(raw_days)
     log.info("refreshed the marts for %d changed days", len(days))
     return days
@@ -165,31 +173,19 @@ def _raw_days(models: Models) -> DataFrame:
 
 
 def _rebuild_tables(warehouse: Warehouse, models: Models) -> None:
-    built_days, fact = _built_days(warehouse), warehouse.marts["fact_trades"]
+    built_days = _built_days(warehouse)
     built_days.overwrite(literal_table(warehouse.spark, _BUILT_DAYS))
     _coin_days(warehouse).overwrite(models.coin_days)
     _write_dimensions(warehouse, models, models.stage_markets)
-    fact.recover()
-    fact.overwrite(_facts(models, models.coin_days))
-    _register_marts(warehouse)
+    warehouse.rebuild_mart("fact_trades", models.fact_trades)
     built_days.overwrite(_raw_days(models))
 
 
 def _write_dimensions(warehouse: Warehouse, models: Models, coin_days: DataFrame) -> None:
     """Dimensions go before the fact, so that every key in it resolves."""
-    warehouse.marts["dim_coin"].overwrite(marts.dim_coin(coin_days))
-    warehouse.marts["dim_date"].overwrite(models.dim_date)
-    warehouse.marts["dim_sentiment"].overwrite(models.dim_sentiment)
-
-
-def _register_marts(warehouse: Warehouse) -> None:
-    for name, table in warehouse.marts.items():
-        table.register(warehouse.schema_name("marts"), name)
-
-
-def _facts(models: Models, coin_days: DataFrame) -> DataFrame:
-    metrics = rolling_average(coin_days)
-    return marts.dated_facts(metrics, models.dim_sentiment, models.calendar, models.built_at)
+    warehouse.rebuild_mart("dim_coin", dim_coin(coin_days))
+    warehouse.rebuild_mart("dim_date", models.dim_date)
+    warehouse.rebuild_mart("dim_sentiment", models.dim_sentiment)
 
 
 def _upsert_facts(fact: ParquetTable, models: Models, coin_days: DataFrame, since: date) -> None:
@@ -199,6 +195,6 @@ def _upsert_facts(fact: ParquetTable, models: Models, coin_days: DataFrame, sinc
     closes = coin_days.where(~is_recent).select("coin_id", "market_date", "close_price")
     lead_in = top_per_key(closes, ["coin_id"], [F.desc("market_date")], ROLLING_ROWS - 1)
     history = coin_days.where(is_recent).unionByName(lead_in, allowMissingColumns=True)
-    wanted = _facts(models, history).where(is_recent).drop("loaded_at")
+    wanted = models.facts_from(history).where(is_recent).drop("loaded_at")
     differing = checkpoint(wanted.subtract(fact.read().where(is_recent).drop("loaded_at")))
     fact.upsert(differing.withColumn("loaded_at", F.lit(models.built_at)), ["trade_id"])

@@ -31,7 +31,13 @@ from tickmart.sources.schemas import RAW_MARKETS, RAW_SENTIMENT, RAW_TRADES, Sch
 
 log = logging.getLogger(__name__)
 
-_RUNS = {"job": "string", "finished_at": "timestamp", "status": "string", "failures": "string"}
+_RUNS = {
+    "job": "string",
+    "finished_at": "timestamp",
+    "status": "string",
+    "failures": "string",
+    "run": "string",
+}
 
 
 @dataclass(frozen=True)
@@ -103,18 +109,18 @@ class Warehouse:
     @cached_property
     def marts(self) -> dict[str, ParquetTable]:
         """The four tables of the star schema."""
-        fact = FACT_TRADES | {"market_date": "date"}
+        fact = self.table("marts/fact_trades", FACT_TRADES, partition_by=["market_date"])
         return {
             "dim_coin": self.table("marts/dim_coin", DIM_COIN),
             "dim_date": self.table("marts/dim_date", DIM_DATE),
             "dim_sentiment": self.table("marts/dim_sentiment", DIM_SENTIMENT),
-            "fact_trades": self.table("marts/fact_trades", fact, partition_by=["market_date"]),
+            "fact_trades": fact,
         }
 
     @cached_property
     def runs(self) -> ParquetTable:
-        """One row per finished job that can fail in part."""
-        return self.table("state/runs", _RUNS)
+        """The log of runs. Each has a folder of its own, so jobs can finish at the same time."""
+        return self.table("state/runs", _RUNS, partition_by=["run"])
 
     def schema_name(self, layer: str) -> str:
         """The catalog schema of the ``raw`` or ``marts`` layer."""
@@ -125,6 +131,13 @@ class Warehouse:
         for source in sources or self.raw:
             self.raw[source].register(self.schema_name("raw"), source)
 
+    def rebuild_mart(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table of the star schema, and return it as the catalog now has it."""
+        table, schema = self.marts[name], self.schema_name("marts")
+        table.overwrite(rows)
+        table.register(schema, name)
+        return self.spark.table(f"{schema}.{name}")
+
     def models(self, pair_coins: DataFrame, calendar: DateRange) -> Models:
         """The lazy models over the files that the raw tables have now."""
         trades, markets, sentiment = (table.read() for table in self.raw.values())
@@ -132,7 +145,7 @@ class Warehouse:
 
     def set_aside(self, kind: str, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Write rows to the quarantine and read them back. A repeated ``run`` is replaced."""
-        run = run or unique_name(f"at_{datetime.now(UTC):%Y%m%dT%H%M%S}")
+        run = run or _new_run_name()
         folder = literal_table(self.spark, {"run": "string"}, [[run]])
         schema = dict(rows.dtypes + folder.dtypes)
         table = self.table(f"quarantine/{kind}", schema, partition_by=["run"])
@@ -143,6 +156,11 @@ class Warehouse:
         """Log the end of a job, marking it failed if it has any ``failures``."""
         for failure in failures:
             log.warning("%s: %s", job, failure)
-        row = (job, datetime.now(UTC), "failed" if failures else "succeeded", "; ".join(failures))
-        self.runs.append(literal_table(self.spark, _RUNS, [row]))
+        status = "failed" if failures else "succeeded"
+        row = (job, datetime.now(UTC), status, "; ".join(failures), _new_run_name())
+        self.runs.overwrite_folders(literal_table(self.spark, _RUNS, [row]))
         return Outcome(report, failures)
+
+
+def _new_run_name() -> str:
+    return unique_name(f"at_{datetime.now(UTC):%Y%m%dT%H%M%S}")

@@ -70,15 +70,18 @@ class Models:
 
     @cached_property
     def fact_trades(self) -> DataFrame:
-        return marts.fact_trades(
-            self.coin_daily_metrics, self.dim_sentiment, self.calendar, self.built_at
-        )
+        return self.facts_from(self.coin_days)
 
     @cached_property
     def fact_days(self) -> DataFrame:
         """The fact's rows under their natural key, ``coin_id`` and ``market_date``."""
         return self.coin_daily_metrics.where(self.calendar.contains("market_date"))
 
+    def facts_from(self, coin_days: DataFrame) -> DataFrame:
+        """The fact rows of any set of coin-days."""
+        averaged = metrics.rolling_average(coin_days)
+        return marts.fact_trades(averaged, self.dim_sentiment, self.calendar, self.built_at)
+
     def by_name(self) -> dict[str, DataFrame]:
         """All nine models, in build order."""
         return {name: getattr(self, name) for names in LAYERS.values() for name in names}

@@ -33,6 +33,7 @@ FACT_TRADES = {
     "sentiment_key": "string",
     **MEASURES,
     "loaded_at": "timestamp",
+    "market_date": "date",
 }
 DIM_COIN = {
     "coin_key": "string",
@@ -108,19 +109,15 @@ def lookup_sentiment_key(metrics: DataFrame, sentiment: DataFrame) -> DataFrame:
     return metrics.join(F.broadcast(keys), "market_date", "left")
 
 
-def dated_facts(
-    metrics: DataFrame, sentiment: DataFrame, calendar: DateRange, loaded_at: datetime
-) -> DataFrame:
-    """The fact rows with their ``market_date``, by which the stored table is partitioned."""
-    keyed = lookup_sentiment_key(lookup_required_keys(metrics, calendar), sentiment)
-    return keyed.withColumn("loaded_at", F.lit(loaded_at)).select(*FACT_TRADES, "market_date")
-
-
 def fact_trades(
     metrics: DataFrame, sentiment: DataFrame, calendar: DateRange, loaded_at: datetime
 ) -> DataFrame:
-    """One row per coin and calendar day. Earlier days only feed the rolling average."""
-    return dated_facts(metrics, sentiment, calendar, loaded_at).drop("market_date")
+    """One row per coin and calendar day. Earlier days only feed the rolling average.
+
+    Rows keep their ``market_date``, by which the stored table is split into folders.
+    """
+    keyed = lookup_sentiment_key(lookup_required_keys(metrics, calendar), sentiment)
+    return keyed.withColumn("loaded_at", F.lit(loaded_at)).select(*FACT_TRADES)
 
 
 def star_join(

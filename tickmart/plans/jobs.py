@@ -116,5 +116,6 @@ def _land(spark: SparkSession, folder: str, source: str) -> DataFrame:
 
 def _land_and_load(spark: SparkSession, folder: str, source: str) -> DataFrame:
     warehouse = _holding(spark, folder, source)
-    daily.daily_ingest_run(warehouse, read_responses(spark, folder, source))
+    daily.land_once(warehouse, source, read_responses(spark, folder, source)[source])
+    daily.load_daily_once(warehouse, source)
     return warehouse.raw[source].read().drop("dt")

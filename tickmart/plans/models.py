@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.dates import calendar_through
+from tickmart.jobs.warehouse import Warehouse
 from tickmart.models import dashboard, marts, metrics
 from tickmart.plans.inputs import (
     REPORTING_DATE,
@@ -48,18 +49,19 @@ def coin_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_coin(spark: SparkSession, folder: str) -> DataFrame:
-    """The coin dimension."""
-    return marts.dim_coin(read_markets(spark, folder))
+    """Rebuild the coin dimension, and read it back."""
+    return _rebuilt(spark, "dim_coin", marts.dim_coin(read_markets(spark, folder)))
 
 
 def dim_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The sentiment dimension."""
-    return marts.dim_sentiment(read_sentiment(spark, folder))
+    """Rebuild the sentiment dimension, and read it back."""
+    return _rebuilt(spark, "dim_sentiment", marts.dim_sentiment(read_sentiment(spark, folder)))
 
 
 def fact_trades(spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> DataFrame:
-    """The daily fact table."""
-    return read_models(spark, folder, today).fact_trades
+    """Rebuild the daily fact table, and read it back."""
+    fact = read_models(spark, folder, today).fact_trades
+    return _rebuilt(spark, "fact_trades", fact).drop("market_date")
 
 
 def star_join(spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> DataFrame:
@@ -77,7 +79,7 @@ def price_over_time(spark: SparkSession, folder: str, today: date = REPORTING_DA
 
 def sentiment_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Chart: the daily sentiment score."""
-    return dashboard.sentiment_over_time(dim_sentiment(spark, folder))
+    return dashboard.sentiment_over_time(marts.dim_sentiment(read_sentiment(spark, folder)))
 
 
 def volume_by_coin(spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> DataFrame:
@@ -99,3 +101,7 @@ def market_cap_share(spark: SparkSession, folder: str, today: date = REPORTING_D
     snapshots, calendar = read_markets(spark, folder), calendar_through(today)
     caps, dates = marts.lookup_required_keys(snapshots, calendar), marts.dim_date(spark, calendar)
     return dashboard.market_cap_share(caps, marts.dim_coin(snapshots), dates)
+
+
+def _rebuilt(spark: SparkSession, mart: str, rows: DataFrame) -> DataFrame:
+    return Warehouse.scratch(spark).rebuild_mart(mart, rows)

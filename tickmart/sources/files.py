@@ -16,6 +16,14 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and, if it is relative, the working folder."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def any_match(self, pattern: str) -> bool:
+        """Whether any path matches a pattern with ``*`` wildcards."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it is absent."""
         if not self.exists(folder):

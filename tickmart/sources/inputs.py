@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmart.sources.files import Files
 from tickmart.sources.schemas import INPUT_TABLES, PAIR_COINS, Schema, ddl
 
 # The pairs that are tracked when no mapping table is given, each with its coin.
@@ -41,8 +42,10 @@ def stream_table(
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def default_pair_coins(spark: SparkSession) -> DataFrame:
-    """The default mapping from pairs to coins as a ``pair_coins`` table."""
+def read_pair_coins(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's mapping from pairs to coins, or the default one if it has none."""
+    if Files(spark, folder).exists(f"{folder}/pair_coins.parquet"):
+        return read_table(spark, folder, "pair_coins")
     return literal_table(spark, PAIR_COINS, DEFAULT_PAIR_COINS.items())
 
 

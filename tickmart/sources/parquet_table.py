@@ -22,6 +22,7 @@ from tickmart.sources.inputs import literal_table
 from tickmart.sources.schemas import Schema, ddl
 
 _READY, _APPLIED = "_READY", "_APPLIED"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -50,7 +51,10 @@ class ParquetTable:
         return self._scan([self.path] if self._files.exists(self.path) else [])
 
     def read_folders(self, touched: DataFrame) -> DataFrame:
-        """The rows of the folders that ``touched`` names. Other folders are not even listed."""
+        """The rows of the folders that ``touched`` names by some or all partition columns.
+
+        The files of other folders are not even listed.
+        """
         return self._scan(self._existing_folders(touched))
 
     def append(self, rows: DataFrame) -> None:
@@ -63,6 +67,7 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
+        self.recover()
         self._write(self._conform(rows), "overwrite", "static")
 
     def overwrite_folders(self, rows: DataFrame) -> None:
@@ -113,12 +118,13 @@ class ParquetTable:
     def register(self, database: str, name: str) -> None:
         """Create the schema and the table in the catalog if absent, and announce new files."""
         self._files.make_folder(self.path)
-        table, parent = f"`{database}`.`{name}`", self.path.rpartition("/")[0]
+        location = self._files.absolute(self.path)
+        table, parent = f"`{database}`.`{name}`", location.rpartition("/")[0]
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{database}` LOCATION {_quoted(parent)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({ddl(self.schema)}) "
-            f"USING parquet {layout} LOCATION {_quoted(self.path)}"
+            f"USING parquet {layout} LOCATION {_quoted(location)}"
         )
         if self.partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
@@ -156,9 +162,14 @@ class ParquetTable:
             return []
         if not self.partition_by:
             return [self.path]
-        keys = self._with_derived(touched).select(*self.partition_by).distinct().collect()
-        folders = ("/".join([self.path, *map(_folder_name, self.partition_by, key)]) for key in keys)
-        return [folder for folder in folders if self._files.exists(folder)]
+        named = [column for column in self.partition_by if column in touched.columns]
+        folders = (self._folder(key.asDict()) for key in touched.select(named).distinct().collect())
+        return [folder for folder in folders if self._files.any_match(folder)]
+
+    def _folder(self, key: Mapping[str, object]) -> str:
+        values = ((column, key.get(column, "*")) for column in self.partition_by)
+        names = (f"{column}={_NULL_FOLDER if value is None else value}" for column, value in values)
+        return "/".join([self.path, *names])
 
     def _rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         self.recover()
@@ -192,9 +203,5 @@ class ParquetTable:
             writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
-def _folder_name(column: str, value: object) -> str:
-    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

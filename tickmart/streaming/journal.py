@@ -43,7 +43,7 @@ class TickJournal:
 
     def record(self, ticks: DataFrame) -> DataFrame:
         """Add the ticks, and return all rows of the shards that they fall into."""
-        ticks = ticks.withColumn("shard", self.shard)
+        ticks = ticks.withColumns({"shard": self.shard, **self.table.derived})
         self.table.append(ticks)
         # At most 24 values per touched folder. As literals they let the scan skip row groups.
         shards = [row.shard for row in ticks.select("shard").distinct().collect()]

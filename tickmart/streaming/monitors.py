@@ -125,7 +125,8 @@ class FeedHealth(StreamJob):
         self.table = warehouse.table(f"live/{self.name}", schema, **layout)
 
     def flush(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._count(batch).withColumn("batch_id", F.lit(batch_id))) as parts:
+        labels = {"batch_id": F.lit(batch_id), **self.parts.derived}
+        with cached(self._count(batch).withColumns(labels)) as parts:
             self.parts.upsert(parts, ["batch_id"])
             figures = (
                 self.parts.read_folders(parts)
