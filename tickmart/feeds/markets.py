@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.feeds.responses import transport_fault, with_document
+from tickmart.feeds.responses import transport_fault
 from tickmart.functions import payloads
+from tickmart.functions.numbers import finite
 from tickmart.functions.times import to_iso
 from tickmart.operators.selection import compute_once
 from tickmart.sources.schemas import RAW_MARKETS
@@ -28,6 +29,10 @@ _KEYS = {
     "total_supply": "total_supply",
     "last_updated": "last_updated",
 }
+_COIN = ", ".join(
+    f"{key} {'double' if RAW_MARKETS[name] == 'double' else 'variant'}"
+    for name, key in _KEYS.items()
+)
 
 
 def scan_market_payloads(responses: DataFrame) -> DataFrame:
@@ -35,14 +40,15 @@ def scan_market_payloads(responses: DataFrame) -> DataFrame:
 
     One record without an id, symbol or name makes the whole response unusable.
     """
-    pages = with_document(responses).withColumn("coins", payloads.as_array("document"))
+    pages = payloads.with_document(responses, "body", f"array<struct<{_COIN}>>")
+    pages = pages.withColumnRenamed("document", "coins")
     reason = (
         transport_fault()
         .when(F.col("coins").isNull(), "body is not a JSON array")
         .when(F.size("coins") == 0, "body lists no coins")
-        .when(F.exists("coins", _lacks_identity), "a record has no id, symbol or name")
+        .when(~F.forall("coins", _has_identity), "a record has no id, symbol or name")
     )
-    return compute_once(pages, reason=reason).drop("document")
+    return compute_once(pages, reason=reason).drop("is_json")
 
 
 def coin_rows(pages: DataFrame) -> DataFrame:
@@ -80,10 +86,14 @@ def _usable_pages(responses: DataFrame) -> DataFrame:
 
 
 def _field(coin: Column, name: str) -> Column:
-    value, sql_type = payloads.member(coin, f".{_KEYS[name]}"), RAW_MARKETS[name]
-    return payloads.as_string(value) if sql_type == "string" else payloads.as_number(value, sql_type)
+    value, sql_type = coin[_KEYS[name]], RAW_MARKETS[name]
+    if sql_type == "double":
+        return finite(value)
+    if sql_type == "string":
+        return payloads.as_string(value)
+    return payloads.as_whole_number(value, sql_type)
 
 
-def _lacks_identity(coin: Column) -> Column:
-    coin_id, symbol, name = (_field(coin, column) for column in ("coin_id", "symbol", "name"))
-    return coin_id.isNull() | symbol.isNull() | name.isNull()
+def _has_identity(coin: Column) -> Column:
+    has_id, has_symbol, has_name = (payloads.is_string(coin[key]) for key in ("id", "symbol", "name"))
+    return has_id & has_symbol & has_name

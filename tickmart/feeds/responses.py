@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickmart.functions import payloads
-from tickmart.operators.selection import compute_once
-
 HTTP_OK = 200
 
 
-def with_document(responses: DataFrame) -> DataFrame:
-    """Add the parsed body as ``document``; null if it is not valid JSON."""
-    payloads.accept_repeated_keys(responses.sparkSession)
-    return compute_once(responses, document=payloads.parse_document("body"))
-
-
 def transport_fault() -> Column:
     """An open ``when`` chain that names why a response has no document worth reading."""
     status = F.col("http_status")
     return (
         F.when(status.isNull(), "request timed out")
         .when(status != HTTP_OK, F.concat(F.lit("HTTP status "), status))
-        .when(F.col("document").isNull(), "body is not valid JSON")
+        .when(~F.col("is_json"), "body is not valid JSON")
     )

@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.feeds.responses import transport_fault, with_document
+from tickmart.feeds.responses import transport_fault
 from tickmart.functions import payloads
 from tickmart.functions.times import SECOND_MS, epoch_date, epoch_to_iso, to_iso
 from tickmart.operators.selection import compute_once, earliest_per_key, latest_per_key
 from tickmart.sources.schemas import RAW_SENTIMENT
 
+_ENVELOPE = "struct<data array<variant>, metadata struct<error string>>"
+
 
 def scan_sentiment_payloads(responses: DataFrame) -> DataFrame:
     """Every response with its valid ``records`` and a ``reason``, which is null if it is usable.
 
     A response that reports an error is unusable even if it carries data.
     """
-    history = payloads.as_array(payloads.member("document", ".data"))
+    documents = payloads.with_document(responses, "body", _ENVELOPE)
+    history, error = F.col("document.data"), F.col("document.metadata.error")
     records = F.filter(F.transform(history, _read_record), _is_complete)
-    error = payloads.member("document", ".metadata.error").try_cast("string")
     reason = (
         transport_fault()
         .when(error != "", F.concat(F.lit("feed error: "), error))
         .when(history.isNull(), "body has no data array")
     )
-    return compute_once(with_document(responses), records=records, reason=reason).drop("document")
+    return compute_once(documents, records=records, reason=reason).drop("document", "is_json")
 
 
 def normalize_sentiment(responses: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def _records(responses: DataFrame) -> DataFrame:
 
 def _read_record(record: Column, position: Column) -> Column:
     def text(key: str) -> Column:
-        return payloads.as_string(payloads.member(record, f".{key}"))
+        return payloads.as_string(payloads.member(record, key))
 
     def digits(key: str, most: int) -> Column:
         return F.when(text(key).rlike(rf"^\d{{1,{most}}}\z"), text(key).try_cast("bigint"))

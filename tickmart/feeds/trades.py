@@ -10,15 +10,18 @@ from tickmart.functions.times import epoch_to_iso, is_epoch_ms, to_epoch_ms, to_
 from tickmart.operators.selection import compute_once
 from tickmart.sources.schemas import RAW_TRADES, TRADE_MESSAGES
 
-# Raw column: the message key that holds it, how it is read, and what the key must be.
+# Raw column: the message key that holds it, the type it is read as, and what it must be.
 _FIELDS = {
-    "trade_id": ("t", payloads.as_integer, "a 64-bit integer"),
-    "symbol": ("s", payloads.as_string, "a string"),
-    "price": ("p", payloads.as_amount, "a finite decimal number"),
-    "quantity": ("q", payloads.as_amount, "a finite decimal number"),
-    "trade_time_ms": ("T", payloads.as_integer, "a 64-bit integer"),
-    "is_buyer_maker": ("m", payloads.as_boolean, "a boolean"),
+    "trade_id": ("t", "bigint", "a 64-bit integer"),
+    "symbol": ("s", "variant", "a string"),
+    "price": ("p", "string", "a finite decimal number"),
+    "quantity": ("q", "string", "a finite decimal number"),
+    "trade_time_ms": ("T", "bigint", "a 64-bit integer"),
+    "is_buyer_maker": ("m", "boolean", "a boolean"),
 }
+_BY_KEY = ", ".join(f"{key} {sql_type}" for key, sql_type, _ in _FIELDS.values())
+_BY_COLUMN = ", ".join(f"{name} {sql_type}" for name, (_, sql_type, _) in _FIELDS.items())
+_MESSAGE = "struct<data struct<{0}>, {0}>"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -26,18 +29,24 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     The trade is the payload's ``data`` member if there is one, or else the payload itself.
     """
-    payloads.accept_repeated_keys(messages.sparkSession)
-    documents = compute_once(messages, document=payloads.parse_document("payload"))
-    trades = documents.withColumn(
-        "trade", F.coalesce(payloads.member("document", ".data"), "document")
+    # Keys that differ only by case cannot be selected by name, so a cast renames them by position.
+    documents = payloads.with_document(messages, "payload", _MESSAGE.format(_BY_KEY)).withColumn(
+        "document", F.col("document").cast(_MESSAGE.format(_BY_COLUMN))
     )
-    fields = trades.withColumns(
-        {name: read(payloads.member("trade", f".{key}")) for name, (key, read, _) in _FIELDS.items()}
+    is_bare = ~F.array_contains(F.json_object_keys("payload"), "data")
+    trade = F.coalesce("document.data", F.when(is_bare, F.col("document").dropFields("data")))
+    fields = documents.withColumn("trade", trade).withColumns(
+        {name: F.col(f"trade.{name}") for name in _FIELDS}
+        | {
+            "symbol": payloads.as_string("trade.symbol"),
+            "price": payloads.as_amount("trade.price"),
+            "quantity": payloads.as_amount("trade.quantity"),
+        }
     )
     reason = (
         F.when(F.zeroifnull(F.octet_length("payload")) == 0, "payload is empty")
-        .when(F.col("document").isNull(), "payload is not valid JSON")
-        .when(~payloads.is_object("trade"), "trade is not a JSON object")
+        .when(~F.col("is_json"), "payload is not valid JSON")
+        .when(F.col("trade").isNull(), "trade is not a JSON object")
     )
     for name, (key, _, expected) in _FIELDS.items():
         reason = reason.when(F.col(name).isNull(), f"'{key}' is missing or not {expected}")

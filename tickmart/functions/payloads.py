@@ -1,88 +1,58 @@
-"""Strict, case-sensitive access to JSON through Spark's variant type.
+"""Strict, case-sensitive reading of JSON payloads.
 
-Spark's own getters coerce: ``1.5`` becomes the integer 1 and ``"7"`` a number. These give null
-unless the JSON value really has the type asked for.
+``from_json`` is strict about bigint, double and boolean fields: a value of another JSON type gives
+null. Into a string or decimal field it coerces anything. Where that matters, declare the field a
+variant and read it with the helpers here. Variants are several times slower, so nothing else is one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.columns import ColumnOrName, as_column
 from tickmart.functions.numbers import finite
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys win; by default Spark refuses the document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def with_document(frame: DataFrame, text: str, sql_type: str) -> DataFrame:
+    """Add ``document``, the text column read as ``sql_type``, and whether the text ``is_json``.
 
-
-def parse_document(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value.
-
-    Spark stops reading after the first value and ignores what follows. Parsing the text as the
-    first element of an array that must end in the text's own hash exposes such leftovers.
+    Spark stops reading after the first value and ignores what follows. Parsing the text inside an
+    object that must end in the text's own hash exposes leftovers, and text that is cut off.
     """
-    text = as_column(text)
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unseal(parts: Column) -> Column:
-        return F.when(F.try_variant_get(parts, "$[1]", "bigint") == seal, member(parts, "[0]"))
-
-    # The one-element array binds the parsed value to a name, so the text is parsed once.
-    return F.transform(F.array(sealed), unseal)[0]
-
-
-def member(value: ColumnOrName, path: str) -> Column:
-    """The variant at a path like ``.data`` or ``[0]``; null only if it is absent."""
-    return F.try_variant_get(value, f"${path}", "variant")
-
-
-def is_object(value: ColumnOrName) -> Column:
-    """Whether the variant is a JSON object."""
-    return as_column(value).try_cast("struct<any_key: variant>").isNotNull()
+    sealed = F.concat(F.lit('{"document":'), text, F.lit(',"seal":'), seal, F.lit("}"))
+    parsed = F.from_json(sealed, f"document {sql_type}, seal bigint", _STANDARD_JSON)
+    return frame.withColumn("parsed", parsed).select(
+        *frame.columns, "parsed.document", F.col("parsed.seal").eqNullSafe(seal).alias("is_json")
+    )
 
 
-def as_array(value: ColumnOrName) -> Column:
-    """The elements of a JSON array."""
-    return as_column(value).try_cast("array<variant>")
+def member(value: ColumnOrName, key: str) -> Column:
+    """The variant under a key of a variant object; null if there is none."""
+    return F.try_variant_get(value, f"$.{key}", "variant")
 
 
-def _if_type(value: ColumnOrName, sql_type: str) -> Column:
-    value = as_column(value)
-    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
+def is_string(value: ColumnOrName) -> Column:
+    """Whether a variant is present and a JSON string."""
+    return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
 def as_string(value: ColumnOrName) -> Column:
-    """A JSON string."""
-    return _if_type(value, "STRING")
-
-
-def as_boolean(value: ColumnOrName) -> Column:
-    """JSON ``true`` or ``false``."""
-    return _if_type(value, "BOOLEAN")
+    """The text of a variant that is a JSON string."""
+    return F.when(is_string(value), as_column(value).try_cast("string"))
 
 
-def as_integer(value: ColumnOrName) -> Column:
-    """A JSON number without fraction or exponent that fits 64 bits."""
-    return _if_type(value, "BIGINT")
+def as_whole_number(value: ColumnOrName, sql_type: str) -> Column:
+    """A variant that is any JSON number, without its fraction, if that fits ``sql_type``."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, as_column(value).try_cast(sql_type))
 
 
-def as_number(value: ColumnOrName, sql_type: str) -> Column:
-    """Any JSON number that fits ``sql_type``. Integer types drop the fraction."""
-    value = as_column(value)
-    number = value.try_cast(sql_type)
-    return F.when(
-        F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"),
-        finite(number) if sql_type == "double" else number,
-    )
-
-
-def as_amount(value: ColumnOrName) -> Column:
-    """A finite decimal number, quoted or not, as a double."""
-    text = as_column(value).try_cast("string")
+def as_amount(text: ColumnOrName) -> Column:
+    """A string field that held a finite decimal number, quoted or not, as a double."""
+    text = as_column(text)
     return F.when(text.rlike(_DECIMAL_PATTERN), finite(text.try_cast("double")))
