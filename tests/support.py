@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,17 +14,32 @@ from pyspark.sql import DataFrame
 from tickmart.sources.schemas import INPUT_TABLES
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with a view for each input table that the folder has."""
+def duckdb_over(folder: str, swapped: Mapping[str, str] | None = None) -> duckdb.DuckDBPyConnection:
+    """An in-process connection over the folder's tables, some ``swapped`` for a query's result."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+    results = {name: connection.sql(sql).to_arrow_table() for name, sql in (swapped or {}).items()}
+    for name, rows in results.items():
+        connection.register(name, rows)
     return connection
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text of the plan that Spark runs."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def files_under(folder: str) -> set[Path]:
+    """The data files below a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows equally often, in any order, with floats equal up to rounding."""
     left, right = _sorted_rows(actual), _sorted_rows(expected)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmart.operators.ordered import look_back
+from tickmart.operators.selection import broadcast_if_small
 from tickmart.session import checkpoint
 
 SPIKE_HISTORY = 21
@@ -63,35 +64,34 @@ def clipped_daily_bars(
             F.sum("quantity").alias("quantity"),
         )
     )
-    large_days = checkpoint(
-        levels.groupBy(*_DAY)
-        .agg(F.min("price").alias("low"), F.max("price").alias("high"), F.count("*").alias("prices"))
-        .where(F.col("prices") > most_prices_per_task)
-        .select(*_DAY, "low", "high", F.lit(0).alias("rounds"))
+    ranges = levels.groupBy(*_DAY).agg(
+        F.min("price").alias("low"), F.max("price").alias("high"), F.count("*").alias("prices")
     )
-    intervals = reduce(
-        DataFrame.unionByName,
-        _clip_by_aggregates(levels, large_days, deviations),
-        _clip_in_tasks(levels.join(large_days, _DAY, "anti"), deviations),
+    large_days = checkpoint(
+        ranges.where(F.col("prices") > most_prices_per_task)
+        .drop("prices")
+        .withColumn("rounds", F.lit(0))
     )
+    clipped = _clip_in_tasks(levels.join(broadcast_if_small(large_days), _DAY, "anti"), deviations)
+    if settled := _clip_by_aggregates(levels, large_days, deviations):
+        intervals = broadcast_if_small(reduce(DataFrame.union, settled))
+        clipped = clipped.unionByName(levels.join(intervals, _DAY))
 
     def kept(name: str) -> Column:
         return F.sum(F.when(F.col("price").between(F.col("low"), F.col("high")), F.col(name)))
 
-    return (
-        levels.join(intervals, _DAY)
-        .groupBy(*_DAY, "rounds")
-        .agg(
-            kept("ticks").alias("kept_count"),
-            (F.sum("ticks") - kept("ticks")).alias("removed_count"),
-            F.max("high").alias("high_price"),
-            F.min("low").alias("low_price"),
-            (kept("notional_usd") / kept("quantity")).alias("vwap"),
-        )
+    return clipped.groupBy(*_DAY, "rounds").agg(
+        kept("ticks").alias("kept_count"),
+        (F.sum("ticks") - kept("ticks")).alias("removed_count"),
+        F.max("high").alias("high_price"),
+        F.min("low").alias("low_price"),
+        (kept("notional_usd") / kept("quantity")).alias("vwap"),
     )
 
 
 def _clip_in_tasks(levels: DataFrame, deviations: float) -> DataFrame:
+    """Add to each price level the interval that remains of its day, and the passes it took."""
+
     def clip(prices: np.ndarray, ticks: np.ndarray) -> tuple[float, float, int]:
         passes = 0
         while True:
@@ -105,12 +105,12 @@ def _clip_in_tasks(levels: DataFrame, deviations: float) -> DataFrame:
     def clip_days(prices: pd.Series, ticks: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(clip, prices, ticks), columns=["low", "high", "rounds"])
 
-    histogram = F.sort_array(F.collect_list(F.struct("price", "ticks"))).alias("histogram")
+    level = F.struct("price", "ticks", "notional_usd", "quantity")
     return (
         levels.groupBy(*_DAY)
-        .agg(histogram)
+        .agg(F.sort_array(F.collect_list(level)).alias("histogram"))
         .withColumn("interval", clip_days("histogram.price", "histogram.ticks"))
-        .select(*_DAY, "interval.*")
+        .select(*_DAY, "interval.*", F.inline_outer("histogram"))
     )
 
 
@@ -120,7 +120,7 @@ def _clip_by_aggregates(levels: DataFrame, days: DataFrame, deviations: float) -
     distance = F.abs(price - F.col("mean"))
     settled = []
     while not days.isEmpty():
-        left = levels.join(days, _DAY).where(price.between(F.col("low"), F.col("high")))
+        left = levels.join(broadcast_if_small(days), _DAY).where("price BETWEEN low AND high")
         means = left.groupBy(*_DAY).agg((F.sum(price * ticks) / F.sum(ticks)).alias("mean"))
         spreads = (
             left.join(means, _DAY)

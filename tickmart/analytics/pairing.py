@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickmart.analytics.outliers import PLAUSIBLE_RATIOS
 from tickmart.functions.times import from_epoch_ms, parse_iso_time, to_epoch_ms
 from tickmart.operators.asof import attach_latest_event
+from tickmart.session import checkpoint
 
 QUOTE_CURRENCY = "USDT"
 
@@ -16,8 +17,9 @@ def snapshot_tick_deviation(
     staged_markets: DataFrame, ticks: DataFrame, pair_coins: DataFrame
 ) -> DataFrame:
     """Each snapshot of a mapped coin beside the last clean tick at the moment it was taken."""
-    snapshots = (
-        staged_markets.select(
+    snapshots = checkpoint(
+        staged_markets.join(pair_coins, "coin_id", "semi")
+        .select(
             "coin_id",
             "market_date",
             parse_iso_time("ingested_at").alias("snapshot_time"),

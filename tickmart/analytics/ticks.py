@@ -28,7 +28,7 @@ def clean_ticks(raw_trades: DataFrame) -> DataFrame:
         "trade_time_ms",
         "is_buyer_maker",
     )
-    return latest_per_key(versions, ["symbol", "trade_id"], ["ingested_at"]).select(
+    return latest_per_key(versions, ["trade_id", "symbol"], ["ingested_at"]).select(
         "symbol",
         "trade_id",
         "price",

@@ -35,14 +35,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
     is_bare = ~F.array_contains(F.json_object_keys("payload"), "data")
     trade = F.coalesce("document.data", F.when(is_bare, F.col("document").dropFields("data")))
-    fields = documents.withColumn("trade", trade).withColumns(
-        {name: F.col(f"trade.{name}") for name in _FIELDS}
-        | {
-            "symbol": payloads.as_string("trade.symbol"),
-            "price": payloads.as_amount("trade.price"),
-            "quantity": payloads.as_amount("trade.quantity"),
-        }
-    )
+    values = {name: F.col(f"trade.{name}") for name in _FIELDS} | {
+        "symbol": payloads.as_string("trade.symbol"),
+        "price": payloads.as_amount("trade.price"),
+        "quantity": payloads.as_amount("trade.quantity"),
+    }
+    fields = compute_once(documents.withColumn("trade", trade), **values)
     reason = (
         F.when(F.zeroifnull(F.octet_length("payload")) == 0, "payload is empty")
         .when(~F.col("is_json"), "payload is not valid JSON")

@@ -20,15 +20,23 @@ _DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 def with_document(frame: DataFrame, text: str, sql_type: str) -> DataFrame:
     """Add ``document``, the text column read as ``sql_type``, and whether the text ``is_json``.
 
-    Spark stops reading after the first value and ignores what follows. Parsing the text inside an
-    object that must end in the text's own hash exposes leftovers, and text that is cut off.
+    Spark ignores what follows the first value, and reads on past some syntax errors in the fields
+    it converts. So the text is parsed as the value of a key, and skipped as the content of an array,
+    each time inside an object that must end in the text's hash. Only one whole value passes both.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"document":'), text, F.lit(',"seal":'), seal, F.lit("}"))
-    parsed = F.from_json(sealed, f"document {sql_type}, seal bigint", _STANDARD_JSON)
-    return frame.withColumn("parsed", parsed).select(
-        *frame.columns, "parsed.document", F.col("parsed.seal").eqNullSafe(seal).alias("is_json")
-    )
+
+    def sealed(before: str, after: str, fields: str) -> Column:
+        wrapped = F.concat(F.lit(before), text, F.lit(after + ',"seal":'), seal, F.lit("}"))
+        return F.from_json(wrapped, fields, _STANDARD_JSON)
+
+    readings = {
+        "parsed": sealed('{"document":', "", f"document {sql_type}, seal bigint"),
+        "skipped": sealed('{"document":[', "]", "seal bigint"),
+    }
+    is_json = F.col("parsed.seal").eqNullSafe(seal) & F.col("skipped.seal").eqNullSafe(seal)
+    read = frame.withColumns(readings)
+    return read.select(*frame.columns, "parsed.document", is_json.alias("is_json"))
 
 
 def member(value: ColumnOrName, key: str) -> Column:

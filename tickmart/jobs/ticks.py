@@ -21,7 +21,7 @@ from tickmart.sources.schemas import RAW_TRADES
 
 log = logging.getLogger(__name__)
 
-_IDENTITY = ["symbol", "trade_id"]
+_IDENTITY = ["trade_id", "symbol"]
 _HAS_IDENTITY = "symbol IS NOT NULL AND trade_id IS NOT NULL"
 
 
@@ -178,14 +178,7 @@ def _pair_days(counts: DataFrame, pairs: Sequence[str] | None, days: DataFrame)
 
 
 def _new_over_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
-    versions = stored.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
-    values = [name for name in RAW_TRADES if name not in (*_IDENTITY, "ingested_at")]
-    replaced = F.bool_or("is_new") & F.bool_or(F.col("outcome") != "inserted")
-    return (
-        versions.groupBy(*_IDENTITY, "pair", "id_block")
-        .agg(
-            F.max(F.struct("is_new", "ingested_at", *values)).alias("winner"),
-            F.when(replaced, "replaced").otherwise(F.max("outcome")).alias("outcome"),
-        )
-        .select("*", "winner.*")
-    )
+    winners = latest_per_key(new, _IDENTITY, ["ingested_at"]).drop("outcome")
+    originals = stored.where("outcome != 'inserted'").selectExpr(*_IDENTITY, "'replaced' AS outcome")
+    merged = winners.join(originals, _IDENTITY, "left").fillna({"outcome": "inserted"})
+    return stored.join(winners, _IDENTITY, "anti").unionByName(merged)

@@ -105,3 +105,12 @@ class Models:
             raw_markets=self.raw_markets.join(coins, "coin_id", "semi"),
             pair_coins=self.pair_coins.join(coins, "coin_id", "semi"),
         )
+
+    def since_latest_day(self) -> Models:
+        """The same models for only the snapshots from the calendar's last priced day on.
+
+        That day's caps and its coins' latest names are unchanged, and the history is not staged.
+        """
+        days = staging.valid_snapshots(self.raw_markets).where(self.calendar.contains("market_date"))
+        latest = days.agg(F.max("market_date").cast("string")).first()[0]
+        return replace(self, raw_markets=self.raw_markets.where(F.col("ingested_date") >= latest))

@@ -41,6 +41,11 @@ def stage_markets(raw_markets: DataFrame) -> DataFrame:
 
     Invalid rows are dropped before the latest is chosen, so a rerun without a price hides nothing.
     """
+    return latest_snapshots(valid_snapshots(raw_markets))
+
+
+def valid_snapshots(raw_markets: DataFrame) -> DataFrame:
+    """The typed snapshots that have a coin, a price and a real date, reruns included."""
     doubles = [name for name, sql_type in STAGED_MARKETS.items() if sql_type == "double"]
     typed = raw_markets.withColumns(
         {
@@ -52,7 +57,7 @@ def stage_markets(raw_markets: DataFrame) -> DataFrame:
     valid = typed.where(
         "coin_id IS NOT NULL AND current_price_usd IS NOT NULL AND market_date IS NOT NULL"
     )
-    return latest_snapshots(valid.select(*STAGED_MARKETS))
+    return valid.select(*STAGED_MARKETS)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.times import DAY_MS, floor_ms
+from tickmart.operators.selection import broadcast_if_small
 
 
 def attach_latest_event(
@@ -33,7 +34,7 @@ def attach_latest_event(
     next_cut = F.array_min(F.filter("_cuts", lambda cut: cut >= F.col(event_ms)))
     stretch_ends = (
         events.withColumn("_day", floor_ms(event_ms, DAY_MS))
-        .join(cuts, [key, "_day"], "left")
+        .join(broadcast_if_small(cuts), [key, "_day"], "left")
         .groupBy(key, F.coalesce(next_cut, F.col("_day") + DAY_MS).alias(probe_ms))
         .agg(F.max(F.struct(event_ms, *payload)).alias("event"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.columns import ColumnOrName
 
-MOST_BROADCAST_KEYS = 200_000
+MOST_BROADCAST_ROWS = 200_000
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,37 +18,43 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     Ties go to the greater remaining columns, left to right, and null is lowest throughout. The
     result therefore depends neither on input order nor on repeats.
     """
-    return _pick(frame, keys, order, F.max)
+    return _pick(frame, keys, order, F.desc)
 
 
 def earliest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the least ``order`` for each key; ties go to the lesser remaining columns."""
-    return _pick(frame, keys, order, F.min)
+    return _pick(frame, keys, order, F.asc)
 
 
 def top_per_key(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    count: int,
+    name: str = "position",
 ) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in a ``position`` column.
+    """The first ``count`` rows of each key, numbered from 1 in a column ``name``.
 
-    Spark applies the limit on both sides of the shuffle for counts of up to 1,000.
+    For counts of up to 1,000, Spark applies the limit before the shuffle too (a partial
+    ``WindowGroupLimit``). The task of a hot key thus gets only ``count`` rows from each other task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("position", position).where(F.col("position") <= count)
+    return frame.withColumn(name, position).where(F.col(name) <= count)
 
 
-def restrict_to(
-    frame: DataFrame, keys: DataFrame, most_keys: int = MOST_BROADCAST_KEYS
-) -> DataFrame:
-    """The rows that match a row of ``keys`` in all of its columns.
+def broadcast_if_small(frame: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow frame and mark it for broadcast if it is small; else its join shuffles.
 
-    The distinct keys are counted first. Up to ``most_keys`` are broadcast, so that ``frame`` is
-    filtered as it is scanned; more are joined through a shuffle.
+    Spark measures a derived frame only after it has shuffled both sides of the join. Counting first
+    spares the large side that shuffle.
     """
-    keys = keys.distinct()
-    if keys.count() <= most_keys:
-        keys = F.broadcast(keys)
-    return frame.join(keys, keys.columns, "semi").select(*frame.columns)
+    return F.broadcast(frame) if frame.count() <= most_rows else frame
+
+
+def restrict_to(frame: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` in all of its columns."""
+    matching = frame.join(broadcast_if_small(keys.distinct()), keys.columns, "semi")
+    return matching.select(*frame.columns)
 
 
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -62,9 +68,8 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _pick(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
 ) -> DataFrame:
-    columns = frame.columns
-    rest = [name for name in columns if name not in keys and name not in order]
-    picked = frame.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("picked"))
-    return picked.select(*(name if name in keys else f"picked.{name}" for name in columns))
+    rest = [name for name in frame.columns if name not in keys and name not in order]
+    ranking = [direction(name) for name in (*order, *rest)]
+    return top_per_key(frame, keys, ranking, 1, "_position").drop("_position")

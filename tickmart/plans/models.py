@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmart.dates import calendar_through
 from tickmart.jobs.warehouse import Warehouse
 from tickmart.models import dashboard, marts, metrics
 from tickmart.plans.inputs import (
@@ -98,9 +97,9 @@ def price_vs_rolling_avg(
 
 def market_cap_share(spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> DataFrame:
     """Chart: each coin's share of the market cap on the latest day. It needs no ticks."""
-    snapshots, calendar = read_markets(spark, folder), calendar_through(today)
-    caps, dates = marts.lookup_required_keys(snapshots, calendar), marts.dim_date(spark, calendar)
-    return dashboard.market_cap_share(caps, marts.dim_coin(snapshots), dates)
+    models = read_models(spark, folder, today).since_latest_day()
+    caps = marts.lookup_required_keys(models.stage_markets, models.calendar)
+    return dashboard.market_cap_share(caps, models.dim_coin, models.dim_date)
 
 
 def _rebuilt(spark: SparkSession, mart: str, rows: DataFrame) -> DataFrame:

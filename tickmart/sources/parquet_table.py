@@ -82,7 +82,7 @@ class ParquetTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows in place of the stored rows of the same folder and key."""
         same_row = list(dict.fromkeys([*self.partition_by, *key]))
-        self.merge(rows, lambda stored, new: stored.join(new, same_row, "anti").unionByName(new))
+        self.merge(rows, lambda stored, new: _without(stored, new.select(same_row)).union(new))
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match a row of ``scope``.
@@ -95,7 +95,7 @@ class ParquetTable:
         rows, folders = self._conform(rows), list(self.partition_by)
 
         def replaced(stored: DataFrame) -> DataFrame:
-            kept = stored.join(scope, scope.columns, "anti").unionByName(rows)
+            kept = _without(stored, scope).union(rows)
             emptied = scope.select(folders).subtract(kept.select(folders).distinct())
             return kept.unionByName(emptied, allowMissingColumns=True)
 
@@ -203,5 +203,11 @@ class ParquetTable:
             writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of ``keys`` in all of its columns. Null matches null."""
+    same = F.expr(" AND ".join(f"rows.`{name}` <=> keys.`{name}`" for name in keys.columns))
+    return rows.alias("rows").join(keys.alias("keys"), same, "anti")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

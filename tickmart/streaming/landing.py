@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickmart.feeds.markets import coin_rows, scan_market_payloads
 from tickmart.feeds.trades import parse_messages, rejected_messages
 from tickmart.jobs.warehouse import Warehouse
-from tickmart.models.staging import STAGED_MARKETS, latest_snapshots, stage_markets
+from tickmart.models.staging import STAGED_MARKETS, latest_snapshots, valid_snapshots
 from tickmart.operators.selection import latest_per_key
 from tickmart.session import cached
 from tickmart.sources.schemas import MARKET_RESPONSES, RAW_TRADES
@@ -65,7 +65,7 @@ class MarketSnapshots(StreamJob):
         with cached(scan_market_payloads(batch)) as pages:
             unusable = pages.where("reason IS NOT NULL").select(*MARKET_RESPONSES, "reason")
             _report_rejects(self, unusable, batch_id)
-            snapshots = stage_markets(coin_rows(pages.where("reason IS NULL")))
+            snapshots = valid_snapshots(coin_rows(pages.where("reason IS NULL")))
             self.table.merge(snapshots, lambda stored, new: latest_snapshots(stored.union(new)))
 
     def read(self) -> DataFrame:
