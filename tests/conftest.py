@@ -74,7 +74,7 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep small shuffles apart, so that tiny inputs cross partition boundaries as large ones do."""
+    """Keep small shuffles apart, so that tiny inputs cross partitions as large ones do."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

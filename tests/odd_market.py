@@ -112,7 +112,9 @@ def write_odd_market(folder: Path, seed: int = 1) -> None:
 def _variants(chance: random.Random, rows: list[dict], odd_fields: dict[str, list]) -> list[dict]:
     """For every odd value, a copy of some row that has it."""
     return [
-        chance.choice(rows) | {name: value} for name, values in odd_fields.items() for value in values
+        chance.choice(rows) | {name: value}
+        for name, values in odd_fields.items()
+        for value in values
     ]
 
 
@@ -159,15 +161,16 @@ def _landed_ticks(chance: random.Random, trades: list[tuple]) -> list[dict]:
 
 def _messages(chance: random.Random, trades: list[tuple]) -> list[dict]:
     events = [
-        {"e": "trade", "E": 1, "M": True, "s": s, "t": t, "T": at, "p": str(p), "q": str(q), "m": False}
+        {"E": 1, "M": True, "s": s, "t": t, "T": at, "p": str(p), "q": str(q), "m": False}
         for s, t, at, p, q in trades
     ]
     revisions = [
-        event | chance.choice([{}, {"p": "120.5"}, {"p": "0"}, {"q": "3"}, {"T": event["T"] + shift}])
+        event | chance.choice([{}, {"p": "120"}, {"p": "0"}, {"q": "3"}, {"T": event["T"] + shift}])
         for shift in (1, 60_000, 3_600_000, -86_400_000)
         for event in chance.sample(events, 15)
     ]
-    odd = _variants(chance, events, ODD_TRADE_FIELDS) + _variants(chance, events, {"s": ODD_SYMBOLS})
+    odd = _variants(chance, events, ODD_TRADE_FIELDS)
+    odd += _variants(chance, events, {"s": ODD_SYMBOLS})
     texts = [
         json.dumps(event if chance.random() < 0.2 else {"stream": "x", "t": 1, "data": event})
         for event in events + revisions + odd
@@ -199,7 +202,8 @@ def _snapshots(chance: random.Random) -> list[dict]:
     ]
     reruns = [row | {"ingested_at": "2024-02-01T00:00:00+00:00"} for row in rows]
     odd = [_variants(chance, source, ODD_SNAPSHOT_FIELDS) for source in (rows, reruns)]
-    huge = [row | {"market_cap_usd": 2**63 - 1} for row in reruns if row["ingested_date"] == str(days[-1])]
+    last_day = [row for row in reruns if row["ingested_date"] == str(days[-1])]
+    huge = [row | {"market_cap_usd": 2**63 - 1} for row in last_day]
     return rows + chance.sample(rows, 10) + odd[0] + odd[1] + huge[:2]
 
 
@@ -207,12 +211,13 @@ def _market_responses(chance: random.Random) -> list[dict]:
     def page() -> list[dict]:
         return [
             {"id": coin, "symbol": ticker, "name": coin.title(), "roi": {"name": None}}
-            | {"current_price": chance.randint(90, 110) + 0.125, "market_cap": chance.randint(1, 99)}
+            | {"current_price": chance.randint(720, 880) / 8, "market_cap": chance.randint(1, 99)}
             for coin, ticker in COINS.items()
         ]
 
     good = json.dumps(page())
-    unusable = [good[:-9], good + "]", "[]", "{}", "[1]", "[null]", None, good.replace('"name"', '"n"', 1)]
+    nameless = good.replace('"name"', '"n"', 1)
+    unusable = [good[:-9], good + "]", "[]", json.dumps(page()[0]), "[1]", "[null]", None, nameless]
     attempts = [(day, 1, 200, json.dumps(page())) for day in (1, 1, 2, 4, 7, 7, 26, 27)]
     attempts += [(7, 2, 200, json.dumps(_variants(chance, page(), ODD_COIN_FIELDS)))]
     attempts += [(chance.choice([2, 28]), 1, 200, body) for body in unusable]

@@ -85,7 +85,9 @@ def message(message_id: int, payload: str | None, received: int) -> dict:
     return {"message_id": message_id, "received_at": at(received), "payload": payload}
 
 
-def trade_message(message_id: int, trade_id: int, time: int, price: float, **changes: object) -> dict:
+def trade_message(
+    message_id: int, trade_id: int, time: int, price: float, **changes: object
+) -> dict:
     """A valid trade message. Messages arrive in the order of their ids."""
     trade = {"s": "BTCUSDT", "t": trade_id, "T": time, "p": str(price), "q": "1", "m": True}
     return message(message_id, json.dumps({"data": trade | changes}), ms("2024-02-01") + message_id)

@@ -35,7 +35,8 @@ def test_ticks_reach_a_chart_through_the_default_pairs(spark, warehouse, tmp_pat
     assert [run(command) for command in commands] == [0] * len(commands)
     assert warehouse.raw["trades"].read().count() == 1
     day = date(2024, 1, 5)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/chart"), [(day, "BTC", 101.0), (day, "SOL", 9.0)])
+    chart = spark.read.parquet(f"{tmp_path}/chart")
+    assert_same_rows(chart, [(day, "BTC", 101.0), (day, "SOL", 9.0)])
 
 
 def test_a_requested_date_without_rows_gives_exit_status_one(run):

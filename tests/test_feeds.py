@@ -13,12 +13,12 @@ from tickmart.feeds.sentiment import scan_sentiment_payloads, sentiment_for_date
 from tickmart.feeds.trades import normalize_trades, reject_malformed_trades
 
 TIME = ms("2024-04-02T08:15:30.125")
-TRADE = {"e": "trade", "E": 1, "s": "SOLUSDT", "t": 88, "p": "150.25", "q": 4, "T": TIME, "m": False}
+TRADE = {"e": "trade", "s": "SOLUSDT", "t": 88, "p": "150.25", "q": 4, "T": TIME, "m": False}
 
 
 def response(number, body, day=date(2024, 4, 2)):
     fetched = datetime(2024, 4, 2, 1)
-    return {"response_id": number, "run_date": day, "fetched_at": fetched, "http_status": 200, "body": body}
+    return dict(response_id=number, run_date=day, fetched_at=fetched, http_status=200, body=body)
 
 
 def corruptions(text, count):
@@ -58,7 +58,8 @@ def expected_trade(text):
 def test_a_trade_is_read_with_or_without_its_envelope(spark):
     texts = [json.dumps(TRADE), json.dumps({"stream": "solusdt@trade", "data": TRADE})]
     messages = frame(spark, "trade_messages", [message(1, text, TIME + 875) for text in texts])
-    tick = (1, 88, "SOLUSDT", 150.25, 4.0, 601.0, TIME, iso(TIME), False, "2024-04-02T08:15:31+00:00")
+    arrival = "2024-04-02T08:15:31+00:00"
+    tick = (1, 88, "SOLUSDT", 150.25, 4.0, 601.0, TIME, iso(TIME), False, arrival)
     assert_same_rows(normalize_trades(messages), [tick, tick])
 
 
@@ -71,7 +72,7 @@ def test_a_reason_names_the_fault(spark):
         json.dumps(TRADE | {"T": TIME * 1000}): "'T' is outside the years 1970 to 9999",
     }
     messages = frame(spark, "trade_messages", [message(1, text, TIME) for text in reasons])
-    assert {row.payload: row.reason for row in reject_malformed_trades(messages).collect()} == reasons
+    assert_same_rows(reject_malformed_trades(messages).select("payload", "reason"), reasons.items())
 
 
 def test_corrupted_messages_are_judged_as_a_strict_parser_judges_them(spark):
@@ -91,7 +92,8 @@ def test_corrupted_pages_are_judged_as_a_strict_parser_judges_them(spark):
 
     def is_usable(coins):
         records = coins if isinstance(coins, list) else [None]
-        identities = (isinstance(c, dict) and c.get(k) for c in records for k in ("id", "symbol", "name"))
+        keys = ("id", "symbol", "name")
+        identities = (isinstance(coin, dict) and coin.get(key) for coin in records for key in keys)
         return all(isinstance(value, str) for value in identities)
 
     pages = [(n, coins) for n, coins in enumerate(map(strict_json, texts)) if is_usable(coins)]
@@ -105,7 +107,8 @@ def test_sentiment_takes_only_the_run_dates_own_record(spark):
         return {"value": value, "value_classification": "Greed", "timestamp": str(ms(day) // 1000)}
 
     body = json.dumps({"data": [record("2024-04-03", "70"), record("2024-04-02", "3")]})
-    responses = frame(spark, "sentiment_responses", [response(1, body), response(2, body, date(2024, 4, 1))])
+    rows = [response(1, body), response(2, body, date(2024, 4, 1))]
+    responses = frame(spark, "sentiment_responses", rows)
     picked = ("2024-04-02", 3, "Greed", "2024-04-02T00:00:00+00:00", "2024-04-02T01:00:00+00:00")
     assert_same_rows(sentiment_for_dates(responses), [picked])
 

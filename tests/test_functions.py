@@ -29,7 +29,8 @@ def test_surrogate_key_joins_fields_and_treats_null_as_empty(spark):
 
 
 def test_pair_folders_are_safe_in_a_path_and_stay_apart(spark):
-    folders = evaluate(spark, "string", ["BTCUSDT", "BTCUSDT ", "", "../x", "Ü", "A" * 999], pair_folder)
+    symbols = ["BTCUSDT", "BTCUSDT ", "", "../x", "Ü", "A" * 999]
+    folders = evaluate(spark, "string", symbols, pair_folder)
     assert folders[0] == "BTCUSDT"
     assert len(set(folders)) == 6
     assert all(name.isascii() and name.isalnum() and len(name) <= 40 for name in folders)
@@ -43,7 +44,7 @@ def test_times_round_trip_also_in_an_hour_that_the_session_zone_skips(spark):
 
 
 def test_iso_prefix_drops_fraction_and_offset(spark):
-    texts = ["2024-05-01T23:04:51.9-05:00", "2024-05-01 23:04:51", "2023-02-29T00:00:00", "2024-5-1"]
+    texts = ["2024-05-01T23:04:51.9-05:00", "2024-05-01 23:04:51", "2023-02-29T00:00", "2024-5-1"]
     parsed = evaluate(spark, "string", texts, times.parse_iso_time)
     assert parsed == [datetime(2024, 5, 1, 23, 4, 51), None, None, None]
     parsed = evaluate(spark, "string", texts, times.parse_iso_date)

@@ -44,7 +44,8 @@ def test_dates_land_and_load_once_and_an_empty_one_fails_alone(spark, warehouse,
     assert landed.failures == loaded.failures == ["no markets rows for 2024-01-03"]
 
     landing = warehouse.landing["markets"]
-    assert {file.parent.name for file in files_under(landing.path)} == {"dt=2024-01-01", "dt=2024-01-02"}
+    folders = {file.parent.name for file in files_under(landing.path)}
+    assert folders == {"dt=2024-01-01", "dt=2024-01-02"}
     assert_same_rows(spark.table(f"{warehouse.name}_raw.markets"), landing.read())
     runs = warehouse.runs.read().orderBy("finished_at").collect()
     assert [run.status for run in runs] == ["succeeded", "succeeded", "failed", "failed"]
@@ -63,14 +64,17 @@ def test_new_ticks_of_a_loaded_day_arrive_exactly_once(spark, warehouse):
 
     add_raw(warehouse, trades=[tick("btcusdt", 1, ms("2023-06-01"), 5.0)])
     rows = [tick("BTCUSDT", number, NOON, 6.0) for number in (1, 2, 2, None)]
-    loads = [ticks.load_new_trades(warehouse, frame(spark, "landed_trades", rows)) for _ in range(2)]
+    landed = frame(spark, "landed_trades", rows)
+    loads = [ticks.load_new_trades(warehouse, landed) for _ in range(2)]
     assert [(load.rows_loaded, load.rows_without_identity) for load in loads] == [(1, 1), (0, 1)]
-    assert_same_rows(warehouse.raw["trades"].read().select("trade_id", "price"), [(1, 5.0), (2, 6.0)])
+    loaded = warehouse.raw["trades"].read()
+    assert_same_rows(loaded.select("trade_id", "price"), [(1, 5.0), (2, 6.0)])
 
 
 def test_a_pair_day_of_only_late_ticks_is_not_loaded_twice(spark, warehouse):
-    rows = [tick("BTCUSDT", 1, NOON, 6.0, dt=january(6)), tick("SOLUSDT", 1, NOON, 6.0, dt=january(6))]
-    asked = frame(spark, "landed_trades", rows), ["btcusdt", "ETHUSDT"], DateRange.single(january(6))
+    rows = [tick(pair, 1, NOON, 6.0, dt=january(6)) for pair in ("BTCUSDT", "SOLUSDT")]
+    landed = frame(spark, "landed_trades", rows)
+    asked = landed, ["btcusdt", "ETHUSDT"], DateRange.single(january(6))
     for status in ("loaded", "skipped"):
         report = ticks.load_trade_days(warehouse, *asked).select("symbol", "status")
         assert_same_rows(report, [("BTCUSDT", status), ("ETHUSDT", "empty")])
@@ -102,7 +106,12 @@ def test_a_failed_check_marks_the_run_but_withdraws_nothing(spark, warehouse, pa
     add_raw(warehouse, sentiment=[score(january(5), 10, "Panic")])
     outcome = build.build_marts(warehouse, pairs, january(20), ["marts"])
     assert outcome.failures == ["dim_sentiment.classification fails accepted_values (1)"]
-    expected = [("dim_coin", 1, 0), ("dim_date", 20, 0), ("dim_sentiment", 1, 1), ("fact_trades", 1, 0)]
+    expected = [
+        ("dim_coin", 1, 0),
+        ("dim_date", 20, 0),
+        ("dim_sentiment", 1, 1),
+        ("fact_trades", 1, 0),
+    ]
     assert_same_rows(outcome.report.drop("layer", "kind"), expected)
     assert_same_rows(warehouse.runs.read().select("status"), [["succeeded"], ["failed"]])
 

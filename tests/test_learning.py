@@ -129,7 +129,7 @@ def test_every_priced_day_gets_a_regime(spark, folder):
 
 def test_planted_hours_rank_first_with_their_reasons(spark):
     chance, start = np.random.default_rng(6), ms("2024-05-01")
-    planted = {50: "volume surge", 90: "price range", 130: "one-sided buying"}
+    planted = {50: "volume surge", 90: "price range", 130: "one-sided buying", 206: "long silence"}
     rows = [
         tick(
             "BTCUSDT",
@@ -139,12 +139,13 @@ def test_planted_hours_rank_first_with_their_reasons(spark):
             chance.lognormal() * (40 if hour == 50 else 1) * (4 if hour % 24 == 14 else 1),
             is_buyer_maker=hour != 130 and bool(chance.integers(2)),
         )
-        for hour in range(480)
+        for hour in [*range(200), *range(206, 480)]
         for number in range(80)
     ]
     hours = anomalies.unusual_trading_hours(clean_ticks(frame(spark, "raw_trades", rows)))
     found = hours.where("is_unusual OR position <= 3").select("hour_start", "reason", "is_unusual")
-    assert_same_rows(found, [(at(start + hour * HOUR_MS), why, True) for hour, why in planted.items()])
+    expected = [(at(start + hour * HOUR_MS), reason, True) for hour, reason in planted.items()]
+    assert_same_rows(found, expected)
 
 
 def test_every_traded_hour_gets_a_score(spark, folder):

@@ -39,7 +39,7 @@ def test_ticks_of_one_second_open_and_close_by_trade_id(spark):
 
 
 def test_snapshots_stand_in_where_there_is_no_bar(spark):
-    ticks = [tick("BTCUSDT", 1, ms("2024-05-01"), 7.0, 2.0), tick("BTCUSDT", 2, ms("2024-05-09"), 8.0)]
+    ticks = [tick("BTCUSDT", 1, ms(day), 7.0, 2.0) for day in ("2024-05-01", "2024-05-09")]
     snapshots = [snapshot("bitcoin", day, 100.0) for day in ("2024-05-01", "2024-05-02")]
     metrics = models_of(spark, ticks, snapshots).coin_daily_metrics
     expected = [

@@ -67,6 +67,13 @@ def test_half_an_append_is_completed_once(spark, table, monkeypatch):
     assert_same_rows(table.read(), STORED + added)
 
 
+def test_files_that_a_dead_writer_never_published_stay_out(spark, table):
+    finished_task = Path(table.path, "_temporary", "0", "task_20240101000000_0001_m_000000")
+    shutil.copytree(Path(table.path, "part=2"), finished_task / "part=7")
+    table.append(literal_table(spark, SCHEMA, [("e", 5, 3)]))
+    assert_same_rows(table.read(), [*STORED, ("e", 5, 3)])
+
+
 def test_a_registered_table_shows_new_folders(spark, table):
     table.register("table_test", "numbers")
     table.append(literal_table(spark, SCHEMA, [("e", 5, 3)]))

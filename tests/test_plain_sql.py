@@ -26,7 +26,10 @@ def test_job(spark, odd_folder, name):
 
 @pytest.mark.parametrize(
     ("name", "statement"),
-    [("reject_malformed_trades", "malformed_messages"), ("reject_bad_responses", "failed_responses")],
+    [
+        ("reject_malformed_trades", "malformed_messages"),
+        ("reject_bad_responses", "failed_responses"),
+    ],
 )
 def test_rejects_each_have_a_reason(spark, folder, name, statement):
     rejects = QUERIES[name](spark, folder)

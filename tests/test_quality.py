@@ -40,7 +40,8 @@ def test_distinct_trades_are_within_five_percent(spark, folder):
     exact = sorted(duckdb_over(folder).sql(plain_sql("exact_distinct_trades")).fetchall())
     estimates = sorted(quality.approx_distinct_trades(spark, folder).collect())
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
-    assert [row[3] for row in estimates] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
+    allowed = pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
+    assert [row.distinct_trades for row in estimates] == allowed
 
 
 def assert_quantiles(values, estimates):

@@ -8,7 +8,9 @@ from tickmart.session import CHECKPOINT_SETTING, shared_folder
 
 
 def cluster_session(settings, chosen):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 

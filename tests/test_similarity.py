@@ -44,7 +44,8 @@ def odd_returns():
 
 def as_rows(spark, table):
     schema = {"market_date": "date", "coin_id": "string", "daily_return": "double"}
-    return literal_table(spark, schema, [(*key, value) for key, value in table.stack().dropna().items()])
+    rows = [(*key, value) for key, value in table.stack().dropna().items()]
+    return literal_table(spark, schema, rows)
 
 
 def correlations(table):

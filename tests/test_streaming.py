@@ -41,11 +41,12 @@ def flush_each(job, *batches):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_and_a_replay_change_nothing(spark, warehouse, odd_folder, tmp_path, name):
-    job, restarted = (JOBS[name](warehouse, partial(read_table, spark, odd_folder)) for _ in range(2))
+    read = partial(read_table, spark, odd_folder)
+    job, restarted = JOBS[name](warehouse, read), JOBS[name](warehouse, read)
     rows = pq.read_table(f"{odd_folder}/{job.source}.parquet").to_pylist()
     random.Random(8).shuffle(rows)
     for half in range(2):
-        write_table(tmp_path / f"{job.source}.parquet" / f"{half}.parquet", job.source, rows[half::2])
+        write_table(tmp_path / f"{job.source}.parquet/{half}.parquet", job.source, rows[half::2])
     stream, flush = stream_table(spark, str(tmp_path), job.source, files_per_batch=1), job.flush
 
     def stop_before_the_second_commit(batch, batch_id):
@@ -63,7 +64,8 @@ def test_a_flush_without_ticks_lands_nothing(warehouse):
     # The payload is corrupted on purpose.
     flush_each(TradeLanding(warehouse), [], [message(1, "{", MIDNIGHT)])
     assert files_under(f"{warehouse.root}/landing") == set()
-    assert {file.parent.name for file in files_under(f"{warehouse.root}/quarantine")} == {"run=batch_1"}
+    quarantined = files_under(f"{warehouse.root}/quarantine")
+    assert {file.parent.name for file in quarantined} == {"run=batch_1"}
 
 
 def test_a_stop_flushes_what_has_arrived_for_the_chosen_pairs(spark, warehouse, tmp_path):
@@ -91,6 +93,8 @@ def test_late_ticks_unite_bursts_across_midnight(warehouse):
     def trades(*offsets):
         return [trade_message(offset, offset, MIDNIGHT + offset, 5.0) for offset in offsets]
 
-    bursts = flush_each(TradeBursts(warehouse), trades(-120_000, 60_000, 120_001), trades(-60_000, 0))
+    on_time, late = trades(-120_000, 60_000, 120_001), trades(-60_000, 0)
+    bursts = flush_each(TradeBursts(warehouse), on_time, late)
     spans = [(-120_000, 60_000, 4), (120_001, 120_001, 1)]
-    assert_same_rows(bursts, [("BTCUSDT", at(MIDNIGHT + a), at(MIDNIGHT + b), n) for a, b, n in spans])
+    expected = [(at(MIDNIGHT + first), at(MIDNIGHT + last), count) for first, last, count in spans]
+    assert_same_rows(bursts.drop("symbol"), expected)

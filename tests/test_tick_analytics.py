@@ -6,7 +6,7 @@ import pytest
 
 from tests.rows import frame, ms, tick
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over
-from tickmart.analytics.intraday import trailing_vwap
+from tickmart.analytics.intraday import trailing_vwap, volume_bars
 from tickmart.analytics.outliers import clipped_daily_bars
 from tickmart.analytics.ticks import clean_ticks
 from tickmart.functions.times import DAY_MS
@@ -68,6 +68,12 @@ def test_a_huge_trade_leaves_the_trailing_day_without_a_trace(spark):
     assert_same_rows(spans.select("trade_id", "trades_24h", "vwap_24h"), expected)
 
 
+def test_dollars_beyond_64_bits_still_number_the_bars(spark):
+    rows = [tick("BTCUSDT", number, START, 1e10, 1e9) for number in range(3)]
+    bars = volume_bars(clean_ticks(frame(spark, "raw_trades", rows)))
+    assert_same_rows(bars.select("bar_no"), [[0], [2 * 10**14], [4 * 10**14]])
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
     "name", ["volume_bars", "price_spikes", "trade_id_gaps", "feed_outages", "market_share_history"]

@@ -51,7 +51,7 @@ def filled_daily_prices(fact_days: DataFrame) -> DataFrame:
 
 
 def coin_name_history(staged_markets: DataFrame) -> DataFrame:
-    """One version per stretch in which a coin kept its ticker and name; ``valid_to`` is exclusive."""
+    """One version per stretch with the same ticker and name; ``valid_to`` is exclusive."""
     label = F.struct("symbol", "name")
     is_new = ~label.eqNullSafe(F.lag(label).over(coin_history()))
     starts = staged_markets.withColumn("is_new", is_new).where("is_new")

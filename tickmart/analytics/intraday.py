@@ -37,17 +37,14 @@ def volume_bars(ticks: DataFrame, dollars: int = BAR_DOLLARS) -> DataFrame:
     Ticks count with their whole dollars, so the numbering is exact. No tick is split, and a large
     one can skip numbers.
     """
-    sized = ticks.select(
-        *("symbol", "trade_time_ms", "trade_id", "price", "quantity"),
-        F.floor("notional_usd").alias("dollars"),
-    )
-    placed = total_before(sized, ["symbol"], ["trade_time_ms", "trade_id"], "dollars", "traded")
-    numbered = placed.withColumns(
-        {
-            "bar_no": whole_quotient("traded", dollars),
-            "notional_usd": F.col("price") * F.col("quantity"),
-        }
-    )
+    notional = F.col("price") * F.col("quantity")
+    # As a decimal, so that one absurd print cannot overflow the running total.
+    huge = notional.try_cast("decimal(28,0)")
+    whole = F.when(notional < 2.0**53, F.floor(notional)).otherwise(huge)
+    prints = ticks.select("symbol", "trade_time_ms", "trade_id", "price", "quantity")
+    numbered = total_before(
+        prints, ["symbol"], ["trade_time_ms", "trade_id"], whole, "traded"
+    ).withColumns({"bar_no": whole_quotient("traded", dollars), "notional_usd": notional})
     keys = ["symbol", "bar_no"]
     times = [
         from_epoch_ms("opening.time").alias("first_time"),

@@ -50,7 +50,8 @@ def market_share_history(staged_markets: DataFrame) -> DataFrame:
     levels = caps.groupBy(level).agg(F.count("*").alias("coins"))
     ranks = total_before(levels, ["market_date"], [F.desc("market_cap_usd")], "coins", "larger")
     # One row per calendar day.
-    totals = caps.groupBy("market_date").agg(exact_sum("market_cap_usd").cast("double").alias("total"))
+    total = exact_sum("market_cap_usd").cast("double")
+    totals = caps.groupBy("market_date").agg(total.alias("total"))
     return (
         caps.join(ranks, level)
         .join(F.broadcast(totals), "market_date")

@@ -46,7 +46,8 @@ def momentum_indicators(metrics: DataFrame) -> DataFrame:
         after_first_day = F.slice(f"day.{name}", 2, F.size("day"))
         return F.array_prepend(_smoothed(after_first_day, 1 / RSI_DAYS), 0.0)
 
-    averages = {f"ema_{span}": _smoothed(F.col("day.close_price"), 2 / (span + 1)) for span in EMA_SPANS}
+    closes = F.col("day.close_price")
+    averages = {f"ema_{span}": _smoothed(closes, 2 / (span + 1)) for span in EMA_SPANS}
     series = averages | {name: smoothed_moves(name) for name in ("gain", "loss")}
     strength = 100 * F.try_divide("gain", F.col("gain") + F.col("loss"))
     return (

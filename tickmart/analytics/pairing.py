@@ -63,11 +63,13 @@ def suggest_pair_coins(
             F.count_if(agrees).cast("int").alias("agreeing_days"),
         )
     )
-    ranking = F.struct(-F.col("agreeing_days"), "coin_id", "matched_days", "agreeing_days")
+    shortfall = F.negate("agreeing_days").alias("shortfall")
+    ranking = F.struct(shortfall, "coin_id", "matched_days", "agreeing_days")
     return (
         candidates.groupBy("symbol")
         .agg(F.min(ranking).alias("best"), F.count("*").cast("int").alias("candidate_coins"))
-        .select("symbol", "best.coin_id", "best.matched_days", "best.agreeing_days", "candidate_coins")
+        .select("symbol", "best.*", "candidate_coins")
+        .drop("shortfall")
         .where(F.col("agreeing_days") > 0)
         .join(pair_coins.withColumnRenamed("coin_id", "configured_coin_id"), "symbol", "left")
     )

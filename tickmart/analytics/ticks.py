@@ -10,16 +10,12 @@ from tickmart.functions.times import epoch_date, from_epoch_ms, is_epoch_ms
 from tickmart.operators.selection import latest_per_key
 
 
-def clean_ticks(raw_trades: DataFrame) -> DataFrame:
-    """The latest valid version of each trade, with its time also as ``trade_time_ms``.
-
-    Unlike staging, this removes resends, applies corrections, requires a positive quantity and
-    keeps milliseconds.
-    """
+def valid_versions(raw_trades: DataFrame) -> DataFrame:
+    """The raw rows with an identity, a time, and a positive price and quantity."""
     valid = raw_trades.where("trade_id IS NOT NULL AND symbol IS NOT NULL").where(
         is_epoch_ms("trade_time_ms") & is_positive("price") & is_positive("quantity")
     )
-    versions = valid.select(
+    return valid.select(
         F.upper("symbol").alias("symbol"),
         "trade_id",
         "ingested_at",
@@ -28,6 +24,14 @@ def clean_ticks(raw_trades: DataFrame) -> DataFrame:
         "trade_time_ms",
         "is_buyer_maker",
     )
+
+
+def clean_ticks(raw_trades: DataFrame) -> DataFrame:
+    """The latest valid version of each trade, with its time also as ``trade_time_ms``.
+
+    Unlike staging, this removes resends, applies corrections and keeps milliseconds.
+    """
+    versions = valid_versions(raw_trades)
     return latest_per_key(versions, ["trade_id", "symbol"], ["ingested_at"]).select(
         "symbol",
         "trade_id",

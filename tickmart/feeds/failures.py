@@ -18,12 +18,12 @@ def reject_bad_responses(market_responses: DataFrame, sentiment_responses: DataF
     """
     columns = ["source", "response_id", "run_date", "page_no", "http_status", "reason"]
     markets = scan_market_payloads(market_responses).withColumn("source", F.lit("markets"))
-    has_own_day = F.exists("records", lambda record: epoch_date(record.time_ms) == F.col("run_date"))
+    has_own_day = F.exists("records", lambda item: epoch_date(item.time_ms) == F.col("run_date"))
     sentiment = scan_sentiment_payloads(sentiment_responses).withColumns(
         {
             "source": F.lit("sentiment"),
             "page_no": F.lit(0),
-            "reason": F.coalesce("reason", F.when(~has_own_day, "no valid record for the run date")),
+            "reason": F.coalesce("reason", F.when(~has_own_day, "no record for the run date")),
         }
     )
     # Both sides of the join below read these verdicts; pinning them parses each body once.

@@ -95,5 +95,6 @@ def _field(coin: Column, name: str) -> Column:
 
 
 def _has_identity(coin: Column) -> Column:
-    has_id, has_symbol, has_name = (payloads.is_string(coin[key]) for key in ("id", "symbol", "name"))
+    required = ("id", "symbol", "name")
+    has_id, has_symbol, has_name = (payloads.is_string(coin[key]) for key in required)
     return has_id & has_symbol & has_name

@@ -2,7 +2,7 @@
 
 ``from_json`` is strict about bigint, double and boolean fields: a value of another JSON type gives
 null. Into a string or decimal field it coerces anything. Where that matters, declare the field a
-variant and read it with the helpers here. Variants are several times slower, so nothing else is one.
+variant and read it with the helpers here. Variants are several times slower than typed fields.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ def with_document(frame: DataFrame, text: str, sql_type: str) -> DataFrame:
     """Add ``document``, the text column read as ``sql_type``, and whether the text ``is_json``.
 
     Spark ignores what follows the first value, and reads on past some syntax errors in the fields
-    it converts. So the text is parsed as the value of a key, and skipped as the content of an array,
-    each time inside an object that must end in the text's hash. Only one whole value passes both.
+    that it converts. So the text is parsed as the value of a key, and skipped as the content of an
+    array, each time in an object that must end in the text's hash. Only valid JSON passes both.
     """
     seal = F.xxhash64(text)
 

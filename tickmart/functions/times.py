@@ -57,7 +57,8 @@ def epoch_hour(millis: ColumnOrName) -> Column:
 def to_iso(time: ColumnOrName) -> Column:
     """A zoneless UTC timestamp as ISO text with six fraction digits, or none if they are zero."""
     text = F.overlay(as_column(time).cast("string"), F.lit("T"), 11)
-    return F.concat(F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text), F.lit("+00:00"))
+    padded = F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
+    return F.concat(padded, F.lit("+00:00"))
 
 
 def epoch_to_iso(millis: ColumnOrName) -> Column:

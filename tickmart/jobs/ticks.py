@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ log = logging.getLogger(__name__)
 
 _IDENTITY = ["trade_id", "symbol"]
 _HAS_IDENTITY = "symbol IS NOT NULL AND trade_id IS NOT NULL"
+_ID_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -39,17 +42,16 @@ def load_new_trades(warehouse: Warehouse, landed: DataFrame) -> TickLoad:
 
     Loaded rows never change, and a run that was stopped is completed by the next one.
     """
-    landed_rows, nameless = landed.agg(F.count("*"), F.count_if(~F.expr(_HAS_IDENTITY))).first()
+    landed_rows, nameless, *id_span = landed.agg(
+        F.count("*"), F.count_if(~F.expr(_HAS_IDENTITY)), F.min("trade_id"), F.max("trade_id")
+    ).first()
     if landed_rows == 0:
         log.info("no ticks have landed; nothing to load")
         return TickLoad(landed.select(*RAW_TRADES), 0, 0)
     raw = warehouse.raw["trades"]
     raw.recover()
     candidates = _identified(landed)
-    # Only loaded ids near the landed ones are shuffled; the rest of the history is just scanned.
-    block = id_block("trade_id").alias("block")
-    loaded_ids = _identified(raw.read()).select(*_IDENTITY, block)
-    known = restrict_to(loaded_ids, candidates.select("symbol", block)).select(_IDENTITY).distinct()
+    known = _loaded_near(_identified(raw.read()), candidates, *id_span)
     latest = latest_per_key(candidates, _IDENTITY, ["ingested_at"])
     fresh = checkpoint(latest.join(known, _IDENTITY, "anti").select(*RAW_TRADES))
     raw.append(fresh)
@@ -167,6 +169,20 @@ def _nameless(ticks: DataFrame) -> DataFrame:
     return ticks.where(f"NOT ({_HAS_IDENTITY})").select(*RAW_TRADES)
 
 
+def _loaded_near(loaded: DataFrame, landed: DataFrame, first_id: int, last_id: int) -> DataFrame:
+    """The identities of the loaded ticks that could equal a landed one.
+
+    Raw files are sorted by pair and id, so a few literal id ranges let the scan skip most of the
+    history. Of the rest, only ticks in the same pair and id block as a landed one are shuffled.
+    """
+    stretch = F.width_bucket("trade_id", F.lit(first_id), F.lit(last_id), _ID_RANGES)
+    ranges = landed.groupBy(stretch).agg(F.min("trade_id"), F.max("trade_id")).collect()
+    in_range = reduce(or_, (F.col("trade_id").between(*ids) for _, *ids in ranges), F.lit(False))
+    block = id_block("trade_id").alias("block")
+    nearby = loaded.where(in_range).select(*_IDENTITY, block)
+    return restrict_to(nearby, landed.select("symbol", block)).select(_IDENTITY).distinct()
+
+
 def _pair_days(counts: DataFrame, pairs: Sequence[str] | None, days: DataFrame) -> DataFrame:
     """Each wanted pair with each day. The days travel as one array, which the calendar bounds."""
     wanted = counts.where("pair IS NOT NULL").select("pair")
@@ -179,6 +195,8 @@ def _pair_days(counts: DataFrame, pairs: Sequence[str] | None, days: DataFrame)
 
 def _new_over_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
     winners = latest_per_key(new, _IDENTITY, ["ingested_at"]).drop("outcome")
-    originals = stored.where("outcome != 'inserted'").selectExpr(*_IDENTITY, "'replaced' AS outcome")
+    originals = stored.where("outcome != 'inserted'").select(
+        *_IDENTITY, F.lit("replaced").alias("outcome")
+    )
     merged = winners.join(originals, _IDENTITY, "left").fillna({"outcome": "inserted"})
     return stored.join(winners, _IDENTITY, "anti").unionByName(merged)

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.analytics.flow import hourly_activity
-from tickmart.functions.times import epoch_hour
+from tickmart.functions.times import MINUTE_MS, epoch_hour
 
 UNUSUAL_SCORE = 4.5
 LEAST_HOURS = 24
 
-# Signal: the least spread assumed for it, and what a high and a low value suggest.
+# Signal: the least spread assumed for it, and what a high and, if any, a low value suggest.
 _SIGNALS = {
     "volume": (0.25, "volume surge", "volume drought"),
     "range": (0.25, "price range", "frozen price"),
     "flow": (0.5, "one-sided buying", "one-sided selling"),
+    "silence": (0.25, "long silence", None),
 }
 # Scales a median absolute deviation to a standard deviation, for normal data.
 _MAD_TO_DEVIATION = 1.4826
@@ -31,10 +32,11 @@ def unusual_trading_hours(
     """Score and rank every traded hour of every pair against that pair's own normal.
 
     Normal is learned with medians, which the anomalies themselves cannot shift: of the log volume
-    net of the pair's daily rhythm, of the log price range, and of the taker imbalance weighted by
-    the number of trades behind it. Each signal becomes a robust z-score. ``anomaly_score`` is
-    their length as a vector, ``reason`` names the largest, and ``position`` ranks the pair's
-    hours. A pair seen in fewer than ``least_hours`` is scored but never called unusual.
+    net of the pair's daily rhythm, of the log price range, of the taker imbalance weighted by the
+    number of trades behind it, and of the silence before the hour's first trade, which gives away
+    an outage. Each signal becomes a robust z-score. ``anomaly_score`` is their length as a vector,
+    ``reason`` names the largest, and ``position`` ranks the pair's hours. A pair seen in fewer
+    than ``least_hours`` is scored but never called unusual.
 
     Ticks are reduced to hours first, so the calendar bounds every window.
     """
@@ -43,11 +45,13 @@ def unusual_trading_hours(
         {name: F.col(name) - F.median(name).over(pair) for name in _SIGNALS}
     )
 
-    def z_score(name: str, least_spread: float) -> Column:
+    def z_score(name: str) -> Column:
+        least_spread, _, low = _SIGNALS[name]
         spread = _MAD_TO_DEVIATION * F.median(F.abs(name)).over(pair)
-        return F.zeroifnull(F.col(name) / F.greatest(spread, F.lit(least_spread)))
+        score = F.zeroifnull(F.col(name) / F.greatest(spread, F.lit(least_spread)))
+        return score if low else F.greatest(score, F.lit(0.0))
 
-    scores = {f"{name}_score": z_score(name, spread) for name, (spread, _, _) in _SIGNALS.items()}
+    scores = {f"{name}_score": z_score(name) for name in _SIGNALS}
     findings = [
         F.struct(F.abs(score), F.when(F.col(score) >= 0, high).otherwise(low).alias("reason"))
         for score, (_, high, low) in zip(scores, _SIGNALS.values())
@@ -72,10 +76,12 @@ def _signals(ticks: DataFrame) -> DataFrame:
     log_volume, days = F.log("volume_usd"), F.count("*").over(season)
     rhythm = F.median(log_volume).over(season) - F.median(log_volume).over(pair)
     price_range = F.log("high_price") - F.log("low_price")
+    pause_ms = F.col("opening.time") - F.lag("closing.time").over(pair.orderBy("start_ms"))
     signals = {
         "price_range": price_range,
         "volume": log_volume - rhythm * days / (days + _SEASON_PRIOR_DAYS),
         "range": F.when(F.col("trade_count") > 1, F.log(price_range + _SMALLEST_RANGE)),
         "flow": F.col("imbalance") * F.sqrt("trade_count"),
+        "silence": F.log1p(pause_ms / MINUTE_MS),
     }
     return hourly_activity(ticks).repartition("symbol").withColumns(signals)

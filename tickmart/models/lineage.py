@@ -99,7 +99,8 @@ class Models:
         A filter on the coin dimension cannot pass through hashed keys. Narrowing the inputs spares
         the work on all other coins' snapshots and ticks, and changes no row of the chosen coins.
         """
-        coins = self.raw_markets.where(F.upper("symbol").isin(*tickers)).select("coin_id").distinct()
+        named = self.raw_markets.where(F.upper("symbol").isin(*tickers))
+        coins = named.select("coin_id").distinct()
         return replace(
             self,
             raw_markets=self.raw_markets.join(coins, "coin_id", "semi"),
@@ -111,6 +112,7 @@ class Models:
 
         That day's caps and its coins' latest names are unchanged, and the history is not staged.
         """
-        days = staging.valid_snapshots(self.raw_markets).where(self.calendar.contains("market_date"))
+        in_calendar = self.calendar.contains("market_date")
+        days = staging.valid_snapshots(self.raw_markets).where(in_calendar)
         latest = days.agg(F.max("market_date").cast("string")).first()[0]
         return replace(self, raw_markets=self.raw_markets.where(F.col("ingested_date") >= latest))

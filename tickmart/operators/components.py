@@ -46,5 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a root occurs in no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
-    degrees = ends.groupBy("id").agg(F.bool_or("points").alias("points"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("id").agg(
+        F.bool_or("points").alias("points"), F.count("*").alias("edges")
+    )
     return degrees.where("points AND edges > 1").isEmpty()

@@ -23,7 +23,11 @@ _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
 
 def total_before(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: str, name: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    amount: ColumnOrName,
+    name: str,
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over all earlier rows of the same non-null key."""
     rows = _sorted_slices(frame, [*keys, *order])

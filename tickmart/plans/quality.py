@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmart.feeds.trades import normalize_trades
 from tickmart.jobs.build import run_checks
 from tickmart.jobs.warehouse import Warehouse
-from tickmart.plans.inputs import REPORTING_DATE, read_models, read_trades
+from tickmart.plans.inputs import REPORTING_DATE, read_markets, read_models, read_trades
 from tickmart.quality import checks, completeness, model_audits, raw_audits
 from tickmart.quality.suite import WAREHOUSE_CHECKS
 from tickmart.sources.inputs import read_table
@@ -34,6 +34,22 @@ def orphan_keys(spark: SparkSession, folder: str, today: date = REPORTING_DATE)
     return model_audits.orphan_keys(read_models(spark, folder, today))
 
 
+def calendar_coverage(spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> DataFrame:
+    """The date dimension, with the coins, ticks and sentiment that the fact has for each day."""
+    models = read_models(spark, folder, today)
+    return model_audits.calendar_coverage(models.fact_trades, models.dim_date)
+
+
+def frozen_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches in which a coin's snapshot price did not move at all."""
+    return model_audits.frozen_prices(read_markets(spark, folder))
+
+
+def tick_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades that the exchange corrected, before and after."""
+    return model_audits.tick_corrections(read_table(spark, folder, "raw_trades"))
+
+
 def duplicate_trade_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The trade ids that occur more than once."""
     return model_audits.duplicate_trade_ids(read_trades(spark, folder))

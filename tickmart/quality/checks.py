@@ -92,7 +92,9 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
 
 
 def _labels(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    rows = [(no, check.model, ", ".join(check.columns), check.name) for no, check in enumerate(checks)]
+    rows = [
+        (no, check.model, ", ".join(check.columns), check.name) for no, check in enumerate(checks)
+    ]
     return literal_table(frame.sparkSession, _LABELS, rows)
 
 
@@ -120,9 +122,9 @@ def _offences(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
 
 def _suspects(rows: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
     marks = [
-        F.when(check.may_fail(), F.struct(F.lit(no).alias("check_no"), check.value().alias("value")))
+        F.when(check.may_fail(), F.struct(F.lit(no), check.value().alias("value")))
         for no, check in enumerate(checks)
         if check.model == model
     ]
     marked = rows.select(F.explode(F.array(*marks)).alias("mark"))
-    return marked.where(F.col("mark").isNotNull()).select("mark.*")
+    return marked.where(F.col("mark").isNotNull()).select("mark.*").toDF("check_no", "value")

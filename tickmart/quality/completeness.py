@@ -32,7 +32,8 @@ def landed_partitions(landed_trades: DataFrame, pair_coins: DataFrame) -> DataFr
     )
     all_days = landed_trades.agg(F.sequence(F.min("dt"), F.max("dt"))).scalar()
     ready_days = landed.join(pair_coins, "symbol", "semi").agg(F.collect_set("dt")).scalar()
-    expected = pair_coins.withColumn("days", all_days).select("symbol", F.explode("days").alias("dt"))
+    with_days = pair_coins.withColumn("days", all_days)
+    expected = with_days.select("symbol", F.explode("days").alias("dt"))
     return expected.join(landed, ["symbol", "dt"], "left").select(
         "symbol",
         "dt",

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmart.analytics.returns import coin_history
+from tickmart.analytics.ticks import valid_versions
 from tickmart.functions.numbers import varies
 from tickmart.functions.times import enclosing_periods
 from tickmart.models.lineage import Models
@@ -15,6 +17,7 @@ from tickmart.operators.bars import partial_bars
 from tickmart.session import checkpoint
 
 NIGHTLY_BUILD_TIME = "03:00:00"
+FROZEN_SNAPSHOTS = 3
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -39,6 +42,27 @@ def duplicate_trade_ids(staged_trades: DataFrame) -> DataFrame:
     return per_id.where(F.col("row_count") > 1)
 
 
+def tick_corrections(raw_trades: DataFrame) -> DataFrame:
+    """Trades whose last valid version differs from their first in price, quantity or time.
+
+    Staging keeps both, so these are the trades that daily bars count with outdated figures too.
+    """
+    version = F.struct("ingested_at", "price", "quantity", "trade_time_ms")
+    trades = (
+        valid_versions(raw_trades)
+        .groupBy("symbol", "trade_id")
+        .agg(F.count("*").alias("rows"), F.min(version).alias("old"), F.max(version).alias("new"))
+    )
+    old, new = (F.col(name).dropFields("ingested_at") for name in ("old", "new"))
+    return trades.where(old != new).selectExpr(
+        *("symbol", "trade_id", "rows AS version_count"),
+        *("old.price AS first_price", "new.price AS last_price"),
+        *("old.quantity AS first_quantity", "new.quantity AS last_quantity"),
+        "new.trade_time_ms - old.trade_time_ms AS time_shift_ms",
+        "new.ingested_at AS corrected_at",
+    )
+
+
 def approx_distinct_trades(staged_trades: DataFrame) -> DataFrame:
     """Rows beside estimated distinct trades per day, week and month: a watch for double loads.
 
@@ -83,6 +107,34 @@ def orphan_keys(models: Models) -> DataFrame:
     return reduce(DataFrame.union, relations)
 
 
+def calendar_coverage(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every day of the date dimension with what the fact has for it, so that holes stand out."""
+    days = fact.groupBy("date_key").agg(
+        F.count("*").alias("coin_count"),
+        F.count_if(F.col("trade_count") > 0).alias("tick_priced_count"),
+        F.sum("trade_count").alias("trade_count"),
+        (F.count("sentiment_key") > 0).alias("has_sentiment"),
+    )
+    return dates.join(days, "date_key", "left").fillna(0).fillna(False)
+
+
+def frozen_prices(staged_markets: DataFrame, least_snapshots: int = FROZEN_SNAPSHOTS) -> DataFrame:
+    """Runs of a coin's consecutive snapshots at exactly one price: a stale feed, or a peg."""
+    price = F.col("current_price_usd")
+    return (
+        staged_markets.withColumn("moved", price != F.lag(price).over(coin_history()))
+        .withColumn("run_no", F.count_if("moved").over(coin_history()))
+        .groupBy("coin_id", "run_no", price.alias("price"))
+        .agg(
+            F.min("market_date").alias("first_date"),
+            F.max("market_date").alias("last_date"),
+            F.count("*").cast("int").alias("snapshot_count"),
+        )
+        .where(F.col("snapshot_count") >= least_snapshots)
+        .drop("run_no")
+    )
+
+
 def restated_bars(raw_trades: DataFrame, build_time: str = NIGHTLY_BUILD_TIME) -> DataFrame:
     """Daily bars with ticks that came after the next day's build, as published and as they are."""
     keys = ["symbol", "trade_date"]

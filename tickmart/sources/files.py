@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from tickmart.session import unique_name
+
+_READY, _DONE = "_READY", "_DONE"
+
 
 class Files:
     """The Hadoop file system that holds ``root``: local disk, HDFS or an object store."""
@@ -24,20 +31,29 @@ class Files:
         """Whether any path matches a pattern with ``*`` wildcards."""
         return bool(self._system.globStatus(self._path(pattern)))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names directly inside a folder; none if it is absent."""
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
-
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents if they are absent."""
         self._system.mkdirs(self._path(path))
 
-    def touch(self, path: str) -> None:
-        """Create an empty marker file."""
-        self._system.createNewFile(self._path(path))
-
-    def remove_own(self, path: str) -> None:
-        """Remove a marker or staging folder that the caller has just made."""
-        self._system.delete(self._path(path), True)
+    @contextmanager
+    def staged(self, area: str, label: str, fill: Callable[[str], None]) -> Iterator[str]:
+        """Have ``fill`` write a new folder under ``area``, and keep it until the block succeeds.
+
+        If the block does not get to its end, ``unfinished`` yields the folder to a later run.
+        """
+        folder = f"{area}/{unique_name(label)}"
+        fill(folder)
+        ready = self._path(f"{folder}/{_READY}")
+        self._system.createNewFile(ready)
+        yield folder
+        # The marker goes first, so that a half-removed copy is never taken for a whole one.
+        self._system.delete(ready, False)
+        self._system.delete(self._path(folder), True)
+
+    def unfinished(self, area: str, label: str) -> Iterator[str]:
+        """The fully staged folders of stopped runs. Each is marked done once it was handled."""
+        for marker in self._system.globStatus(self._path(f"{area}/{label}_*/{_READY}")) or ():
+            folder = marker.getPath().getParent().toString()
+            if not self.exists(f"{folder}/{_DONE}"):
+                yield folder
+                self._system.createNewFile(self._path(f"{folder}/{_DONE}"))

@@ -9,6 +9,7 @@ time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -16,13 +17,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.session import temporary_setting, unique_name
+from tickmart.session import temporary_setting
 from tickmart.sources.files import Files
 from tickmart.sources.inputs import literal_table
 from tickmart.sources.schemas import Schema, ddl
 
-_READY, _APPLIED = "_READY", "_APPLIED"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 _SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -103,17 +104,12 @@ class ParquetTable:
 
     def recover(self) -> None:
         """Finish a staged write that an earlier run did not live to complete."""
-        for name in self._files.names_in(self._staging_area):
-            staged = f"{self._staging_area}/{name}"
-            if not self._files.exists(f"{staged}/{_READY}"):
-                continue
-            if self._files.exists(f"{staged}/{_APPLIED}"):
-                continue
-            mode, rows = name.partition("_")[0], self._read_staged(staged)
-            if mode == "append":
-                rows = rows.exceptAll(self.read_folders(rows))
-            self._write(rows, mode)
-            self._files.touch(f"{staged}/{_APPLIED}")
+        for mode in ("append", "overwrite"):
+            for staged in self._files.unfinished(self._staging_area, mode):
+                rows = self._read_staged(staged)
+                if mode == "append":
+                    rows = rows.exceptAll(self.read_folders(rows))
+                self._write(rows, mode)
 
     def register(self, database: str, name: str) -> None:
         """Create the schema and the table in the catalog if absent, and announce new files."""
@@ -181,13 +177,8 @@ class ParquetTable:
             self._write(rows, "overwrite")
 
     def _write_staged(self, rows: DataFrame, mode: str) -> None:
-        staged = f"{self._staging_area}/{unique_name(mode)}"
-        rows.write.parquet(staged)
-        self._files.touch(f"{staged}/{_READY}")
-        self._write(self._read_staged(staged), mode)
-        # The marker goes first, so that a half-removed copy is never taken for a whole one.
-        self._files.remove_own(f"{staged}/{_READY}")
-        self._files.remove_own(staged)
+        with self._files.staged(self._staging_area, mode, rows.write.parquet) as staged:
+            self._write(self._read_staged(staged), mode)
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "dynamic") -> None:
         # Rebalancing gives a small folder one file and spreads a hot folder over many tasks.
@@ -195,6 +186,8 @@ class ParquetTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
+        # Under a shared attempt number, the commit would also publish what a dead run left behind.
+        writer = writer.option(_ATTEMPT_OPTION, secrets.randbits(31))
         if not self.partition_by:
             writer.parquet(self.path)
             return

@@ -66,7 +66,8 @@ class _LiveBars(StreamJob):
             with cached(versions.join(ids, ids.columns, "semi").select(part).distinct()) as touched:
                 parts = partial_bars(self._counted(versions), part, "trade_time_ms", "quote_qty")
                 self.parts.replace(touched, parts.join(touched, part, "semi"))
-                merged = merge_bars(self.parts.read_folders(touched).join(touched, bar, "semi"), bar)
+                all_parts = self.parts.read_folders(touched).join(touched, bar, "semi")
+                merged = merge_bars(all_parts, bar)
                 self.table.replace(touched.select(bar), finish_bars(merged, bar))
 
 
