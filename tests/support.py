@@ -11,8 +11,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tickmart.plans.catalog import plain_sql
 from tickmart.sources.schemas import INPUT_TABLES
 
+# The raw tables of a warehouse that was filled from the captured feeds alone.
+FROM_FEEDS = {
+    "raw_trades": plain_sql("stream_ingest_trades"),
+    "raw_markets": plain_sql("ingest_markets"),
+    "raw_sentiment": plain_sql("ingest_sentiment"),
+}
+
 
 def duckdb_over(folder: str, swapped: Mapping[str, str] | None = None) -> duckdb.DuckDBPyConnection:
     """An in-process connection over the folder's tables, some ``swapped`` for a query's result."""

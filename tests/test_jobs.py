@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from tests.rows import frame, ms, score, snapshot, tick
-from tests.support import assert_same_rows, files_under
+from tests.support import FROM_FEEDS, assert_matches_sql, assert_same_rows, duckdb_over, files_under
 from tickmart.dates import DateRange, calendar_through
-from tickmart.jobs import build, daily, ticks
-from tickmart.sources.inputs import read_table
+from tickmart.jobs import build, daily, rebuild, ticks
+from tickmart.plans.catalog import plain_sql
+from tickmart.sources.inputs import read_pair_coins, read_responses, read_table, stream_table
 
 NOON = ms("2024-01-05T12:00:00")
 
@@ -116,6 +117,26 @@ def test_a_failed_check_marks_the_run_but_withdraws_nothing(spark, warehouse, pa
     assert_same_rows(warehouse.runs.read().select("status"), [["succeeded"], ["failed"]])
 
 
+def test_a_rebuild_that_stopped_halfway_can_be_run_again(spark, warehouse, odd_folder, monkeypatch):
+    def run():
+        messages = stream_table(spark, odd_folder, "trade_messages")
+        feeds = messages, read_responses(spark, odd_folder), read_pair_coins(spark, odd_folder)
+        return rebuild.feeds_to_fact(warehouse, *feeds, date(2024, 12, 31))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.raw["sentiment"], "_write", stop)
+        run()
+    outcome = run()
+    fact = outcome.report.drop("loaded_at", "market_date")
+    assert_matches_sql(fact, duckdb_over(odd_folder, FROM_FEEDS), plain_sql("fact_rows"))
+    assert "no markets rows for 2024-01-28" in outcome.failures
+    landed_scores = warehouse.landing["sentiment"].read().drop("dt")
+    assert_same_rows(warehouse.raw["sentiment"].read(), landed_scores)
+
+
 def test_a_refresh_rewrites_only_the_days_that_change(spark, warehouse, pairs):
     fact = warehouse.marts["fact_trades"]
 

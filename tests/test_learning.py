@@ -120,10 +120,10 @@ def test_planted_turbulence_is_found(spark):
         assert history.phase_no.tolist() == (turbulent != turbulent.shift()).cumsum().tolist()
 
 
-def test_every_priced_day_gets_a_regime(spark, folder):
+def test_every_snapshot_gets_a_regime(spark, folder):
     days = coins.volatility_regimes(spark, folder).collect()
-    priced = duckdb_over(folder).sql(plain_sql("coin_returns")).fetchall()
-    assert_same_rows([row[:2] for row in days], [row[:2] for row in priced])
+    staged = duckdb_over(folder).sql(plain_sql("stage_markets")).select("coin_id, market_date")
+    assert_same_rows([row[:2] for row in days], staged.fetchall())
     assert all(0 <= row.turbulent_probability <= 1 for row in days)
 
 

@@ -25,7 +25,9 @@ def table(spark, tmp_path):
     return table
 
 
-def test_an_upsert_rewrites_only_its_folders(spark, table):
+@pytest.mark.parametrize("most_named_folders", [1, 100])
+def test_an_upsert_rewrites_only_its_folders(spark, table, most_named_folders):
+    table.most_named_folders = most_named_folders
     untouched = files_under(f"{table.path}/part=2")
     table.upsert(literal_table(spark, SCHEMA, [("a", 9, 1), ("e", 5, 3), ("d", 0, None)]), ["key"])
     assert_same_rows(table.read(), [("a", 9, 1), *STORED[1:3], ("d", 0, None), ("e", 5, 3)])

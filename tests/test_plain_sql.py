@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, duckdb_over, physical_plan
+from tests.support import FROM_FEEDS, assert_matches_sql, duckdb_over, physical_plan
 from tickmart.plans import jobs, streams
 from tickmart.plans.catalog import has_plain_sql, named_queries, plain_sql
 
@@ -54,10 +54,5 @@ def test_refreshed_fact_equals_a_full_build_on_the_enlarged_tables(spark, odd_fo
 
 
 def test_fact_from_feeds_equals_a_full_build_on_the_landed_rows(spark, tiny_folder):
-    landed = {
-        "raw_trades": plain_sql("stream_ingest_trades"),
-        "raw_markets": plain_sql("ingest_markets"),
-        "raw_sentiment": plain_sql("ingest_sentiment"),
-    }
     fact = jobs.feeds_to_fact(spark, tiny_folder)
-    assert_matches_sql(fact, duckdb_over(tiny_folder, landed), plain_sql("fact_rows"))
+    assert_matches_sql(fact, duckdb_over(tiny_folder, FROM_FEEDS), plain_sql("fact_rows"))

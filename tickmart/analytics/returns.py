@@ -30,10 +30,9 @@ def on_neighbour_day(column: str, step: int) -> Column:
 
 
 def with_daily_return(staged_markets: DataFrame) -> DataFrame:
-    """The snapshots with a positive price, plus their change since the previous calendar day."""
-    price = F.col("current_price_usd")
-    change = price / on_neighbour_day("current_price_usd", -1) - 1
-    return staged_markets.where(price > 0).withColumn("daily_return", change)
+    """Add ``daily_return``: the change in price since the previous calendar day."""
+    price, previous = F.col("current_price_usd"), on_neighbour_day("current_price_usd", -1)
+    return staged_markets.withColumn("daily_return", _change(previous, price))
 
 
 def daily_returns(staged_markets: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def coin_returns(staged_markets: DataFrame) -> DataFrame:
     """Daily return, its 30-day volatility and the fall from the highest price so far."""
     price = F.col("current_price_usd")
     recent = coin_history().rangeBetween(1 - VOLATILITY_DAYS, 0)
-    return with_daily_return(staged_markets).select(
+    return with_daily_return(staged_markets.where(price > 0)).select(
         "coin_id",
         "market_date",
         price.alias("price"),
@@ -77,8 +76,7 @@ def benchmark_betas(
 
 def returns_by_sentiment(fact_days: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Per coin and sentiment label: its volume on such days, and its return on the day after."""
-    close, next_close = F.col("close_price"), on_neighbour_day("close_price", 1)
-    next_return = F.when((close > 0) & (next_close > 0), next_close / close - 1)
+    next_return = _change(F.col("close_price"), on_neighbour_day("close_price", 1))
     # At most one row per calendar day.
     labels = sentiment.select(F.col("score_date").alias("market_date"), "classification")
     return (
@@ -93,3 +91,8 @@ def returns_by_sentiment(fact_days: DataFrame, sentiment: DataFrame) -> DataFram
             F.avg("next_return").alias("avg_next_return"),
         )
     )
+
+
+def _change(earlier: Column, later: Column) -> Column:
+    """The relative change between two prices; null unless both are positive."""
+    return F.when((earlier > 0) & (later > 0), F.try_divide(later, earlier) - 1)

@@ -42,6 +42,7 @@ def feeds_to_fact(
 
     Every stage skips what it has already done, so the run can be started again after a stop at any
     point. Malformed messages are quarantined; failed dates and checks are listed in the outcome.
+    Ticks are loaded by whole days, so those captured later for a loaded day need the regular load.
     """
     landed_ticks = TradeLanding(warehouse).drain(message_stream)
     load_trade_days(warehouse, landed_ticks)

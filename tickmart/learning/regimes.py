@@ -29,7 +29,7 @@ _COINS_PER_FIT = 512
 
 
 def volatility_regimes(staged_markets: DataFrame, staged_sentiment: DataFrame) -> DataFrame:
-    """Label every priced day of every coin ``calm`` or ``turbulent``, and number the phases.
+    """Label every snapshot day of every coin ``calm`` or ``turbulent``, and number the phases.
 
     A label draws on the coin's whole history, later days included: it describes the past and is no
     forecast. A missing return, volume or score leaves a day to be judged by the rest.

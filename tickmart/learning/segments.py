@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.analytics.returns import on_neighbour_day
+from tickmart.analytics.returns import with_daily_return
 from tickmart.functions.numbers import finite, whole_quotient
 from tickmart.operators.ordered import number_rows
 from tickmart.session import checkpoint
@@ -21,16 +21,14 @@ _FEATURES = ("log_cap", "log_volume", "volatility")
 
 def coin_profiles(staged_markets: DataFrame) -> DataFrame:
     """Log mean cap, log mean volume and return volatility of coins with enough history."""
-    price, previous = F.col("current_price_usd"), on_neighbour_day("current_price_usd", -1)
-    change = F.when((price > 0) & (previous > 0), price / previous - 1)
     return (
-        staged_markets.withColumn("change", change)
+        with_daily_return(staged_markets)
         .groupBy("coin_id")
         .agg(
             F.avg("market_cap_usd").alias("cap"),
             F.avg("total_volume_usd").alias("volume"),
-            F.stddev_samp("change").alias("volatility"),
-            F.count("change").alias("returns"),
+            F.stddev_samp("daily_return").alias("volatility"),
+            F.count("daily_return").alias("returns"),
         )
         .where(f"cap > 0 AND volume > 0 AND returns >= {LEAST_RETURNS}")
         .selectExpr("coin_id", "ln(cap) AS log_cap", "ln(volume) AS log_volume", "volatility")

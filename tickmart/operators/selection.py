@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.columns import ColumnOrName
@@ -51,6 +51,12 @@ def broadcast_if_small(frame: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -
     return F.broadcast(frame) if frame.count() <= most_rows else frame
 
 
+def few_distinct(frame: DataFrame, most_rows: int) -> list[Row] | None:
+    """Collect the distinct rows, unless there are more than ``most_rows``."""
+    rows = frame.distinct().take(most_rows + 1)
+    return rows if len(rows) <= most_rows else None
+
+
 def restrict_to(frame: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys`` in all of its columns."""
     matching = frame.join(broadcast_if_small(keys.distinct()), keys.columns, "semi")

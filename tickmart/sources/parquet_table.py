@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.operators.selection import few_distinct
 from tickmart.session import temporary_setting
 from tickmart.sources.files import Files
 from tickmart.sources.inputs import literal_table
@@ -37,6 +38,8 @@ class ParquetTable:
         derived: expressions for columns that the table computes itself on every write.
         sort_by: the order of rows inside a file, which lets scans skip row groups.
         required: a column that is never null. Tables that use ``replace`` need one.
+        most_named_folders: up to so many touched folders are opened by name, without listing the
+            others. More are picked out of the whole table by a join.
     """
 
     spark: SparkSession
@@ -46,17 +49,16 @@ class ParquetTable:
     derived: Mapping[str, Column] = field(default_factory=dict)
     sort_by: Sequence[str] = ()
     required: str | None = None
+    most_named_folders: int = 10_000
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
-        return self._scan([self.path] if self._files.exists(self.path) else [])
+        return self._scan([self.path]) if self._files.exists(self.path) else self._no_rows()
 
     def read_folders(self, touched: DataFrame) -> DataFrame:
-        """The rows of the folders that ``touched`` names by some or all partition columns.
-
-        The files of other folders are not even listed.
-        """
-        return self._scan(self._existing_folders(touched))
+        """The rows of the folders that ``touched`` names by some or all partition columns."""
+        stored = self._stored_in(touched)
+        return self._no_rows() if stored is None else stored
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. For callers whose rerun works out what is still missing."""
@@ -83,7 +85,11 @@ class ParquetTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows in place of the stored rows of the same folder and key."""
         same_row = list(dict.fromkeys([*self.partition_by, *key]))
-        self.merge(rows, lambda stored, new: _without(stored, new.select(same_row)).union(new))
+
+        def upserted(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return _join_keys(stored, new.select(same_row), "anti").union(new)
+
+        self.merge(rows, upserted)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match a row of ``scope``.
@@ -96,7 +102,7 @@ class ParquetTable:
         rows, folders = self._conform(rows), list(self.partition_by)
 
         def replaced(stored: DataFrame) -> DataFrame:
-            kept = _without(stored, scope).union(rows)
+            kept = _join_keys(stored, scope, "anti").union(rows)
             emptied = scope.select(folders).subtract(kept.select(folders).distinct())
             return kept.unionByName(emptied, allowMissingColumns=True)
 
@@ -142,9 +148,10 @@ class ParquetTable:
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
         return self._with_derived(rows).selectExpr(*casts)
 
+    def _no_rows(self) -> DataFrame:
+        return literal_table(self.spark, self.schema)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return literal_table(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         rows = reader.parquet(*folders).select(*self.schema)
         return rows.where(F.col(self.required).isNotNull()) if self.required else rows
@@ -152,15 +159,19 @@ class ParquetTable:
     def _read_staged(self, staged: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(staged)
 
-    def _existing_folders(self, touched: DataFrame) -> list[str]:
-        """Collects one row per touched folder, a list that Spark's commit holds as well."""
+    def _stored_in(self, touched: DataFrame) -> DataFrame | None:
+        """The rows of the touched folders, or None if it is certain that none of them exists."""
         if not self._files.exists(self.path):
-            return []
+            return None
         if not self.partition_by:
-            return [self.path]
-        named = [column for column in self.partition_by if column in touched.columns]
-        folders = (self._folder(key.asDict()) for key in touched.select(named).distinct().collect())
-        return [folder for folder in folders if self._files.any_match(folder)]
+            return self.read()
+        keys = touched.select([name for name in self.partition_by if name in touched.columns])
+        listed = few_distinct(keys, self.most_named_folders)
+        if listed is None:
+            return _join_keys(self.read(), keys.distinct(), "semi")
+        folders = [self._folder(key.asDict()) for key in listed]
+        folders = list(filter(self._files.any_match, folders))
+        return self._scan(folders) if folders else None
 
     def _folder(self, key: Mapping[str, object]) -> str:
         values = ((column, key.get(column, "*")) for column in self.partition_by)
@@ -169,12 +180,11 @@ class ParquetTable:
 
     def _rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         self.recover()
-        folders = self._existing_folders(touched)
-        rows = change(self._scan(folders)).select(*self.schema)
-        if folders:
-            self._write_staged(rows, "overwrite")
+        stored = self._stored_in(touched)
+        if stored is None:
+            self._write(change(self._no_rows()).select(*self.schema), "overwrite")
         else:
-            self._write(rows, "overwrite")
+            self._write_staged(change(stored).select(*self.schema), "overwrite")
 
     def _write_staged(self, rows: DataFrame, mode: str) -> None:
         with self._files.staged(self._staging_area, mode, rows.write.parquet) as staged:
@@ -196,10 +206,10 @@ class ParquetTable:
             writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of ``keys`` in all of its columns. Null matches null."""
+def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null matches null."""
     same = F.expr(" AND ".join(f"rows.`{name}` <=> keys.`{name}`" for name in keys.columns))
-    return rows.alias("rows").join(keys.alias("keys"), same, "anti")
+    return rows.alias("rows").join(keys.alias("keys"), same, how)
 
 
 def _quoted(text: str) -> str:

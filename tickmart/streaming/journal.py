@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tickmart.functions.keys import id_block, pair_folder
 from tickmart.functions.times import HOUR_MS, floor_ms
 from tickmart.jobs.warehouse import Warehouse
-from tickmart.operators.selection import restrict_to
+from tickmart.operators.selection import few_distinct, restrict_to
 from tickmart.sources.parquet_table import ParquetTable
 from tickmart.sources.schemas import Schema
 
+# So many shards are also named in a filter, which lets the scan skip row groups.
+_MOST_LITERAL_SHARDS = 100
+
 
 @dataclass(eq=False)
 class TickJournal:
@@ -45,7 +48,7 @@ class TickJournal:
         """Add the ticks, and return all rows of the shards that they fall into."""
         ticks = ticks.withColumns({"shard": self.shard, **self.table.derived})
         self.table.append(ticks)
-        # At most 24 values per touched folder. As literals they let the scan skip row groups.
-        shards = [row.shard for row in ticks.select("shard").distinct().collect()]
-        nearby = self.table.read_folders(ticks).where(F.col("shard").isin(shards))
+        nearby = self.table.read_folders(ticks)
+        if shards := few_distinct(ticks.select("shard"), _MOST_LITERAL_SHARDS):
+            nearby = nearby.where(F.col("shard").isin([row.shard for row in shards]))
         return restrict_to(nearby, ticks.select("symbol", "shard"))
