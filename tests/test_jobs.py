@@ -6,8 +6,9 @@ import pytest
 
 from tests.rows import frame, ms, score, snapshot, tick
 from tests.support import FROM_FEEDS, assert_matches_sql, assert_same_rows, duckdb_over, files_under
-from tickmart.dates import DateRange, calendar_through
+from tickmart.dates import DateRange
 from tickmart.jobs import build, daily, rebuild, ticks
+from tickmart.jobs.refresh import refresh_marts
 from tickmart.plans.catalog import plain_sql
 from tickmart.sources.inputs import read_pair_coins, read_responses, read_table, stream_table
 
@@ -102,10 +103,11 @@ def test_refiling_replaces_only_the_folders_it_writes(spark, warehouse):
 
 def test_a_failed_check_marks_the_run_but_withdraws_nothing(spark, warehouse, pairs):
     add_raw(warehouse, markets=[snapshot("bitcoin", january(5), 7.0)])
-    assert build.build_marts(warehouse, pairs, january(31)).failures == []
+    assert build.build_marts(warehouse, warehouse.models(pairs, january(31))).failures == []
+    assert spark.table(f"{warehouse.name}_coin_daily_metrics").first().close_price == 7.0
 
     add_raw(warehouse, sentiment=[score(january(5), 10, "Panic")])
-    outcome = build.build_marts(warehouse, pairs, january(20), ["marts"])
+    outcome = build.build_marts(warehouse, warehouse.models(pairs, january(20)), ["marts"])
     assert outcome.failures == ["dim_sentiment.classification fails accepted_values (1)"]
     expected = [
         ("dim_coin", 1, 0),
@@ -142,14 +144,14 @@ def test_a_refresh_rewrites_only_the_days_that_change(spark, warehouse, pairs):
 
     def refresh(pair_coins, today):
         before = files_under(fact.path)
-        build.refresh_marts(warehouse, pair_coins, today)
-        rebuilt = warehouse.models(pair_coins, calendar_through(today))
+        refresh_marts(warehouse, pair_coins, today)
+        rebuilt = warehouse.models(pair_coins, today)
         assert_same_rows(fact.read().drop("loaded_at"), rebuilt.fact_trades.drop("loaded_at"))
         return {int(file.parent.name[-2:]) for file in files_under(fact.path) - before}
 
     days = ["2023-12-31", *map(january, [1, 2, 5, 6, 7, 8, 9, 20, 21, 22, 23])]
     add_raw(warehouse, markets=[snapshot("bitcoin", day, 100.0 + n) for n, day in enumerate(days)])
-    build.materialize_models(warehouse, pairs, january(24), ["marts"])
+    build.materialize_models(warehouse, warehouse.models(pairs, january(24)), ["marts"])
 
     add_raw(
         warehouse,
@@ -164,3 +166,4 @@ def test_a_refresh_rewrites_only_the_days_that_change(spark, warehouse, pairs):
     assert refresh(remapped, january(25)) == {5, 6, 7, 8, 9, 20, 21, 23}
     assert spark.table(f"{warehouse.name}_marts.dim_coin").count() == 2
     assert spark.table(f"{warehouse.name}_marts.dim_sentiment").count() == 1
+    assert max(refresh(remapped, january(6))) == 6

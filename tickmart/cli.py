@@ -17,12 +17,13 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.dates import DateRange
-from tickmart.jobs import build, daily, rebuild, ticks
+from tickmart.jobs import build, daily, rebuild, refresh, ticks
 from tickmart.jobs.warehouse import Outcome, Warehouse
 from tickmart.models import dashboard
 from tickmart.models.lineage import LAYERS
 from tickmart.plans.catalog import named_queries
 from tickmart.session import build_session
+from tickmart.sources.captures import scan_landing
 from tickmart.sources.inputs import read_pair_coins, read_responses, read_table, stream_table
 from tickmart.streaming.bars import DailyBars, MinuteBars
 from tickmart.streaming.bursts import TradeBursts
@@ -112,22 +113,21 @@ class Commands:
         return Outcome(ticks.merge_keep_last(self.warehouse, self._landed_ticks()))
 
     def rebucket(self) -> Outcome:
-        """Refile the data folder's landed ticks by the hour in which they traded."""
+        """Refile the data folder's landed_trades by the hour in which they traded."""
         return Outcome(ticks.rebucket_landing(self.warehouse, self._input("landed_trades")))
 
     def build(self) -> Outcome:
         """Publish the models in full, and check them."""
-        layers = self.options.layer or list(LAYERS)
-        return build.build_marts(self.warehouse, self.pair_coins, self.options.today, layers)
+        models = self.warehouse.models(self.pair_coins, self.options.today)
+        return build.build_marts(self.warehouse, models, self.options.layer or list(LAYERS))
 
     def refresh(self) -> Outcome:
         """Update the marts for the days that loads have changed."""
-        build.refresh_marts(self.warehouse, self.pair_coins, self.options.today)
-        return Outcome(self.warehouse.marts["fact_trades"].read())
+        return Outcome(refresh.refresh_marts(self.warehouse, self.pair_coins, self.options.today))
 
     def check(self) -> Outcome:
         """Run the data checks without building."""
-        return build.check_warehouse(self.warehouse, self.pair_coins)
+        return build.check_warehouse(self.warehouse, self.warehouse.models(self.pair_coins))
 
     def rebuild(self) -> Outcome:
         """Run every stage, from the captured feeds to the checked marts."""
@@ -162,10 +162,15 @@ class Commands:
 
     def _landed_ticks(self) -> DataFrame:
         dates, landing = self.options.dates, self.warehouse.landing["trades"]
-        if self.options.external:
+        if self.options.collector:
+            landed = scan_landing(self.spark, self.options.collector)
+        elif self.options.external:
             landed = self._input("landed_trades")
-            return landed.where(dates.contains("dt")) if dates else landed
-        return landing.read_folders(dates.spine(self.spark, "dt")) if dates else landing.read()
+        elif dates:
+            landed = landing.read_folders(dates.spine(self.spark, "dt"))
+        else:
+            landed = landing.read()
+        return landed.where(dates.contains("dt")) if dates else landed
 
 
 def _date_range(text: str) -> DateRange:
@@ -188,7 +193,11 @@ def _parser() -> argparse.ArgumentParser:
     dates = argument("--dates", type=_date_range, help="DAY or FIRST..LAST (default: all)")
     today = argument("--today", type=date.fromisoformat, help="last calendar day (default: today)")
     pairs = argument("--pairs", type=_pair_list, help="comma-separated pairs (default: all)")
-    external = argument("--external", action="store_true", help="use DATA's landed_trades")
+    landed = [
+        dates,
+        argument("--external", action="store_true", help="take the ticks from DATA/landed_trades"),
+        argument("--collector", metavar="ROOT", help="take them from a collector's hourly files"),
+    ]
     start = argument("--start", action="store_true", help="first fill it from the raw table")
     layer = argument("--layer", action="append", choices=list(LAYERS), help="(default: all)")
     streaming = [
@@ -204,9 +213,9 @@ def _parser() -> argparse.ArgumentParser:
         Commands.load: [feed, dates],
         Commands.daily: [dates],
         Commands.backfill_sentiment: [],
-        Commands.load_new_trades: [dates, external],
-        Commands.load_trade_days: [pairs, dates, external],
-        Commands.merge_ticks: [dates, external, start],
+        Commands.load_new_trades: landed,
+        Commands.load_trade_days: [pairs, *landed],
+        Commands.merge_ticks: [start, *landed],
         Commands.rebucket: [],
         Commands.build: [layer, today],
         Commands.refresh: [today],

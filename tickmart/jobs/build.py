@@ -1,68 +1,40 @@
-"""Build the warehouse models in full, refresh them after loads, and check them.
-
-Two tables under ``state`` make a refresh cheap. ``coin_days`` keeps the blended measures of every
-day, so ticks are read again only for days that changed. ``built_days`` records what the marts were
-built from; raw tables only grow, so a day has changed exactly when its row count has. It is
-written last, which makes a stopped run start over from the same changes.
-"""
+"""The nightly build: publish the models in full, then check them."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.dates import calendar_through
-from tickmart.functions.numbers import exact_sum
-from tickmart.functions.times import parse_date
+from tickmart.jobs.build_state import BuildState
 from tickmart.jobs.warehouse import Outcome, Warehouse
 from tickmart.models.lineage import LAYERS, Models
-from tickmart.models.marts import dim_coin
-from tickmart.models.metrics import COIN_DAYS, ROLLING_ROWS
-from tickmart.operators.selection import top_per_key
 from tickmart.quality.checks import quality_report
 from tickmart.quality.suite import WAREHOUSE_CHECKS
 from tickmart.session import checkpoint
-from tickmart.sources.inputs import literal_table
-from tickmart.sources.parquet_table import ParquetTable
-
-log = logging.getLogger(__name__)
-
-_BUILT_DAYS = {
-    "source": "string",
-    "dt": "date",
-    "row_count": "bigint",
-    "in_calendar": "boolean",
-    "pair_mapping": "string",
-}
 
 
 def build_marts(
     warehouse: Warehouse,
-    pair_coins: DataFrame,
-    today: date | None = None,
+    models: Models,
     layers: Sequence[str] = tuple(LAYERS),
+    refreshable: bool = True,
 ) -> Outcome:
-    """Publish the models of the given layers, then check them.
+    """Publish the models of the given layers as ``materialize_models`` does, then check them.
 
-    Staging and intermediate models become views of this session, named ``NAME_model``; marts are
-    rebuilt as tables. A failed check withdraws nothing but marks the run failed. The report has
-    one row per model, with the rows read back from it and its failed checks.
+    A failed check withdraws nothing but marks the run failed. The report has one row per model,
+    with the rows read back from it and its failed checks.
     """
-    published, checked = materialize_models(warehouse, pair_coins, today, layers)
-    checks = run_checks(warehouse, checked)
+    checks = run_checks(warehouse, materialize_models(warehouse, models, layers, refreshable))
     failed = checks.report.groupBy("model").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
     sizes = [
-        warehouse.spark.table(published[model]).selectExpr(
-            f"'{model}' AS model",
-            f"'{layer}' AS layer",
-            f"'{'table' if layer == 'marts' else 'view'}' AS kind",
-            "count(*) AS row_count",
+        warehouse.spark.table(warehouse.model_name(model)).select(
+            F.lit(model).alias("model"),
+            F.lit(layer).alias("layer"),
+            F.lit("table" if model in warehouse.marts else "view").alias("kind"),
+            F.count("*").alias("row_count"),
         )
         for layer in layers
         for model in LAYERS[layer]
@@ -72,26 +44,30 @@ def build_marts(
 
 def materialize_models(
     warehouse: Warehouse,
-    pair_coins: DataFrame,
-    today: date | None = None,
+    models: Models,
     layers: Sequence[str] = tuple(LAYERS),
-) -> tuple[dict[str, str], dict[str, DataFrame]]:
-    """Publish the models of the given layers. Returns their catalog names and their rows."""
-    models = warehouse.models(pair_coins, calendar_through(today))
-    pinned = models if set(layers) == {"staging"} else models.pinned()
-    names, rows = {}, {}
-    for layer in layers:
-        if layer == "marts":
-            _rebuild_tables(warehouse, pinned)
-        for model in LAYERS[layer]:
-            if layer == "marts":
-                names[model] = f"{warehouse.schema_name(layer)}.{model}"
-                rows[model] = warehouse.spark.table(names[model])
-            else:
-                names[model] = f"{warehouse.name}_{model}"
-                rows[model] = getattr(pinned, model)
-                getattr(models, model).createOrReplaceTempView(names[model])
-    return names, rows
+    refreshable: bool = True,
+) -> dict[str, DataFrame]:
+    """Publish the models of the given layers, and return their rows by name.
+
+    Staging and intermediate models become views of this session. Marts are rebuilt as tables, the
+    dimensions before the fact so that its keys always resolve. Turn ``refreshable`` off if the
+    models are not over the warehouse's own raw tables.
+    """
+    state, writes_tables = BuildState(warehouse), "marts" in layers
+    computed = models.pinned() if writes_tables else models
+    if writes_tables:
+        state.forget()
+    published = {}
+    for model in (model for layer in layers for model in LAYERS[layer]):
+        if model in warehouse.marts:
+            published[model] = warehouse.rebuild_mart(model, getattr(computed, model))
+        else:
+            getattr(models, model).createOrReplaceTempView(warehouse.model_name(model))
+            published[model] = getattr(computed, model)
+    if writes_tables and refreshable:
+        state.record(computed)
+    return published
 
 
 def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> Outcome:
@@ -107,94 +83,7 @@ def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> Outcome
     return warehouse.finish_run("checks", report, failures)
 
 
-def check_warehouse(warehouse: Warehouse, pair_coins: DataFrame) -> Outcome:
-    """Run all checks on the marts as they are stored and on the models below them."""
-    models = warehouse.models(pair_coins, calendar_through()).pinned().by_name()
+def check_warehouse(warehouse: Warehouse, models: Models) -> Outcome:
+    """Run all checks on the marts as they are stored and on the ``models`` below them."""
     stored = {name: table.read() for name, table in warehouse.marts.items()}
-    return run_checks(warehouse, models | stored)
-
-
-def refresh_marts(
-    warehouse: Warehouse, pair_coins: DataFrame, today: date | None = None
-) -> list[date]:
-    """Bring the marts up to date with the raw tables, and return the days with new raw rows.
-
-    A fact folder is rewritten only if one of its rows differs, be it through new ticks, a new
-    snapshot, a late score, or a changed close among the rows of its rolling average.
-    """
-    models = warehouse.models(pair_coins, calendar_through(today))
-    built_days, raw_days = _built_days(warehouse), checkpoint(_raw_days(models))
-    # At most one row per source and calendar day.
-    changes = raw_days.subtract(built_days.read()).collect()
-    if priced_days := sorted({row.dt for row in changes if row.source != "sentiment"}):
-        changed = F.col("dt").isin(priced_days)
-        arrivals = replace(
-            models,
-            raw_trades=models.raw_trades.where(changed),
-            raw_markets=models.raw_markets.where(changed),
-        )
-        _coin_days(warehouse).overwrite_folders(arrivals.coin_days)
-    coin_days, days = _coin_days(warehouse).read(), sorted({row.dt for row in changes})
-    _write_dimensions(warehouse, models, coin_days)
-    fact = warehouse.marts["fact_trades"]
-    if days:
-        _upsert_facts(fact, models, coin_days, since=days[0])
-    fact.register(warehouse.schema_name("marts"), "fact_trades")
-    built_days.overwrite(raw_days)
-    log.info("refreshed the marts for %d changed days", len(days))
-    return days
-
-
-def _coin_days(warehouse: Warehouse) -> ParquetTable:
-    return warehouse.table("state/coin_days", COIN_DAYS, partition_by=["market_date"])
-
-
-def _built_days(warehouse: Warehouse) -> ParquetTable:
-    return warehouse.table("state/built_days", _BUILT_DAYS)
-
-
-def _raw_days(models: Models) -> DataFrame:
-    """All that a day's facts depend on. Counting by folder reads only Parquet footers."""
-    sources = {
-        "trades": models.raw_trades,
-        "markets": models.raw_markets,
-        "sentiment": models.raw_sentiment.withColumn("dt", parse_date("score_date")),
-    }
-    dated = [rows.select(F.lit(name).alias("source"), "dt") for name, rows in sources.items()]
-    mapping = models.pair_coins.agg(exact_sum(F.xxhash64("symbol", "coin_id")).cast("string"))
-    return (
-        reduce(DataFrame.union, dated)
-        .where("dt IS NOT NULL")
-        .groupBy("source", "dt")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("in_calendar", models.calendar.contains("dt"))
-        .withColumn("pair_mapping", mapping.scalar())
-    )
-
-
-def _rebuild_tables(warehouse: Warehouse, models: Models) -> None:
-    built_days = _built_days(warehouse)
-    built_days.overwrite(literal_table(warehouse.spark, _BUILT_DAYS))
-    _coin_days(warehouse).overwrite(models.coin_days)
-    _write_dimensions(warehouse, models, models.stage_markets)
-    warehouse.rebuild_mart("fact_trades", models.fact_trades)
-    built_days.overwrite(_raw_days(models))
-
-
-def _write_dimensions(warehouse: Warehouse, models: Models, coin_days: DataFrame) -> None:
-    """Dimensions go before the fact, so that every key in it resolves."""
-    warehouse.rebuild_mart("dim_coin", dim_coin(coin_days))
-    warehouse.rebuild_mart("dim_date", models.dim_date)
-    warehouse.rebuild_mart("dim_sentiment", models.dim_sentiment)
-
-
-def _upsert_facts(fact: ParquetTable, models: Models, coin_days: DataFrame, since: date) -> None:
-    fact.recover()
-    is_recent = F.col("market_date") >= since
-    # Of earlier days, only the last closes of each coin matter, however long ago they were.
-    closes = coin_days.where(~is_recent).select("coin_id", "market_date", "close_price")
-    lead_in = top_per_key(closes, ["coin_id"], [F.desc("market_date")], ROLLING_ROWS - 1)
-    history = coin_days.where(is_recent).unionByName(lead_in, allowMissingColumns=True)
-    wanted = models.facts_from(history).where(is_recent).drop("loaded_at")
-    differing = checkpoint(wanted.subtract(fact.read().where(is_recent).drop("loaded_at")))
-    fact.upsert(differing.withColumn("loaded_at", F.lit(models.built_at)), ["trade_id"])
+    return run_checks(warehouse, models.pinned().by_name() | stored)

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tickmart.jobs.build import materialize_models, run_checks
+from tickmart.jobs.build import build_marts
 from tickmart.jobs.daily import daily_ingest_run
 from tickmart.jobs.ticks import load_trade_days
 from tickmart.jobs.warehouse import Outcome, Warehouse
@@ -24,7 +24,7 @@ def bulk_load(warehouse: Warehouse, source: str, rows: DataFrame) -> int:
     """
     raw = warehouse.raw[source]
     raw.recover()
-    raw.append_whole(rows.drop(*raw.partition_by))
+    raw.append_whole(rows)
     warehouse.ensure_raw_tables(source)
     count = rows.count()
     log.info("%s: loaded %d rows", source, count)
@@ -47,6 +47,5 @@ def feeds_to_fact(
     landed_ticks = TradeLanding(warehouse).drain(message_stream)
     load_trade_days(warehouse, landed_ticks)
     ingest = daily_ingest_run(warehouse, responses)
-    _, models = materialize_models(warehouse, pair_coins, today)
-    checks = run_checks(warehouse, models)
-    return Outcome(warehouse.marts["fact_trades"].read(), [*ingest.failures, *checks.failures])
+    built = build_marts(warehouse, warehouse.models(pair_coins, today))
+    return Outcome(warehouse.marts["fact_trades"].read(), [*ingest.failures, *built.failures])

@@ -13,13 +13,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.dates import DateRange
+from tickmart.dates import calendar_through
 from tickmart.functions.keys import pair_folder
 from tickmart.functions.times import epoch_date, epoch_hour, parse_date, parse_iso_date
 from tickmart.models.lineage import Models
@@ -126,6 +126,12 @@ class Warehouse:
         """The catalog schema of the ``raw`` or ``marts`` layer."""
         return f"{self.name}_{layer}"
 
+    def model_name(self, model: str) -> str:
+        """The name of a published model in SQL. Temporary views can have no schema."""
+        if model in self.marts:
+            return f"{self.schema_name('marts')}.{model}"
+        return f"{self.name}_{model}"
+
     def ensure_raw_tables(self, *sources: str) -> None:
         """Create the raw schema and tables if absent, and bring them up to date in the catalog."""
         for source in sources or self.raw:
@@ -133,15 +139,14 @@ class Warehouse:
 
     def rebuild_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table of the star schema, and return it as the catalog now has it."""
-        table, schema = self.marts[name], self.schema_name("marts")
-        table.overwrite(rows)
-        table.register(schema, name)
-        return self.spark.table(f"{schema}.{name}")
+        self.marts[name].overwrite(rows)
+        self.marts[name].register(self.schema_name("marts"), name)
+        return self.spark.table(self.model_name(name))
 
-    def models(self, pair_coins: DataFrame, calendar: DateRange) -> Models:
+    def models(self, pair_coins: DataFrame, today: date | None = None) -> Models:
         """The lazy models over the files that the raw tables have now."""
         trades, markets, sentiment = (table.read() for table in self.raw.values())
-        return Models(trades, markets, sentiment, pair_coins, calendar)
+        return Models(trades, markets, sentiment, pair_coins, calendar_through(today))
 
     def set_aside(self, kind: str, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Write rows to the quarantine and read them back. A repeated ``run`` is replaced."""

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmart.jobs import build, daily, rebuild, ticks
+from tickmart.jobs import build, daily, rebuild, refresh, ticks
 from tickmart.jobs.warehouse import Warehouse
-from tickmart.plans.inputs import REPORTING_DATE
+from tickmart.plans.inputs import REPORTING_DATE, read_models
 from tickmart.sources.inputs import read_responses, read_table, stream_table
 
 
@@ -71,8 +71,8 @@ def rebucket_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> DataFrame:
     """Publish and check all nine models, and report their sizes and failed checks."""
-    warehouse = _holding(spark, folder, "trades", "markets", "sentiment")
-    return build.build_marts(warehouse, read_table(spark, folder, "pair_coins"), today).report
+    models = read_models(spark, folder, today)
+    return build.build_marts(Warehouse.scratch(spark), models, refreshable=False).report
 
 
 def incremental_fact_refresh(
@@ -81,11 +81,10 @@ def incremental_fact_refresh(
     """Build the marts, run all three loads, refresh what they changed, and read the fact back."""
     warehouse = _holding(spark, folder, "trades", "markets", "sentiment")
     pair_coins = read_table(spark, folder, "pair_coins")
-    build.materialize_models(warehouse, pair_coins, today, ["marts"])
+    build.materialize_models(warehouse, warehouse.models(pair_coins, today), ["marts"])
     ticks.load_new_trades(warehouse, read_table(spark, folder, "landed_trades"))
     daily.daily_ingest_run(warehouse, read_responses(spark, folder))
-    build.refresh_marts(warehouse, pair_coins, today)
-    return warehouse.marts["fact_trades"].read().drop("loaded_at", "market_date")
+    return refresh.refresh_marts(warehouse, pair_coins, today).drop("loaded_at", "market_date")
 
 
 def feeds_to_fact(spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> DataFrame:

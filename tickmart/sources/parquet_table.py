@@ -140,13 +140,9 @@ class ParquetTable:
     def _staging_area(self) -> str:
         return f"{self.path}.staged"
 
-    def _with_derived(self, rows: DataFrame) -> DataFrame:
-        missing = {name: rule for name, rule in self.derived.items() if name not in rows.columns}
-        return rows.withColumns(missing) if missing else rows
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-        return self._with_derived(rows).selectExpr(*casts)
+        return rows.withColumns(dict(self.derived)).selectExpr(*casts)
 
     def _no_rows(self) -> DataFrame:
         return literal_table(self.spark, self.schema)
