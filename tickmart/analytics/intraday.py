@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.numbers import whole_quotient
-from tickmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_ms, from_epoch_ms
+from tickmart.functions.times import DAY_MS, MINUTE_MS, floor_ms, from_epoch_ms
 from tickmart.operators.bars import finish_bars, merge_bars, partial_bars
 from tickmart.operators.ordered import total_before
 
@@ -16,6 +16,10 @@ BAR_MINUTES = (1, 15, 60)
 BAR_DOLLARS = 50_000
 VOLATILITY_SLOT_MINUTES = 5
 
+_AMOUNTS = ("trades", "volume", "quantity")
+_SLOT_MS = 15 * MINUTE_MS
+_SALTS = 1024
+
 
 def time_bars(ticks: DataFrame, width_ms: int, *extra: Column) -> DataFrame:
     """One partial bar per pair and interval with ticks; the interval begins at ``start_ms``."""
@@ -74,54 +78,64 @@ def realized_volatility(ticks: DataFrame, slot_minutes: int = VOLATILITY_SLOT_MI
 def trailing_vwap(ticks: DataFrame) -> DataFrame:
     """At every tick, the pair's trade count, volume and weighted price over the last 24 hours.
 
-    The span is added up from three parts: the current hour so far, the 23 whole hours before it,
-    and the rest of the same hour a day earlier. Nothing is subtracted, so a huge trade leaves no
+    The span is added up from three parts: the current slot so far, the whole slots before it, and
+    the rest of the same slot a day earlier. Nothing is subtracted, so a huge trade leaves no
     rounding error behind once it has left the span. Ticks are first summed per millisecond, which
-    limits a window partition to two hours of milliseconds however busy the pair is.
+    limits a window to the milliseconds of two slots however busy the pair is.
     """
-    amounts = ("trades", "volume", "quantity")
-    instants = ticks.groupBy("symbol", "trade_time_ms").agg(
+    # Neighbouring ids share a salt, so only a crowded millisecond is spread over several tasks.
+    ticks = ticks.withColumn("salt", F.hash(F.shiftright("trade_id", 10)).bitwiseAND(_SALTS - 1))
+    instants = ticks.groupBy("trade_time_ms", "symbol").agg(
         F.count("*").alias("trades"),
         F.sum("notional_usd").alias("volume"),
         F.sum("quantity").alias("quantity"),
+        F.collect_set("salt").alias("salts"),
     )
-
-    hours = instants.groupBy("symbol", floor_ms("trade_time_ms", HOUR_MS).alias("hour")).agg(
-        *(F.sum(name).alias(name) for name in amounts)
-    )
-    between = Window.partitionBy("symbol").orderBy("hour").rangeBetween(HOUR_MS - DAY_MS, -HOUR_MS)
-    whole_hours = hours.select(
-        "symbol", "hour", *(F.sum(name).over(between).alias(f"whole_{name}") for name in amounts)
-    )
-
-    # Each instant also appears a day later, where it is what remains of yesterday's hour.
-    yesterday = F.col("shift") > 0
-    overlaid = (
-        instants.withColumn("shift", F.explode(F.lit([0, DAY_MS])))
-        .withColumn("at", F.col("trade_time_ms") + F.col("shift"))
-        .withColumn("hour", floor_ms("at", HOUR_MS))
-    )
-    hour = Window.partitionBy("symbol", "hour")
-    so_far = hour.orderBy("at")
-    still_ahead = hour.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
-    span_ends = {
-        name: F.sum(F.when(~yesterday, F.col(name))).over(so_far)
-        + F.zeroifnull(F.sum(F.when(yesterday, F.col(name))).over(still_ahead))
-        for name in amounts
-    }
-    trades, volume, quantity = (F.col(name) + F.zeroifnull(f"whole_{name}") for name in amounts)
+    trades, volume, quantity = (F.col(name) + F.zeroifnull(f"whole_{name}") for name in _AMOUNTS)
     spans = (
-        overlaid.withColumns(span_ends)
-        .where(~yesterday)
-        .join(whole_hours, ["symbol", "hour"])
+        _span_ends(instants)
+        .join(_whole_slots(ticks), ["slot", "symbol"])
         .select(
             "symbol",
             "trade_time_ms",
+            F.explode_outer("salts").alias("salt"),
             trades.alias("trades_24h"),
             volume.alias("volume_24h_usd"),
             (volume / quantity).alias("vwap_24h"),
         )
     )
-    return ticks.join(spans, ["symbol", "trade_time_ms"]).select(
+    return ticks.join(spans, ["trade_time_ms", "symbol", "salt"]).select(
         "symbol", "trade_id", "trade_time", "price", "trades_24h", "volume_24h_usd", "vwap_24h"
     )
+
+
+def _whole_slots(ticks: DataFrame) -> DataFrame:
+    """Per pair and slot, the sums over the slots between it and the same slot a day earlier."""
+    between = Window.partitionBy("symbol").orderBy("start_ms")
+    between = between.rangeBetween(_SLOT_MS - DAY_MS, -_SLOT_MS)
+    sources = zip(_AMOUNTS, ("trade_count", "volume_usd", "quantity"))
+    return time_bars(ticks, _SLOT_MS).select(
+        "symbol",
+        F.col("start_ms").alias("slot"),
+        *(F.sum(source).over(between).alias(f"whole_{name}") for name, source in sources),
+    )
+
+
+def _span_ends(instants: DataFrame) -> DataFrame:
+    """Per instant, the sums over its slot so far and over the rest of that slot a day earlier."""
+    # Each instant also appears a day later, where it is part of yesterday's slot.
+    yesterday = F.col("shift") > 0
+    overlaid = (
+        instants.withColumn("shift", F.explode(F.lit([0, DAY_MS])))
+        .withColumn("at", F.col("trade_time_ms") + F.col("shift"))
+        .withColumn("slot", floor_ms("at", _SLOT_MS))
+    )
+    slot = Window.partitionBy("slot", "symbol")
+    so_far = slot.orderBy("at")
+    still_ahead = slot.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    sums = {
+        name: F.sum(F.when(~yesterday, F.col(name))).over(so_far)
+        + F.zeroifnull(F.sum(F.when(yesterday, F.col(name))).over(still_ahead))
+        for name in _AMOUNTS
+    }
+    return overlaid.withColumns(sums).where(~yesterday)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmart.operators.ordered import look_back
-from tickmart.operators.selection import broadcast_if_small
+from tickmart.operators.selection import MOST_BROADCAST_ROWS, broadcast_if_small
 from tickmart.session import checkpoint
 
 SPIKE_HISTORY = 21
@@ -116,29 +116,34 @@ def _clip_in_tasks(levels: DataFrame, deviations: float) -> DataFrame:
 
 def _clip_by_aggregates(levels: DataFrame, days: DataFrame, deviations: float) -> list[DataFrame]:
     """Narrow the intervals of ``days`` pass by pass, and return the days that each pass settles."""
-    price, ticks = F.col("price"), F.col("ticks")
-    distance = F.abs(price - F.col("mean"))
     settled = []
-    while not days.isEmpty():
-        left = levels.join(broadcast_if_small(days), _DAY).where("price BETWEEN low AND high")
-        means = left.groupBy(*_DAY).agg((F.sum(price * ticks) / F.sum(ticks)).alias("mean"))
-        spreads = (
-            left.join(means, _DAY)
-            .groupBy(*_DAY, "mean")
-            .agg(F.sqrt(F.sum(distance**2 * ticks) / F.sum(ticks)).alias("spread"))
-        )
-        near = distance <= deviations * F.col("spread")
-        step = checkpoint(
-            left.join(spreads, _DAY)
-            .groupBy(*days.columns)
-            .agg(
-                F.min(F.when(near, price)).alias("next_low"),
-                F.max(F.when(near, price)).alias("next_high"),
-                (F.bool_and(near) | ~F.bool_or(near)).alias("settled"),
-            )
-        )
+    while count := days.count():
+        step = checkpoint(_clip_once(levels, days, deviations, count <= MOST_BROADCAST_ROWS))
         settled.append(step.where("settled").select(*days.columns))
         days = step.where("NOT settled").selectExpr(
             *_DAY, "next_low AS low", "next_high AS high", "rounds + 1 AS rounds"
         )
     return settled
+
+
+def _clip_once(levels: DataFrame, days: DataFrame, deviations: float, few_days: bool) -> DataFrame:
+    def attach(rows: DataFrame, per_day: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(per_day) if few_days else per_day, _DAY)
+
+    def with_average(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        average = F.sum(value * F.col("ticks")) / F.sum("ticks")
+        return attach(rows, rows.groupBy(*_DAY).agg(average.alias(name)))
+
+    price = F.col("price")
+    distance = F.abs(price - F.col("mean"))
+    near = distance <= deviations * F.sqrt("variance")
+    left = attach(levels, days).where("price BETWEEN low AND high")
+    return (
+        with_average(with_average(left, price, "mean"), distance**2, "variance")
+        .groupBy(*days.columns)
+        .agg(
+            F.min(F.when(near, price)).alias("next_low"),
+            F.max(F.when(near, price)).alias("next_high"),
+            (F.bool_and(near) | ~F.bool_or(near)).alias("settled"),
+        )
+    )

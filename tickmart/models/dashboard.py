@@ -1,4 +1,7 @@
-"""The five dashboard charts, as queries on the star schema."""
+"""The five dashboard charts, as queries on the star schema.
+
+Every sort ends with the coin key. That fixes the order of ties, and lets many ties span tasks.
+"""
 
 from __future__ import annotations
 
@@ -17,8 +20,8 @@ def price_over_time(
     fact: DataFrame, coins: DataFrame, dates: DataFrame, tickers: Sequence[str] = TICKERS
 ) -> DataFrame:
     """The daily close of every coin with one of the tickers, by date and ticker."""
-    facts = _facts_of(fact, coins, dates, tickers)
-    return facts.select("full_date", "symbol", "close_price").orderBy("full_date", "symbol")
+    facts = _ordered_facts(fact, coins, dates, tickers)
+    return facts.select("full_date", "symbol", "close_price")
 
 
 def sentiment_over_time(sentiment: DataFrame) -> DataFrame:
@@ -30,8 +33,8 @@ def volume_by_coin(
     fact: DataFrame, coins: DataFrame, dates: DataFrame, tickers: Sequence[str] = TICKERS
 ) -> DataFrame:
     """The known daily dollar volume of every coin with one of the tickers, by date and ticker."""
-    facts = _facts_of(fact.where(F.col("volume_usd").isNotNull()), coins, dates, tickers)
-    return facts.select("full_date", "symbol", "volume_usd").orderBy("full_date", "symbol")
+    facts = _ordered_facts(fact.where(F.col("volume_usd").isNotNull()), coins, dates, tickers)
+    return facts.select("full_date", "symbol", "volume_usd")
 
 
 def price_vs_rolling_avg(
@@ -39,9 +42,8 @@ def price_vs_rolling_avg(
 ) -> DataFrame:
     """The daily close of every coin with the ticker beside its rolling average, by date."""
     average = F.col("rolling_7d_avg_price")
-    facts = _facts_of(fact.where(average.isNotNull()), coins, dates, [ticker])
-    chart = facts.select("full_date", "close_price", average.alias("rolling_avg_7d"))
-    return chart.orderBy("full_date")
+    facts = _ordered_facts(fact.where(average.isNotNull()), coins, dates, [ticker])
+    return facts.select("full_date", "close_price", average.alias("rolling_avg_7d"))
 
 
 def latest_day(fact: DataFrame, dates: DataFrame) -> DataFrame:
@@ -58,13 +60,14 @@ def market_cap_share(fact: DataFrame, coins: DataFrame, dates: DataFrame) -> Dat
     return (
         caps.withColumn("total_cap", caps.agg(exact_sum("market_cap_usd")).scalar())
         .join(coins, "coin_key")
+        .orderBy(F.desc("market_cap_usd"), "coin_key")
         .select("symbol", "name", "market_cap_usd", share)
-        .orderBy(F.desc("market_cap_usd"))
     )
 
 
-def _facts_of(
+def _ordered_facts(
     fact: DataFrame, coins: DataFrame, dates: DataFrame, tickers: Sequence[str]
 ) -> DataFrame:
     chosen = coins.where(F.col("symbol").isin(*tickers))
-    return fact.join(chosen, "coin_key").join(F.broadcast(dates), "date_key")
+    facts = fact.join(chosen, "coin_key").join(F.broadcast(dates), "date_key")
+    return facts.orderBy("full_date", "symbol", "coin_key")

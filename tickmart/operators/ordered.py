@@ -41,7 +41,9 @@ def total_before(
     )
     earlier_rows = _all_earlier(Window.partitionBy(*keys, "_slice").orderBy("_row"))
     total = F.zeroifnull("_carried") + F.zeroifnull(F.sum(amount).over(earlier_rows))
-    joined = rows.join(F.broadcast(carried), [*keys, "_slice"], "left")
+    # Hashing so few and large groups would put several of them into one task.
+    by_slice = rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_slice")
+    joined = by_slice.join(F.broadcast(carried), [*keys, "_slice"], "left")
     return joined.select(*frame.columns, total.alias(name))
 
 

@@ -18,6 +18,7 @@ from tickmart.functions.times import (
     to_epoch_ms,
 )
 from tickmart.operators.ordered import with_previous
+from tickmart.session import checkpoint
 
 LONGEST_SILENCE_SECONDS = 300
 
@@ -27,10 +28,12 @@ def landed_partitions(landed_trades: DataFrame, pair_coins: DataFrame) -> DataFr
 
     Every day from the first to the last landed one gets a row, so missing days show as zeros.
     """
-    landed = landed_trades.groupBy(F.upper("symbol").alias("symbol"), "dt").agg(
-        F.count("*").alias("landed_rows"), F.count_distinct("flush_hour").alias("hours_present")
+    landed = checkpoint(
+        landed_trades.groupBy(F.upper("symbol").alias("symbol"), "dt").agg(
+            F.count("*").alias("landed_rows"), F.count_distinct("flush_hour").alias("hours_present")
+        )
     )
-    all_days = landed_trades.agg(F.sequence(F.min("dt"), F.max("dt"))).scalar()
+    all_days = landed.agg(F.sequence(F.min("dt"), F.max("dt"))).scalar()
     ready_days = landed.join(pair_coins, "symbol", "semi").agg(F.collect_set("dt")).scalar()
     with_days = pair_coins.withColumn("days", all_days)
     expected = with_days.select("symbol", F.explode("days").alias("dt"))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MERGE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -61,7 +63,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for several actions. Its lineage stays, so lost blocks are recomputed."""
-    frame.persist()
+    # Without this, a small result of a shuffle would stay spread over all shuffle partitions.
+    with temporary_setting(frame.sparkSession, _MERGE_CACHED_SETTING, "true"):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.operators.selection import few_distinct
-from tickmart.session import temporary_setting
+from tickmart.session import cached, temporary_setting
 from tickmart.sources.files import Files
 from tickmart.sources.inputs import literal_table
 from tickmart.sources.schemas import Schema, ddl
@@ -106,7 +106,8 @@ class ParquetTable:
             emptied = scope.select(folders).subtract(kept.select(folders).distinct())
             return kept.unionByName(emptied, allowMissingColumns=True)
 
-        self._rewrite(scope, replaced)
+        with cached(rows):
+            self._rewrite(scope, replaced)
 
     def recover(self) -> None:
         """Finish a staged write that an earlier run did not live to complete."""

@@ -53,22 +53,25 @@ class _LiveBars(StreamJob):
         """The batch's ticks with their bar key."""
 
     @abstractmethod
-    def _counted(self, versions: DataFrame) -> DataFrame:
-        """Of all versions of some ticks, those that count in a bar."""
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        """Of any versions of some ticks, the one that stands for each."""
 
     def flush(self, batch: DataFrame, batch_id: int) -> None:
-        bar, part = list(self.bar_key), [*self.bar_key, "shard"]
-        with cached(self._versions(batch).select(*bar, *_VERSION)) as ticks:
+        arrived = self._versions(batch).select(*self.bar_key, *_VERSION)
+        with cached(self._winners(arrived.withColumn("shard", self.journal.shard))) as ticks:
             if ticks.isEmpty():
                 return
             versions = self.journal.record(ticks)
-            ids = ticks.select("symbol", "trade_id").distinct()
-            with cached(versions.join(ids, ids.columns, "semi").select(part).distinct()) as touched:
-                parts = partial_bars(self._counted(versions), part, "trade_time_ms", "quote_qty")
-                self.parts.replace(touched, parts.join(touched, part, "semi"))
-                all_parts = self.parts.read_folders(touched).join(touched, bar, "semi")
-                merged = merge_bars(all_parts, bar)
-                self.table.replace(touched.select(bar), finish_bars(merged, bar))
+            affected = versions.join(ticks, _TICK, "semi")
+            with cached(affected.select(*self.bar_key, "shard").distinct()) as touched:
+                self._recompute(touched, self._winners(versions).where(F.col("price") > 0))
+
+    def _recompute(self, touched: DataFrame, ticks: DataFrame) -> None:
+        bar, part = list(self.bar_key), touched.columns
+        parts = partial_bars(ticks, part, "trade_time_ms", "quote_qty")
+        self.parts.replace(touched, parts.join(touched, part, "semi"))
+        all_parts = self.parts.read_folders(touched).join(touched, bar, "semi")
+        self.table.replace(touched.select(bar), finish_bars(merge_bars(all_parts, bar), bar))
 
 
 class DailyBars(_LiveBars):
@@ -88,8 +91,8 @@ class DailyBars(_LiveBars):
         ticks = stream_trades(parse_messages(batch))
         return ticks.withColumn("trade_time_ms", floor_ms("trade_time_ms", SECOND_MS))
 
-    def _counted(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, _TICK, _ARRIVAL).where(F.col("price") > 0)
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, _TICK, _ARRIVAL)
 
 
 class MinuteBars(_LiveBars):
@@ -109,5 +112,5 @@ class MinuteBars(_LiveBars):
         minute = from_epoch_ms(floor_ms("trade_time_ms", MINUTE_MS))
         return priced_ticks(batch).withColumn("bar_start", minute)
 
-    def _counted(self, versions: DataFrame) -> DataFrame:
+    def _winners(self, versions: DataFrame) -> DataFrame:
         return earliest_per_key(versions, _TICK, _ARRIVAL)

@@ -51,7 +51,7 @@ class TradeBursts(StreamJob):
         )
 
     def flush(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(priced_ticks(batch).select(*_TICK)) as ticks:
+        with cached(priced_ticks(batch).select(*_TICK).distinct()) as ticks:
             if ticks.isEmpty():
                 return
             self.slots.upsert(_slots(self.journal.record(ticks)), ["symbol", "slot"])

@@ -12,7 +12,7 @@ from tickmart.functions.times import DAY_MS, SECOND_MS, floor_ms, from_epoch_ms,
 from tickmart.jobs.warehouse import Warehouse
 from tickmart.models.staging import stage_markets
 from tickmart.operators.asof import attach_latest_event
-from tickmart.operators.selection import earliest_per_key, latest_per_key
+from tickmart.operators.selection import broadcast_if_small, earliest_per_key, latest_per_key
 from tickmart.session import cached
 from tickmart.streaming.job import FLUSH_SECONDS, StreamJob, priced_ticks
 
@@ -70,16 +70,18 @@ class PriceAlerts(StreamJob):
     def flush(self, batch: DataFrame, batch_id: int) -> None:
         day = floor_ms("trade_time_ms", DAY_MS).alias("day_ms")
         watched = priced_ticks(batch).join(self.pair_coins, "symbol", "semi")
-        with cached(watched.select("symbol", "trade_date", day, *_TRADE, "message_id")) as ticks:
+        with (
+            cached(watched.select("symbol", "trade_date", day, *_TRADE, "message_id")) as ticks,
+            cached(self._snapshot_prices(ticks)) as prices,
+        ):
             low, high = ALERT_RATIOS
             ratio = F.col("price") / F.col("snapshot_price")
             breaches = (
-                ticks.join(self._snapshot_prices(ticks), ["symbol", "day_ms"])
+                ticks.join(broadcast_if_small(prices), ["symbol", "day_ms"])
                 .withColumn("direction", F.when(ratio > high, "up").when(ratio < low, "down"))
                 .where("direction IS NOT NULL")
             )
-            with cached(self._earliest(breaches.select(*self.table.schema))) as alerts:
-                self.table.merge(alerts, lambda stored, new: self._earliest(stored.union(new)))
+            self.table.merge(breaches, lambda stored, new: self._earliest(stored.union(new)))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("message_id")
