@@ -1,7 +1,7 @@
 """The general operators against brute force, with one key that spans many partitions."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +50,17 @@ def test_look_back_reaches_across_blocks(spark, skewed, rows_per_block):
     assert_same_rows(seen, [(*row, earlier[-5:]) for row, earlier in histories(skewed)])
 
 
+def test_no_task_gets_the_whole_hot_key(spark, skewed):
+    def previous(window):
+        return {"seen": F.lag("amount").over(window)}
+
+    rows = literal_table(spark, SCHEMA, skewed)
+    totals = total_before(rows, ["key"], ["step"], "amount", "seen")
+    for result in (totals, look_back(rows, ["key"], ["step"], 1, previous, rows_per_block=5)):
+        placed = result.withColumn("task", F.spark_partition_id()).collect()
+        assert max(Counter(row.task for row in placed).values()) < len(skewed) / 3
+
+
 def test_ordered_operators_accept_no_rows(spark):
     empty = literal_table(spark, SCHEMA)
     assert number_rows(empty, ["step"], "place").collect() == []

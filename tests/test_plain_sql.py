@@ -1,5 +1,7 @@
 """Every named query returns what its plain SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import FROM_FEEDS, assert_matches_sql, duckdb_over, physical_plan
@@ -8,20 +10,42 @@ from tickmart.plans.catalog import has_plain_sql, named_queries, plain_sql
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if has_plain_sql(name)]
-JOBS = [name for name in STATED if QUERIES[name].__module__ in (jobs.__name__, streams.__name__)]
+STREAMS = [name for name in STATED if QUERIES[name].__module__ == streams.__name__]
+JOBS = [name for name in STATED if QUERIES[name].__module__ == jobs.__name__]
+BATCH_CASES = [
+    (name, folder)
+    for name in STATED
+    if name not in STREAMS
+    for folder in ("tiny_folder" if name in JOBS else "small_folder", "odd_folder")
+]
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in JOBS])
-def test_query(spark, folder, name):
+def compare(spark, name, folder):
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result, duckdb_over(folder), plain_sql(name))
     plan = physical_plan(result)
     assert not [node for node in ("Cartesian", "NestedLoop", "BatchEvalPython") if node in plan]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job(spark, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), duckdb_over(odd_folder), plain_sql(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected batch cases, run side by side because tiny jobs leave most cores idle."""
+    items = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {
+            (name, folder): pool.submit(compare, spark, name, request.getfixturevalue(folder))
+            for name, folder in (item.callspec.params["case"] for item in items)
+        }
+
+
+@pytest.mark.parametrize("case", BATCH_CASES, ids="-".join)
+def test_batch_query(comparisons, case):
+    comparisons[case].result()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streaming_query(spark, odd_folder, name):
+    compare(spark, name, odd_folder)
 
 
 @pytest.mark.parametrize(

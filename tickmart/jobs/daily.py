@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tickmart.feeds.markets import first_snapshots
 from tickmart.feeds.sentiment import latest_scores, sentiment_for_dates
 from tickmart.jobs.warehouse import Outcome, Warehouse
 from tickmart.models.staging import stage_sentiment
-from tickmart.session import checkpoint
+from tickmart.session import checkpoint, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -62,13 +62,17 @@ def load_daily_once(warehouse: Warehouse, source: str, dates: DateRange | None =
 def daily_ingest_run(
     warehouse: Warehouse, responses: Mapping[str, DataFrame], dates: DateRange | None = None
 ) -> Outcome:
-    """Land and then load each source in ``responses``, and report per source and run date."""
-    reports, failures = [], []
-    for source, attempts in responses.items():
-        landed = _land(warehouse, source, attempts, dates).select("dt", "attempts")
-        loaded = _load(warehouse, source, landed)
-        failures += _failures(loaded, source)
-        reports.append(loaded.withColumn("source", F.lit(source)))
+    """Land and then load each source in ``responses``, and report per source and run date.
+
+    The sources run at the same time, and nothing that goes wrong with one holds up another.
+    """
+
+    def ingest(source: str) -> DataFrame:
+        landed = _land(warehouse, source, responses[source], dates).select("dt", "attempts")
+        return _load(warehouse, source, landed).withColumn("source", F.lit(source))
+
+    reports = side_by_side(warehouse.spark, [partial(ingest, source) for source in responses])
+    failures = [line for each in map(_failures, reports, responses) for line in each]
     report = reduce(DataFrame.union, reports).selectExpr(
         "source", "dt AS run_date", "attempts", "rows_landed", "status", "rows_loaded"
     )

@@ -12,6 +12,7 @@ from tickmart.jobs.build import build_marts
 from tickmart.jobs.daily import daily_ingest_run
 from tickmart.jobs.ticks import load_trade_days
 from tickmart.jobs.warehouse import Outcome, Warehouse
+from tickmart.session import side_by_side
 from tickmart.streaming.landing import TradeLanding
 
 log = logging.getLogger(__name__)
@@ -44,8 +45,10 @@ def feeds_to_fact(
     point. Malformed messages are quarantined; failed dates and checks are listed in the outcome.
     Ticks are loaded by whole days, so those captured later for a loaded day need the regular load.
     """
-    landed_ticks = TradeLanding(warehouse).drain(message_stream)
-    load_trade_days(warehouse, landed_ticks)
-    ingest = daily_ingest_run(warehouse, responses)
+    branches = [
+        lambda: load_trade_days(warehouse, TradeLanding(warehouse).drain(message_stream)),
+        lambda: daily_ingest_run(warehouse, responses),
+    ]
+    _, ingest = side_by_side(warehouse.spark, branches)
     built = build_marts(warehouse, warehouse.models(pair_coins, today))
     return Outcome(warehouse.marts["fact_trades"].read(), [*ingest.failures, *built.failures])

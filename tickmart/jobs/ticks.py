@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 _IDENTITY = ["trade_id", "symbol"]
 _HAS_IDENTITY = "symbol IS NOT NULL AND trade_id IS NOT NULL"
 _ID_RANGES = 64
+_NAMED_IN_A_WARNING = 10
 
 
 @dataclass(frozen=True)
@@ -99,8 +100,9 @@ def load_trade_days(
     raw.append_whole(restrict_to(landed, due).select(*RAW_TRADES))
     ledger.append(due)
     warehouse.ensure_raw_tables("trades")
-    if empty := report.where("status = 'empty'").count():
-        log.warning("%d pair-days had no landed ticks", empty)
+    empty = report.where("status = 'empty'").select(F.concat_ws(" ", "pair", "dt").alias("name"))
+    if examples := [row.name for row in empty.orderBy("name").take(_NAMED_IN_A_WARNING)]:
+        log.warning("%d pair-days had no ticks, first %s", empty.count(), ", ".join(examples))
     rows_loaded = F.expr("IF(status = 'loaded', landed_rows, 0)")
     return report.withColumnRenamed("pair", "symbol").withColumn("rows_loaded", rows_loaded)
 

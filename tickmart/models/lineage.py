@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.dates import DateRange, calendar_through
 from tickmart.models import marts, metrics, staging
-from tickmart.session import checkpoint
+from tickmart.session import checkpoint, side_by_side
 
 LAYERS = {
     "staging": ("stage_trades", "stage_markets", "stage_sentiment"),
@@ -32,6 +32,10 @@ class Models:
     calendar: DateRange = field(default_factory=calendar_through)
     built_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.raw_markets.sparkSession
+
     @cached_property
     def stage_trades(self) -> DataFrame:
         return staging.stage_trades(self.raw_trades)
@@ -62,7 +66,7 @@ class Models:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return marts.dim_date(self.raw_markets.sparkSession, self.calendar)
+        return marts.dim_date(self.spark, self.calendar)
 
     @cached_property
     def dim_sentiment(self) -> DataFrame:
@@ -89,8 +93,8 @@ class Models:
     def pinned(self) -> Models:
         """The same models with snapshots and bars computed once, for work that reads many."""
         models = replace(self)
-        models.stage_markets = checkpoint(self.stage_markets)
-        models.daily_ohlcv = checkpoint(self.daily_ohlcv)
+        steps = [partial(checkpoint, rows) for rows in (self.stage_markets, self.daily_ohlcv)]
+        models.stage_markets, models.daily_ohlcv = side_by_side(self.spark, steps)
         return models
 
     def for_tickers(self, tickers: Sequence[str]) -> Models:

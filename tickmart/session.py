@@ -1,14 +1,19 @@
-"""Session set-up, shared scratch space and lineage cuts."""
+"""Session set-up, shared scratch space, lineage cuts and concurrent steps."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _MERGE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -76,8 +81,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one SQL setting for the actions inside the block."""
     before = spark.conf.get(key)
+    if before == value:
+        # Perhaps by another thread, which will put the old value back.
+        yield
+        return
     spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent steps at the same time. All finish before the first error is raised."""
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [run.result() for run in runs]

@@ -179,7 +179,7 @@ class ParquetTable:
         self.recover()
         stored = self._stored_in(touched)
         if stored is None:
-            self._write(change(self._no_rows()).select(*self.schema), "overwrite")
+            self._write(change(self._no_rows()).select(*self.schema), "append")
         else:
             self._write_staged(change(stored).select(*self.schema), "overwrite")
 
