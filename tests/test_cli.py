@@ -39,6 +39,26 @@ def test_ticks_reach_a_chart_through_the_default_pairs(spark, warehouse, tmp_pat
     assert_same_rows(chart, [(day, "BTC", 101.0), (day, "SOL", 9.0)])
 
 
+@pytest.mark.parametrize(
+    ("command", "status"),
+    [
+        ("land sentiment --dates 2024-01-01", 0),
+        ("daily --dates 2024-01-01..2024-01-03", 1),
+        ("quarantine-responses", 0),
+        ("backfill-sentiment", 0),
+        ("load-trade-days --external --pairs btcusdt,ETHUSDT --dates 2024-01-04", 0),
+        ("merge-ticks --start --external", 0),
+        ("rebucket", 0),
+        ("build --layer staging --layer intermediate", 0),
+        ("check", 0),
+        ("query top_coins", 0),
+    ],
+)
+def test_exit_status(spark, warehouse, odd_folder, command, status):
+    places = ["--data", odd_folder, "--warehouse", warehouse.root, "--name", warehouse.name]
+    assert main([*places, *command.split()], spark) == status
+
+
 def test_a_requested_date_without_rows_gives_exit_status_one(run):
     assert run("load sentiment --dates 2024-01-05") == 1
 

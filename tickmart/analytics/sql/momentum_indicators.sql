@@ -5,9 +5,12 @@ WITH histories AS (
     FROM coin_daily_metrics
 ), smoothed AS (
     SELECT *,
-        nullif(list_transform(range(1, len(closes)), lambda i: closes[i + 1] - closes[i]), []) AS moves,
-        list_reduce(list_transform(moves, lambda m: greatest(m, 0)), lambda s, x: s + (x - s) / 14) AS gain,
-        list_reduce(list_transform(moves, lambda m: greatest(-m, 0)), lambda s, x: s + (x - s) / 14) AS loss
+        nullif(list_transform(range(1, len(closes)), lambda i: closes[i + 1] - closes[i]), [])
+            AS moves,
+        list_reduce(list_transform(moves, lambda m: greatest(m, 0)), lambda s, x: s + (x - s) / 14)
+            AS gain,
+        list_reduce(list_transform(moves, lambda m: greatest(-m, 0)), lambda s, x: s + (x - s) / 14)
+            AS loss
     FROM histories
 )
 SELECT coin_id, market_date, close_price,

@@ -5,7 +5,8 @@ WITH steps AS (
     QUALIFY previous_date IS NOT NULL
 )
 SELECT steps.market_date, coin_id, previous_date,
-    if(min(top.market_date) = previous_date, 'left', 'entered') AS movement, min(position) AS position
+    if(min(top.market_date) = previous_date, 'left', 'entered') AS movement, min(position)
+        AS position
 FROM steps JOIN top_coins AS top ON top.market_date BETWEEN previous_date AND steps.market_date
 GROUP BY steps.market_date, coin_id, previous_date
 HAVING count(*) = 1

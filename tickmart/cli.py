@@ -17,6 +17,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.dates import DateRange
+from tickmart.feeds.failures import reject_bad_responses
 from tickmart.jobs import build, daily, rebuild, refresh, ticks
 from tickmart.jobs.warehouse import Outcome, Warehouse
 from tickmart.models import dashboard
@@ -93,6 +94,11 @@ class Commands:
         responses = read_responses(self.spark, self.options.data)
         return daily.daily_ingest_run(self.warehouse, responses, self.options.dates)
 
+    def quarantine_responses(self) -> Outcome:
+        """Set aside the requests to the daily feeds that gave no data."""
+        rejects = reject_bad_responses(*read_responses(self.spark, self.options.data).values())
+        return Outcome(self.warehouse.set_aside("failed_responses", rejects, run="all"))
+
     def backfill_sentiment(self) -> Outcome:
         """Fill days without a score from the histories in later responses."""
         return Outcome(daily.sentiment_backfill(self.warehouse, self._input("sentiment_responses")))
@@ -212,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         Commands.land: [feed, dates],
         Commands.load: [feed, dates],
         Commands.daily: [dates],
+        Commands.quarantine_responses: [],
         Commands.backfill_sentiment: [],
         Commands.load_new_trades: landed,
         Commands.load_trade_days: [pairs, *landed],

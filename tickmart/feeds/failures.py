@@ -9,14 +9,15 @@ from tickmart.feeds.markets import scan_market_payloads
 from tickmart.feeds.sentiment import scan_sentiment_payloads
 from tickmart.functions.times import epoch_date
 from tickmart.session import checkpoint
+from tickmart.sources.schemas import MARKET_RESPONSES
 
 
 def reject_bad_responses(market_responses: DataFrame, sentiment_responses: DataFrame) -> DataFrame:
     """Each failed response with its reason, and whether another attempt ``recovered`` its data.
 
-    A sentiment response also fails if its history lacks the day that it was asked for.
+    A sentiment response also fails if its history lacks the day that it was asked for. That feed
+    has no pages, so its ``page_no`` is 0.
     """
-    columns = ["source", "response_id", "run_date", "page_no", "http_status", "reason"]
     markets = scan_market_payloads(market_responses).withColumn("source", F.lit("markets"))
     has_own_day = F.exists("records", lambda item: epoch_date(item.time_ms) == F.col("run_date"))
     sentiment = scan_sentiment_payloads(sentiment_responses).withColumns(
@@ -26,12 +27,10 @@ def reject_bad_responses(market_responses: DataFrame, sentiment_responses: DataF
             "reason": F.coalesce("reason", F.when(~has_own_day, "no record for the run date")),
         }
     )
-    # Both sides of the join below read these verdicts; pinning them parses each body once.
-    attempts = checkpoint(markets.select(columns).unionByName(sentiment.select(columns)))
+    columns, failed = ["source", *MARKET_RESPONSES, "reason"], F.col("reason").isNotNull()
+    verdicts = markets.select(columns).union(sentiment.select(columns))
+    # Both sides of the join below read the verdicts; pinning them parses each body once.
+    attempts = checkpoint(verdicts.withColumn("body", F.when(failed, F.col("body"))))
     request = ["source", "run_date", "page_no"]
-    answered = attempts.groupBy(request).agg(F.bool_or(F.col("reason").isNull()).alias("recovered"))
-    return (
-        attempts.where(F.col("reason").isNotNull())
-        .join(answered, request)
-        .select("source", "response_id", "run_date", "http_status", "recovered", "reason")
-    )
+    answered = attempts.groupBy(request).agg(F.bool_or(~failed).alias("recovered"))
+    return attempts.where(failed).join(answered, request).select(*columns, "recovered")

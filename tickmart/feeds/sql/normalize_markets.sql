@@ -8,7 +8,8 @@ WITH pages AS (
               generate_subscripts(coins, 1) - 1 AS position
           FROM pages)
     QUALIFY bool_and(
-        json_type(coin, ['id', 'symbol', 'name']) IS NOT DISTINCT FROM ['VARCHAR', 'VARCHAR', 'VARCHAR']
+        json_type(coin, ['id', 'symbol', 'name'])
+            IS NOT DISTINCT FROM ['VARCHAR', 'VARCHAR', 'VARCHAR']
     ) OVER (PARTITION BY response_id)
 ), numbered AS (
     SELECT
@@ -24,7 +25,8 @@ WITH pages AS (
         list_transform(texts, lambda text: if(isfinite(try_cast(text AS DOUBLE)),
             try_cast(text AS DOUBLE), NULL)) AS reals,
         list_transform(texts, lambda text: if(regexp_full_match(text, '-?\d+'),
-            try_cast(text AS BIGINT), try_cast(trunc(try_cast(text AS DOUBLE)) AS BIGINT))) AS wholes
+            try_cast(text AS BIGINT), try_cast(trunc(try_cast(text AS DOUBLE)) AS BIGINT)))
+                AS wholes
     FROM records
 )
 SELECT

@@ -1,7 +1,8 @@
 -- uses: ingest_markets, ingest_sentiment
 WITH days AS (
     SELECT 'markets' AS source, run_date, count(*) AS attempts,
-        (SELECT count(*) FROM ingest_markets WHERE ingested_date = run_date::VARCHAR) AS rows_landed,
+        (SELECT count(*) FROM ingest_markets WHERE ingested_date = run_date::VARCHAR)
+            AS rows_landed,
         EXISTS (FROM raw_markets WHERE ingested_date = run_date::VARCHAR) AS present
     FROM market_responses GROUP BY run_date
     UNION ALL

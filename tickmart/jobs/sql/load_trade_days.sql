@@ -4,7 +4,8 @@ WITH pair_days AS (
 ), counted AS (
     SELECT *,
         (SELECT count(*) FROM landed_trades WHERE upper(symbol) = pair AND dt = day) AS landed_rows,
-        EXISTS (FROM raw_trades WHERE symbol = pair AND trade_time_utc[:10] = day::VARCHAR) AS present
+        EXISTS (FROM raw_trades WHERE symbol = pair AND trade_time_utc[:10] = day::VARCHAR)
+            AS present
     FROM pair_days
 )
 SELECT pair AS symbol, day AS dt,

@@ -105,7 +105,10 @@ def lookup_required_keys(metrics: DataFrame, calendar: DateRange) -> DataFrame:
 
 def lookup_sentiment_key(metrics: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Add the key of that very day's row in the sentiment dimension, or null."""
-    keys = sentiment.select("sentiment_key", F.col("score_date").alias("market_date"))
+    # Grouping tells Spark that days are unique, so it drops the join where the key goes unused.
+    keys = sentiment.groupBy(F.col("score_date").alias("market_date")).agg(
+        F.max("sentiment_key").alias("sentiment_key")
+    )
     return metrics.join(F.broadcast(keys), "market_date", "left")
 
 

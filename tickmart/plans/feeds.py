@@ -36,4 +36,5 @@ def reject_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "market_responses"),
         read_table(spark, folder, "sentiment_responses"),
     )
-    return Warehouse.scratch(spark).set_aside("failed_responses", rejects)
+    stored = Warehouse.scratch(spark).set_aside("failed_responses", rejects)
+    return stored.select("source", "response_id", "run_date", "http_status", "recovered", "reason")

@@ -1,6 +1,7 @@
 WITH expected AS (
     SELECT symbol,
-        unnest((SELECT generate_series(min(dt), max(dt), INTERVAL 1 DAY) FROM landed_trades))::DATE AS dt
+        unnest((SELECT generate_series(min(dt), max(dt), INTERVAL 1 DAY) FROM landed_trades))::DATE
+            AS dt
     FROM pair_coins
 )
 SELECT expected.symbol, expected.dt, count(flush_hour) AS landed_rows,

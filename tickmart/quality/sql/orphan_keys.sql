@@ -12,7 +12,8 @@ FROM (
     UNION ALL
     SELECT 'bar_snapshot', pair.coin_id || '|' || trade_date
     FROM daily_ohlcv JOIN pair_coins AS pair USING (symbol)
-    ANTI JOIN stage_markets AS snapshot ON snapshot.coin_id = pair.coin_id AND market_date = trade_date
+    ANTI JOIN stage_markets AS snapshot
+        ON snapshot.coin_id = pair.coin_id AND market_date = trade_date
 ) AS orphans(relation, orphan_value)
 WHERE orphan_value IS NOT NULL
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH all_rows AS (
     UNION ALL BY NAME SELECT 'stage_markets' AS model, COLUMNS(*)::VARCHAR FROM stage_markets
     UNION ALL BY NAME SELECT 'stage_sentiment' AS model, COLUMNS(*)::VARCHAR FROM stage_sentiment
     UNION ALL BY NAME SELECT 'daily_ohlcv' AS model, COLUMNS(*)::VARCHAR FROM daily_ohlcv
-    UNION ALL BY NAME SELECT 'coin_daily_metrics' AS model, COLUMNS(*)::VARCHAR FROM coin_daily_metrics
+    UNION ALL BY NAME SELECT 'coin_daily_metrics'
+        AS model, COLUMNS(*)::VARCHAR FROM coin_daily_metrics
     UNION ALL BY NAME SELECT 'dim_coin' AS model, COLUMNS(*)::VARCHAR FROM dim_coin
     UNION ALL BY NAME SELECT 'dim_date' AS model, COLUMNS(*)::VARCHAR FROM dim_date
     UNION ALL BY NAME SELECT 'dim_sentiment' AS model, COLUMNS(*)::VARCHAR FROM dim_sentiment

@@ -10,7 +10,8 @@ WITH ticks AS (
         AND regexp_matches(trade_time_utc, '^\d{4}-\d\d-\d\d')
 ), published AS (
     SELECT symbol, trade_date, count(*) FILTER (late) AS late_ticks,
-        last(price ORDER BY traded NULLS FIRST, trade_id, price) FILTER (NOT late) AS published_close,
+        last(price ORDER BY traded NULLS FIRST, trade_id, price) FILTER (NOT late)
+            AS published_close,
         sum(quote_qty) FILTER (NOT late AND isfinite(quote_qty)) AS published_volume
     FROM ticks
     GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: received_ticks, stage_markets
 WITH compared AS (
     SELECT tick.*, current_price_usd AS snapshot_price
-    FROM (SELECT *, trade_time::DATE AS trade_date FROM received_ticks JOIN pair_coins USING (symbol)) AS tick
+    FROM (SELECT *, trade_time::DATE AS trade_date
+        FROM received_ticks JOIN pair_coins USING (symbol)) AS tick
     ASOF JOIN (FROM stage_markets WHERE current_price_usd > 0) AS snapshot
         ON snapshot.coin_id = tick.coin_id AND trade_date >= market_date
 )
