@@ -48,6 +48,7 @@ def test_ticks_reach_a_chart_through_the_default_pairs(spark, warehouse, tmp_pat
         ("backfill-sentiment", 0),
         ("load-trade-days --external --pairs btcusdt,ETHUSDT --dates 2024-01-04", 0),
         ("merge-ticks --start --external", 0),
+        ("compact 2024-01-04", 0),
         ("rebucket", 0),
         ("build --layer staging --layer intermediate", 0),
         ("check", 0),

@@ -83,6 +83,17 @@ def test_a_pair_day_of_only_late_ticks_is_not_loaded_twice(spark, warehouse):
     assert warehouse.raw["trades"].read().count() == 1
 
 
+def test_compaction_keeps_every_row_and_leaves_other_days(spark, warehouse):
+    raw = warehouse.raw["trades"]
+    for _ in range(3):
+        add_raw(warehouse, trades=[tick("BTCUSDT", 1, time, 5.0) for time in (0, NOON)])
+    before = raw.read().collect()
+    ticks.compact_trade_days(warehouse, DateRange.single(january(5)))
+    folders = sorted(file.parent.name for file in files_under(raw.path))
+    assert folders == ["dt=1970-01-01"] * 3 + ["dt=2024-01-05"]
+    assert_same_rows(spark.table(f"{warehouse.name}_raw.trades"), before)
+
+
 def test_merging_again_changes_nothing(spark, warehouse):
     stored = [tick("BTCUSDT", number, NOON, 5.0) for number in (1, 2)]
     landed = [tick("BTCUSDT", number, ms("2023-06-01"), 6.0) for number in (2, 3, None)]

@@ -1,7 +1,8 @@
 -- uses: dedup_trades
 WITH hours AS (
     SELECT symbol,
-        ln(last(price ORDER BY trade_time, trade_id) / first(price ORDER BY trade_time, trade_id)) AS y,
+        ln(last(price ORDER BY trade_time, trade_id)
+            / first(price ORDER BY trade_time, trade_id)) AS y,
         sum(notional_usd * ifnull(1 - 2 * is_buyer_maker::INT, 0)) / sum(notional_usd) AS x
     FROM dedup_trades
     GROUP BY symbol, date_trunc('hour', trade_time)

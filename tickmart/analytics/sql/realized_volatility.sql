@@ -7,5 +7,7 @@ WITH slots AS (
 )
 SELECT symbol, trade_date, count(*)::INT AS slot_count,
     sqrt(sum(ln(price / previous) ** 2)) AS realized_volatility
-FROM (SELECT *, lag(price) OVER (PARTITION BY symbol, trade_date ORDER BY slot) AS previous FROM slots)
+FROM (
+    SELECT *, lag(price) OVER (PARTITION BY symbol, trade_date ORDER BY slot) AS previous FROM slots
+)
 GROUP BY ALL

@@ -1,8 +1,8 @@
 -- uses: stage_markets, dedup_trades
 WITH snapshots AS (
     SELECT coin_id, market_date, pair.symbol, current_price_usd AS snapshot_price,
-        try_strptime(regexp_extract(ingested_at, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d'), '%Y-%m-%dT%H:%M:%S')
-            AS snapshot_time
+        try_strptime(regexp_extract(ingested_at, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d'),
+            '%Y-%m-%dT%H:%M:%S') AS snapshot_time
     FROM stage_markets JOIN pair_coins AS pair USING (coin_id)
 )
 SELECT coin_id, market_date, snapshot_time, snapshot_price, trade_id, trade_time,

@@ -5,7 +5,8 @@ WITH candidates AS (
             current_price_usd > 0 AND close_price / current_price_usd BETWEEN 0.8 AND 1.25
         )::INT AS agreeing_days
     FROM daily_ohlcv AS bar
-    JOIN stage_markets AS snapshot ON snapshot.symbol || 'USDT' = bar.symbol AND market_date = trade_date
+    JOIN stage_markets AS snapshot
+        ON snapshot.symbol || 'USDT' = bar.symbol AND market_date = trade_date
     GROUP BY ALL
 )
 SELECT candidates.*, count(*) OVER (PARTITION BY symbol)::INT AS candidate_coins,

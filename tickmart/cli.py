@@ -112,6 +112,10 @@ class Commands:
         wanted = self.options.pairs, self.options.dates
         return Outcome(ticks.load_trade_days(self.warehouse, self._landed_ticks(), *wanted))
 
+    def compact(self) -> Outcome:
+        """Merge the small files of some days of raw ticks."""
+        return Outcome(ticks.compact_trade_days(self.warehouse, self.options.dates))
+
     def merge_ticks(self) -> Outcome:
         """Upsert landed ticks into the table of current ticks."""
         if self.options.start:
@@ -222,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         Commands.backfill_sentiment: [],
         Commands.load_new_trades: landed,
         Commands.load_trade_days: [pairs, *landed],
+        Commands.compact: [argument("dates", type=_date_range, help="DAY or FIRST..LAST")],
         Commands.merge_ticks: [start, *landed],
         Commands.rebucket: [],
         Commands.build: [layer, today],

@@ -107,6 +107,14 @@ def load_trade_days(
     return report.withColumnRenamed("pair", "symbol").withColumn("rows_loaded", rows_loaded)
 
 
+def compact_trade_days(warehouse: Warehouse, dates: DateRange) -> DataFrame:
+    """Merge the many small files that frequent loads leave in raw days, and count the result."""
+    raw, days = warehouse.raw["trades"], dates.spine(warehouse.spark, "dt")
+    raw.compact(days)
+    warehouse.ensure_raw_tables("trades")
+    return raw.read_folders(days).groupBy("dt").agg(F.count("*").alias("row_count"))
+
+
 def current_ticks(warehouse: Warehouse) -> ParquetTable:
     """The table of one row per tick that ``merge_keep_last`` maintains.
 

@@ -109,6 +109,10 @@ class ParquetTable:
         with cached(rows):
             self._rewrite(scope, replaced)
 
+    def compact(self, touched: DataFrame) -> None:
+        """Rewrite the touched folders with the same rows in as few files as their size allows."""
+        self._rewrite(touched, lambda stored: stored)
+
     def recover(self) -> None:
         """Finish a staged write that an earlier run did not live to complete."""
         for mode in ("append", "overwrite"):
