@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.rows import at, frame, message, ms, trade_message, write_table
+from tests.rows import at, frame, message, ms, snapshot, trade_message, write_table
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, files_under
 from tickmart.plans.catalog import plain_sql
 from tickmart.sources.inputs import read_table, stream_table
@@ -89,6 +89,16 @@ def test_an_earlier_message_read_later_moves_its_tick_to_another_day(warehouse):
     assert_same_rows(bars.select("bar_start", "close_price"), [(at(MIDNIGHT - 60_000), 5.0)])
 
 
+def test_a_snapshot_loaded_between_batches_takes_effect(spark, warehouse):
+    markets = warehouse.raw["markets"]
+    pairs = frame(spark, "pair_coins", [{"symbol": "BTCUSDT", "coin_id": "bitcoin"}])
+    job = PriceAlerts(warehouse, pairs, markets.read)
+    for number, (day, price) in enumerate([("2024-01-03", 100.0), ("2024-01-10", 80.0)]):
+        markets.append(frame(spark, "raw_markets", [snapshot("bitcoin", day, price)]))
+        alerts = flush_each(job, [trade_message(number, number, MIDNIGHT, 90.0)])
+    assert_same_rows(alerts.select("direction", "snapshot_price"), [("down", 100.0), ("up", 80.0)])
+
+
 def test_late_ticks_unite_bursts_across_midnight(warehouse):
     def trades(*offsets):
         return [trade_message(offset, offset, MIDNIGHT + offset, 5.0) for offset in offsets]

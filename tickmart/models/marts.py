@@ -129,7 +129,7 @@ def star_join(
     """The fact with the attributes of all three dimensions, as one wide table."""
     return (
         fact.join(F.broadcast(dates), "date_key")
-        .join(sentiment, "sentiment_key", "left")
+        .join(F.broadcast(sentiment), "sentiment_key", "left")
         .join(coins, "coin_key")
         .select(
             *("coin_id", "symbol", "name"),

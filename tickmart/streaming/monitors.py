@@ -13,7 +13,7 @@ from tickmart.jobs.warehouse import Warehouse
 from tickmart.models.staging import stage_markets
 from tickmart.operators.asof import attach_latest_event
 from tickmart.operators.selection import broadcast_if_small, earliest_per_key, latest_per_key
-from tickmart.session import cached
+from tickmart.session import cached, checkpoint
 from tickmart.streaming.job import FLUSH_SECONDS, StreamJob, priced_ticks
 
 ALERT_RATIOS = (0.95, 1.05)
@@ -63,6 +63,8 @@ class PriceAlerts(StreamJob):
         super().__init__(warehouse)
         self.pair_coins = pair_coins
         self.read_raw_markets = read_raw_markets
+        self._staged: DataFrame | None = None
+        self._staged_files: frozenset[str] = frozenset()
         alert = {"symbol": "string", "trade_date": "date", "direction": "string"}
         schema = alert | _TRADE | {"snapshot_price": "double", "message_id": "bigint"}
         self.table = warehouse.table(f"live/{self.name}", schema, partition_by=["trade_date"])
@@ -88,19 +90,27 @@ class PriceAlerts(StreamJob):
 
     def _snapshot_prices(self, ticks: DataFrame) -> DataFrame:
         """For each pair and day with ticks, its coin's latest positive price up to that day."""
-        snapshots = (
-            stage_markets(self.read_raw_markets().join(self.pair_coins, "coin_id", "semi"))
-            .where(F.col("current_price_usd") > 0)
-            .drop("symbol")
-            .join(self.pair_coins, "coin_id")
-            .withColumn("snapshot_ms", F.unix_date("market_date").cast("bigint") * DAY_MS)
-        )
         days = ticks.select("symbol", "day_ms").distinct()
         matched = attach_latest_event(
-            days, snapshots, "symbol", "day_ms", "snapshot_ms", ["current_price_usd"]
+            days, self._snapshots(), "symbol", "day_ms", "snapshot_ms", ["current_price_usd"]
         )
         return matched.selectExpr("symbol", "day_ms", "event.current_price_usd AS snapshot_price")
 
+    def _snapshots(self) -> DataFrame:
+        """The positive daily prices of the watched pairs, staged anew only after a load."""
+        raw_markets = self.read_raw_markets()
+        files = frozenset(raw_markets.inputFiles())
+        if self._staged is None or files != self._staged_files:
+            day = F.unix_date("market_date").cast("bigint") * DAY_MS
+            self._staged = checkpoint(
+                stage_markets(raw_markets.join(self.pair_coins, "coin_id", "semi"))
+                .where(F.col("current_price_usd") > 0)
+                .select("coin_id", day.alias("snapshot_ms"), "current_price_usd")
+                .join(self.pair_coins, "coin_id")
+            )
+            self._staged_files = files
+        return self._staged
+
     @staticmethod
     def _earliest(breaches: DataFrame) -> DataFrame:
         alert = ["symbol", "trade_date", "direction"]
