@@ -66,7 +66,7 @@ def test_a_renamed_coin_keeps_one_row_and_its_share(spark):
         snapshot("cedar", "2024-05-02", 1.0, market_cap_usd=None),
     ]
     models = models_of(spark, [], snapshots)
-    shares = dashboard.market_cap_share(models.fact_trades, models.dim_coin, models.dim_date)
+    shares = dashboard.market_cap_share(models.fact_trades, models.dim_coin)
     assert shares.collect() == [("OAK", "Oak", 200, 66.7), ("BIR", "Birch", 100, 33.3)]
 
 

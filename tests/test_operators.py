@@ -36,7 +36,7 @@ def histories(rows):
 
 
 def test_total_before(spark, skewed):
-    totals = total_before(literal_table(spark, SCHEMA, skewed), ["key"], ["step"], "amount", "sum")
+    totals = total_before(literal_table(spark, SCHEMA, skewed), ["key"], ["step"], sum="amount")
     assert_same_rows(totals, [(*row, sum(earlier)) for row, earlier in histories(skewed)])
 
 
@@ -55,7 +55,7 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed):
         return {"seen": F.lag("amount").over(window)}
 
     rows = literal_table(spark, SCHEMA, skewed)
-    totals = total_before(rows, ["key"], ["step"], "amount", "seen")
+    totals = total_before(rows, ["key"], ["step"], seen="amount")
     for result in (totals, look_back(rows, ["key"], ["step"], 1, previous, rows_per_block=5)):
         placed = result.withColumn("task", F.spark_partition_id()).collect()
         assert max(Counter(row.task for row in placed).values()) < len(skewed) / 3
@@ -64,7 +64,7 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed):
 def test_ordered_operators_accept_no_rows(spark):
     empty = literal_table(spark, SCHEMA)
     assert number_rows(empty, ["step"], "place").collect() == []
-    assert total_before(empty, ["key"], ["step"], "amount", "sum").collect() == []
+    assert total_before(empty, ["key"], ["step"], sum="amount").collect() == []
 
 
 def test_ties_go_to_the_remaining_columns_with_null_lowest(spark):

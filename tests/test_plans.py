@@ -29,6 +29,14 @@ def test_copies_of_a_row_are_dropped_before_the_shuffle(spark, tiny_folder, quer
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+@pytest.mark.parametrize("query", [ticks.trailing_vwap, ticks.largest_trades])
+def test_all_branches_share_one_scan_of_the_ticks(spark, tiny_folder, query):
+    result = query(spark, tiny_folder)
+    result.collect()
+    executed = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1
+
+
 def test_the_fact_scans_the_ticks_once(spark, tiny_folder):
     assert physical_plan(models.star_join(spark, tiny_folder)).count("raw_trades.parquet") == 1
 

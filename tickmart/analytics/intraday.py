@@ -18,7 +18,6 @@ VOLATILITY_SLOT_MINUTES = 5
 
 _AMOUNTS = ("trades", "volume", "quantity")
 _SLOT_MS = 15 * MINUTE_MS
-_SALTS = 1024
 
 
 def time_bars(ticks: DataFrame, width_ms: int, *extra: Column) -> DataFrame:
@@ -42,13 +41,14 @@ def volume_bars(ticks: DataFrame, dollars: int = BAR_DOLLARS) -> DataFrame:
     one can skip numbers.
     """
     notional = F.col("price") * F.col("quantity")
-    # As a decimal, so that one absurd print cannot overflow the running total.
-    huge = notional.try_cast("decimal(28,0)")
-    whole = F.when(notional < 2.0**53, F.floor(notional)).otherwise(huge)
+    # Whole bars and leftover dollars are summed apart, so an absurd print does not overflow.
+    leftover = notional % dollars
+    whole_bars = F.rint((notional - leftover) / dollars).try_cast("bigint")
+    amounts = {"bars": whole_bars, "rest": F.floor(leftover)}
     prints = ticks.select("symbol", "trade_time_ms", "trade_id", "price", "quantity")
-    numbered = total_before(
-        prints, ["symbol"], ["trade_time_ms", "trade_id"], whole, "traded"
-    ).withColumns({"bar_no": whole_quotient("traded", dollars), "notional_usd": notional})
+    traded = total_before(prints, ["symbol"], ["trade_time_ms", "trade_id"], **amounts)
+    bar_no = F.col("bars") + whole_quotient("rest", dollars)
+    numbered = traded.withColumns({"bar_no": bar_no, "notional_usd": notional})
     keys = ["symbol", "bar_no"]
     times = [
         from_epoch_ms("opening.time").alias("first_time"),
@@ -83,22 +83,24 @@ def trailing_vwap(ticks: DataFrame) -> DataFrame:
     rounding error behind once it has left the span. Ticks are first summed per millisecond, which
     limits a window to the milliseconds of two slots however busy the pair is.
     """
-    # Neighbouring ids share a salt, so only a crowded millisecond is spread over several tasks.
-    ticks = ticks.withColumn("salt", F.hash(F.shiftright("trade_id", 10)).bitwiseAND(_SALTS - 1))
+    # Neighbouring ids share one of 64 salts, so only a crowded millisecond is spread over tasks.
+    ticks = ticks.withColumn("salt", F.expr("hash(shiftright(trade_id, 10)) & 63"))
     instants = ticks.groupBy("trade_time_ms", "symbol").agg(
         F.count("*").alias("trades"),
         F.sum("notional_usd").alias("volume"),
         F.sum("quantity").alias("quantity"),
-        F.collect_set("salt").alias("salts"),
+        F.min("salt").alias("first_salt"),
+        F.max("salt").alias("last_salt"),
+        F.expr("bit_or(shiftleft(1L, salt))").alias("salts"),
     )
     trades, volume, quantity = (F.col(name) + F.zeroifnull(f"whole_{name}") for name in _AMOUNTS)
     spans = (
         _span_ends(instants)
         .join(_whole_slots(ticks), ["slot", "symbol"])
+        .withColumn("salt", F.explode(F.sequence("first_salt", "last_salt")))
+        .where("bit_get(salts, salt) = 1")
         .select(
-            "symbol",
-            "trade_time_ms",
-            F.explode_outer("salts").alias("salt"),
+            *("symbol", "trade_time_ms", "salt"),
             trades.alias("trades_24h"),
             volume.alias("volume_24h_usd"),
             (volume / quantity).alias("vwap_24h"),

@@ -48,7 +48,7 @@ def market_share_history(staged_markets: DataFrame) -> DataFrame:
     level = ["market_date", "market_cap_usd"]
     caps = staged_markets.where(F.col("market_cap_usd").isNotNull()).select("coin_id", *level)
     levels = caps.groupBy(level).agg(F.count("*").alias("coins"))
-    ranks = total_before(levels, ["market_date"], [F.desc("market_cap_usd")], "coins", "larger")
+    ranks = total_before(levels, ["market_date"], [F.desc("market_cap_usd")], larger="coins")
     # One row per calendar day.
     total = exact_sum("market_cap_usd").cast("double")
     totals = caps.groupBy("market_date").agg(total.alias("total"))

@@ -53,7 +53,7 @@ _CHARTS = {
     "sentiment_over_time": (dashboard.sentiment_over_time, ("dim_sentiment",)),
     "volume_by_coin": (dashboard.volume_by_coin, _STAR),
     "price_vs_rolling_avg": (dashboard.price_vs_rolling_avg, _STAR),
-    "market_cap_share": (dashboard.market_cap_share, _STAR),
+    "market_cap_share": (dashboard.market_cap_share, ("fact_trades", "dim_coin")),
 }
 
 

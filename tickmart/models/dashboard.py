@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.numbers import exact_sum, share_of_total
+from tickmart.operators.selection import broadcast_if_small
 
 # The tickers that the dashboard shows; the first one also gets the rolling-average chart.
 TICKERS = ("BTC", "ETH", "SOL")
@@ -46,16 +47,14 @@ def price_vs_rolling_avg(
     return facts.select("full_date", "close_price", average.alias("rolling_avg_7d"))
 
 
-def latest_day(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """The fact rows of the last day that has any."""
-    days_with_facts = fact.select("date_key").distinct().join(F.broadcast(dates), "date_key")
-    last_key = days_with_facts.agg(F.max_by("date_key", "full_date")).scalar()
-    return fact.where(F.col("date_key") == last_key)
+def latest_day(fact: DataFrame) -> DataFrame:
+    """The fact rows of the last day that has any. On the stored table this is one folder."""
+    return fact.where(F.col("market_date") == fact.agg(F.max("market_date")).scalar())
 
 
-def market_cap_share(fact: DataFrame, coins: DataFrame, dates: DataFrame) -> DataFrame:
+def market_cap_share(fact: DataFrame, coins: DataFrame) -> DataFrame:
     """Each coin's percentage of the tracked market cap on the latest day, largest first."""
-    caps = latest_day(fact, dates).select("coin_key", "market_cap_usd").dropna()
+    caps = latest_day(fact).select("coin_key", "market_cap_usd").dropna()
     share = share_of_total("market_cap_usd", "total_cap").alias("pct_of_total")
     return (
         caps.withColumn("total_cap", caps.agg(exact_sum("market_cap_usd")).scalar())
@@ -68,6 +67,6 @@ def market_cap_share(fact: DataFrame, coins: DataFrame, dates: DataFrame) -> Dat
 def _ordered_facts(
     fact: DataFrame, coins: DataFrame, dates: DataFrame, tickers: Sequence[str]
 ) -> DataFrame:
-    chosen = coins.where(F.col("symbol").isin(*tickers))
+    chosen = broadcast_if_small(coins.where(F.col("symbol").isin(*tickers)))
     facts = fact.join(chosen, "coin_key").join(F.broadcast(dates), "date_key")
     return facts.orderBy("full_date", "symbol", "coin_key")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickmart.dates import DateRange, calendar_through
 from tickmart.models import marts, metrics, staging
+from tickmart.operators.selection import restrict_to
 from tickmart.session import checkpoint, side_by_side
 
 LAYERS = {
@@ -104,12 +105,9 @@ class Models:
         the work on all other coins' snapshots and ticks, and changes no row of the chosen coins.
         """
         named = self.raw_markets.where(F.upper("symbol").isin(*tickers))
-        coins = named.select("coin_id").distinct()
-        return replace(
-            self,
-            raw_markets=self.raw_markets.join(coins, "coin_id", "semi"),
-            pair_coins=self.pair_coins.join(coins, "coin_id", "semi"),
-        )
+        snapshots = checkpoint(restrict_to(self.raw_markets, named.select("coin_id")))
+        pairs = self.pair_coins.join(snapshots.select("coin_id").distinct(), "coin_id", "semi")
+        return replace(self, raw_markets=snapshots, pair_coins=pairs)
 
     def since_latest_day(self) -> Models:
         """The same models for only the snapshots from the calendar's last priced day on.

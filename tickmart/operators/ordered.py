@@ -23,28 +23,29 @@ _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
 
 def total_before(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    amount: ColumnOrName,
-    name: str,
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **amounts: ColumnOrName
 ) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over all earlier rows of the same non-null key."""
+    """Add, under each amount's name, its sum over all earlier rows of the same non-null key."""
     rows = _sorted_slices(frame, [*keys, *order])
     earlier_slices = _all_earlier(Window.partitionBy(*keys).orderBy("_slice"))
+    before = (F.sum(name).over(earlier_slices).alias(name) for name in amounts)
     # Only the first key of a slice can have begun earlier: at most one row per shuffle partition.
     carried = (
         rows.groupBy(*keys, "_slice")
-        .agg(F.sum(amount).alias("_subtotal"))
-        .select(*keys, "_slice", F.sum("_subtotal").over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns({"_carried": F.struct(*before), "_earlier": F.count("*").over(earlier_slices)})
+        .where(F.col("_earlier") > 0)
+        .select(*keys, "_slice", "_carried")
     )
     earlier_rows = _all_earlier(Window.partitionBy(*keys, "_slice").orderBy("_row"))
-    total = F.zeroifnull("_carried") + F.zeroifnull(F.sum(amount).over(earlier_rows))
+    totals = {
+        name: F.zeroifnull(f"_carried.{name}") + F.zeroifnull(F.sum(amount).over(earlier_rows))
+        for name, amount in amounts.items()
+    }
     # Hashing so few and large groups would put several of them into one task.
     by_slice = rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_slice")
     joined = by_slice.join(F.broadcast(carried), [*keys, "_slice"], "left")
-    return joined.select(*frame.columns, total.alias(name))
+    return joined.withColumns(totals).select(*frame.columns, *totals)
 
 
 def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:

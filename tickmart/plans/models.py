@@ -99,7 +99,7 @@ def market_cap_share(spark: SparkSession, folder: str, today: date = REPORTING_D
     """Chart: each coin's share of the market cap on the latest day. It needs no ticks."""
     models = read_models(spark, folder, today).since_latest_day()
     caps = marts.lookup_required_keys(models.stage_markets, models.calendar)
-    return dashboard.market_cap_share(caps, models.dim_coin, models.dim_date)
+    return dashboard.market_cap_share(caps, models.dim_coin)
 
 
 def _rebuilt(spark: SparkSession, mart: str, rows: DataFrame) -> DataFrame:
