@@ -89,8 +89,8 @@ def fit_transcript_model(labelled: DataFrame, least_share: float = 1e-3) -> Tran
 
     ``line_roles`` has an element for each line: the role if the line opens a turn, else null. Lines
     before the first turn, and rows whose labels are null, are ignored. A state remembers a feature's
-    value if it showed on three and on ``least_share`` of its lines, which bounds the model. With
-    nothing to learn from, the only role is ``user`` and every transcript is one turn.
+    value if it showed in several transcripts and on ``least_share`` of its lines, which bounds the
+    model. With nothing to learn from, the only role is ``user`` and every transcript is one turn.
     """
     rows = labelled.select(text_or_empty("text").alias("text"), "line_roles")
     named = rows.select(F.explode("line_roles").alias("role")).dropna().distinct()
@@ -101,9 +101,8 @@ def fit_transcript_model(labelled: DataFrame, least_share: float = 1e-3) -> Tran
     steps = counts.where(F.col("feature") == _PREVIOUS_STATE).toArrow().to_pandas()
     moves = _table(steps, states).reindex([str(state) for state in (*states, -1)], fill_value=0)
     lines = moves.sum().to_numpy()
-    least = F.get(numbers(np.maximum(least_share * lines, 3)), "state")
-    frequent = counts.where((F.col("feature") < _PREVIOUS_STATE) & (F.col("count") >= least))
-    frequent = frequent.toArrow().to_pandas()
+    common = F.col("recurs") & (F.col("count") >= F.get(numbers(least_share * lines), "state"))
+    frequent = counts.where((F.col("feature") < _PREVIOUS_STATE) & common).toArrow().to_pandas()
     tables = [_table(frequent[frequent["feature"] == at], states) for at in range(len(FEATURES))]
     emissions = [np.vstack([table, lines - table.sum()]) + _SMOOTHING for table in tables]
 
@@ -180,7 +179,7 @@ def render_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
 
 
 def _count_features(rows: DataFrame, roles: list[str]) -> DataFrame:
-    """How often each ``feature`` has each ``value`` in each ``state``."""
+    """How often each ``feature`` has each ``value`` in each ``state``, and if in several texts."""
     labels = F.col("line_roles")
 
     def state(opened_at: Column, place: Column) -> Column:
@@ -199,9 +198,12 @@ def _count_features(rows: DataFrame, roles: list[str]) -> DataFrame:
         return F.transform(features, of_line)
 
     features = line_features(split_lines(F.col("text")))
-    lines = rows.select(F.inline_outer(let(states, lambda known: observe(features, known))))
-    seen = lines.select("state", F.posexplode("values").alias("feature", "value"))
-    return seen.where(F.col("state").isNotNull()).groupBy("feature", "value", "state").count()
+    observed = F.inline_outer(let(states, lambda known: observe(features, known)))
+    lines = rows.withColumn("transcript", F.xxhash64("text")).select("transcript", observed)
+    seen = lines.select("transcript", "state", F.posexplode("values").alias("feature", "value"))
+    groups = seen.where(F.col("state").isNotNull()).groupBy("feature", "value", "state")
+    recurs = F.min("transcript") != F.max("transcript")
+    return groups.agg(F.count("*").alias("count"), recurs.alias("recurs"))
 
 
 def _turns(lines: Column, states: Column, roles: list[str]) -> Column:
