@@ -3,13 +3,20 @@
 import math
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, stored, table
 from tests.support import physical_plan
 from tickmart.llm import queries
-from tickmart.llm.quality import Rule, RuleEnsemble, fit_rule_ensemble, score_quality
+from tickmart.llm.quality import (
+    Rule,
+    RuleEnsemble,
+    fit_rule_ensemble,
+    lasso_logistic,
+    score_quality,
+)
 from tickmart.llm.text_statistics import text_statistics
 
 LABELS = "doc_id long, quality int"
@@ -43,6 +50,18 @@ def test_rules_compile_to_the_logistic_of_their_weights(spark):
     assert [row.predicted for row in scored] == [1, 1, 0, 0, 0]
 
 
+def test_the_lasso_meets_its_optimality_conditions():
+    random = np.random.default_rng(0)
+    features, rows = random.integers(0, 2, (200, 12)), random.integers(1, 9, 200)
+    ones = random.binomial(rows, 0.2 + 0.6 * features[:, 0] * features[:, 1])
+    intercept, weights = lasso_logistic(features, rows, ones, 0.02)
+    errors = (rows / (1 + np.exp(-intercept - features @ weights)) - ones) / rows.sum()
+    assert np.flatnonzero(weights).tolist() == [0, 1]
+    assert errors.sum() == pytest.approx(0, abs=1e-6)
+    assert (errors @ features)[:2] == pytest.approx(-0.02, abs=1e-6)
+    assert np.abs(errors @ features)[2:].max() < 0.02
+
+
 def test_a_conjunction_is_learned_with_few_rules(spark):
     def example(number):
         loud, marked = number % 2, number // 2 % 2
@@ -56,7 +75,7 @@ def test_a_conjunction_is_learned_with_few_rules(spark):
     scored = score_quality(documents, model).collect()
     assert tuple(row.predicted for row in scored[300:400]) == labels[300:]
     assert all(0 <= row.score <= 1 for row in scored)
-    assert len(model.weights) <= 25 and any(len(rule.conditions) > 1 for rule in model.weights)
+    assert len(model.weights) <= 5 and any(len(rule.conditions) > 1 for rule in model.weights)
 
 
 @pytest.mark.parametrize(("marks", "odds"), [([], 1), ([(1, 1), (2, 1)], 3)])

@@ -13,20 +13,24 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.llm.arrays import let, total
 from tickmart.llm.batches import text_or_empty, with_fields
+from tickmart.llm.ragged import as_matrix
 from tickmart.llm.text_statistics import text_statistics
+from tickmart.operators.selection import earliest_per_key
 from tickmart.session import checkpoint
 
 MOST_EXAMPLES = 20_000
 
 # Fixed, because the trees' random draws depend on the partitions.
 _TRAINING_PARTITIONS = 4
+_LEAST_GRADIENT = 1e-7
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
@@ -83,14 +87,15 @@ def fit_rule_ensemble(
     """Learn the 0 or 1 in the column ``label`` of ``labels`` from the ``text`` of its ``doc_id``.
 
     At most ``most_examples`` labels are used, those with the least hash of their id. Other values
-    and null ids are ignored, repeats count once, and a document with both labels counts for both.
+    and null ids are ignored, and an id counts once for each of its labels, however many rows it has.
     Without examples of both, there is no rule and the score is their smoothed share of label 1.
     """
     marks = labels.select("doc_id", F.col(label).cast("double").alias("label"))
     marks = marks.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).distinct()
     sample = marks.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    measured = with_fields(texts, text_statistics(text_or_empty("text"))).drop("text").distinct()
+    measured = with_fields(texts, text_statistics(text_or_empty("text"))).drop("text")
+    measured = earliest_per_key(measured, marks.columns, [])
     dealt = measured.repartition(_TRAINING_PARTITIONS, "doc_id").coalesce(_TRAINING_PARTITIONS)
     examples = checkpoint(dealt.sortWithinPartitions(*measured.columns))
     names = [name for name in examples.columns if name not in marks.columns]
@@ -99,13 +104,41 @@ def fit_rule_ensemble(
     rules = _candidate_rules(examples, names, trees, depth) if 0 < ones < count else []
     if not rules:
         return RuleEnsemble(math.log((ones + 1) / (count - ones + 1)), {})
-    held = F.expr(f"array({', '.join(map(str, rules))})").cast("array<double>")
-    regression = LogisticRegression(
-        regParam=lasso, elasticNetParam=1.0, standardization=False, maxIter=1000, tol=1e-4
-    )
-    fitted = regression.fit(examples.select("label", array_to_vector(held).alias("features")))
-    weights = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+    held = F.expr(f"array({', '.join(map(str, rules))})").cast("array<tinyint>").alias("held")
+    # Examples that meet the same rules are one row, so at most the sample comes back.
+    patterns = examples.groupBy(held).agg(F.count("*").alias("rows"), F.sum("label").alias("ones"))
+    patterns = patterns.orderBy("held").toArrow()
+    # Of rules that hold for exactly the same examples, the shortest stands for all.
+    matrix, distinct = np.unique(as_matrix(patterns["held"].combine_chunks()), True, axis=1)
+    counts = patterns["rows"].to_numpy(), patterns["ones"].to_numpy()
+    intercept, weights = lasso_logistic(matrix, *counts, lasso)
+    chosen = sorted(zip(distinct, weights.tolist()))
+    return RuleEnsemble(intercept, {rules[number]: weight for number, weight in chosen if weight})
+
+
+def lasso_logistic(
+    features: np.ndarray, rows: np.ndarray, ones: np.ndarray, penalty: float
+) -> tuple[float, np.ndarray]:
+    """The intercept and weights with the least mean log loss plus ``penalty`` times their L1 norm.
+
+    Each line of features stands for ``rows`` examples, of which ``ones`` have label 1. The method is
+    proximal gradient descent with momentum, which restarts whenever it overshoots.
+    """
+    shares = rows / rows.sum()
+    means = shares @ features
+    design = np.column_stack([np.ones(len(rows)), features - means])
+    step = 4 / np.linalg.eigvalsh((design.T * shares) @ design)[-1]
+    shrinkage = step * penalty * (np.arange(design.shape[1]) > 0)
+    weights = ahead = np.zeros(design.shape[1])
+    run = 0
+    while True:
+        errors = (1 + np.tanh(design @ ahead / 2)) / 2 - ones / rows
+        moved = ahead - step * (shares * errors) @ design
+        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        if np.abs(shrunk - ahead).max() < _LEAST_GRADIENT * step:
+            return float(shrunk[0] - means @ shrunk[1:]), shrunk[1:]
+        run = 0 if (ahead - shrunk) @ (shrunk - weights) > 0 else run + 1
+        weights, ahead = shrunk, shrunk + run / (run + 3) * (shrunk - weights)
 
 
 def score_quality(documents: DataFrame, model: RuleEnsemble, threshold: float = 0.7) -> DataFrame:
@@ -122,7 +155,8 @@ def _candidate_rules(examples: DataFrame, names: list[str], trees: int, depth: i
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=256, featureSubsetStrategy="0.5", seed=0
     ).fit(features)
-    return sorted(set(_paths(forest.toDebugString, names)))
+    rules = set(_paths(forest.toDebugString, names))
+    return sorted(rules, key=lambda rule: (len(rule.conditions), rule))
 
 
 def _paths(description: str, names: list[str]) -> Iterator[Rule]:
