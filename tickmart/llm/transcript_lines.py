@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickmart.llm.arrays import let, running
 
-FEATURES = ("speaker", "style", "previous_line", "ending", "length", "in_code")
+FEATURES = ("speaker", "style", "previous_line", "ending", "length")
 
 _NAME = r"\p{L}[\p{L}0-9_]{0,23}+(?: [\p{L}0-9_]{1,24}+)?"
 _CLOCK = r"(?:\[[0-9][0-9:/ -]{3,18}\] )?"
@@ -32,39 +32,41 @@ def line_features(lines: Column) -> Column:
     """For each line, an array with a string for each of ``FEATURES``.
 
     ``style`` tells whether a marker is punctuated like the transcript's first one, which sets real
-    markers apart from quoted ones and from words like "Note:".
+    markers apart from quoted ones and from words like "Note:". A line inside a closed code fence
+    has no marker.
     """
 
-    def describe(parts: Column) -> Column:
-        markers = parts["markers"]
-        first_style = _style(F.get(F.array_remove(markers, ""), 0))
-        return let(first_style, lambda usual: F.transform(parts["lines"], features(parts, usual)))
-
-    def features(parts: Column, usual_style: Column):
+    def describe(bound: Column, markers: Column, usual_style: Column) -> Column:
         def of_line(line: Column, place: Column) -> Column:
-            marker = parts["markers"][place]
+            marker = markers[place]
+            style = F.when(marker == "", "none").when(_style(marker) == usual_style, "usual")
             return F.array(
                 F.lower(F.regexp_extract(marker, _NAME, 0)),
-                F.when(marker == "", "none")
-                .when(_style(marker) == usual_style, "usual")
-                .otherwise("other"),
-                F.coalesce(_ending(F.get(parts["lines"], place - 1)), F.lit("none")),
+                style.otherwise("other"),
+                F.coalesce(_ending(F.get(bound, place - 1)), F.lit("none")),
                 _ending(line),
                 F.log(4.0, F.length(line) - F.length(marker) + 1).cast("int").cast("string"),
-                (parts["fences"][place] % 2).cast("string"),
             )
 
-        return of_line
+        return F.transform(bound, of_line)
+
+    def with_markers(bound: Column, markers: Column) -> Column:
+        first_style = _style(F.get(F.array_remove(markers, ""), 0))
+        return let(first_style, lambda usual: describe(bound, markers, usual))
+
+    return let(lines, lambda bound: let(_markers(bound), lambda found: with_markers(bound, found)))
+
+
+def _markers(lines: Column) -> Column:
+    def outside_code(fences: Column) -> Column:
+        def marker(line: Column, sofar: Column) -> Column:
+            in_code = (sofar % 2 == 1) & (sofar < F.element_at(fences, -1))
+            return F.when(in_code, "").otherwise(_marker(line))
 
-    def mark(bound: Column) -> Column:
-        fences = F.transform(bound, lambda line: line.startswith("```").cast("int"))
-        return F.struct(
-            bound.alias("lines"),
-            F.transform(bound, _marker).alias("markers"),
-            running(fences, lambda earlier, own: earlier + own).alias("fences"),
-        )
+        return F.zip_with(lines, fences, marker)
 
-    return let(let(lines, mark), describe)
+    is_fence = F.transform(lines, lambda line: without_marker(line).rlike("^```[^`]*$").cast("int"))
+    return let(running(is_fence, lambda earlier, own: earlier + own), outside_code)
 
 
 def _marker(line: Column) -> Column:
