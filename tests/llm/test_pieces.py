@@ -1,6 +1,7 @@
 """The shared-prefix Viterbi gives the SentencePiece library's ids, and they decode again."""
 
 import struct
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -32,6 +33,11 @@ def unigram_file(path):
     return str(path)
 
 
+def paths(lattice, words):
+    ids, offsets = lattice.segment(words)
+    return [ids[start:stop] for start, stop in pairwise(offsets)]
+
+
 def best_score(word):
     options = [score + best_score(word[len(p) :]) for p, score in SCORES.items() if word.startswith(p)]
     return max(options, default=0.0)
@@ -42,7 +48,7 @@ def best_score(word):
 def test_unigram_paths_are_the_best_of_all(words):
     pieces = list(SCORES)
     vocabulary = Vocabulary({p: number for number, p in enumerate(pieces)}, SCORES, {}, -1, False)
-    for word, ids in zip(words, Lattice(vocabulary).segment(words)):
+    for word, ids in zip(words, paths(Lattice(vocabulary), words)):
         assert "".join(pieces[number] for number in ids) == word
         assert sum(SCORES[pieces[number]] for number in ids) == pytest.approx(best_score(word))
 
@@ -50,14 +56,13 @@ def test_unigram_paths_are_the_best_of_all(words):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("theranig =-.é\n🙃", min_size=1, max_size=24)).map(sorted))
 def test_bpe_paths_are_what_merging_gives(words):
-    assert list(LATTICE.segment(" " + word for word in words)) == [LIBRARY.encode(w) for w in words]
+    assert paths(LATTICE, [" " + word for word in words]) == [LIBRARY.encode(w) for w in words]
 
 
 def test_a_shared_prefix_is_scored_once():
     lattice = Lattice(MODEL.vocabulary)
-    list(lattice.segment([" inter", " internal", " internet", " interval"]))
-    steps = lattice._step.cache_info()
-    assert steps.hits + steps.misses == len(" inter" + "nal" + "et" + "val")
+    lattice.segment([" inter", " internal", " internet", " interval"])
+    assert lattice.nodes_visited == len(" inter" + "nal" + "et" + "val")
 
 
 def test_odd_texts_have_the_ids_of_the_library_and_come_back(spark):

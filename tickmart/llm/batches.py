@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from tickmart.functions.columns import ColumnOrName, as_column
 from tickmart.session import unique_name
 
-BYTES_PER_SLICE = 8 << 20
+# Working on a slice takes about twenty times its size in memory.
+BYTES_PER_SLICE = 3 << 20
 
 # What a row counts for besides its text, so that a slice of short texts is bounded too.
 _BYTES_PER_ROW = 256
@@ -47,6 +48,14 @@ def text_runs(texts: pa.Array, most_bytes: int = BYTES_PER_SLICE) -> Iterator[sl
     return even_runs(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, most_bytes)
 
 
+def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The texts in bounded slices. Arrow returns its spare memory to the system after each."""
+    for batch in batches:
+        for run in text_runs(batch):
+            yield batch[run]
+            pa.default_memory_pool().release_unused()
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, in place of any columns of the same names."""
     name = unique_name("_fields")
@@ -68,8 +77,7 @@ def with_text_columns(
     fields = StructType.fromDDL(schema)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        slices = (batch[run] for batch in batches for run in text_runs(batch))
-        for columns in compute(slices):
+        for columns in compute(text_slices(batches)):
             yield pa.StructArray.from_arrays(list(columns), names=fields.names)
 
     # Spark would otherwise run the function a second time for a filter on its result.

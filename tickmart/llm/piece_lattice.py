@@ -13,9 +13,9 @@ allows only such transitions, and the one path that survives is the model's own
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import partial
 from itertools import pairwise
 from math import inf
 
@@ -24,9 +24,6 @@ _REMEMBERED = 1 << 18
 # How far below the rarest piece the format scores a character that is in no piece.
 _UNKNOWN_PENALTY = 10.0
 
-# A piece that ends at a node: its text, length, score and ids.
-_Edge = tuple[str, int, float, tuple[int, ...]]
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -46,65 +43,80 @@ class Lattice:
         self._vocabulary = vocabulary
         self._prefixes = {piece[:end] for piece in vocabulary.ids for end in range(len(piece))}
         self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
-        self._step = lru_cache(_REMEMBERED)(self._pieces_ending)
-        self._follows = lru_cache(_REMEMBERED)(self._may_follow)
-
-    def segment(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
-        """The ids of the best path through each word."""
-        step, follows = self._step, self._follows
-        any_order = not self._vocabulary.merges_pairs
-        # One entry for each depth: the forward score, the last piece of the best path, its ids,
-        # the entry where that piece starts, and the longest ending that may grow into a piece.
-        stack: list[tuple] = [(0.0, "", (), None, "")]
-        prefix = ""
+        self._unknown = (vocabulary.unknown_id,)
+        self._edges = _Memo(self._edge)
+        self._steps_after = _Memo(lambda ending: _Memo(partial(self._step, ending)))
+        self._remembered = 0
+        self.nodes_visited = 0
+
+    def segment(self, sorted_words: Iterable[str]) -> tuple[list[int], list[int]]:
+        """The ids of the best paths through the words end to end, and the offsets between words."""
+        if self._remembered > _REMEMBERED:
+            self.close()
+        # One entry for each depth: the forward score, the last piece of the best path, its ids from
+        # last to first, the entry where that piece starts, and the steps that can come next.
+        root = (0.0, "", (), None, self._steps_after[""])
+        stack, previous, unknown = [root], "", self._unknown
+        found, offsets = [], [0]
         for word in sorted_words:
             shared = 0
-            for mine, theirs in zip(word, prefix):
+            for mine, theirs in zip(word, previous):
                 if mine != theirs:
                     break
                 shared += 1
             del stack[shared + 1 :]
-            ending = stack[-1][4]
+            entry, previous = stack[-1], word
             for character in word[shared:]:
-                ending, edges = step(ending + character)
-                best = (-inf,)
-                for piece, length, score, ids in edges:
-                    start = stack[-length]
-                    if start[0] + score > best[0] and (any_order or follows(start[1], piece)):
-                        best = (start[0] + score, piece, ids, start, ending)
-                stack.append(best)
-            prefix = word
-            yield self._trace_back(stack[-1])
-
-    def _trace_back(self, entry: tuple) -> list[int]:
-        unknown = self._vocabulary.unknown_id
-        backwards: list[int] = []
-        while entry[3] is not None:
-            # A run of unknown characters gives one id.
-            if entry[2][0] != unknown or backwards[-1:] != [unknown]:
-                backwards += entry[2][::-1]
-            entry = entry[3]
-        return backwards[::-1]
-
-    def _pieces_ending(self, text: str) -> tuple[str, list[_Edge]]:
-        """The longest ending of ``text`` that a longer piece starts with, and the pieces it ends in."""
-        ids, scores = self._vocabulary.ids, self._vocabulary.scores
-        endings = [text[start:] for start in range(len(text))]
-        edges = [(end, len(end), scores[end], (ids[end],)) for end in endings if end in ids]
-        if text[-1] not in ids:
-            edges.append((text[-1], 1, self._unknown_score, self._spell_unknown(text[-1])))
-        return next((end for end in endings if end in self._prefixes), ""), edges
-
-    def _spell_unknown(self, character: str) -> tuple[int, ...]:
-        byte_ids = self._vocabulary.byte_ids
-        if not byte_ids:
-            return (self._vocabulary.unknown_id,)
-        return tuple(byte_ids[byte] for byte in character.encode())
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Whether merging the best, then leftmost, pair of neighbours ends with just these pieces."""
-        score = self._vocabulary.scores.get
-        parts = list(left + right)
+                steps, edges = entry[4][character]
+                best = -inf
+                for piece, back, score, ids, may_follow in edges:
+                    start = stack[back]
+                    if start[0] + score > best and may_follow[start[1]]:
+                        best = start[0] + score
+                        entry = (best, piece, ids, start, steps)
+                stack.append(entry)
+            self.nodes_visited += len(word) - shared
+            backwards: list[int] = []
+            while entry is not root:
+                _, _, ids, entry, _ = entry
+                # A run of unknown characters gives one id.
+                if ids is not unknown or entry[2] is not unknown:
+                    backwards += ids
+            found += reversed(backwards)
+            offsets.append(len(found))
+        return found, offsets
+
+    def close(self) -> None:
+        """Forget all steps now. They refer to each other, so Python would free them only late."""
+        for memo in [*self._steps_after.values(), self._steps_after, self._edges]:
+            memo.clear()
+        self._remembered = 0
+
+    def _step(self, ending: str, character: str) -> tuple[_Memo, list[tuple]]:
+        """From the longest ending that may grow into a piece, the next steps and the pieces ended."""
+        self._remembered += 1
+        endings = [ending[start:] + character for start in range(len(ending) + 1)]
+        pieces = [end for end in endings if end in self._vocabulary.ids or end == character]
+        growing = next((end for end in endings if end in self._prefixes), "")
+        return self._steps_after[growing], [self._edges[piece] for piece in pieces]
+
+    def _edge(self, piece: str) -> tuple[str, int, float, tuple[int, ...], _Memo]:
+        vocabulary = self._vocabulary
+        if piece in vocabulary.ids:
+            ids = (vocabulary.ids[piece],)
+        elif vocabulary.byte_ids:
+            ids = tuple(vocabulary.byte_ids[byte] for byte in reversed(piece.encode()))
+        else:
+            ids = self._unknown
+        score = vocabulary.scores.get(piece, self._unknown_score)
+        return piece, -len(piece), score, ids, _Memo(partial(self._may_follow, piece))
+
+    def _may_follow(self, right: str, left: str) -> bool:
+        """Whether merging the best, then leftmost, neighbours ends with just these two pieces."""
+        self._remembered += 1
+        if not self._vocabulary.merges_pairs:
+            return True
+        score, parts = self._vocabulary.scores.get, list(left + right)
         while True:
             ranks = [score(one + other, -inf) for one, other in pairwise(parts)]
             best = max(ranks, default=-inf)
@@ -112,3 +124,15 @@ class Lattice:
                 return parts == ([left, right] if left else [right])
             place = ranks.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
+
+
+class _Memo(dict):
+    """A function's results by argument, at the cost of a plain lookup."""
+
+    def __init__(self, compute: Callable) -> None:
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: str) -> object:
+        self[key] = self._compute(key)
+        return self[key]

@@ -8,7 +8,8 @@ occurrence would then have to be joined back to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,11 +22,11 @@ from sentencepiece import SentencePieceProcessor
 
 from tickmart.llm.batches import even_runs, with_text_columns
 from tickmart.llm.piece_lattice import Lattice, Vocabulary
-from tickmart.llm.ragged import offsets_of, owners_of, utf8_bytes
+from tickmart.llm.ragged import as_lists, offsets_of, owners_of, utf8_bytes
 from tickmart.llm.words import cut_at
 
 _MARKER = "▁"
-_IDS_PER_SLICE = 1 << 21
+_IDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -68,16 +69,11 @@ def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def encode(slices: Iterator[pa.Array]) -> Iterator[tuple]:
-        library = SentencePieceProcessor(model_proto=model.file_content)
-        lattice = Lattice(model.vocabulary)
-        for texts in slices:
-            normal = pa.array(library.normalize(texts.to_pylist()), pa.string())
-            words = cut_at(pc.replace_substring(normal, _MARKER, " "), _starts_of_marked_words)
-            order = pc.sort_indices(words.distinct).to_numpy()
-            segmented = lattice.segment(words.distinct.take(order).to_pylist())
-            of_words = pa.array(map(tuple, segmented), pa.list_(pa.int32()))
-            ids = words.expand(of_words.take(np.argsort(order)))
-            yield ids, ids.value_lengths().cast(pa.int64()), pc.equal(_decode(ids, model), texts)
+        library, decode = SentencePieceProcessor(model_proto=model.file_content), _decoder(model)
+        with closing(Lattice(model.vocabulary)) as lattice:
+            for texts in slices:
+                ids = _segment(pa.array(library.normalize(texts.to_pylist()), pa.string()), lattice)
+                yield ids, ids.value_lengths().cast(pa.int64()), pc.equal(decode(ids), texts)
 
     schema = "piece_ids array<int>, n_pieces long, round_trip boolean"
     return with_text_columns(documents, "text", schema, encode)
@@ -91,26 +87,40 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for run in even_runs(lists.value_lengths().to_numpy() + 1, _IDS_PER_SLICE):
-                yield _decode(lists[run], model)
+        yield from map(_decoder(model), batches)
 
     ids = F.coalesce(F.col("piece_ids").try_cast("array<int>"), F.array())
     return encoded.withColumn("text", F.arrow_udf(decode, "string")(ids))
 
 
-def _decode(lists: pa.ListArray, model: PieceModel) -> pa.Array:
+def _segment(normalised: pa.Array, lattice: Lattice) -> pa.ListArray:
+    words = cut_at(pc.replace_substring(normalised, _MARKER, " "), _starts_of_marked_words)
+    order = pc.sort_indices(words.distinct).to_numpy()
+    ids, offsets = lattice.segment(words.distinct.take(order).to_numpy(zero_copy_only=False))
+    return words.expand(as_lists(pa.array(ids, pa.int32()), offsets).take(np.argsort(order)))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
     size = len(model.spellings)
     spellings = pa.array(model.spellings + model.opening_spellings, pa.large_binary())
-    lengths = lists.value_lengths().to_numpy()
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    ids = np.where((ids >= 0) & (ids < size), ids, model.vocabulary.unknown_id)
-    spoken = np.flatnonzero(pc.binary_length(spellings).to_numpy().astype(bool)[ids])
-    opens_text = np.diff(owners_of(lengths)[spoken], prepend=-1) > 0
-    ids[spoken[opens_text]] += size
-    data, offsets = utf8_bytes(spellings.take(ids))
-    texts = np.split(data, offsets[offsets_of(lengths)[1:-1]])
-    return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
+    is_spoken = pc.binary_length(spellings).to_numpy() > 0
+
+    def texts_of(lists: pa.ListArray) -> list[str]:
+        lengths = lists.value_lengths().to_numpy()
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < size), ids, model.vocabulary.unknown_id)
+        spoken = np.flatnonzero(is_spoken[ids])
+        opens_text = np.diff(owners_of(lengths)[spoken], prepend=-1) > 0
+        ids[spoken[opens_text]] += size
+        data, offsets = utf8_bytes(spellings.take(ids))
+        texts = np.split(data, offsets[offsets_of(lengths)[1:-1]])
+        return [text.tobytes().decode(errors="replace") for text in texts]
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        runs = even_runs(lists.value_lengths().to_numpy() + 1, _IDS_AT_ONCE)
+        return pa.array([text for run in runs for text in texts_of(lists[run])], pa.string())
+
+    return decode
 
 
 def _starts_of_marked_words(data: np.ndarray) -> np.ndarray:

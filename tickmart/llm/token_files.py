@@ -42,6 +42,7 @@ from tickmart.sources.files import Files
 
 TOKENS_PER_SHARD = 1 << 27
 
+_BYTES_PER_CHUNK = 8 << 20
 _TOKENS_PER_READ = 1 << 21
 _MAGIC = b"TOKENEF1"
 # The magic, the bytes of an id, the count of documents without an id, and the least document id.
@@ -163,7 +164,7 @@ def _encode(
     batches: Iterator[pa.RecordBatch], encoder: BatchEncoder, end_id: int, id_bytes: int
 ) -> Iterator[_Chunk]:
     for batch in batches:
-        for run in text_runs(batch["text"]):
+        for run in text_runs(batch["text"], _BYTES_PER_CHUNK):
             lists = encoder.encode(batch["text"][run])
             lengths = lists.value_lengths().to_numpy()
             ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), end_id)
