@@ -4,7 +4,6 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -69,8 +68,8 @@ def test_tiles_are_bounded_and_hold_each_pair_of_classes_once(spark):
     rows = [(node, 1, own) for node, own in classes.items()] + [(1, 2, 0), (2, 2, 0)]
     members = table(spark, "node long, bucket long, class long", rows)
     sides = (F.collect_list(F.when(F.col(side), F.col("node"))) for side in ("on_left", "on_right"))
-    met = Counter()
-    for *_, left, right in tile_mixed_buckets(members, F.lit(1), 10).groupBy(*TILE).agg(*sides).collect():
+    met, tiles = Counter(), tile_mixed_buckets(members, F.lit(1), 10)
+    for *_, left, right in tiles.groupBy(*TILE).agg(*sides).collect():
         assert max(len(left), len(right)) <= 25
         met.update({(min(a, b), max(a, b)) for a in left for b in right if a != b})
     assert met == Counter(pair for pair in combinations(classes, 2) if pair[1] >= 300)

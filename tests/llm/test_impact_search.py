@@ -1,7 +1,5 @@
 """Score-at-a-time search equals brute force, and stops before it has read everything."""
 
-from importlib.resources import files
-
 import duckdb
 import numpy as np
 import pytest
@@ -29,10 +27,14 @@ def brute_force(vectors, asked, k):
 @pytest.mark.parametrize("density", [0.1, 1.0])
 def test_a_shard_equals_brute_force(largest, density):
     random = np.random.default_rng(largest)
-    matrix = random.integers(-largest, largest + 1, (400, 12)) * (random.random((400, 12)) < density)
+    matrix = random.integers(-largest, largest + 1, (400, 12)) * (
+        random.random((400, 12)) < density
+    )
     found = Shard.of(np.arange(400), matrix, 16).best(np.arange(20), matrix[:20], 3, True)
     expected = brute_force(dict(enumerate(matrix.tolist())), range(20), 3)
-    assert [tuple(row.values()) for row in found.to_pylist()] == [(q, v, s) for q, _, v, s in expected]
+    assert [tuple(row.values()) for row in found.to_pylist()] == [
+        (q, v, s) for q, _, v, s in expected
+    ]
 
 
 def test_a_proof_comes_before_the_low_impacts_are_read():
@@ -51,9 +53,13 @@ def test_odd_rows_over_many_shards_and_blocks(spark):
     vectors |= {number: [0.5] * 4 for number in range(60, 90)}
     vectors |= {90: [], 91: [0.0] * 4, 92: [-0.001], 93: [1.0] * 6}
     unusable = [None, [None, 1.0], [float("nan")], [float("-inf")], [1e300], [2e7]]
-    rows = [*vectors.items(), (5, vectors[5]), (93, [2.0]), (None, [9.0]), *enumerate(unusable, 100)]
+    rows = [
+        *vectors.items(), (5, vectors[5]), (93, [2.0]), (None, [9.0]), *enumerate(unusable, 100)
+    ]
     quantised = quantise(table(spark, f"{EMBEDDINGS}, vector int, shard int", rows))
-    found = search_top_k(build_impact_index(quantised, 20), quantised, 5, True, queries_per_block=40)
+    found = search_top_k(
+        build_impact_index(quantised, 20), quantised, 5, True, queries_per_block=40
+    )
     integers = {key: [int(np.floor(256 * x)) for x in vector] for key, vector in vectors.items()}
     assert_same_rows(found, brute_force(integers, integers, 5))
     assert not [node for node in ("Cartesian", "NestedLoop") if node in physical_plan(found)]
@@ -70,5 +76,5 @@ def test_fewer_vectors_than_k(spark, count, expected):
 def test_the_query_equals_its_sql(spark, small_folder):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW embeddings AS FROM '{small_folder}/embeddings.parquet'")
-    statement = (files("tickmart.llm") / "sql" / "nearest_vectors.sql").read_text()
+    statement = queries.plain_sql("nearest_vectors")
     assert_matches_sql(queries.nearest_vectors(spark, small_folder), connection, statement)

@@ -32,7 +32,9 @@ def fitted(spark, rows, target):
 
 def test_posteriors_weigh_the_text_against_the_tag(spark, classifier):
     news = prose("unseen", 200, "klm")
-    rows = [(1, news, None), (2, news, "web"), (3, None, "web"), (4, "", "new"), (5, news * 500, None)]
+    rows = [
+        (1, news, None), (2, news, "web"), (3, None, "web"), (4, "", "new"), (5, news * 500, None)
+    ]
     found = with_memberships(table(spark, f"{SOURCED}, posteriors int", rows), classifier, "source")
     assert [(row.n_tokens, np.round(row.posteriors, 2).tolist()) for row in found.collect()] == [
         (200, [0, 1, 0]),

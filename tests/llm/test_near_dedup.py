@@ -92,4 +92,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_the_query_equals_brute_force(spark, tiny_folder):
     texts = {row["doc_id"]: row["text"] for row in stored(tiny_folder, "documents")}
-    assert_same_rows(queries.duplicate_documents(spark, tiny_folder), brute_force(texts))
+    expected = [(doc_id, root, kept) for doc_id, root, _, kept in brute_force(texts)]
+    assert_same_rows(queries.duplicate_documents(spark, tiny_folder), expected)

@@ -48,7 +48,9 @@ def test_base_spans_of_jumbled_fragments(spark):
     fragments = [*" .-+@_(é🙂\n0", "a@b.c", "1.2", "255.", "256.", "007", CARD, "+1 (222) 555-0100"]
     chance = random.Random(0)
     texts = ODD_TEXTS + ["".join(chance.choices(fragments, k=25)) for _ in range(600)]
-    found = [[(s.kind, s.start, s.end) for s in spans if s.base] for spans in spans_of(spark, texts)]
+    found = [
+        [(s.kind, s.start, s.end) for s in spans if s.base] for spans in spans_of(spark, texts)
+    ]
     assert found == [base_spans(text) for text in texts]
 
 
@@ -80,7 +82,9 @@ def test_redaction_of_overlapping_many_and_no_spans(spark):
         f"+1 (222) 555-0100 {CARD}": "<AREA_CODE_PHONE> <GROUPED_CARD>",
         "é" * 3000 + " é a@b.org" * 20_000: "é" * 3000 + " é <EMAIL>" * 20_000,
     }
-    unchanged = [*ODD_TEXTS, "1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "@" + "a." * 100_000]
+    unchanged = [
+        *ODD_TEXTS, "1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "@" + "a." * 100_000
+    ]
     rows = [(1, text, -1) for text in [*changed, *unchanged]]
     expected = [(1, text, len(text)) for text in changed.values()] + rows[len(changed) :]
     assert_same_rows(redact_personal_data(table(spark, f"{TEXTS}, n_chars long", rows)), expected)

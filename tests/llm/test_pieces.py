@@ -39,7 +39,9 @@ def paths(lattice, words):
 
 
 def best_score(word):
-    options = [score + best_score(word[len(p) :]) for p, score in SCORES.items() if word.startswith(p)]
+    options = [
+        score + best_score(word[len(p) :]) for p, score in SCORES.items() if word.startswith(p)
+    ]
     return max(options, default=0.0)
 
 

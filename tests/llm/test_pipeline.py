@@ -9,7 +9,9 @@ from tickmart.llm.token_ids import tokenizer_path
 
 
 def run_on(spark, folder, rows):
-    table(spark, f"{DOCUMENTS}, score int, row int", rows).write.parquet(f"{folder}/documents.parquet")
+    table(spark, f"{DOCUMENTS}, score int, row int", rows).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     return corpus_pipeline.run(spark, str(folder)).collect()
 
 
@@ -17,7 +19,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = {n: prose(n, 100, "abcdef" if n < 90 else "uvwxyz") for n in range(120)}
     texts[119] += " mail a@example.org"
     rows = [(n, text, *(("aa", "hot") if n < 90 else ("bb", "rare"))) for n, text in texts.items()]
-    copies = [rows[100], (200, texts[100], None, None), (201, edited(texts[101], 0, 1), "bb", "rare")]
+    copies = [
+        rows[100], (200, texts[100], None, None), (201, edited(texts[101], 0, 1), "bb", "rare")
+    ]
     rejected = [(300, None, "aa", "rare"), (301, "12 34", "aa", "rare"), (None, "", None, None)]
     result = run_on(spark, tmp_path, rows + copies + rejected)
 

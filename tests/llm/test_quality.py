@@ -43,7 +43,9 @@ def test_statistics_of_a_short_text(spark):
 def test_rules_compile_to_the_logistic_of_their_weights(spark):
     short_and_plain = Rule((("log_words", "<=", 1.2), ("symbols_per_word", "<=", 0.0)))
     model = RuleEnsemble(-1.0, {short_and_plain: 2.0, Rule((("stutter_share", ">", 0.4),)): -3.0})
-    rows = table(spark, f"{TEXTS}, score string", enumerate([None, "a b", "a #", "a a", "a " * 99_999]))
+    rows = table(
+        spark, f"{TEXTS}, score string", enumerate([None, "a b", "a #", "a a", "a " * 99_999])
+    )
     scored = score_quality(rows, model).collect()
     odds = [1, 1, -1, -2, -4]
     assert [row.score for row in scored] == pytest.approx([1 / (1 + math.exp(-x)) for x in odds])

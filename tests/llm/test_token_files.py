@@ -30,7 +30,9 @@ def library_ids(text, tokenizer=TOKENIZER):
 def expected_rows(ordered):
     ids = [np.array([*library_ids(text), 0], "<u4") for _, text in ordered]
     starts = accumulate(map(len, ids), initial=0)
-    return [(row[0], start, len(own), own.tobytes()) for row, start, own in zip(ordered, starts, ids)]
+    return [
+        (row[0], start, len(own), own.tobytes()) for row, start, own in zip(ordered, starts, ids)
+    ]
 
 
 @settings(deadline=None)

@@ -35,7 +35,9 @@ def labelled_transcript(seed):
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, None), ("a\nb", [None]), ("", ["user", "user"]), ("unlabelled", None)]
-    return fit_transcript_model(table(spark, LABELLED, [*map(labelled_transcript, range(200)), *odd]))
+    return fit_transcript_model(
+        table(spark, LABELLED, [*map(labelled_transcript, range(200)), *odd])
+    )
 
 
 def parsed(spark, model, texts):
@@ -51,13 +53,15 @@ def test_viterbi_finds_the_best_of_all_paths():
 
     def score(path, seen):
         emitted = sum(emits["xyz".index(value), state] for value, state in zip(seen, path))
-        return sum(initial[list(path[:1])]) + sum(moves[step] for step in zip(path, path[1:])) + emitted
+        moved = sum(moves[step] for step in zip(path, path[1:]))
+        return sum(initial[list(path[:1])]) + moved + emitted
 
     best = [
         list(max(product(range(4), repeat=len(seen)), key=lambda path: score(path, seen)))
         for seen in observed
     ]
-    assert model.decode(pa.array([[[one] for one in seen] for seen in observed])).to_pylist() == best
+    features = pa.array([[[one] for one in seen] for seen in observed])
+    assert model.decode(features).to_pylist() == best
 
 
 def test_roles_of_known_unknown_and_quoted_markers(spark, model):

@@ -30,7 +30,7 @@ def shared_buckets(memberships: DataFrame) -> DataFrame:
 
 
 def choose_leaders(shared: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``leader`` that is most central among all that it shares a bucket with.
+    """Each ``node`` with its ``leader``: the most central node that it shares a bucket with.
 
     A node is the more central the fuller its buckets are, which favours the original of a group of
     altered copies. A node may be its own leader.
@@ -48,8 +48,8 @@ def tile_mixed_buckets(members: DataFrame, cost: Column, cost_per_block: int) ->
 
     The members of a bucket's largest class are inner, and the others outer. Both are dealt into
     blocks of about ``cost_per_block``. A tile sets an outer block, whose rows are ``on_left``,
-    against itself, a later outer block or an inner one, whose rows are ``on_right``. Any two members
-    of different classes meet in one tile, and a bucket of one class has none.
+    against itself, a later outer block or an inner one, whose rows are ``on_right``. Any two
+    members of different classes meet in one tile, and a bucket of one class has none.
     """
     costs = members.groupBy("bucket", "class").agg(F.sum(cost).alias("cost"))
     inner_cost, outer_cost = F.max("cost"), F.sum("cost") - F.max("cost")

@@ -1,14 +1,15 @@
 """Weighted word shingles and their DartMinHash signatures.
 
 Picture every possible shingle as a column, and a weighted set as covering each of its columns up to
-the shingle's weight. Darts rain on all columns, at heights and times that depend only on hashes. Each
-dart also names one coordinate of the signature, which keeps the earliest dart that hits the set. The
-earliest to hit either of two sets hits both with a chance equal to their weighted Jaccard similarity.
+the shingle's weight. Darts rain on all columns, at heights and times that depend only on hashes.
+Each dart also names one coordinate of the signature, which keeps the earliest dart that hits the
+set. The earliest to hit either of two sets hits both with a chance equal to their weighted Jaccard
+similarity.
 
 Only darts in regions that the set covers are ever generated, and only until every coordinate is
 hit. A signature of k coordinates so costs about ``k log k`` steps plus one for each shingle, rather
-than k for each. See Christiani, "DartMinHash: Fast Sketching for Weighted Sets" (2020). Weights here
-lie between 1 and about 20, so regions are unit squares and need not double in size.
+than k for each. See Christiani, "DartMinHash: Fast Sketching for Weighted Sets" (2020). Weights
+here lie between 1 and about 20, so regions are unit squares and need not double in size.
 """
 
 from __future__ import annotations
@@ -110,7 +111,11 @@ def dart_signatures(sets: WeightedSets, size: int) -> np.ndarray:
 
 
 def _throw(
-    sets: WeightedSets, chosen: np.ndarray, since: np.ndarray, until: np.ndarray, earliest: np.ndarray
+    sets: WeightedSets,
+    chosen: np.ndarray,
+    since: np.ndarray,
+    until: np.ndarray,
+    earliest: np.ndarray,
 ) -> None:
     """Record in ``earliest`` the darts that hit the chosen sets between two times."""
     owners, places = unroll(np.diff(sets.offsets)[chosen])
@@ -121,7 +126,9 @@ def _throw(
 
     # A strip is one unit of an element's height, and a region is one unit of a strip's time.
     elements, levels = unroll(np.ceil(weights).astype(np.int64))
-    strip_seeds = scramble(sets.elements[places][elements]) + (levels.view(np.uint64) << np.uint64(48))
+    strip_seeds = scramble(sets.elements[places][elements]) + (
+        levels.view(np.uint64) << np.uint64(48)
+    )
     strip_owners, covered = owners[elements], weights[elements] - levels
     strips, slots = unroll(n_slots[strip_owners])
     slots += first_slot[strip_owners][strips]

@@ -28,7 +28,7 @@ MOST_DOMAINS = 1000
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The domains, their shares of the labelled rows, and a row of log chances for each word hash."""
+    """The domains, their shares of the labelled rows, and log chances for each word hash."""
 
     domains: list[str]
     shares: np.ndarray
@@ -55,7 +55,9 @@ def fit_domain_classifier(
     rows = labelled.select(
         F.col(domain).cast("string").alias("domain"), text_or_empty("text").alias("text")
     ).where(F.col("domain").isNotNull())
-    found = collect_bounded(rows.groupBy("domain").count(), MOST_DOMAINS, "domains").sort_by("domain")
+    found = (
+        collect_bounded(rows.groupBy("domain").count(), MOST_DOMAINS, "domains").sort_by("domain")
+    )
     domains, sizes = found["domain"].to_pylist(), found["count"].to_numpy()
     place = _place(domains, F.col("domain"))
     sample = rows.where(uniform_draw("text") < F.get(numbers(examples_per_domain / sizes), place))
@@ -82,9 +84,9 @@ def with_memberships(
 ) -> DataFrame:
     """Add ``n_tokens``, the words of the whole ``text``, and its ``posteriors`` over the domains.
 
-    If the column ``tag`` names a known domain, that domain gets ``trust`` of the prior, and the text
-    has to outweigh it. Otherwise the prior is the classifier's shares. A null or empty text has no
-    tokens and keeps its prior. With no known domain, the posteriors are empty.
+    If the column ``tag`` names a known domain, that domain gets ``trust`` of the prior, and the
+    text has to outweigh it. Otherwise the prior is the classifier's shares. A null or empty text
+    has no tokens and keeps its prior. With no known domain, the posteriors are empty.
     """
     if not 0 <= trust < 1:
         raise ValueError("trust must be at least 0 and below 1")
@@ -106,7 +108,9 @@ def with_memberships(
     schema = "n_tokens long, posteriors array<double>"
     named = (F.col(tag) if tag else F.lit(None)).cast("string")
     posteriors = let(let(_place(classifier.domains, named), weigh), normalise)
-    return with_text_columns(documents, "text", schema, classify).withColumn("posteriors", posteriors)
+    return with_text_columns(documents, "text", schema, classify).withColumn(
+        "posteriors", posteriors
+    )
 
 
 def _place(domains: list[str], name: Column) -> Column:

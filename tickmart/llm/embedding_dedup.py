@@ -2,7 +2,8 @@
 
 For unit vectors, a least cosine is a greatest Euclidean distance. Each table projects vectors on a
 few Gaussian directions and cuts every projection into intervals, so close vectors mostly share a
-bucket. See Datar et al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions" (2004).
+bucket. See Datar et al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions"
+(2004).
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ _CLIQUE_MARGIN = 1e-9
 class StableHashing:
     """Enough tables that a pair at exactly ``least_cosine`` is missed with ``miss_chance``.
 
-    Intervals are ``width_in_radii`` times the greatest linked distance. More ``projections`` a table
-    make chance collisions rarer, by about two thirds each, and need more tables.
+    Intervals are ``width_in_radii`` times the greatest linked distance. More ``projections`` a
+    table make chance collisions rarer, by about two thirds each, and need more tables.
     """
 
     least_cosine: float = 0.98
@@ -55,7 +56,9 @@ class StableHashing:
         ratio = self.width_in_radii
         lost = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
         same_interval = math.erf(ratio / math.sqrt(2)) - lost
-        return math.ceil(math.log(self.miss_chance) / math.log1p(-(same_interval**self.projections)))
+        return math.ceil(
+            math.log(self.miss_chance) / math.log1p(-(same_interval**self.projections))
+        )
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """The bucket of each unit vector in each table."""
@@ -81,12 +84,12 @@ def find_near_duplicate_vectors(
     Returns for each row its ``vec_id``, the number ``n_links`` of other rows linked with it, the
     least id ``component_id`` that links lead to, and whether that is its own and it is ``kept``.
 
-    A row links with nothing if its id or label is null, or its vector is null, zero or has a null or
-    non-finite component. Repeated rows are copies like any others. A shorter vector counts as padded
-    with zeros. Other columns are ignored.
+    A row links with nothing if its id or label is null, or its vector is null, zero or has a null
+    or non-finite component. Repeated rows are copies like any others. A shorter vector counts as
+    padded with zeros. Other columns are ignored.
 
-    Equal vectors are hashed once. Vectors within half the linking angle of one leader are all linked
-    with each other, so they are counted instead of compared.
+    Equal vectors are hashed once. Vectors within half the linking angle of one leader are all
+    linked with each other, so they are counted instead of compared.
     """
     vector = as_doubles("embedding")
     usable = is_finite(vector) & F.exists(vector, lambda component: component != 0)
@@ -164,7 +167,7 @@ def _link_nodes(nodes: DataFrame, least_cosine: float, vectors_per_block: int) -
 
 
 def _cliques(leaders: DataFrame, nodes: DataFrame, least_cosine: float) -> DataFrame:
-    """Each ``node`` with the least node of its clique as ``class``, and its ``n_links`` within it."""
+    """Each ``node`` with the least node of its clique as ``class``, and its ``n_links`` in it."""
 
     def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
         width = max(lists.value_lengths().to_numpy().max(initial=1) for lists in (ones, others))
@@ -182,7 +185,9 @@ def _cliques(leaders: DataFrame, nodes: DataFrame, least_cosine: float) -> DataF
             F.when(close, F.col("leader")).otherwise(-1 - F.col("node")).alias("clique"),
         )
     )
-    totals = placed.groupBy("clique").agg(F.min("node").alias("class"), F.sum("copies").alias("all"))
+    totals = placed.groupBy("clique").agg(
+        F.min("node").alias("class"), F.sum("copies").alias("all")
+    )
     joined = placed.join(checkpoint(totals).hint("shuffle_hash"), "clique")
     return joined.select("node", "class", (F.col("all") - F.col("copies")).alias("n_links"))
 

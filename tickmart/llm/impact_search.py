@@ -1,13 +1,13 @@
 """Exact top-k search by inner product over an impact-ordered index, score at a time.
 
-Vectors are spread over shards. A shard has a posting for every component, under the term (dimension,
-sign), and its impact is the component's size in a few even levels. Postings of one term and impact
-form a segment, and segments are stored by descending impact.
+Vectors are spread over shards. A shard has a posting for every component, under the term
+(dimension, sign), and its impact is the component's size in a few even levels. Postings of one term
+and impact form a segment, and segments are stored by descending impact.
 
 A search adds segments to its accumulators in that order. What is still missing from a vector's
 score, unread postings and rounding alike, is at most the query's length times the length of the
-vector's unread remainder. A query stops once that bound proves all but a few vectors to be below its
-k-th best exact score. Those few are rescored in integers, so the result equals brute force.
+vector's unread remainder. A query stops once that bound proves all but a few vectors to be below
+its k-th best exact score. Those few are rescored in integers, so the result equals brute force.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def search_top_k(
     skip_own_id: bool = False,
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
-    """The ``k`` best vectors for each quantised query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each quantised query's ``k`` best: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Ties go to the smaller id. A query gets all vectors if there are fewer than ``k``, and no row if
     there is none. Of two vectors of different lengths, the shorter is padded with zeros.
@@ -134,7 +134,9 @@ class Shard:
         keys = (np.abs(signed) * np.int64(vectors.shape[1]) + dimensions) * 2 + (signed > 0)
         order = np.argsort(-keys, kind="stable")
         _, first, sizes = np.unique(-keys, return_index=True, return_counts=True)
-        lists = np.abs(signed[first]), dimensions[first], np.sign(signed[first]), sizes, places[order]
+        lists = (
+            np.abs(signed[first]), dimensions[first], np.sign(signed[first]), sizes, places[order]
+        )
         narrow = (values.astype(np.int32) for values in lists)
         return cls(vectors.shape[1], step, np.asarray(ids), vectors.ravel(), *narrow)
 

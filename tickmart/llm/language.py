@@ -109,9 +109,9 @@ def fit_language_model(
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from the whole ``text`` and nothing else.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
-    language. Ties go to the first language in sorted order, so a text in an unknown script gets that
-    one, with one over the number of languages as its score. Nothing is shuffled.
+    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
+    no language. Ties go to the first language in sorted order, so a text in an unknown script gets
+    that one, with one over the number of languages as its score. Nothing is shuffled.
     """
     return with_text_columns(
         documents, "text", "lang_pred string, score double", lambda texts: map(model.predict, texts)
@@ -167,4 +167,6 @@ def _count_features(
             codes, features = pd.factorize(hashes)
             counts = np.bincount(codes, rows["n"].to_numpy()[owners]).astype(np.int64)
             keys = [pa.repeat(key, len(counts)) for key in (language, order)]
-            yield pa.record_batch([*keys, features, counts], names=["lang", "order", "feature", "n"])
+            yield pa.record_batch(
+                [*keys, features, counts], names=["lang", "order", "feature", "n"]
+            )

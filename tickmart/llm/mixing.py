@@ -38,7 +38,7 @@ _LEAST_GAIN = 2e-3
 
 @dataclass(frozen=True)
 class MixTarget:
-    """The wanted ``weights`` of domains, by default equal, and ``tokens`` in all, by default as now.
+    """The wanted ``weights`` of domains, or equal ones, and ``tokens``, or as many as now.
 
     A domain without a weight gets none. No document is repeated more than ``most_rate`` times. The
     fit ends when no domain is further from its target than ``tolerance`` of all tokens.

@@ -78,7 +78,7 @@ def find_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, banding: Banding = Banding(), bytes_per_block: int = BYTES_PER_BLOCK
 ) -> DataFrame:
-    """Exactly one unchanged row of each group of ``find_near_duplicates``: one with its least id."""
+    """Exactly one unchanged row of each group of ``find_near_duplicates``, with its least id."""
     groups = _group(documents, banding, bytes_per_block)[1]
     keepers = groups.where("stays").select(_row_key(F.col("digest"), F.col("cluster_id")))
     rows = documents.select(_row_key(_digest(), F.col("doc_id")), F.struct("*").alias("row"))
@@ -187,7 +187,9 @@ def _leader_tiles(suspects: DataFrame, bytes_per_block: int) -> DataFrame:
         "leader", F.pmod(F.hash("node"), "n_blocks"), F.lit(0), "node", F.array("leader")
     )
     each_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    leading = leaders.select("leader", each_block, F.lit(0), "leader", F.array().cast("array<long>"))
+    leading = leaders.select(
+        "leader", each_block, F.lit(0), "leader", F.array().cast("array<long>")
+    )
     return following.union(leading).toDF(*buckets.TILE, "node", "partners")
 
 

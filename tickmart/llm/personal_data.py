@@ -1,7 +1,7 @@
 """Find and redact personal data with Spark's own functions alone: no Python runs on executors.
 
-A regular expression proposes spans, a validator confirms them, and words nearby raise or lower their
-score. Everything happens within the row, so nothing is shuffled. The patterns use possessive
+A regular expression proposes spans, a validator confirms them, and words nearby raise or lower
+their score. Everything happens within the row, so nothing is shuffled. The patterns use possessive
 quantifiers and look-behinds, which keep them linear and off the stack on any text.
 """
 
@@ -27,7 +27,9 @@ _IMPERSONAL = ("build", "invoice", "isbn", "order", "serial", "sku", "tracking",
 _CARD_WORDS = ("amex", "card", "carte", "credit", "debit", "karte", "mastercard", "tarjeta", "visa")
 _PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
 
-_SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: double, base: boolean>>"
+_SPANS = (
+    "array<struct<start: int, rank: int, end: int, kind: string, score: double, base: boolean>>"
+)
 _CHUNK = 1024
 _NO_WORD_AFTER = "(?![A-Za-z0-9])"
 _HEX = "[0-9A-Fa-f]{1,4}"
@@ -37,9 +39,9 @@ _HEX = "[0-9A-Fa-f]{1,4}"
 class Recognizer:
     """One kind of personal data.
 
-    A match of ``pattern`` that passes ``validate`` has ``score``, more next to a ``context`` word and
-    less next to an impersonal one. A ``base`` match is reported whatever its score. Only texts that
-    contain ``needs``, or else a digit, are searched.
+    A match of ``pattern`` that passes ``validate`` has ``score``, more next to a ``context`` word
+    and less next to an impersonal one. A ``base`` match is reported whatever its score. Only texts
+    that contain ``needs``, or else a digit, are searched.
     """
 
     kind: str
@@ -183,9 +185,9 @@ def spans_in(
 ) -> Column:
     """The spans of a non-null text, by ``start`` and then by the ``rank`` of their recognizer.
 
-    Offsets count code points, and ``end`` is exclusive. Each kind's matches are the leftmost that do
-    not overlap; one that fails its validator is dropped, not retried. Spans that are not ``base``
-    stay if they reach ``least_score`` and do not lie within an earlier span.
+    Offsets count code points, and ``end`` is exclusive. Each kind's matches are the leftmost that
+    do not overlap; one that fails its validator is dropped, not retried. Spans that are not
+    ``base`` stay if they reach ``least_score`` and do not lie within an earlier span.
     """
 
     def all_kinds(bound: Column, has_digit: Column) -> Column:

@@ -93,7 +93,7 @@ class Lattice:
         self._remembered = 0
 
     def _step(self, ending: str, character: str) -> tuple[_Memo, list[tuple]]:
-        """From the longest ending that may grow into a piece, the next steps and the pieces ended."""
+        """After an ending that may grow into a piece: the next steps and the pieces ended."""
         self._remembered += 1
         endings = [ending[start:] + character for start in range(len(ending) + 1)]
         pieces = [end for end in endings if end in self._vocabulary.ids or end == character]

@@ -31,7 +31,7 @@ _IDS_AT_ONCE = 1 << 17
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A model file with its pieces, and the bytes that each id decodes to within and at the start."""
+    """A model file with its pieces, and each id's bytes within a text and at its start."""
 
     file_content: bytes
     vocabulary: Vocabulary

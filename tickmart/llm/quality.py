@@ -1,8 +1,8 @@
 """A quality classifier that is a short list of weighted rules over text statistics.
 
 Every path from a root in a forest of shallow trees is a candidate rule. A lasso logistic regression
-keeps the few that matter, and they compile to one column expression: scoring runs in the JVM with no
-shuffle, and a person can read the model. See Friedman and Popescu, "Predictive Learning via Rule
+keeps the few that matter, and they compile to one column expression: scoring runs in the JVM with
+no shuffle, and a person can read the model. See Friedman and Popescu, "Predictive Learning via Rule
 Ensembles" (2008).
 """
 
@@ -87,8 +87,9 @@ def fit_rule_ensemble(
     """Learn the 0 or 1 in the column ``label`` of ``labels`` from the ``text`` of its ``doc_id``.
 
     At most ``most_examples`` labels are used, those with the least hash of their id. Other values
-    and null ids are ignored, and an id counts once for each of its labels, however many rows it has.
-    Without examples of both, there is no rule and the score is their smoothed share of label 1.
+    and null ids are ignored, and an id counts once for each of its labels, however many rows it
+    has. Without examples of both, there is no rule and the score is their smoothed share of label
+    1.
     """
     marks = labels.select("doc_id", F.col(label).cast("double").alias("label"))
     marks = marks.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).distinct()
@@ -121,8 +122,8 @@ def lasso_logistic(
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights with the least mean log loss plus ``penalty`` times their L1 norm.
 
-    Each line of features stands for ``rows`` examples, of which ``ones`` have label 1. The method is
-    proximal gradient descent with momentum, which restarts whenever it overshoots.
+    Each line of features stands for ``rows`` examples, of which ``ones`` have label 1. The method
+    is proximal gradient descent with momentum, which restarts whenever it overshoots.
     """
     shares = rows / rows.sum()
     means = shares @ features

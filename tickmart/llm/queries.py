@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,8 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of exact and near copies."""
-    return find_near_duplicates(read_corpus_table(spark, folder, "documents"))
+    groups = find_near_duplicates(read_corpus_table(spark, folder, "documents"))
+    return groups.select("doc_id", "cluster_id", "kept")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +106,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def plain_sql(name: str) -> str:
+    """The statement, in DuckDB's dialect, that the tests compare the named query with."""
+    return Path(__file__).with_name("sql").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves that remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -59,9 +59,9 @@ def write_token_files(
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and write all in the order of ``doc_id``.
 
-    Returns the manifest. ``folder`` must be on shared storage and hold no token files yet. Texts are
-    sorted across the cluster, and each task streams its range into shards, starting a new one once
-    ``tokens_per_shard`` are reached.
+    Returns the manifest. ``folder`` must be on shared storage and hold no token files yet. Texts
+    are sorted across the cluster, and each task streams its range into shards, starting a new one
+    once ``tokens_per_shard`` are reached.
 
     A null or empty text becomes the end id alone, and no text is cut. Rows without an id come
     first. Rows with one id are all written, in the order of their texts. Other columns are ignored,
@@ -83,7 +83,9 @@ def write_token_files(
         for part, first in enumerate(chunks):
             name = f"{task:06d}-{part:04d}-{uuid.uuid4().hex[:12]}"
             counts = _write_shard(f"{shards}/{name}", chain([first], chunks), tokens_per_shard)
-            yield pa.RecordBatch.from_pylist([{"task": task, "part": part, "shard": name, **counts}])
+            yield pa.RecordBatch.from_pylist(
+                [{"task": task, "part": part, "shard": name, **counts}]
+            )
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     written = checkpoint(_sorted_across_tasks(texts).mapInArrow(write, _SHARDS))

@@ -111,7 +111,9 @@ def _certain_ends_of_pre_tokens(data: np.ndarray) -> np.ndarray:
     spaces = after_visible(np.flatnonzero((data[1:] == ord(" ")) & ~letter[:-1]) + 1)
     breaks = after_visible(np.flatnonzero(data == ord("\n")))
     lone = breaks[printable(padded[breaks + 1]) | leads_two(padded[breaks + 1])]
-    return np.concatenate([np.flatnonzero(letter[:-1] & ends_word[1:]) + 1, spaces, breaks, lone + 1])
+    return np.concatenate(
+        [np.flatnonzero(letter[:-1] & ends_word[1:]) + 1, spaces, breaks, lone + 1]
+    )
 
 
 def _byte_alphabet() -> np.ndarray:

@@ -1,8 +1,9 @@
 """Recover the turns of raw chat transcripts with a hidden Markov model, and render them alike.
 
-Every line is in a hidden state: it opens a turn of some role, or continues one. The model learns how
-states follow each other and which line features each shows. Viterbi decoding then weighs both, so a
-name it has never seen gets its role from the order of turns, and a quoted marker opens nothing.
+Every line is in a hidden state: it opens a turn of some role, or continues one. The model learns
+how states follow each other and which line features each shows. Viterbi decoding then weighs both,
+so a name it has never seen gets its role from the order of turns, and a quoted marker opens
+nothing.
 """
 
 from __future__ import annotations
@@ -36,9 +37,10 @@ _PREVIOUS_STATE = len(FEATURES)
 
 @dataclass(frozen=True)
 class TranscriptModel:
-    """Log probabilities. State ``2 r`` opens a turn of role ``r`` and state ``2 r + 1`` continues it.
+    """Log probabilities. State ``2r`` opens a turn of role ``r``, and ``2r + 1`` continues it.
 
-    ``emissions`` has, for each feature, a row for each of its known ``values`` and one for the rest.
+    ``emissions`` has, for each feature, a row for each of its known ``values`` and one for the
+    rest.
     """
 
     roles: list[str]
@@ -48,7 +50,7 @@ class TranscriptModel:
     emissions: list[np.ndarray]
 
     def decode(self, transcripts: pa.ListArray) -> pa.ListArray:
-        """The likeliest states, from the features of each line. All transcripts advance together."""
+        """The likeliest states, from the features of each line. Transcripts advance together."""
         lengths = transcripts.value_lengths().to_numpy()
         starts = offsets_of(lengths)
         scores = self._emitted(transcripts.flatten())
@@ -88,13 +90,16 @@ def fit_transcript_model(labelled: DataFrame, least_share: float = 1e-3) -> Tran
     """Count states and features over all transcripts with a ``text`` and its ``line_roles``.
 
     ``line_roles`` has an element for each line: the role if the line opens a turn, else null. Lines
-    before the first turn, and rows whose labels are null, are ignored. A state remembers a feature's
-    value if it showed in several transcripts and on ``least_share`` of its lines, which bounds the
-    model. With nothing to learn from, the only role is ``user`` and every transcript is one turn.
+    before the first turn, and rows whose labels are null, are ignored. A state remembers a
+    feature's value if it showed in several transcripts and on ``least_share`` of its lines, which
+    bounds the model. With nothing to learn from, the only role is ``user`` and every transcript is
+    one turn.
     """
     rows = labelled.select(text_or_empty("text").alias("text"), "line_roles")
     named = rows.select(F.explode("line_roles").alias("role")).dropna().distinct()
-    roles = sorted(collect_bounded(named, MOST_ROLES, "roles")["role"].to_pylist()) or [DEFAULT_ROLE]
+    roles = (
+        sorted(collect_bounded(named, MOST_ROLES, "roles")["role"].to_pylist()) or [DEFAULT_ROLE]
+    )
     counts = checkpoint(_count_features(rows, roles))
     states = range(2 * len(roles))
 
@@ -122,8 +127,8 @@ def fit_transcript_model(labelled: DataFrame, least_share: float = 1e-3) -> Tran
 def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
     """Add ``turns``, each a ``role`` and its ``text`` without the marker and blank space around it.
 
-    Every line of the whole ``text`` belongs to one turn. A null or blank text has no turns. Rows are
-    parsed on their own, so nothing is shuffled.
+    Every line of the whole ``text`` belongs to one turn. A null or blank text has no turns. Rows
+    are parsed on their own, so nothing is shuffled.
     """
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -133,7 +138,9 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
 
     text = F.btrim(text_or_empty("text"), F.lit(_BLANK))
     lines, features, states = map(unique_name, ("_lines", "_features", "_states"))
-    split = transcripts.withColumn(lines, F.when(text == "", F.array()).otherwise(split_lines(text)))
+    split = transcripts.withColumn(
+        lines, F.when(text == "", F.array()).otherwise(split_lines(text))
+    )
     return (
         compute_once(split, **{features: line_features(F.col(lines))})
         .withColumn(states, F.arrow_udf(decode, "array<int>")(features))
@@ -146,8 +153,9 @@ def render_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     """Add the ``rendered`` text of ``turns``, and the ``trained_spans`` that a loss should cover.
 
     A span runs, in code points, from the start of a trained role's text to the end of its closing
-    mark. The template's marks inside a turn get a space after their first character, so that no text
-    can forge a turn. A null role is ``user``, a null text is empty, and null turns render as nothing.
+    mark. The template's marks inside a turn get a space after their first character, so that no
+    text can forge a turn. A null role is ``user``, a null text is empty, and null turns render as
+    nothing.
     """
 
     def defused(value: Column) -> Column:
@@ -222,7 +230,9 @@ def _turns(lines: Column, states: Column, roles: list[str]) -> Column:
 
         return F.transform(parts["openings"], turn)
 
-    placed = F.transform(states, lambda state, at: F.struct(state.alias("state"), at.alias("place")))
+    placed = F.transform(
+        states, lambda state, at: F.struct(state.alias("state"), at.alias("place"))
+    )
     openings = F.filter(placed, lambda line: line["state"] % 2 == 0)
     return let(F.struct(lines.alias("lines"), openings.alias("openings")), assemble)
 
