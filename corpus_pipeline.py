@@ -1,7 +1,7 @@
 """From raw documents to a mixed, tokenised training corpus, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and clean or null texts are untouched."""
+    """Replace personal data by placeholders. All rows stay; clean and null texts are untouched."""
     return redact_personal_data(docs)
 
 
