@@ -1,10 +1,10 @@
-"""Scratch space comes from the cluster's setting."""
+"""Scratch space comes from the cluster's setting, and changed settings come back."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from tickmart.session import CHECKPOINT_SETTING, shared_folder
+from tickmart.session import CHECKPOINT_SETTING, shared_folder, temporary_setting
 
 
 def cluster_session(settings, chosen):
@@ -23,3 +23,14 @@ def test_the_configured_folder_is_used():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}, []))
+
+
+def test_a_setting_holds_until_its_last_user_leaves(spark):
+    key = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(key)
+    first = temporary_setting(spark, key, "1")
+    first.__enter__()
+    with temporary_setting(spark, key, "1"):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "1"
+    assert spark.conf.get(key) == before

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,8 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MOST_THREADS = 16
 
-_MERGE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# Without this, a small cached result of a shuffle would stay spread over all shuffle partitions.
+_MERGE_CACHED = ("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+# Opening a file costs more than filling a small one, so few bytes must not mean one writing task.
+SMALL_TASKS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+_settings_lock = Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_settings_before: dict[tuple[SparkSession, str], str] = {}
 
 
 def build_session(
@@ -30,6 +40,7 @@ def build_session(
             "spark.sql.adaptive.skewJoin.enabled": "true",
             # Recording the Python call site of every column slows the building of plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.ui.enabled": "false",
             **(settings or {}),
         }
@@ -68,8 +79,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for several actions. Its lineage stays, so lost blocks are recomputed."""
-    # Without this, a small result of a shuffle would stay spread over all shuffle partitions.
-    with temporary_setting(frame.sparkSession, _MERGE_CACHED_SETTING, "true"):
+    with temporary_setting(frame.sparkSession, *_MERGE_CACHED):
         frame.persist()
     try:
         yield frame
@@ -79,21 +89,32 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the actions inside the block."""
-    before = spark.conf.get(key)
-    if before == value:
-        # Perhaps by another thread, which will put the old value back.
-        yield
-        return
-    spark.conf.set(key, value)
+    """Change one SQL setting inside the block. The last thread to leave puts the old value back."""
+    setting = spark, key
+    with _settings_lock:
+        if not _setting_users[setting]:
+            _settings_before[setting] = spark.conf.get(key)
+            spark.conf.set(key, value)
+        _setting_users[setting] += 1
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _settings_lock:
+            _setting_users[setting] -= 1
+            if not _setting_users[setting]:
+                del _setting_users[setting]
+                spark.conf.set(key, _settings_before.pop(setting))
 
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
-    """Run independent steps at the same time. All finish before the first error is raised."""
-    with ThreadPoolExecutor(len(steps) or 1) as pool:
+    """Run independent steps at the same time. All finish before the first error is raised.
+
+    The settings that a step may change hold throughout, so no plan depends on the others' timing.
+    """
+    with (
+        temporary_setting(spark, *_MERGE_CACHED),
+        temporary_setting(spark, *SMALL_TASKS),
+        ThreadPoolExecutor(MOST_THREADS) as pool,
+    ):
         runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [run.result() for run in runs]
