@@ -9,7 +9,11 @@ from datetime import date, datetime
 from tests.rows import frame, iso, message, ms
 from tests.support import assert_same_rows
 from tickmart.feeds.markets import normalize_markets
-from tickmart.feeds.sentiment import scan_sentiment_payloads, sentiment_for_dates
+from tickmart.feeds.sentiment import (
+    normalize_sentiment,
+    scan_sentiment_payloads,
+    sentiment_for_dates,
+)
 from tickmart.feeds.trades import normalize_trades, reject_malformed_trades
 
 TIME = ms("2024-04-02T08:15:30.125")
@@ -117,3 +121,20 @@ def test_a_feed_error_is_passed_on_as_the_reason(spark):
     body = json.dumps({"data": [], "metadata": {"error": "try later"}})
     scanned = scan_sentiment_payloads(frame(spark, "sentiment_responses", [response(1, body)]))
     assert scanned.first().reason == "feed error: try later"
+
+
+def test_a_record_with_a_repeated_key_spoils_no_other(spark):
+    valid = json.dumps({"value": "3", "value_classification": "Fear", "timestamp": "86400"})
+    history = ", ".join(['{"x": 1, "x": 2}', valid, json.dumps(valid), f"[{valid}]", "7", "null"])
+    rows = [response(1, f'{{"data": [{history}]}}')]
+    records = normalize_sentiment(frame(spark, "sentiment_responses", rows))
+    assert_same_rows(records.select("position", "score"), [(1, 3)])
+
+
+def test_a_cap_just_beyond_bigint_is_null(spark):
+    caps = ["9.223372036854775808e18", "9223372036854775807", "9e18"]
+    coins = [f'{{"id": "a", "symbol": "b", "name": "c", "market_cap": {cap}}}' for cap in caps]
+    rows = normalize_markets(
+        frame(spark, "market_responses", [response(1, f"[{','.join(coins)}]")])
+    )
+    assert_same_rows(rows.select("market_cap_usd"), [[None], [2**63 - 1], [9 * 10**18]])

@@ -11,7 +11,9 @@ from tickmart.functions.times import SECOND_MS, epoch_date, epoch_to_iso, to_iso
 from tickmart.operators.selection import compute_once, earliest_per_key, latest_per_key
 from tickmart.sources.schemas import RAW_SENTIMENT
 
-_ENVELOPE = "struct<data array<variant>, metadata struct<error string>>"
+# Records are taken as text and parsed one by one, so that an odd one spoils no other.
+_ENVELOPE = "struct<data array<string>, metadata struct<error string>>"
+_RECORD = "value variant, value_classification variant, timestamp variant"
 
 
 def scan_sentiment_payloads(responses: DataFrame) -> DataFrame:
@@ -21,13 +23,18 @@ def scan_sentiment_payloads(responses: DataFrame) -> DataFrame:
     """
     documents = payloads.with_document(responses, "body", _ENVELOPE)
     history, error = F.col("document.data"), F.col("document.metadata.error")
-    records = F.filter(F.transform(history, _read_record), _is_complete)
+    # An object's text occurs in the array's; inside a string, its quotes would be escaped there.
+    documents = compute_once(documents, array_text=F.from_json("body", "data string")["data"])
+    objects = F.transform(history, lambda text: F.when(F.col("array_text").contains(text), text))
+    parsed = F.transform(objects, lambda text: F.from_json(text, _RECORD))
+    records = F.filter(F.transform(parsed, _read_record), _is_complete)
     reason = (
         transport_fault()
         .when(error != "", F.concat(F.lit("feed error: "), error))
         .when(history.isNull(), "body has no data array")
     )
-    return compute_once(documents, records=records, reason=reason).drop("document", "is_json")
+    scanned = compute_once(documents, records=records, reason=reason)
+    return scanned.drop("document", "is_json", "array_text")
 
 
 def normalize_sentiment(responses: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def _records(responses: DataFrame) -> DataFrame:
 
 def _read_record(record: Column, position: Column) -> Column:
     def text(key: str) -> Column:
-        return payloads.as_string(payloads.member(record, key))
+        return payloads.as_string(record[key])
 
     def digits(key: str, most: int) -> Column:
         return F.when(text(key).rlike(rf"^\d{{1,{most}}}\z"), text(key).try_cast("bigint"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.columns import ColumnOrName, as_column
 
+# The least double beyond bigint. Spark casts it to the largest bigint instead of refusing it.
+BIGINT_LIMIT = 2.0**63
+
 # A quantile sketch of this accuracy is off by at most one rank in 10,000.
 _QUANTILE_ACCURACY = 10_000
 

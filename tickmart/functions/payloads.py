@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.columns import ColumnOrName, as_column
-from tickmart.functions.numbers import finite
+from tickmart.functions.numbers import BIGINT_LIMIT, finite
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
@@ -39,11 +39,6 @@ def with_document(frame: DataFrame, text: str, sql_type: str) -> DataFrame:
     return read.select(*frame.columns, "parsed.document", is_json.alias("is_json"))
 
 
-def member(value: ColumnOrName, key: str) -> Column:
-    """The variant under a key of a variant object; null if there is none."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
-
-
 def is_string(value: ColumnOrName) -> Column:
     """Whether a variant is present and a JSON string."""
     return F.schema_of_variant(value).eqNullSafe("STRING")
@@ -56,8 +51,9 @@ def as_string(value: ColumnOrName) -> Column:
 
 def as_whole_number(value: ColumnOrName, sql_type: str) -> Column:
     """A variant that is any JSON number, without its fraction, if that fits ``sql_type``."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, as_column(value).try_cast(sql_type))
+    kind, value = F.schema_of_variant(value), as_column(value)
+    small_double = (kind == "DOUBLE") & (value.try_cast("double") < BIGINT_LIMIT)
+    return F.when(kind.rlike("^(BIGINT|DECIMAL)") | small_double, value.try_cast(sql_type))
 
 
 def as_amount(text: ColumnOrName) -> Column:
