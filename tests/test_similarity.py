@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, duckdb_over
 from tickmart.analytics import similarity
+from tickmart.operators.tiles import undecided_tiles
 from tickmart.plans import coins
 from tickmart.plans.catalog import plain_sql
 from tickmart.plans.inputs import read_returns
@@ -109,3 +110,36 @@ def test_the_approximate_search_finds_nearly_the_best_peers(spark, medium_folder
 def test_coins_that_the_approximate_search_leaves_short_are_searched_exactly(spark, odd_returns):
     peers = similarity.similar_coins(as_rows(spark, odd_returns), orders=1, block_size=4)
     assert_same_rows(peers, best_peers(odd_returns))
+
+
+def test_unrelated_coins_get_good_peers_from_a_fraction_of_all_pairs(spark, monkeypatch):
+    noise = np.random.default_rng(5).normal(0, 0.03, (70, 4096))
+    days = [date(2024, 1, 1) + timedelta(day) for day in range(70)]
+    rows = as_rows(spark, pd.DataFrame(noise, days, map(str, range(4096))))
+    search, compared = similarity.strongest_partners, []
+
+    def counted(tiles, *settings):
+        compared.append(tiles.groupBy("tile").count().selectExpr("sum(count * count)").first()[0])
+        return search(tiles, *settings)
+
+    monkeypatch.setattr(similarity, "strongest_partners", counted)
+    found = similarity.similar_coins(rows, block_size=32).collect()
+    best = -np.sort(-np.corrcoef(noise.T))
+    good = [row.correlation >= best[int(row.coin_id), row.position] - 0.05 for row in found]
+    assert len(found) == 5 * 4096 and np.mean(good) >= 0.97
+    assert max(compared) < 0.6 * 4096**2
+
+
+def test_most_tiles_between_tight_clusters_are_ruled_out(spark):
+    chance = np.random.default_rng(6)
+    shapes = chance.normal(size=(12, 1, 60)) + chance.normal(0, 0.2, (12, 16, 60))
+    shapes[1] = 0.8 * shapes[0] + 0.6 * shapes[1]
+    rows = [
+        (f"{group}-{member}", list(range(60)), values.tolist(), str(group))
+        for group, members in enumerate(shapes)
+        for member, values in enumerate(members)
+    ]
+    schema = {"id": "string", "days": "array<int>", "values": "array<double>", "group": "string"}
+    tiles = undecided_tiles(literal_table(spark, schema, rows), 0.8, 30, block_size=8).collect()
+    assert len({row.tile for row in tiles}) == 4
+    assert {row.id.partition("-")[0] for row in tiles} == {"0", "1"}

@@ -11,22 +11,31 @@ from pyspark.sql import functions as F
 
 from tickmart.functions.numbers import varies
 from tickmart.operators.components import connected_components
-from tickmart.operators.correlation import (
+from tickmart.operators.correlation import spanning_links, strongest_partners, to_matrix
+from tickmart.operators.selection import top_per_key
+from tickmart.operators.tiles import (
     SERIES_PER_BLOCK,
+    circle_tiles,
     covering_tiles,
     nearby_tiles,
-    spanning_links,
-    strongest_partners,
-    to_matrix,
+    undecided_tiles,
 )
-from tickmart.operators.selection import top_per_key
 from tickmart.session import checkpoint
 from tickmart.sources.inputs import literal_table
 
 LEAST_DAYS = 30
 PEERS = 5
 LINK_CORRELATION = 0.8
-SEARCH_ORDERS = 16
+SEARCH_ORDERS = 8
+
+# A coin's list holds this many times the peers that are reported. The others lead to better ones.
+_LISTED_PER_PEER = 3
+# The lists have settled once a pass improves less than this share of the reported peers.
+_SETTLED_SHARE = 0.02
+_GROUPING_ORDERS = 2
+# The factor is sought along this many directions a pass, until its residual is this small.
+_DIRECTIONS = 8
+_RESIDUAL = 1e-13
 
 
 def return_series(returns: DataFrame, least_days: int = LEAST_DAYS) -> DataFrame:
@@ -53,29 +62,34 @@ def similar_coins(
 ) -> DataFrame:
     """For every coin, the ``peers`` coins whose returns correlate best with its own.
 
-    Each coin is compared with about ``orders * block_size`` others. While that covers all coins
-    the result is exact. Beyond it, those others are the coin's neighbours in ``orders`` sorts by
-    random projections, and a coin that finds too few peers there is searched exactly. A reported
-    correlation is always the true one.
+    A coin first meets its ``block_size`` neighbours in ``orders`` sorts by random projections.
+    Then, pass by pass, the coins that list a coin or are listed by it meet each other, until the
+    lists stop improving (Dong et al., "Efficient K-Nearest Neighbor Graph Construction", 2011).
+    Each pass is linear in the coins. One that still has too few peers, because few share its dates,
+    is compared with all. A reported correlation is always the true one.
     """
-    series = checkpoint(return_series(returns, least_days))
-
-    def best_in(tiles: DataFrame) -> DataFrame:
-        found = (
-            strongest_partners(tiles, peers, least_days)
-            .groupBy("id", "partner")
-            .agg(F.max("correlation").alias("correlation"))
+    series, length = checkpoint(return_series(returns, least_days)), _LISTED_PER_PEER * peers
+
+    def listed(tiles: DataFrame, *known: DataFrame) -> DataFrame:
+        """The best partners of each coin, and whether each ``is_new`` beside the known ones."""
+        found = strongest_partners(tiles, length, least_days).withColumn("is_new", F.lit(True))
+        for lists in known:
+            found = found.union(lists.drop("position").withColumn("is_new", F.lit(False)))
+        distinct = found.groupBy("id", "partner").agg(
+            F.max("correlation").alias("correlation"), F.bool_and("is_new").alias("is_new")
         )
-        return top_per_key(found, ["id"], [F.desc("correlation"), "partner"], peers)
-
-    if series.count() <= orders * block_size:
-        best = best_in(covering_tiles(series, None, block_size))
-    else:
-        nearby = checkpoint(best_in(nearby_tiles(series, orders, block_size)))
-        served = nearby.where(F.col("position") == peers).select("id")
-        wanted, others = (series.join(served, "id", how) for how in ("anti", "semi"))
-        searched = best_in(covering_tiles(wanted, others, block_size))
-        best = nearby.join(served, "id", "semi").union(searched.join(served, "id", "anti"))
+        return checkpoint(top_per_key(distinct, ["id"], [F.desc("correlation"), "partner"], length))
+
+    reported = F.col("position") <= peers
+    lists = listed(nearby_tiles(series, orders, block_size))
+    while lists.where(reported).agg(F.avg(F.col("is_new").cast("int")) > _SETTLED_SHARE).first()[0]:
+        tiles = circle_tiles(series, _changed_circles(lists, length), max(block_size, 4 * length))
+        lists = listed(tiles, lists)
+    served = lists.where(F.col("position") == peers).select("id")
+    short, others = (series.join(served, "id", how) for how in ("anti", "semi"))
+    if not short.isEmpty():
+        lists = listed(covering_tiles(short, others, block_size), lists)
+    best = lists.where(reported)
     return best.selectExpr("id AS coin_id", "position", "partner AS peer_id", "correlation")
 
 
@@ -88,12 +102,21 @@ def comovement_groups(
     """Groups of coins that are connected by chains of strongly correlated returns.
 
     A group is named after its lowest coin id, and an unlinked coin is a group of one. One missed
-    link could split a group, so the search is exact: its arithmetic grows with the square of the
-    number of coins, though no task's memory does.
+    link could split a group, so the search is exact. Identical series are collapsed, a linear pass
+    over likely neighbours finds most links, and all pairs that these and proven bounds leave
+    undecided are then compared. At worst that is quadratic in the coins, though no task's memory
+    is.
     """
     series = checkpoint(return_series(coin_returns, least_days))
-    links = spanning_links(covering_tiles(series, None, block_size), threshold, least_days)
-    members = connected_components(links).toDF("coin_id", "root")
+    distinct = checkpoint(series.groupBy("days", "values").agg(F.min("id").alias("id")))
+    copies = series.join(distinct.withColumnRenamed("id", "partner"), ["days", "values"])
+    nearby = nearby_tiles(distinct, _GROUPING_ORDERS, block_size)
+    known = connected_components(spanning_links(nearby, threshold, least_days)).toDF("id", "root")
+    grouped = distinct.join(known, "id", "left").withColumn("group", F.coalesce("root", "id"))
+    undecided = undecided_tiles(grouped.drop("root"), threshold, least_days, block_size)
+    links = spanning_links(undecided, threshold, least_days).union(known)
+    members = connected_components(links.union(copies.select("id", "partner")))
+    members = members.toDF("coin_id", "root")
     sizes = members.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
     return (
         coin_returns.select("coin_id")
@@ -108,8 +131,8 @@ def comovement_groups(
 def market_factor(returns: DataFrame, least_days: int = LEAST_DAYS) -> DataFrame:
     """Each coin's loading on the first principal component of all standardised returns.
 
-    Tasks add up the products of returns between days. That matrix has one row and column per
-    calendar day however many coins there are, and its leading eigenvector is the factor.
+    The factor is the leading eigenvector of the products of returns between days. That matrix is
+    never formed: tasks multiply a few vectors by it, and one row per day comes back from each pass.
     """
     series = checkpoint(return_series(returns, least_days))
     factor = literal_table(
@@ -126,36 +149,55 @@ def market_factor(returns: DataFrame, least_days: int = LEAST_DAYS) -> DataFrame
     )
 
 
-def _leading_factor(series: DataFrame) -> list[tuple[int, float]]:
-    """The factor's weight per day number, signed so that the loadings add up to zero or more."""
-    cells = (
-        series.mapInPandas(_day_products, "day bigint, other bigint, product double, total double")
-        .groupBy("day", "other")
-        .agg(F.sum("product").alias("product"), F.sum("total").alias("total"))
-        .toArrow()
-        .to_pandas()
+def _changed_circles(lists: DataFrame, length: int) -> DataFrame:
+    """For each ``centre`` with a new link, the coins that it lists and the best that list it."""
+    admirers = top_per_key(lists, ["partner"], [F.desc("correlation"), "id"], length)
+    circles = lists.select("id", "partner", "is_new").union(
+        admirers.select("partner", "id", "is_new")
     )
-    if cells.empty:
+    circles = circles.toDF("centre", "id", "is_new")
+    return checkpoint(circles.join(circles.where("is_new").select("centre"), "centre", "semi"))
+
+
+def _leading_factor(series: DataFrame) -> list[tuple[int, float]]:
+    """The factor's weight per day number, signed so that the loadings add up to zero or more.
+
+    This is the block Lanczos method: the best vector in the span of all directions tried so far.
+    """
+    days = sorted(row[0] for row in series.select(F.explode("days")).distinct().collect())
+    if not days:
         return []
-    products = cells.pivot(index="day", columns="other", values="product").fillna(0.0)
-    weights = np.linalg.eigh(products.to_numpy(), UPLO="L").eigenvectors[:, -1]
-    if weights @ cells.groupby("day")["total"].sum().to_numpy() < 0:
-        weights = -weights
-    return list(zip(products.index.tolist(), weights.tolist()))
-
-
-def _day_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per batch, the lower triangle of day-by-day products; the diagonal adds the day's sum."""
-    for batch in batches:
-        matrix, calendar = to_matrix(batch["days"], batch["values"])
-        centred = matrix - np.nanmean(matrix, axis=1, keepdims=True)
-        scores = np.nan_to_num(centred / np.nanstd(matrix, axis=1, keepdims=True))
-        day, other = np.tril_indices(len(calendar))
-        yield pd.DataFrame(
-            {
-                "day": calendar[day],
-                "other": calendar[other],
-                "product": (scores.T @ scores)[day, other],
-                "total": np.diag(scores.sum(axis=0))[day, other],
-            }
-        )
+    basis = images = np.zeros((len(days), 0))
+    image = np.random.default_rng(0).standard_normal((len(days), _DIRECTIONS))
+    while True:
+        directions = np.linalg.qr(np.hstack([basis, image])).Q[:, basis.shape[1] :]
+        totals, image = _day_products(series, np.array(days), directions)
+        basis, images = np.hstack([basis, directions]), np.hstack([images, image])
+        values, mixes = np.linalg.eigh(basis.T @ images)
+        weights = basis @ mixes[:, -1]
+        residual = np.linalg.norm(images @ mixes[:, -1] - values[-1] * weights)
+        if residual <= _RESIDUAL * values[-1] or basis.shape[1] == len(days):
+            return list(zip(days, (-weights if weights @ totals < 0 else weights).tolist()))
+
+
+def _day_products(
+    series: DataFrame, days: np.ndarray, directions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per day, the sum of standardised returns, and their products times ``directions``."""
+    names = [f"sum_{index}" for index in range(1 + directions.shape[1])]
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((len(days), len(names)))
+        for batch in batches:
+            matrix, calendar = to_matrix(batch["days"], batch["values"])
+            centred = matrix - np.nanmean(matrix, axis=1, keepdims=True)
+            scores = np.nan_to_num(centred / np.nanstd(matrix, axis=1, keepdims=True))
+            rows = days.searchsorted(calendar)
+            sums[rows] += scores.T @ np.column_stack(
+                [np.ones(len(batch)), scores @ directions[rows]]
+            )
+        yield pd.DataFrame(sums, columns=names).assign(day=days)
+
+    parts = series.mapInPandas(multiply, ", ".join([*(f"{n} double" for n in names), "day long"]))
+    sums = np.array(sorted(parts.groupBy("day").sum(*names).collect()))
+    return sums[:, 1], sums[:, 2:]

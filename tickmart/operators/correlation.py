@@ -1,89 +1,31 @@
 """Correlations among many daily series, without a row per pair.
 
-Series are dealt into tiles of bounded size. A task correlates its tile with a few matrix products
-and returns only what the caller needs from it: each series' best partners, or enough links to keep
-its groups connected. A series is a row of ``id``, ``days`` (day numbers) and ``values``.
+Series are dealt into ``tiles`` of bounded size. A task correlates its tile with a few matrix
+products and returns only what the caller needs from it: each series' best partners, or enough links
+to keep its groups connected. A series is a row of ``id``, ``days`` (day numbers) and ``values``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickmart.functions.numbers import whole_quotient
-from tickmart.operators.ordered import number_rows
-
-SERIES_PER_BLOCK = 1024
-
-_LEAST_BLOCKS = 4
-_SIGNATURE_BITS = 30
 # Below this share of the sum of squares, a variance from matrix products has lost its precision.
 _PRECISE_SHARE = 1e-4
 
 
-def covering_tiles(wanted: DataFrame, others: DataFrame | None, block_size: int) -> DataFrame:
-    """Tiles in which each ``wanted`` series meets every wanted and every other series.
-
-    Series are hashed into blocks, and a tile holds two blocks. The result is exact, and the
-    arithmetic grows with the number of wanted series times the number of all.
-    """
-
-    def dealt(series: DataFrame, first_block: int) -> tuple[DataFrame, int]:
-        blocks = max(math.ceil(series.count() / block_size), _LEAST_BLOCKS)
-        block = first_block + F.pmod(F.xxhash64("id"), F.lit(blocks))
-        return series.withColumn("block", block), first_block + blocks
-
-    series, wanted_blocks = dealt(wanted, 0)
-    all_blocks = wanted_blocks
-    if others is not None:
-        others, all_blocks = dealt(others, wanted_blocks)
-        series = series.unionByName(others)
-    partners = F.when(F.col("block") < wanted_blocks, all_blocks).otherwise(wanted_blocks)
-    tile = F.least("block", "partner") * all_blocks + F.greatest("block", "partner")
-    copies = series.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    return copies.withColumn("tile", tile).drop("partner")
-
-
-def nearby_tiles(series: DataFrame, orders: int, tile_size: int) -> DataFrame:
-    """Tiles in which a series meets, ``orders`` times over, ``tile_size`` others of like shape.
-
-    Series are sorted by the signs of random projections and cut into equal runs, so many series
-    with one signature fill several tiles instead of one large one. The work is linear.
-    """
-
-    @F.pandas_udf("array<bigint>")
-    def signatures(days: pd.Series, values: pd.Series) -> pd.Series:
-        matrix, calendar = to_matrix(days, values)
-        shapes = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
-        sources = (np.random.default_rng(day % 2**32) for day in calendar)
-        planes = np.array([source.normal(size=orders * _SIGNATURE_BITS) for source in sources])
-        signs = (shapes @ planes > 0).reshape(len(shapes), orders, _SIGNATURE_BITS)
-        return pd.Series(list(signs @ (1 << np.arange(_SIGNATURE_BITS))))
-
-    signed = series.withColumn("signatures", signatures("days", "values")).select(
-        *series.columns, F.posexplode_outer("signatures").alias("order", "signature")
-    )
-    placed = number_rows(signed, ["order", "signature", F.xxhash64("id", "order"), "id"], "place")
-    tile = F.xxhash64("order", whole_quotient("place", tile_size))
-    return placed.select(*series.columns, F.lit(0).alias("block"), tile.alias("tile"))
-
-
 def strongest_partners(tiles: DataFrame, count: int, least_days: int) -> DataFrame:
     """``id``, ``partner`` and ``correlation`` of each series' best ``count`` partners per tile."""
 
     def best(ids: np.ndarray, partners: np.ndarray, matrix: np.ndarray) -> pd.DataFrame:
         columns = np.argsort(-matrix, axis=1, kind="stable")[:, :count]
-        found = {
-            "id": np.repeat(ids, columns.shape[1]),
-            "partner": partners[columns].ravel(),
-            "correlation": np.take_along_axis(matrix, columns, axis=1).ravel(),
-        }
-        return pd.DataFrame(found).dropna()
+        values = np.take_along_axis(matrix, columns, axis=1)
+        rows, ranks = np.nonzero(~np.isnan(values))
+        found = ids[rows], partners[columns[rows, ranks]], values[rows, ranks]
+        return pd.DataFrame(dict(zip(("id", "partner", "correlation"), found)))
 
     def both_ways(left: np.ndarray, right: np.ndarray, matrix: np.ndarray) -> pd.DataFrame:
         if left is right:
