@@ -77,13 +77,23 @@ def test_forecasts_do_not_see_their_own_day(spark, odd_folder):
     assert predictions(rewritten) == pytest.approx(original)
 
 
-def test_forecasts_fall_back_without_a_history(spark):
+def test_a_short_history_is_still_learned_from(spark):
+    markets = snapshots_of(spark, {"new": [0.2] * 6})
+    markets = markets.withColumn("total_volume_usd", F.expr("bigint(pow(2, day(market_date)))"))
+    scores, split = stage_sentiment(frame(spark, "raw_sentiment", [])), FIRST_DAY + timedelta(5)
+    assert forecasts.forecast_volume(markets, split).first().predicted_volume == pytest.approx(64)
+    moves = forecasts.predict_large_moves(daily_returns(markets), scores, split)
+    assert moves.first().probability == pytest.approx(5 / 6, abs=0.01)
+
+
+def test_forecasts_fall_back_without_a_history(spark, caplog):
     markets = snapshots_of(spark, {"new": [0, 0.2, 0]})
     scores = stage_sentiment(frame(spark, "raw_sentiment", []))
     volumes = forecasts.forecast_volume(markets, FIRST_DAY)
     moves = forecasts.predict_large_moves(daily_returns(markets), scores, FIRST_DAY)
     assert [row.predicted_volume for row in volumes.collect()] == [5000, 5000]
     assert_same_rows(moves.select("large_move", "probability"), [(True, 1 / 3), (False, 0.5)])
+    assert caplog.text.count("to learn from") == 2
 
 
 def test_clusters_are_tighter_than_bands_of_market_cap(spark, small_folder):
@@ -107,6 +117,38 @@ def test_identical_coins_still_fill_every_cluster(spark):
     assert sizes.tolist() == [3, 3, 2, 2, 2]
 
 
+def test_a_cluster_that_runs_empty_is_refilled(spark):
+    markets = snapshots_of(spark, {str(number): [0.0] * 12 for number in range(10)})
+    markets = markets.withColumn("market_cap_usd", F.expr("IF(coin_id < '5', 1L, 1000000L)"))
+    found = table_of(segments.cluster_coins(markets))
+    assert set(found.cluster_id) == set(range(5))
+    assert (found.groupby("cluster_id").log_cap.nunique() == 1).all()
+
+
+@pytest.mark.parametrize("signal", ["volume", "sentiment"])
+def test_turbulence_that_prices_barely_show_is_found_with_another_signal(spark, signal):
+    stormy = np.tile(np.repeat([False, True], [60, 30]), 4)
+    swings = np.where(stormy, 20, 1) * (-1) ** np.arange(len(stormy))
+    prices = np.exp(np.cumsum(np.where(stormy, 0.011, 0.01) * np.sign(swings)))
+    days = [FIRST_DAY + timedelta(day) for day in range(len(stormy))]
+
+    def turbulent(volumes, scores):
+        rows = [
+            snapshot("coin", *day[:2], total_volume_usd=day[2])
+            for day in zip(days, prices, volumes)
+        ]
+        sentiment = stage_sentiment(frame(spark, "raw_sentiment", map(score, days, scores)))
+        found = regimes.volatility_regimes(
+            stage_markets(frame(spark, "raw_markets", rows)), sentiment
+        )
+        return table_of(found).sort_values("market_date").regime.to_numpy() == "turbulent"
+
+    moving, still = (50 + swings).tolist(), [50] * len(days)
+    assert not turbulent(still, still).any()
+    told = turbulent(moving, still) if signal == "volume" else turbulent(still, moving)
+    assert (told == stormy).mean() > 0.95
+
+
 def test_planted_turbulence_is_found(spark):
     chance = np.random.default_rng(2)
     stormy = np.repeat([False, True, False, True, False], [40, 25, 45, 20, 20])
@@ -148,6 +190,12 @@ def test_planted_hours_rank_first_with_their_reasons(spark):
     assert_same_rows(found, expected)
 
 
+def test_an_extreme_hour_of_a_new_pair_is_unusual(spark):
+    rows = [tick("NEW", hour, hour * HOUR_MS, 1.0, 1e6 if hour == 3 else 1.0) for hour in range(6)]
+    hours = anomalies.unusual_trading_hours(clean_ticks(frame(spark, "raw_trades", rows)))
+    assert_same_rows(hours.where("is_unusual").select("hour_start"), [[at(3 * HOUR_MS)]])
+
+
 def test_every_traded_hour_gets_a_score(spark, folder):
     hours = ticks.unusual_trading_hours(spark, folder).collect()
     traded = duckdb_over(folder).sql(plain_sql("taker_flow")).fetchall()

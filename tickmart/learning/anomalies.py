@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tickmart.analytics.flow import hourly_activity
 from tickmart.functions.times import MINUTE_MS, epoch_hour
+from tickmart.session import checkpoint
 
 UNUSUAL_SCORE = 4.5
-LEAST_HOURS = 24
+# A pair's own spread counts as much as that of all pairs once it has traded this many hours.
+PRIOR_HOURS = 12
 
 # Signal: the least spread assumed for it, and what a high and, if any, a low value suggest.
 _SIGNALS = {
@@ -27,7 +29,7 @@ _SMALLEST_RANGE = 1e-4
 
 
 def unusual_trading_hours(
-    ticks: DataFrame, threshold: float = UNUSUAL_SCORE, least_hours: int = LEAST_HOURS
+    ticks: DataFrame, threshold: float = UNUSUAL_SCORE, prior_hours: int = PRIOR_HOURS
 ) -> DataFrame:
     """Score and rank every traded hour of every pair against that pair's own normal.
 
@@ -35,8 +37,8 @@ def unusual_trading_hours(
     net of the pair's daily rhythm, of the log price range, of the taker imbalance weighted by the
     number of trades behind it, and of the silence before the hour's first trade, which gives away
     an outage. Each signal becomes a robust z-score. ``anomaly_score`` is their length as a vector,
-    ``reason`` names the largest, and ``position`` ranks the pair's hours. A pair seen in fewer
-    than ``least_hours`` is scored but never called unusual.
+    ``reason`` names the largest, and ``position`` ranks the pair's hours. A short history
+    says little about a spread, so it is shrunk toward the mean spread of all pairs.
 
     Ticks are reduced to hours first, so the calendar bounds every window.
     """
@@ -44,10 +46,16 @@ def unusual_trading_hours(
     centred = _signals(ticks).withColumns(
         {name: F.col(name) - F.median(name).over(pair) for name in _SIGNALS}
     )
+    spreads = {f"{name}_spread": F.median(F.abs(name)).over(pair) for name in _SIGNALS}
+    hours = {f"{name}_hours": F.count(name).over(pair) for name in _SIGNALS}
+    centred = checkpoint(centred.withColumns(spreads | hours))
+    pooled = dict(zip(_SIGNALS, centred.agg(*map(F.avg, spreads)).first()))
 
     def z_score(name: str) -> Column:
         least_spread, _, low = _SIGNALS[name]
-        spread = _MAD_TO_DEVIATION * F.median(F.abs(name)).over(pair)
+        own = F.col(f"{name}_hours") / (F.col(f"{name}_hours") + prior_hours)
+        shrunk = own * F.col(f"{name}_spread") + (1 - own) * (pooled[name] or 0.0)
+        spread = _MAD_TO_DEVIATION * shrunk
         score = F.zeroifnull(F.col(name) / F.greatest(spread, F.lit(least_spread)))
         return score if low else F.greatest(score, F.lit(0.0))
 
@@ -59,7 +67,7 @@ def unusual_trading_hours(
     scored = centred.withColumns(scores).withColumn(
         "anomaly_score", F.sqrt(sum(F.col(score) ** 2 for score in scores))
     )
-    is_unusual = (F.col("anomaly_score") > threshold) & (F.count("*").over(pair) >= least_hours)
+    is_unusual = F.col("anomaly_score") > threshold
     return scored.select(
         *("symbol", "hour_start", "trade_count", "volume_usd", "price_range", "imbalance"),
         *scores,

@@ -14,6 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ LARGE_MOVE = 0.05
 NEUTRAL_SCORE = 50
 
 _RIDGE_PENALTY = 1e-3
-_LEAST_EXAMPLES = 30
+# Coefficients are pulled toward zero as if by this many examples, which steadies a short history.
+_PRIOR_EXAMPLES = 5
 # Limits on a log forecast and on a single return, so that one absurd value stays finite.
 _LARGEST_LOG_CHANGE = 40.0
 _LARGEST_RETURN = 0.5
@@ -37,8 +39,8 @@ def forecast_volume(staged_markets: DataFrame, split: date) -> DataFrame:
     """Predict each coin's volume from ``split`` on, for days that follow a day with volume.
 
     A linear model explains the log change in volume by how far yesterday stood from the coin's
-    recent and long-run level, and by the day of the week. Without enough history to learn from,
-    the forecast is yesterday's volume. The held-out error is logged beside that baseline's.
+    recent and long-run level, and by the day of the week. The held-out error is logged beside that
+    of repeating yesterday's volume. With no example at all, that is the forecast, with a warning.
     """
     level = F.log("actual_volume")
     previous = F.lag(level).over(coin_history())
@@ -54,11 +56,12 @@ def forecast_volume(staged_markets: DataFrame, split: date) -> DataFrame:
         .withColumns({"label": level - previous, **features})
     )
     training, later = _split(days.where(F.col("previous_volume").isNotNull()), features, split)
-    if training.count() < _LEAST_EXAMPLES:
-        scored = later.withColumn("prediction", F.lit(0.0))
+    if examples := training.count():
+        regression = LinearRegression(solver="normal", regParam=_penalty(examples))
+        scored = regression.fit(training).transform(later)
     else:
-        model = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(training)
-        scored = model.transform(later)
+        log.warning("no volume before %s to learn from; repeating yesterday's", split)
+        scored = later.withColumn("prediction", F.lit(0.0))
     change = _clamped(F.col("prediction"), _LARGEST_LOG_CHANGE)
     forecast = scored.select(
         *("coin_id", "market_date", "actual_volume", "previous_volume"),
@@ -81,8 +84,8 @@ def predict_large_moves(returns: DataFrame, staged_sentiment: DataFrame, split:
     """Estimate, for each daily return from ``split`` on, the chance that it exceeds 5% either way.
 
     A logistic model weighs the coin's past share of large moves, the size of its recent and of all
-    its moves, and yesterday's sentiment. Without enough history to learn from, the estimate is
-    that past share. The held-out area under the ROC curve is logged.
+    its moves, and yesterday's sentiment. The held-out area under the ROC curve is logged. With no
+    example at all, the estimate is that past share, with a warning.
     """
     size = F.abs(_clamped(F.col("daily_return"), _LARGEST_RETURN))
 
@@ -110,13 +113,17 @@ def predict_large_moves(returns: DataFrame, staged_sentiment: DataFrame, split:
         .withColumns(features)
     )
     training, later = _split(examples, features, split)
-    outcomes = training.agg(F.count_if("large_move"), F.count_if(~F.col("large_move"))).first()
-    if min(outcomes) < _LEAST_EXAMPLES:
-        scored = later.withColumn("probability", F.col("past_share"))
-    else:
-        model = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4).fit(training)
+    if count := training.count():
+        # One imagined average day of each outcome keeps the fit finite if only one has occurred.
+        average = training.agg(Summarizer.mean(F.col("features")).alias("features"))
+        imagined = average.withColumn("label", F.explode(F.lit([0.0, 1.0])))
+        regression = LogisticRegression(regParam=_penalty(count), tol=1e-4)
+        model = regression.fit(training.select(imagined.columns).union(imagined))
         chance = vector_to_array(F.col("probability"))[1]
         scored = model.transform(later).withColumn("probability", chance)
+    else:
+        log.warning("no return before %s to learn from; using each coin's past share", split)
+        scored = later.withColumn("probability", F.col("past_share"))
     estimates = scored.select("coin_id", "market_date", "large_move", "probability")
     log.info("large moves: area under the ROC curve %s", area_under_roc(estimates))
     return estimates
@@ -130,6 +137,10 @@ def area_under_roc(estimates: DataFrame) -> float | None:
     return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
 
 
+def _penalty(examples: int) -> float:
+    return _RIDGE_PENALTY + _PRIOR_EXAMPLES / examples
+
+
 def _earlier_rows(rows: int | None) -> WindowSpec:
     return coin_history().rowsBetween(-rows if rows else Window.unboundedPreceding, -1)
 

@@ -24,7 +24,8 @@ _PRIOR_TRANSITIONS = np.array([[0.95, 0.05], [0.15, 0.85]])
 _PRIOR_VARIANCE_DAYS = np.array([4.0, 20.0, 40.0])
 _PRIOR_TRANSITION_DAYS = 20.0
 _FIRST_DAY = np.array([0.75, 0.25])
-_FITTING_STEPS = 15
+# A fit has settled once a step moves no day's chance of a state by more than this.
+_SETTLED = 1e-6
 _COINS_PER_FIT = 512
 
 
@@ -85,7 +86,7 @@ def _turbulent_chances(price: pd.Series, volume: pd.Series, mood: pd.Series) ->
 
 
 def _fit(histories: list[np.ndarray]) -> list[np.ndarray]:
-    """Fit one model per history. Axes: d day, c coin, s and t state, k signal."""
+    """Fit one model per history until it settles. Axes: d day, c coin, s and t state, k signal."""
     lengths = np.array([len(history) for history in histories])
     squares = np.full((lengths.max(), len(histories), len(_SIGNALS)), np.nan)
     for coin, history in enumerate(histories):
@@ -94,20 +95,37 @@ def _fit(histories: list[np.ndarray]) -> list[np.ndarray]:
     is_step = 1.0 * (np.arange(1, lengths.max())[:, None] < lengths)
     variances = np.tile(_PRIOR_VARIANCES, (len(histories), 1, 1))
     transitions = np.tile(_PRIOR_TRANSITIONS, (len(histories), 1, 1))
-    for _ in range(_FITTING_STEPS):
-        misfit = np.einsum("dck,csk->dcs", squares, 1 / variances)
-        misfit += np.einsum("dck,csk->dcs", seen, np.log(variances))
-        likelihood = np.exp((misfit.min(axis=2, keepdims=True) - misfit) / 2)
-        states, moves = _forward_backward(likelihood, transitions)
-        variances = (
-            np.einsum("dcs,dck->csk", states, squares) + _PRIOR_VARIANCE_DAYS * _PRIOR_VARIANCES
-        ) / (np.einsum("dcs,dck->csk", states, seen) + _PRIOR_VARIANCE_DAYS)
-        counts = np.einsum("dcst,dc->cst", moves, is_step)
-        transitions = _shares(counts + _PRIOR_TRANSITION_DAYS * _PRIOR_TRANSITIONS)
+    states, active = np.zeros((*squares.shape[:2], 2)), np.arange(len(histories))
+    while len(active):
+        observed = squares[:, active], seen[:, active], is_step[:, active]
+        chances, *improved = _improve(*observed, variances[active], transitions[active])
+        moved = np.abs(chances - states[:, active]).max(axis=2)
+        moved[1:] *= is_step[:, active]
+        states[:, active], (variances[active], transitions[active]) = chances, improved
+        active = active[moved.max(axis=0) > _SETTLED]
     turbulent = variances[:, :, 0].argmax(axis=1)
     return [states[:length, coin, turbulent[coin]] for coin, length in enumerate(lengths)]
 
 
+def _improve(
+    squares: np.ndarray,
+    seen: np.ndarray,
+    is_step: np.ndarray,
+    variances: np.ndarray,
+    transitions: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One Baum-Welch step: the chances of the states, then better variances and transitions."""
+    misfit = np.einsum("dck,csk->dcs", squares, 1 / variances)
+    misfit += np.einsum("dck,csk->dcs", seen, np.log(variances))
+    likelihood = np.exp((misfit.min(axis=2, keepdims=True) - misfit) / 2)
+    states, moves = _forward_backward(likelihood, transitions)
+    variances = (
+        np.einsum("dcs,dck->csk", states, squares) + _PRIOR_VARIANCE_DAYS * _PRIOR_VARIANCES
+    ) / (np.einsum("dcs,dck->csk", states, seen) + _PRIOR_VARIANCE_DAYS)
+    counts = np.einsum("dcst,dc->cst", moves, is_step)
+    return states, variances, _shares(counts + _PRIOR_TRANSITION_DAYS * _PRIOR_TRANSITIONS)
+
+
 def _forward_backward(
     likelihood: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.analytics.returns import with_daily_return
@@ -17,6 +16,10 @@ CLUSTERS = 5
 LEAST_RETURNS = 10
 
 _FEATURES = ("log_cap", "log_volume", "volatility")
+# The clusters have settled once a step lowers their cost by less than this share.
+_SETTLED = 1e-4
+# Distances that differ only by rounding are ties.
+_DISTANCE_DIGITS = 12
 
 
 def coin_profiles(staged_markets: DataFrame) -> DataFrame:
@@ -35,28 +38,33 @@ def coin_profiles(staged_markets: DataFrame) -> DataFrame:
     )
 
 
-def cluster_coins(staged_markets: DataFrame, clusters: int = CLUSTERS, seed: int = 7) -> DataFrame:
+def cluster_coins(staged_markets: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add a ``cluster_id`` to the coin profiles, by k-means on features scaled to unit variance.
 
-    K-means can end in a poor optimum or, among identical coins, leave clusters empty. It is kept
-    only if it fills every cluster and is tighter than equal bands of market cap; otherwise the
-    bands are returned. Either way, higher ids hold larger coins.
+    Lloyd's steps start from equal bands of market cap and go on while they tighten the clusters, so
+    the result is never worse than the bands. A cluster that runs empty is given, for good, the coin
+    that is furthest from its centre. Higher ids hold larger coins.
     """
     profiles = checkpoint(coin_profiles(staged_markets))
-    columns, coins = [*profiles.columns, "cluster_id"], profiles.count()
-    bands = _cap_bands(profiles, coins, clusters)
-    if coins <= clusters:
-        return bands.select(columns)
-    features = F.array(*(F.zeroifnull(finite(name)) for name in _FEATURES))
-    bands = bands.withColumn("unscaled", array_to_vector(features))
-    bands = StandardScaler(inputCol="unscaled", outputCol="features").fit(bands).transform(bands)
-    model = KMeans(k=clusters, seed=seed).fit(bands)
-    caps = [(centre[0], index) for index, centre in enumerate(model.clusterCenters())]
-    size_rank = F.lit([sorted(caps).index(cap) for cap in caps])
-    fitted = model.transform(bands).withColumn("cluster_id", size_rank[F.col("prediction")])
-    filled, cost = _tightness(fitted)
-    is_better = filled == clusters and cost <= _tightness(bands)[1]
-    return (fitted if is_better else bands).select(columns)
+    features = [F.zeroifnull(finite(name)) for name in _FEATURES]
+    coins, *scales = profiles.agg(F.count("*"), *map(F.stddev_pop, features)).first()
+    point = F.array(*(feature / (scale or 1.0) for feature, scale in zip(features, scales)))
+    points = checkpoint(_cap_bands(profiles, coins, clusters).withColumn("point", point))
+    assigned, settlers, cost = points, {}, math.inf
+    while True:
+        centres, tighter = _centres_and_cost(assigned)
+        if empty := sorted(set(range(min(coins, clusters))) - set(centres)):
+            free = _to_nearest(points, centres, settlers).where(
+                ~F.col("coin_id").isin(list(settlers))
+            )
+            settler = free.orderBy(F.desc("distance"), "coin_id").first()
+            settlers[settler.coin_id], centres[empty[0]] = empty[0], settler.point
+        elif tighter >= cost * (1 - _SETTLED):
+            break
+        cost, assigned = tighter, _to_nearest(points, centres, settlers)
+    by_size = sorted(centres, key=lambda cluster: (centres[cluster][0], cluster))
+    rank = F.array_position(F.lit(by_size).cast("array<int>"), F.col("cluster_id")) - 1
+    return assigned.select(*profiles.columns, rank.cast("int").alias("cluster_id"))
 
 
 def _cap_bands(profiles: DataFrame, coins: int, bands: int) -> DataFrame:
@@ -70,9 +78,29 @@ def _cap_bands(profiles: DataFrame, coins: int, bands: int) -> DataFrame:
     return placed.withColumn("cluster_id", band.cast("int")).drop("place")
 
 
-def _tightness(assigned: DataFrame) -> tuple[int, float]:
-    """The number of clusters in use, and the summed squared distance of coins to their mean."""
-    point = vector_to_array(F.col("features"))
-    spread = sum(F.var_pop(point[index]) for index in range(len(_FEATURES)))
-    costs = assigned.groupBy("cluster_id").agg((F.count("*") * spread).alias("cost"))
-    return tuple(costs.agg(F.count("*"), F.sum("cost")).first())
+def _centres_and_cost(assigned: DataFrame) -> tuple[dict[int, list[float]], float]:
+    """The mean of each cluster in use, and the summed squared distance of coins to theirs."""
+    axes = [F.col("point")[index] for index in range(len(_FEATURES))]
+    cost = F.count("*") * sum(map(F.var_pop, axes))
+    rows = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, axes)), cost).collect()
+    return {cluster: centre for cluster, centre, _ in rows}, sum(row[2] for row in rows)
+
+
+def _to_nearest(
+    banded: DataFrame, centres: dict[int, list[float]], settlers: dict[str, int]
+) -> DataFrame:
+    """Move each coin but the settlers to its nearest centre. A tie keeps it in its band."""
+
+    def option(cluster: int) -> Column:
+        distance = sum((F.col("point")[axis] - x) ** 2 for axis, x in enumerate(centres[cluster]))
+        leaves_band = (F.col("cluster_id") != cluster).alias("leaves_band")
+        rounded = F.round(distance, _DISTANCE_DIGITS).alias("distance")
+        return F.struct(rounded, leaves_band, F.lit(cluster).alias("cluster"))
+
+    settled = (F.when(F.col("coin_id") == coin, cluster) for coin, cluster in settlers.items())
+    return banded.withColumn("nearest", F.array_min(F.array(*map(option, centres)))).withColumns(
+        {
+            "cluster_id": F.coalesce(*settled, "nearest.cluster"),
+            "distance": F.col("nearest.distance"),
+        }
+    )
