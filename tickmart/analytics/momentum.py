@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.analytics.returns import coin_history
@@ -18,15 +17,38 @@ RSI_DAYS = 14
 
 def rolling_avg_crossovers(metrics: DataFrame) -> DataFrame:
     """The days on which a coin's close moves to the other side of its rolling average."""
-    average = F.col("rolling_7d_avg_price")
-    lead = F.col("close_price") - average
-    sides = metrics.where(F.abs(lead) > SIDE_TOLERANCE * F.abs(average)).withColumn(
-        "direction", F.when(lead > 0, "above").otherwise("below")
+    columns = "coin_id", "market_date", "direction", "close_price", "rolling_7d_avg_price"
+    return _with_crossings(metrics).where("crossed").select(*columns)
+
+
+def backtest_crossovers(metrics: DataFrame) -> DataFrame:
+    """For each coin, hold it from every upward crossing to the next downward one, without fees.
+
+    A step leads from one positive close to the next, and is held if the last crossing before it was
+    upward. The result counts steps and entries, and gives the final wealth from 1, that of holding
+    throughout, and the deepest fall of wealth as a share of its earlier peak.
+    """
+    history = coin_history()
+    signal = F.last(F.when(F.col("crossed"), F.col("direction")), ignorenulls=True).over(history)
+    log_close = F.log("close_price")
+    steps = (
+        _with_crossings(metrics)
+        .withColumn("signal", signal)
+        .where(F.col("close_price") > 0)
+        .withColumn("held", F.lag("signal").over(history).eqNullSafe("above"))
+        .withColumn("gain", F.when(F.col("held"), log_close - F.lag(log_close).over(history)))
+        .withColumn("enters", F.col("held") & ~F.lag("held").over(history))
+        .withColumn("log_wealth", F.zeroifnull(F.sum("gain").over(history)))
+        .withColumn("below_peak", F.col("log_wealth") - F.max("log_wealth").over(history))
     )
-    return (
-        sides.withColumn("crossed", F.col("direction") != F.lag("direction").over(coin_history()))
-        .where("crossed")
-        .select("coin_id", "market_date", "direction", "close_price", average)
+    first, last = (pick("close_price", "market_date") for pick in (F.min_by, F.max_by))
+    return steps.groupBy("coin_id").agg(
+        (F.count("*") - 1).cast("int").alias("step_count"),
+        F.count_if("held").cast("int").alias("held_steps"),
+        F.count_if("enters").cast("int").alias("entry_count"),
+        F.exp(F.max_by("log_wealth", "market_date")).alias("strategy_growth"),
+        (last / first).alias("hold_growth"),
+        F.exp(F.min("below_peak")).alias("trough_ratio"),
     )
 
 
@@ -35,40 +57,47 @@ def momentum_indicators(metrics: DataFrame) -> DataFrame:
 
     Smoothing is a recurrence, which no window expresses, so a coin's days become one array.
     """
-    move = F.col("close_price") - F.lag("close_price").over(coin_history())
-    days = metrics.withColumns(
-        {"gain": F.greatest(move, F.lit(0.0)), "loss": F.greatest(-move, F.lit(0.0))}
-    )
-    day = F.struct("market_date", "close_price", "gain", "loss")
-    histories = days.groupBy("coin_id").agg(F.sort_array(F.collect_list(day)).alias("day"))
-
-    def smoothed_moves(name: str) -> Column:
-        after_first_day = F.slice(f"day.{name}", 2, F.size("day"))
-        return F.array_prepend(_smoothed(after_first_day, 1 / RSI_DAYS), 0.0)
-
-    closes = F.col("day.close_price")
-    averages = {f"ema_{span}": _smoothed(closes, 2 / (span + 1)) for span in EMA_SPANS}
-    series = averages | {name: smoothed_moves(name) for name in ("gain", "loss")}
-    strength = 100 * F.try_divide("gain", F.col("gain") + F.col("loss"))
+    day = F.struct("market_date", "close_price")
+    histories = metrics.groupBy("coin_id").agg(F.sort_array(F.collect_list(day)).alias("day"))
+    averages = [f"ema_{span}" for span in EMA_SPANS]
+    fields = ", ".join(f"{name} double" for name in (*averages, "gain", "loss"))
+    smooth = F.arrow_udf(_smoothed, f"array<struct<{fields}>>")
+    strength = 100 * F.try_divide("smooth.gain", F.col("smooth.gain") + F.col("smooth.loss"))
     return (
-        histories.withColumns(series)
-        .select("coin_id", F.inline_outer(F.arrays_zip("day", *series)))
+        histories.withColumn("smooth", smooth("day.close_price"))
+        .select("coin_id", F.inline_outer(F.arrays_zip("day", "smooth")))
         .select(
             *("coin_id", "day.market_date", "day.close_price"),
-            *averages,
+            *(f"smooth.{name}" for name in averages),
             strength.alias(f"rsi_{RSI_DAYS}"),
         )
     )
 
 
-def _smoothed(values: Column, weight: float) -> Column:
-    """An array that starts at the first value and moves ``weight`` of the way to each next one."""
+def _with_crossings(metrics: DataFrame) -> DataFrame:
+    """Add the ``direction`` of the close from its average, if any, and whether it ``crossed``."""
+    average = F.col("rolling_7d_avg_price")
+    lead = F.col("close_price") - average
+    side = F.when(lead > 0, "above").otherwise("below")
+    sides = metrics.withColumn(
+        "direction", F.when(F.abs(lead) > SIDE_TOLERANCE * F.abs(average), side)
+    )
+    earlier = coin_history().rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last("direction", ignorenulls=True).over(earlier)
+    return sides.withColumn("crossed", F.col("direction") != before)
+
 
-    def step(level: float, value: float) -> float:
-        return level + weight * (value - level)
+def _smoothed(histories: pa.Array) -> pa.Array:
+    """For each list of closes, its averages and its smoothed gains and losses, day by day."""
+    closes = pd.Series(histories.flatten().to_numpy())
+    coins = histories.value_parent_indices().to_numpy()
+    moves = closes.groupby(coins).diff()
 
-    @F.pandas_udf("array<double>")
-    def smooth(arrays: pd.Series) -> pd.Series:
-        return arrays.map(lambda array: list(accumulate(array.tolist(), step)))
+    def smooth(values: pd.Series, weight: float) -> pa.Array:
+        return pa.array(values.groupby(coins).ewm(alpha=weight, adjust=False).mean())
 
-    return smooth(values)
+    series = {f"ema_{span}": smooth(closes, 2 / (span + 1)) for span in EMA_SPANS}
+    series["gain"] = smooth(moves.clip(lower=0), 1 / RSI_DAYS)
+    series["loss"] = smooth((-moves).clip(lower=0), 1 / RSI_DAYS)
+    offsets = histories.offsets.to_numpy()
+    return pa.ListArray.from_arrays(offsets - offsets[0], pa.record_batch(series).to_struct_array())

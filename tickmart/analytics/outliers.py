@@ -20,6 +20,8 @@ PLAUSIBLE_RATIOS = (0.8, 1.25)
 CLIP_DEVIATIONS = 3.5
 MOST_PRICES_PER_TASK = 200_000
 
+# Keeps a price at exactly the limit, which rounding could put just beyond it.
+_ROUNDING = 1e-9
 _DAY = ["symbol", "trade_date"]
 
 
@@ -57,6 +59,7 @@ def clipped_daily_bars(
     therefore to find that interval from each day's histogram of prices. Small histograms are
     clipped inside a task; larger ones stay distributed and are clipped by aggregates.
     """
+    deviations *= 1 + _ROUNDING
     levels = checkpoint(
         ticks.groupBy(*_DAY, "price").agg(
             F.count("*").alias("ticks"),

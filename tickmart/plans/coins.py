@@ -80,6 +80,11 @@ def rolling_avg_crossovers(spark: SparkSession, folder: str) -> DataFrame:
     return momentum.rolling_avg_crossovers(read_models(spark, folder).coin_daily_metrics)
 
 
+def backtest_crossovers(spark: SparkSession, folder: str) -> DataFrame:
+    """What trading every coin on its crossings would have earned, beside holding it."""
+    return momentum.backtest_crossovers(read_models(spark, folder).coin_daily_metrics)
+
+
 def momentum_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Exponential averages and relative strength of every coin."""
     return momentum.momentum_indicators(read_models(spark, folder).coin_days)
