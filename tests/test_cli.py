@@ -1,12 +1,14 @@
 """The command line, from loading to a chart."""
 
+import re
 from datetime import date
 
 import pytest
 
 from tests.rows import ms, snapshot, trade_message, write_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, duckdb_over
 from tickmart.cli import main
+from tickmart.plans.catalog import plain_sql
 
 
 @pytest.fixture
@@ -28,7 +30,8 @@ def test_ticks_reach_a_chart_through_the_default_pairs(spark, warehouse, tmp_pat
     commands = [
         "import-raw markets",
         "stream trade_landing --once",
-        "load-new-trades --dates 2024-01-04..2024-01-05",
+        "load-new-trades --pairs ETHUSDT",
+        "load-new-trades --dates 2024-01-04..2024-01-05 --pairs btcusdt",
         "refresh --today 2024-01-31",
         f"--output {tmp_path}/chart chart price_over_time",
     ]
@@ -40,24 +43,65 @@ def test_ticks_reach_a_chart_through_the_default_pairs(spark, warehouse, tmp_pat
 
 
 @pytest.mark.parametrize(
-    ("command", "status"),
+    ("command", "status", "expected"),
     [
-        ("land sentiment --dates 2024-01-01", 0),
-        ("daily --dates 2024-01-01..2024-01-03", 1),
-        ("quarantine-responses", 0),
-        ("backfill-sentiment", 0),
-        ("load-trade-days --external --pairs btcusdt,ETHUSDT --dates 2024-01-04", 0),
-        ("merge-ticks --start --external", 0),
-        ("compact 2024-01-04", 0),
-        ("rebucket", 0),
-        ("build --layer staging --layer intermediate", 0),
-        ("check", 0),
-        ("query top_coins", 0),
+        ("land sentiment --dates 2024-01-01", 0, "SELECT 1 AS rows_landed, 'landed' AS status"),
+        (
+            "daily --dates 2024-01-01..2024-01-03",
+            1,
+            "SELECT source, run_date, rows_landed FROM {daily_ingest_run}"
+            " WHERE run_date BETWEEN '2024-01-01' AND '2024-01-03'"
+            " UNION SELECT unnest(['markets', 'sentiment']), DATE '2024-01-03', 0",
+        ),
+        ("quarantine-responses", 0, "FROM {failed_responses}"),
+        (
+            "backfill-sentiment",
+            0,
+            "SELECT DISTINCT score_date::DATE AS score_date FROM {normalize_sentiment}",
+        ),
+        (
+            "load-trade-days --external --pairs btcusdt,ETHUSDT --dates 2024-01-04",
+            0,
+            "SELECT symbol, landed_rows AS rows_loaded FROM {load_trade_days}"
+            " WHERE dt = '2024-01-04' AND symbol IN ('BTCUSDT', 'ETHUSDT')",
+        ),
+        (
+            "load-ticks --external --dates 2024-01-04",
+            0,
+            "SELECT symbol, landed_rows FROM {tick_load_run} WHERE run_date = '2024-01-04'",
+        ),
+        (
+            "merge-ticks --start --external",
+            0,
+            "SELECT * REPLACE ('inserted' AS outcome) FROM {merge_keep_last}"
+            " WHERE outcome != 'kept'",
+        ),
+        ("compact 2024-01-04", 0, "SELECT 0 AS row_count LIMIT 0"),
+        ("repair-gaps", 0, "SELECT 0 AS recovered_count LIMIT 0"),
+        ("archive --age-days 30", 0, "SELECT 0 AS row_count LIMIT 0"),
+        ("rebucket", 0, "FROM {rebucket_landing}"),
+        (
+            "build --layer staging --layer intermediate",
+            0,
+            "SELECT model, layer, 0 AS row_count FROM {build_marts} WHERE kind = 'view'",
+        ),
+        ("check", 0, "SELECT model, column_name, true AS passed FROM {quality_report}"),
+        ("query top_coins", 0, "FROM {top_coins}"),
     ],
+    ids=lambda value: str(value).split()[0],
 )
-def test_exit_status(spark, warehouse, odd_folder, command, status):
+def test_status_and_report(spark, warehouse, odd_folder, tmp_path, command, status, expected):
     places = ["--data", odd_folder, "--warehouse", warehouse.root, "--name", warehouse.name]
-    assert main([*places, *command.split()], spark) == status
+    assert main([*places, "--output", f"{tmp_path}/out", *command.split()], spark) == status
+    rows = duckdb_over(odd_folder).sql(
+        re.sub(r"{(\w+)}", lambda m: f"({plain_sql(m[1])})", expected)
+    )
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select(rows.columns), rows.fetchall())
+
+
+def test_a_job_needs_its_warehouse_named():
+    with pytest.raises(SystemExit):
+        main(["build"])
 
 
 def test_a_requested_date_without_rows_gives_exit_status_one(run):

@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.rows import frame, ms, score, snapshot, tick
+from tests.rows import frame, ms, score, snapshot, tick, trade_message, write_table
 from tests.support import FROM_FEEDS, assert_matches_sql, assert_same_rows, duckdb_over, files_under
 from tickmart.dates import DateRange
 from tickmart.jobs import build, daily, rebuild, ticks
-from tickmart.jobs.refresh import refresh_marts
+from tickmart.jobs.refresh import affected_facts, refresh_marts
 from tickmart.plans.catalog import plain_sql
 from tickmart.sources.inputs import read_pair_coins, read_responses, read_table, stream_table
 
@@ -73,6 +73,57 @@ def test_new_ticks_of_a_loaded_day_arrive_exactly_once(spark, warehouse):
     assert_same_rows(loaded.select("trade_id", "price"), [(1, 5.0), (2, 6.0)])
 
 
+def test_a_load_opens_only_the_history_that_may_hold_its_ids(spark, warehouse):
+    history = [tick("BTCUSDT", day, ms(f"2023-06-0{day}"), 5.0) for day in (1, 2, 3)]
+    add_raw(warehouse, trades=[*history, tick("ETHUSDT", 3, ms("2023-07-01"), 5.0)])
+    landed = frame(
+        spark, "landed_trades", [tick("BTCUSDT", number, NOON, 6.0) for number in (3, 4)]
+    )
+    known = warehouse.raw["trades"].identities_near(landed)
+    assert_same_rows(known, [(3, "BTCUSDT")])
+    assert [path.split("/")[-2] for path in known.inputFiles()] == ["dt=2023-06-03"]
+
+
+def test_the_scheduled_load_takes_configured_pairs_from_their_earliest_date(spark, warehouse):
+    pairs = frame(spark, "pair_coins", [{"symbol": "BTCUSDT"}, {"symbol": "ETHUSDT"}])
+    rows = [
+        tick("btcusdt", 1, NOON, 5.0),
+        tick("BTCUSDT", None, NOON, 5.0),
+        tick("DOGEUSDT", 1, NOON, 5.0, dt=january(6)),
+        tick("BTCUSDT", 1, NOON + 9, 7.0, dt=january(7)),
+    ]
+    for status, loaded in [("loaded", 1), ("current", 0)]:
+        report = ticks.tick_load_run(warehouse, frame(spark, "landed_trades", rows), pairs)
+        expected = [
+            ("BTCUSDT", january(5), status, 2, 1, loaded),
+            ("ETHUSDT", january(5), "empty", 0, 0, 0),
+            ("BTCUSDT", january(6), "skipped", 0, 0, 0),
+            ("ETHUSDT", january(6), "skipped", 0, 0, 0),
+            ("BTCUSDT", january(7), "current", 1, 0, 0),
+            ("ETHUSDT", january(7), "empty", 0, 0, 0),
+        ]
+        assert_same_rows(report, expected)
+    stored = spark.table(f"{warehouse.name}_raw.trades")
+    assert_same_rows(stored.select("symbol", "price"), [("BTCUSDT", 5.0)])
+
+
+def test_a_stop_between_the_ticks_and_their_ledger_doubles_nothing(spark, warehouse, monkeypatch):
+    raw, landed = warehouse.raw["trades"], frame(
+        spark, "landed_trades", [tick("btc", 1, NOON, 6.0)]
+    )
+
+    def move_only_the_ticks(staged):
+        raw._files.move_data_files(f"{staged}/trades", raw.path, depth=1)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(raw, "_move_in", move_only_the_ticks)
+        ticks.load_trade_days(warehouse, landed)
+    assert raw.read().count() == 1
+    assert ticks.load_trade_days(warehouse, landed).first().status == "skipped"
+    assert raw.read().count() == 1
+
+
 def test_a_pair_day_of_only_late_ticks_is_not_loaded_twice(spark, warehouse):
     rows = [tick(pair, 1, NOON, 6.0, dt=january(6)) for pair in ("BTCUSDT", "SOLUSDT")]
     landed = frame(spark, "landed_trades", rows)
@@ -94,7 +145,7 @@ def test_compaction_keeps_every_row_and_leaves_other_days(spark, warehouse):
     assert_same_rows(spark.table(f"{warehouse.name}_raw.trades"), before)
 
 
-def test_merging_again_changes_nothing(spark, warehouse):
+def test_a_repeated_merge_changes_nothing_and_another_judges_anew(spark, warehouse):
     stored = [tick("BTCUSDT", number, NOON, 5.0) for number in (1, 2)]
     landed = [tick("BTCUSDT", number, ms("2023-06-01"), 6.0) for number in (2, 3, None)]
     ticks.start_current_ticks(warehouse, frame(spark, "raw_trades", stored))
@@ -104,18 +155,30 @@ def test_merging_again_changes_nothing(spark, warehouse):
         assert_same_rows(merged.select("trade_id", "price", "outcome"), expected)
     assert files_under(f"{warehouse.root}/quarantine/ticks_without_identity")
 
+    corrected = frame(spark, "landed_trades", [tick("BTCUSDT", 3, NOON, 7.0)])
+    merged = ticks.merge_keep_last(warehouse, corrected).select("trade_id", "price", "outcome")
+    assert_same_rows(merged, [(1, 5.0, "kept"), (2, 6.0, "kept"), (3, 7.0, "replaced")])
+
 
 def test_refiling_replaces_only_the_folders_it_writes(spark, warehouse):
     rows = [tick("BTCUSDT", 1, NOON, 5.0, flush_hour=13), tick("ETHUSDT", 1, NOON, 5.0)]
     ticks.rebucket_landing(warehouse, frame(spark, "landed_trades", rows))
     folders = ticks.rebucket_landing(warehouse, frame(spark, "landed_trades", rows[:1]))
-    assert_same_rows(folders.drop("dt"), [("BTCUSDT", 12, 1, 1, 0), ("ETHUSDT", 12, 1, 0, 0)])
+    assert_same_rows(folders.drop("dt"), [("BTCUSDT", 12, 1, 1, 0)])
+    assert files_under(f"{warehouse.root}/landing/refiled_trades/pair=ETHUSDT")
+
+    ticks.rebucket_landing(
+        warehouse, frame(spark, "landed_trades", [tick("ETHUSDT", 2, NOON, 5.0)])
+    )
+    displaced = spark.read.parquet(f"{warehouse.root}/quarantine/ticks_of_replaced_folders")
+    assert_same_rows(displaced.select("symbol", "trade_id"), [("ETHUSDT", 1)])
 
 
 def test_a_failed_check_marks_the_run_but_withdraws_nothing(spark, warehouse, pairs):
     add_raw(warehouse, markets=[snapshot("bitcoin", january(5), 7.0)])
     assert build.build_marts(warehouse, warehouse.models(pairs, january(31))).failures == []
-    assert spark.table(f"{warehouse.name}_coin_daily_metrics").first().close_price == 7.0
+    metrics = spark.newSession().table(f"{warehouse.name}_intermediate.coin_daily_metrics")
+    assert metrics.first().close_price == 7.0
 
     add_raw(warehouse, sentiment=[score(january(5), 10, "Panic")])
     outcome = build.build_marts(warehouse, warehouse.models(pairs, january(20)), ["marts"])
@@ -136,7 +199,7 @@ def test_a_rebuild_that_stopped_halfway_can_be_run_again(spark, warehouse, odd_f
         feeds = messages, read_responses(spark, odd_folder), read_pair_coins(spark, odd_folder)
         return rebuild.feeds_to_fact(warehouse, *feeds, date(2024, 12, 31))
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -150,13 +213,32 @@ def test_a_rebuild_that_stopped_halfway_can_be_run_again(spark, warehouse, odd_f
     assert_same_rows(warehouse.raw["sentiment"].read(), landed_scores)
 
 
-def test_a_refresh_rewrites_only_the_days_that_change(spark, warehouse, pairs):
-    fact = warehouse.marts["fact_trades"]
+def test_a_second_rebuild_brings_in_what_was_captured_since(spark, warehouse, pairs, tmp_path):
+    add_raw(warehouse, markets=[snapshot("bitcoin", january(5), 1.0)])
+    responses = {"sentiment": frame(spark, "sentiment_responses", [])}
+    later = [(2, 1, NOON, 90.0), (3, 1, NOON + 3_600_000, 200.0), (4, 2, 0, 3.0)]
+    for number, trades in enumerate([[(1, 1, NOON, 100.0)], later]):
+        rows = [trade_message(*trade) for trade in trades]
+        write_table(tmp_path / f"trade_messages.parquet/{number}.parquet", "trade_messages", rows)
+        messages = stream_table(spark, str(tmp_path), "trade_messages")
+        fact = rebuild.feeds_to_fact(warehouse, messages, responses, pairs, january(9)).report
+    assert_same_rows(warehouse.raw["trades"].read().select("price"), [[90.0], [200.0], [3.0]])
+    assert_same_rows(fact.select("open_price", "close_price", "trade_count"), [(90.0, 200.0, 2)])
 
+
+def test_a_changed_day_recomputes_only_itself_and_six_more_rows(warehouse, pairs):
+    add_raw(warehouse, markets=[snapshot("bitcoin", january(day), 1.0) for day in range(1, 31, 2)])
+    models = warehouse.models(pairs, january(31))
+    facts = affected_facts(models, models.coin_days, [date(1970, 1, 1), january(3), january(27)])
+    assert sorted(row.market_date.day for row in facts.collect()) == [*range(3, 16, 2), 27, 29]
+
+
+def test_a_refresh_rewrites_only_the_days_that_change(spark, warehouse, pairs):
     def refresh(pair_coins, today):
-        before = files_under(fact.path)
+        before = files_under(warehouse.marts["fact_trades"].path)
         refresh_marts(warehouse, pair_coins, today)
-        rebuilt = warehouse.models(pair_coins, today)
+        fact, rebuilt = warehouse.marts["fact_trades"], warehouse.models(pair_coins, today)
+        assert_same_rows(warehouse.marts["dim_coin"].read(), rebuilt.dim_coin)
         assert_same_rows(fact.read().drop("loaded_at"), rebuilt.fact_trades.drop("loaded_at"))
         return {int(file.parent.name[-2:]) for file in files_under(fact.path) - before}
 
@@ -167,7 +249,7 @@ def test_a_refresh_rewrites_only_the_days_that_change(spark, warehouse, pairs):
     add_raw(
         warehouse,
         trades=[tick("BTCUSDT", 1, NOON, 50.0), tick("DOGEUSDT", 1, ms("2024-01-23"), 1.0)],
-        markets=[snapshot("solana", january(day), 9.0) for day in (24, 25)],
+        markets=[snapshot("solana", january(day), 9.0, name=str(day)) for day in (24, 25)],
         sentiment=[score(january(2), 10)],
     )
     assert refresh(pairs, january(24)) == {2, 5, 6, 7, 8, 9, 20, 21, 24}

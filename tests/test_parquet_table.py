@@ -42,7 +42,11 @@ def test_replace_can_leave_a_folder_without_rows(spark, table):
 
 
 def test_a_folder_lost_during_a_rewrite_is_restored(spark, table, monkeypatch):
-    def lose_folder(*_):
+    write = table._write
+
+    def lose_folder(rows, _):
+        """What Spark's commit has done if it dies between removing a folder and moving one in."""
+        write(rows, "append", folder=f"{table.path}/.spark-staging-1")
         shutil.rmtree(Path(table.path, "part=1"))
         raise Stopped
 
@@ -55,14 +59,14 @@ def test_a_folder_lost_during_a_rewrite_is_restored(spark, table, monkeypatch):
 
 
 def test_half_an_append_is_completed_once(spark, table, monkeypatch):
-    write, added = table._write, [("x", 1, 5), ("x", 1, 5), ("y", 2, 6), ("y", 2, 6)]
+    added = [("a", 1, 1), ("x", 1, 5), ("x", 1, 5), ("y", 2, 6), ("y", 2, 6)]
 
-    def write_some(rows, mode):
-        write(rows.where("part = 5").limit(1), mode)
+    def move_some(staged):
+        next(Path(staged).glob("*/part=5")).rename(Path(table.path, "part=5"))
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(table, "_write", write_some)
+        patch.setattr(table, "_move_in", move_some)
         table.append_whole(literal_table(spark, SCHEMA, added))
     table.recover()
     table.recover()
@@ -81,3 +85,11 @@ def test_a_registered_table_shows_new_folders(spark, table):
     table.append(literal_table(spark, SCHEMA, [("e", 5, 3)]))
     table.register("table_test", "numbers")
     assert_same_rows(spark.table("table_test.numbers"), [*STORED, ("e", 5, 3)])
+
+
+def test_only_the_touched_folders_are_announced(spark, table):
+    table.register("table_test", "announced")
+    rows = literal_table(spark, SCHEMA, [("e", 5, 3), ("f", 6, 4)])
+    table.register("table_test", "announced", rows.where("part = 3"))
+    table.append(rows)
+    assert_same_rows(spark.table("table_test.announced"), [*STORED, ("e", 5, 3)])

@@ -15,17 +15,25 @@ from functools import cached_property
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickmart.dates import DateRange
+from tickmart.dates import DateRange, utc_today
 from tickmart.feeds.failures import reject_bad_responses
-from tickmart.jobs import build, daily, rebuild, refresh, ticks
+from tickmart.functions.keys import pair_folder
+from tickmart.jobs import archive, build, daily, imports, rebuild, refresh, release, repair, ticks
 from tickmart.jobs.warehouse import Outcome, Warehouse
 from tickmart.models import dashboard
 from tickmart.models.lineage import LAYERS
 from tickmart.plans.catalog import named_queries
 from tickmart.session import build_session
 from tickmart.sources.captures import scan_landing
-from tickmart.sources.inputs import read_pair_coins, read_responses, read_table, stream_table
+from tickmart.sources.inputs import (
+    literal_table,
+    read_pair_coins,
+    read_responses,
+    read_table,
+    stream_table,
+)
 from tickmart.streaming.bars import DailyBars, MinuteBars
 from tickmart.streaming.bursts import TradeBursts
 from tickmart.streaming.job import FLUSH_SECONDS, StreamJob
@@ -75,10 +83,15 @@ class Commands:
     def import_raw(self) -> Outcome:
         """Append one of the data folder's raw tables to the warehouse's."""
         source = self.options.source
-        rows = self._input(f"raw_{source}")
+        rows = self.spark.read.parquet(f"{self.options.data}/raw_{source}.parquet")
         count = rebuild.bulk_load(self.warehouse, source, rows)
         return Outcome(rows, [] if count else [f"raw_{source} has no rows"])
 
+    def import_files(self) -> Outcome:
+        """Load another collector's daily folders, whatever their column types."""
+        wanted = self.options.source, self.options.folder.rstrip("/"), self.options.dates
+        return imports.import_daily_files(self.warehouse, *wanted)
+
     def land(self) -> Outcome:
         """Land a daily feed from its captured responses."""
         source = self.options.source
@@ -107,6 +120,23 @@ class Commands:
         """Load the landed ticks that the raw table lacks."""
         return Outcome(ticks.load_new_trades(self.warehouse, self._landed_ticks()).appended)
 
+    def load_ticks(self) -> Outcome:
+        """The scheduled load: the new ticks of the configured pairs, by default for today."""
+        self.options.dates = self.options.dates or DateRange.single(utc_today())
+        pairs = self._asked_pairs() if self.options.pairs else self.pair_coins
+        landed = self._landed_ticks(pairs)
+        return Outcome(ticks.tick_load_run(self.warehouse, landed, pairs, self.options.dates))
+
+    def repair_gaps(self) -> Outcome:
+        """Refill missing trade ids from the captured stream."""
+        return Outcome(repair.repair_trade_gaps(self.warehouse, self._input("trade_messages")))
+
+    def archive(self) -> Outcome:
+        """Compact old hourly folders of flushed ticks into one folder per date."""
+        zone = archive.TieredLanding(self.warehouse)
+        zone.archive_old(self.options.today or utc_today(), self.options.age_days)
+        return Outcome(zone.contents())
+
     def load_trade_days(self) -> Outcome:
         """Load whole landed pair-days that the raw table lacks."""
         wanted = self.options.pairs, self.options.dates
@@ -131,6 +161,10 @@ class Commands:
         models = self.warehouse.models(self.pair_coins, self.options.today)
         return build.build_marts(self.warehouse, models, self.options.layer or list(LAYERS))
 
+    def republish(self) -> Outcome:
+        """Publish the models in full, and report what readers saw and what changed."""
+        return Outcome(release.republish_marts(self.warehouse, self.pair_coins, self.options.today))
+
     def refresh(self) -> Outcome:
         """Update the marts for the days that loads have changed."""
         return Outcome(refresh.refresh_marts(self.warehouse, self.pair_coins, self.options.today))
@@ -170,16 +204,30 @@ class Commands:
     def _input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.options.data, name)
 
-    def _landed_ticks(self) -> DataFrame:
+    def _asked_pairs(self) -> DataFrame:
+        return literal_table(self.spark, {"symbol": "string"}, [[p] for p in self.options.pairs])
+
+    def _landed_ticks(self, pairs: DataFrame | None = None) -> DataFrame:
+        """The ticks of the asked dates and pairs. No other landing folder is opened."""
         dates, landing = self.options.dates, self.warehouse.landing["trades"]
+        if pairs is None and self.options.pairs:
+            pairs = self._asked_pairs()
         if self.options.collector:
             landed = scan_landing(self.spark, self.options.collector)
         elif self.options.external:
             landed = self._input("landed_trades")
-        elif dates:
-            landed = landing.read_folders(dates.spine(self.spark, "dt"))
+        elif pairs is not None:
+            folders = pairs.select(pair_folder("symbol").alias("pair"))
+            if dates:
+                days = F.sequence(F.lit(dates.first), F.lit(dates.last))
+                folders = folders.withColumn("dt", F.explode(days))
+            landed = landing.read_folders(folders)
         else:
-            landed = landing.read()
+            landed = (
+                landing.read_folders(dates.spine(self.spark, "dt")) if dates else landing.read()
+            )
+        if self.options.pairs:
+            landed = landed.where(F.upper("symbol").isin(self.options.pairs))
         return landed.where(dates.contains("dt")) if dates else landed
 
 
@@ -205,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     pairs = argument("--pairs", type=_pair_list, help="comma-separated pairs (default: all)")
     landed = [
         dates,
+        pairs,
         argument("--external", action="store_true", help="take the ticks from DATA/landed_trades"),
         argument("--collector", metavar="ROOT", help="take them from a collector's hourly files"),
     ]
@@ -219,17 +268,24 @@ def _parser() -> argparse.ArgumentParser:
     ]
     arguments = {
         Commands.import_raw: [argument("source", choices=["trades", *daily.DAILY_FEEDS])],
+        Commands.import_files: [feed, argument("folder", help="holds folders dt=DATE"), dates],
         Commands.land: [feed, dates],
         Commands.load: [feed, dates],
         Commands.daily: [dates],
         Commands.quarantine_responses: [],
         Commands.backfill_sentiment: [],
         Commands.load_new_trades: landed,
-        Commands.load_trade_days: [pairs, *landed],
+        Commands.load_ticks: landed,
+        Commands.load_trade_days: landed,
+        Commands.repair_gaps: [],
+        Commands.archive: [
+            today, argument("--age-days", type=int, default=archive.ARCHIVE_AGE_DAYS)
+        ],
         Commands.compact: [argument("dates", type=_date_range, help="DAY or FIRST..LAST")],
         Commands.merge_ticks: [start, *landed],
         Commands.rebucket: [],
         Commands.build: [layer, today],
+        Commands.republish: [today],
         Commands.refresh: [today],
         Commands.check: [],
         Commands.rebuild: [today],
@@ -240,7 +296,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tickmart", description=__doc__)
     parser.add_argument("--data", default="data", help="folder of the input tables")
-    parser.add_argument("--warehouse", default="warehouse", help="root folder of the warehouse")
+    parser.add_argument("--warehouse", help="root folder on shared storage; only query needs none")
     parser.add_argument("--name", default="tickmart", help="prefix of its catalog schemas")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--output", help="write the result to this new Parquet folder")
@@ -255,7 +311,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one subcommand, show or write its result, and return the exit status."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if options.warehouse is None and options.command is not Commands.query:
+        parser.error("the command needs --warehouse")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickmart").setLevel(logging.INFO)
     outcome = options.command(Commands(spark or build_session(options.master), options))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ class DateRange:
         """Just one day."""
         return cls(day, day)
 
+    @classmethod
+    def spanning(cls, rows: DataFrame, column: str) -> DateRange:
+        """From the least to the greatest date of a column; no days if it has none."""
+        first, last = rows.agg(F.min(column), F.max(column)).first()
+        return cls(first, last) if first else cls(CALENDAR_START, CALENDAR_START - timedelta(1))
+
     def contains(self, column: str) -> Column:
         """Whether a date column lies in the range."""
         return F.col(column).between(self.first, self.last)

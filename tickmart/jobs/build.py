@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.jobs.build_state import BuildState
 from tickmart.jobs.warehouse import Outcome, Warehouse
-from tickmart.models.lineage import LAYERS, Models
-from tickmart.quality.checks import quality_report
+from tickmart.models.lineage import LAYER_OF, LAYERS, Models
+from tickmart.models.views import VIEWS
+from tickmart.quality.checks import ROW_COUNT, Check, count_rows, quality_report
 from tickmart.quality.suite import WAREHOUSE_CHECKS
-from tickmart.session import checkpoint
+from tickmart.session import checkpoint, side_by_side
+from tickmart.sources.files import Files
+from tickmart.sources.inputs import literal_table
+from tickmart.sources.parquet_table import create_schema
+from tickmart.sources.schemas import PAIR_COINS
 
 
 def build_marts(
@@ -27,19 +32,21 @@ def build_marts(
     A failed check withdraws nothing but marks the run failed. The report has one row per model,
     with the rows read back from it and its failed checks.
     """
-    checks = run_checks(warehouse, materialize_models(warehouse, models, layers, refreshable))
-    failed = checks.report.groupBy("model").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
-    sizes = [
-        warehouse.spark.table(warehouse.model_name(model)).select(
-            F.lit(model).alias("model"),
-            F.lit(layer).alias("layer"),
-            F.lit("table" if model in warehouse.marts else "view").alias("kind"),
-            F.count("*").alias("row_count"),
-        )
-        for layer in layers
-        for model in LAYERS[layer]
+    published = materialize_models(warehouse, models, layers, refreshable)
+    checks_and_counts = [*_checks_on(published), *map(count_rows, published)]
+    results = checkpoint(quality_report(published, checks_and_counts))
+    is_count = F.col("check_name") == ROW_COUNT
+    figures = results.groupBy("model").agg(
+        F.sum(F.when(is_count, F.col("failures"))).alias("row_count"),
+        F.count_if(~is_count & ~F.col("passed")).alias("failed_checks"),
+    )
+    kinds = [
+        (model, layer, "view" if model in VIEWS else "table") for model, layer in LAYER_OF.items()
     ]
-    return Outcome(reduce(DataFrame.union, sizes).join(failed, "model"), checks.failures)
+    labels = literal_table(
+        warehouse.spark, dict.fromkeys(("model", "layer", "kind"), "string"), kinds
+    )
+    return Outcome(labels.join(figures, "model"), _record(warehouse, results).failures)
 
 
 def materialize_models(
@@ -47,33 +54,78 @@ def materialize_models(
     models: Models,
     layers: Sequence[str] = tuple(LAYERS),
     refreshable: bool = True,
+    before_publishing: Callable[[Mapping[str, DataFrame]], None] | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the models of the given layers, and return their rows by name.
 
-    Staging and intermediate models become views of this session. Marts are rebuilt as tables, the
-    dimensions before the fact so that its keys always resolve. Turn ``refreshable`` off if the
-    models are not over the warehouse's own raw tables.
+    Staging and intermediate models become lasting views over the raw tables. All marts are first
+    written beside the published ones and shown to ``before_publishing``; if anything fails by then,
+    readers notice nothing. They are then swapped in, the dimensions before the fact so that its
+    keys always resolve. Turn ``refreshable`` off if the raw tables are not in folders by day.
     """
-    state, writes_tables = BuildState(warehouse), "marts" in layers
-    computed = models.pinned() if writes_tables else models
-    if writes_tables:
-        state.forget()
-    published = {}
-    for model in (model for layer in layers for model in LAYERS[layer]):
-        if model in warehouse.marts:
-            published[model] = warehouse.rebuild_mart(model, getattr(computed, model))
-        else:
-            getattr(models, model).createOrReplaceTempView(warehouse.model_name(model))
-            published[model] = getattr(computed, model)
-    if writes_tables and refreshable:
+    names = [model for model, layer in LAYER_OF.items() if layer in layers]
+    if views := [name for name in names if name in VIEWS]:
+        _publish_views(warehouse, models.pair_coins, through=views[-1])
+    if "marts" not in layers:
+        return {name: warehouse.spark.table(warehouse.model_name(name)) for name in names}
+
+    computed, state = models.pinned(), BuildState(warehouse)
+    marts = {name: warehouse.mart(name) for name in LAYERS["marts"]}
+    steps = [partial(mart.write_aside, getattr(computed, name)) for name, mart in marts.items()]
+    written = dict(zip(marts, side_by_side(warehouse.spark, steps)))
+    if before_publishing:
+        before_publishing(written)
+    state.forget()
+    for mart in marts.values():
+        mart.publish()
+    if refreshable:
         state.record(computed)
-    return published
+    # The bars that the marts were made from stand in for their views, which would scan all ticks.
+    known = {name: getattr(computed, name) for name in LAYERS["intermediate"]}
+    return {
+        name: known[name] if name in known else warehouse.spark.table(warehouse.model_name(name))
+        for name in names
+    }
 
 
 def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> Outcome:
     """Run every declared check on the given models, store the results and log the run."""
-    checks = [check for check in WAREHOUSE_CHECKS if check.model in models]
-    report = checkpoint(quality_report(models, checks))
+    return _record(warehouse, checkpoint(quality_report(models, _checks_on(models))))
+
+
+def check_warehouse(warehouse: Warehouse, models: Models) -> Outcome:
+    """Run all checks on the marts as they are stored and on the ``models`` below them."""
+    stored = {name: table.read() for name, table in warehouse.marts.items()}
+    return run_checks(warehouse, models.pinned().by_name() | stored)
+
+
+def _publish_views(warehouse: Warehouse, pair_coins: DataFrame, through: str) -> None:
+    """Create or replace the views, in build order, up to the one named."""
+    spark, raw = warehouse.spark, warehouse.schema_name("raw")
+    warehouse.ensure_raw_tables()
+    mapping = warehouse.table("raw/pair_coins", PAIR_COINS)
+    stored = mapping.read()
+    if not stored.exceptAll(pair_coins).union(pair_coins.exceptAll(stored)).isEmpty():
+        mapping.overwrite(pair_coins)
+    mapping.register(raw, "pair_coins")
+    tables = {name: f"{raw}.{name}" for name in (*warehouse.raw, "pair_coins")}
+    for model, statement in VIEWS.items():
+        location = Files(spark, warehouse.root).absolute(warehouse.root)
+        create_schema(spark, warehouse.schema_name(LAYER_OF[model]), location)
+        tables[model] = warehouse.model_name(model)
+        verb = "ALTER" if spark.catalog.tableExists(tables[model]) else "CREATE"
+        spark.sql(f"{verb} VIEW {tables[model]} AS {statement.format_map(tables)}")
+        if model == through:
+            return
+
+
+def _checks_on(models: Mapping[str, DataFrame]) -> list[Check]:
+    return [check for check in WAREHOUSE_CHECKS if check.model in models]
+
+
+def _record(warehouse: Warehouse, results: DataFrame) -> Outcome:
+    """Store the results of the checks and log the run."""
+    report = results.where(F.col("check_name") != ROW_COUNT)
     stamped = report.withColumn("checked_at", F.current_timestamp())
     warehouse.table("state/check_results", dict(stamped.dtypes)).append(stamped)
     failures = [
@@ -81,9 +133,3 @@ def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> Outcome
         for check in sorted(report.where("NOT passed").collect())
     ]
     return warehouse.finish_run("checks", report, failures)
-
-
-def check_warehouse(warehouse: Warehouse, models: Models) -> Outcome:
-    """Run all checks on the marts as they are stored and on the ``models`` below them."""
-    stored = {name: table.read() for name, table in warehouse.marts.items()}
-    return run_checks(warehouse, models.pinned().by_name() | stored)

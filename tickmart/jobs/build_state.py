@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import re
+import zlib
+from collections import Counter
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from tickmart.sources.inputs import literal_table
 _RAW_DAYS = {
     "source": "string",
     "dt": "date",
-    "row_count": "bigint",
+    "content": "bigint",
     "in_calendar": "boolean",
     "pair_mapping": "string",
 }
@@ -49,21 +52,27 @@ class BuildState:
 def raw_days(models: Models) -> DataFrame:
     """One row per source and day of a warehouse, which changes whenever that day's facts may.
 
-    Raw tables only grow, so a row count tells whether a day has changed, and counting by folder
-    reads only Parquet footers.
+    No file is ever changed and every write uses new names, so the names in a day's folder tell
+    whether it has changed. No tick or snapshot is read; the few scores are counted.
     """
-    sources = {
-        "trades": models.raw_trades,
-        "markets": models.raw_markets,
-        "sentiment": models.raw_sentiment.withColumn("dt", parse_date("score_date")),
+    scores = models.raw_sentiment.groupBy(parse_date("score_date")).count().dropna()
+    contents = {
+        "trades": _file_names_by_day(models.raw_trades),
+        "markets": _file_names_by_day(models.raw_markets),
+        "sentiment": dict(scores.collect()),
     }
-    dated = [rows.select(F.lit(name).alias("source"), "dt") for name, rows in sources.items()]
-    mapping = models.pair_coins.agg(exact_sum(F.xxhash64("symbol", "coin_id")).cast("string"))
-    return (
-        reduce(DataFrame.union, dated)
-        .where("dt IS NOT NULL")
-        .groupBy("source", "dt")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("in_calendar", models.calendar.contains("dt"))
-        .withColumn("pair_mapping", mapping.scalar())
-    )
+    mapping = str(models.pair_coins.agg(exact_sum(F.xxhash64("symbol", "coin_id"))).first()[0])
+    rows = [
+        (source, day, content, models.calendar.first <= day <= models.calendar.last, mapping)
+        for source, days in contents.items()
+        for day, content in days.items()
+    ]
+    return literal_table(models.spark, _RAW_DAYS, rows)
+
+
+def _file_names_by_day(table: DataFrame) -> Counter[date]:
+    checksums: Counter[date] = Counter()
+    for path in table.inputFiles():
+        if found := re.search(r"/dt=(\d{4}-\d\d-\d\d)/([^/]+)$", path):
+            checksums[date.fromisoformat(found[1])] += zlib.crc32(found[2].encode())
+    return checksums

@@ -88,8 +88,8 @@ def sentiment_backfill(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     raw.recover()
     scored = stage_sentiment(raw.read()).select(F.col("score_date").cast("string"))
     missing = checkpoint(latest_scores(responses).join(scored, "score_date", "anti"))
-    raw.append(missing)
-    warehouse.ensure_raw_tables("sentiment")
+    with warehouse.loading("sentiment", missing):
+        raw.append(missing)
     filled = missing.selectExpr("date(score_date) AS score_date", "'backfilled' AS origin")
     days = stage_sentiment(raw.read()).drop("ingested_at")
     return days.join(filled, "score_date", "left").fillna({"origin": "loaded"})
@@ -135,8 +135,9 @@ def _load(warehouse: Warehouse, source: str, days: DataFrame | None) -> DataFram
         .withColumn("rows_loaded", F.expr("IF(status = 'loaded', rows_landed, 0)"))
         .drop(date_text)
     )
-    raw.append_whole(landed.join(F.broadcast(report.where("status = 'loaded'")), "dt", "semi"))
-    warehouse.ensure_raw_tables(source)
+    due = landed.join(F.broadcast(report.where("status = 'loaded'")), "dt", "semi")
+    with warehouse.loading(source, due):
+        raw.append_whole(due)
     return report
 
 

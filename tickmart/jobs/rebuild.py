@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickmart.functions.times import epoch_hour
 from tickmart.jobs.build import build_marts
 from tickmart.jobs.daily import daily_ingest_run
-from tickmart.jobs.ticks import load_trade_days
 from tickmart.jobs.warehouse import Outcome, Warehouse
-from tickmart.session import side_by_side
+from tickmart.session import checkpoint, side_by_side
 from tickmart.streaming.landing import TradeLanding
 
 log = logging.getLogger(__name__)
@@ -21,12 +22,12 @@ log = logging.getLogger(__name__)
 def bulk_load(warehouse: Warehouse, source: str, rows: DataFrame) -> int:
     """Append rows to a source's raw table, all or none and with no guard, and count them.
 
-    Columns are cast to the declared types, so files written by other tools can be loaded.
+    Columns are cast to the declared types. For files whose types vary, see ``import_daily_files``.
     """
     raw = warehouse.raw[source]
     raw.recover()
-    raw.append_whole(rows)
-    warehouse.ensure_raw_tables(source)
+    with warehouse.loading(source, rows):
+        raw.append_whole(rows)
     count = rows.count()
     log.info("%s: loaded %d rows", source, count)
     return count
@@ -43,12 +44,34 @@ def feeds_to_fact(
 
     Every stage skips what it has already done, so the run can be started again after a stop at any
     point. Malformed messages are quarantined; failed dates and checks are listed in the outcome.
-    Ticks are loaded by whole days, so those captured later for a loaded day need the regular load.
+    A later run also brings in the ticks and corrections that were captured since.
     """
     branches = [
-        lambda: load_trade_days(warehouse, TradeLanding(warehouse).drain(message_stream)),
+        lambda: _mirror_landing(warehouse, TradeLanding(warehouse).drain(message_stream)),
         lambda: daily_ingest_run(warehouse, responses),
     ]
     _, ingest = side_by_side(warehouse.spark, branches)
     built = build_marts(warehouse, warehouse.models(pair_coins, today))
     return Outcome(warehouse.marts["fact_trades"].read(), [*ingest.failures, *built.failures])
+
+
+def _mirror_landing(warehouse: Warehouse, landed: DataFrame) -> None:
+    """Give the raw table every landed tick in its landed version, rewriting only corrected days."""
+    raw = warehouse.raw["trades"]
+    raw.recover()
+    key = ["trade_id", "symbol", "dt", "hour"]
+
+    def with_hour(ticks: DataFrame) -> DataFrame:
+        return ticks.withColumn("hour", epoch_hour("trade_time_ms"))
+
+    def corrected(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return with_hour(stored).join(with_hour(new), key, "anti").drop("hour").unionByName(new)
+
+    stored = with_hour(raw.read())
+    due = checkpoint(landed.subtract(stored) if raw.exists() else landed)
+    # At most one row per calendar day.
+    stale_days = F.broadcast(checkpoint(due.join(stored, key, "semi").select("dt").distinct()))
+    with warehouse.loading("trades", due):
+        if not stale_days.isEmpty():
+            raw.merge(due.join(stale_days, "dt", "semi"), corrected)
+        raw.append(due.join(stale_days, "dt", "anti"))

@@ -6,16 +6,17 @@ import logging
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmart.functions.keys import surrogate_key
 from tickmart.jobs.build import materialize_models
 from tickmart.jobs.build_state import BuildState, raw_days
 from tickmart.jobs.warehouse import Warehouse
 from tickmart.models.lineage import Models
 from tickmart.models.marts import dim_coin
 from tickmart.models.metrics import ROLLING_ROWS
-from tickmart.operators.selection import top_per_key
+from tickmart.operators.selection import restrict_to, top_per_key
 from tickmart.session import checkpoint
 from tickmart.sources.parquet_table import ParquetTable
 
@@ -27,46 +28,83 @@ def refresh_marts(
 ) -> DataFrame:
     """Make the marts equal to a full build on the raw tables, and return the fact.
 
-    A fact folder is rewritten only if one of its rows differs, be it through new ticks, a new
-    snapshot, a late score, or a changed close among the rows of its rolling average.
+    Ticks and snapshots are read only for the days whose raw folders changed. Facts are recomputed
+    only for those days and each coin's next six rows, whose rolling average they enter, and a
+    folder is rewritten only if one of its rows then differs.
     """
     models, state = warehouse.models(pair_coins, today), BuildState(warehouse)
-    fact, now = warehouse.marts["fact_trades"], checkpoint(raw_days(models))
+    now = raw_days(models)
     # At most one row per source and calendar day.
     built, current = set(state.built_from.read().collect()), set(now.collect())
     if not built or any(day.in_calendar and day.dt > models.calendar.last for day in built):
         log.info("building in full: there is no finished build, or it reaches beyond today")
         materialize_models(warehouse, models, ["marts"])
-        return fact.read()
+        return warehouse.mart("fact_trades").published().read()
 
-    changes = current - built
-    log.info("refreshing for %d changed days", len({day.dt for day in changes}))
+    fact, changes = warehouse.mart("fact_trades").published(), current - built
+    days = sorted({day.dt for day in changes})
+    log.info("refreshing for %d changed days", len(days))
     if priced_days := {day.dt for day in changes if day.source != "sentiment"}:
         state.coin_days.overwrite_folders(_only_days(models, sorted(priced_days)).coin_days)
-    coin_days = state.coin_days.read()
     warehouse.rebuild_mart("dim_date", models.dim_date)
     if changes:
-        warehouse.rebuild_mart("dim_coin", dim_coin(coin_days))
+        coin_days = state.coin_days.read()
+        _refresh_coins(warehouse, coin_days, days)
         warehouse.rebuild_mart("dim_sentiment", models.dim_sentiment)
-        _upsert_facts(fact, models, coin_days, since=min(day.dt for day in changes))
+        _upsert_facts(fact, affected_facts(models, coin_days, days))
         fact.register(warehouse.schema_name("marts"), "fact_trades")
         state.built_from.overwrite(now)
     return fact.read()
 
 
+def affected_facts(models: Models, coin_days: DataFrame, days: list[date]) -> DataFrame:
+    """The facts of the sorted ``days``, and of the rows of each coin whose average they enter."""
+    reach, day = ROLLING_ROWS - 1, F.col("market_date")
+    history = restrict_to(coin_days, coin_days.where(day.isin(days)).select("coin_id"))
+    # A coin's neighbouring rows may lie any number of days away.
+    before = top_per_key(history.where(day < days[0]), ["coin_id"], [day.desc()], reach)
+    after = top_per_key(history.where(day > days[-1]), ["coin_id"], [day], reach)
+    nearby = history.where(day.between(days[0], days[-1])).union(
+        before.union(after).drop("position")
+    )
+    in_order = Window.partitionBy("coin_id").orderBy("market_date")
+    marks = {
+        "needed": F.bool_or(day.isin(days)).over(in_order.rowsBetween(-reach, reach)),
+        "affected": F.bool_or(day.isin(days)).over(in_order.rowsBetween(-reach, 0)),
+    }
+    needed = checkpoint(nearby.withColumns(marks).where("needed"))
+    keys = needed.where("affected").select(
+        surrogate_key("coin_id", "market_date").alias("trade_id")
+    )
+    return models.facts_from(needed).join(keys, "trade_id", "semi")
+
+
 def _only_days(models: Models, days: list[date]) -> Models:
     wanted = F.col("dt").isin(days)
     trades, markets = models.raw_trades.where(wanted), models.raw_markets.where(wanted)
     return replace(models, raw_trades=trades, raw_markets=markets)
 
 
-def _upsert_facts(fact: ParquetTable, models: Models, coin_days: DataFrame, since: date) -> None:
+def _refresh_coins(warehouse: Warehouse, coin_days: DataFrame, days: list[date]) -> None:
+    """Work out again only the coins that the days show for the first time or under another name."""
+    known = warehouse.mart("dim_coin").published().read()
+    agrees = F.expr(
+        "seen.coin_id = known.coin_id AND seen.symbol <=> known.symbol"
+        " AND seen.name <=> known.name AND market_date >= first_seen_date"
+    )
+    seen = coin_days.where(F.col("market_date").isin(days)).alias("seen")
+    doubtful = checkpoint(
+        seen.join(known.alias("known"), agrees, "anti").select("coin_id").distinct()
+    )
+    if not doubtful.isEmpty():
+        redone = dim_coin(restrict_to(coin_days, doubtful))
+        warehouse.rebuild_mart(
+            "dim_coin", known.join(doubtful, "coin_id", "anti").unionByName(redone)
+        )
+
+
+def _upsert_facts(fact: ParquetTable, wanted: DataFrame) -> None:
     fact.recover()
-    is_recent = F.col("market_date") >= since
-    # Of earlier days, only the last closes of each coin matter, however long ago they were.
-    closes = coin_days.where(~is_recent).select("coin_id", "market_date", "close_price")
-    lead_in = top_per_key(closes, ["coin_id"], [F.desc("market_date")], ROLLING_ROWS - 1)
-    history = coin_days.where(is_recent).unionByName(lead_in, allowMissingColumns=True)
-    wanted = models.facts_from(history).where(is_recent).drop("loaded_at")
-    differing = checkpoint(wanted.subtract(fact.read().where(is_recent).drop("loaded_at")))
-    fact.upsert(differing.withColumn("loaded_at", F.lit(models.built_at)), ["trade_id"])
+    wanted = checkpoint(wanted)
+    differing = wanted.drop("loaded_at").subtract(fact.read_folders(wanted).drop("loaded_at"))
+    fact.upsert(checkpoint(wanted.join(differing, "trade_id", "semi")), ["trade_id"])

@@ -5,27 +5,25 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.dates import DateRange
 from tickmart.functions.keys import id_block, pair_folder
+from tickmart.functions.numbers import exact_sum
 from tickmart.functions.times import is_epoch_ms
 from tickmart.jobs.warehouse import Warehouse
 from tickmart.operators.selection import latest_per_key, restrict_to
 from tickmart.session import checkpoint
 from tickmart.sources.inputs import literal_table
 from tickmart.sources.parquet_table import ParquetTable
+from tickmart.sources.raw_ticks import HAS_IDENTITY, IDENTITY, identified
 from tickmart.sources.schemas import RAW_TRADES
 
 log = logging.getLogger(__name__)
 
-_IDENTITY = ["trade_id", "symbol"]
-_HAS_IDENTITY = "symbol IS NOT NULL AND trade_id IS NOT NULL"
-_ID_RANGES = 64
+_MERGES = {"merge_no": "bigint", "fingerprint": "string"}
 _NAMED_IN_A_WARNING = 10
 
 
@@ -41,27 +39,66 @@ class TickLoad:
 def load_new_trades(warehouse: Warehouse, landed: DataFrame) -> TickLoad:
     """Append the latest landed version of each tick that is nowhere in the raw table.
 
-    Loaded rows never change, and a run that was stopped is completed by the next one.
+    Loaded rows never change, and a run that was stopped is completed by the next one. The cost
+    follows what has landed: only raw folders that may hold one of its ids are opened.
     """
-    landed_rows, nameless, *id_span = landed.agg(
-        F.count("*"), F.count_if(~F.expr(_HAS_IDENTITY)), F.min("trade_id"), F.max("trade_id")
-    ).first()
+    landed_rows, nameless = landed.agg(F.count("*"), F.count_if(~F.expr(HAS_IDENTITY))).first()
     if landed_rows == 0:
         log.info("no ticks have landed; nothing to load")
         return TickLoad(landed.select(*RAW_TRADES), 0, 0)
-    raw = warehouse.raw["trades"]
-    raw.recover()
-    candidates = _identified(landed)
-    known = _loaded_near(_identified(raw.read()), candidates, *id_span)
-    latest = latest_per_key(candidates, _IDENTITY, ["ingested_at"])
-    fresh = checkpoint(latest.join(known, _IDENTITY, "anti").select(*RAW_TRADES))
-    raw.append(fresh)
-    warehouse.ensure_raw_tables("trades")
+    fresh = _append_unknown(
+        warehouse, latest_per_key(identified(landed), IDENTITY, ["ingested_at"])
+    )
     load = TickLoad(fresh, fresh.count(), nameless)
     log.info("loaded %d ticks; %d rows had no pair or id", load.rows_loaded, nameless)
     return load
 
 
+def tick_load_run(
+    warehouse: Warehouse, landed: DataFrame, pairs: DataFrame, dates: DateRange | None = None
+) -> DataFrame:
+    """The scheduled load of the configured ``pairs`` for some run dates, or all landed ones.
+
+    It has the effect of ``load_new_trades`` on each date's folders, oldest first, but in one pass.
+    Each ``symbol`` and ``run_date`` gets a ``status``: skipped if no configured pair landed
+    anything that day, empty if this one did not, which is only a warning, current if nothing was
+    new, or else loaded.
+    """
+    dates = dates or DateRange.spanning(landed, "dt")
+    pairs = pairs.select(F.col("symbol").alias("pair"))
+    seen = landed.where(dates.contains("dt")).withColumn("pair", F.upper("symbol"))
+    seen = restrict_to(seen, pairs)
+    counts = checkpoint(
+        seen.groupBy("pair", "dt").agg(
+            F.count("*").alias("landed_rows"),
+            F.count_if(F.isnull("trade_id")).alias("unidentified_rows"),
+        )
+    )
+    versions = identified(seen, "dt").withColumn("earliness", -F.unix_date("dt"))
+    fresh = latest_per_key(versions, IDENTITY, ["earliness", "ingested_at"])
+    if not counts.isEmpty():
+        fresh = _append_unknown(warehouse, fresh)
+    loaded = fresh.groupBy(F.col("symbol").alias("pair"), "dt").agg(
+        F.count("*").alias("rows_loaded")
+    )
+    status = (
+        F.when(~F.array_contains(counts.agg(F.collect_set("dt")).scalar(), F.col("dt")), "skipped")
+        .when(F.col("landed_rows") == 0, "empty")
+        .when(F.col("rows_loaded") == 0, "current")
+        .otherwise("loaded")
+    )
+    figures = ["landed_rows", "unidentified_rows", "rows_loaded"]
+    report = checkpoint(
+        _pair_days(pairs, dates.spine(warehouse.spark, "dt"))
+        .join(counts, ["pair", "dt"], "left")
+        .join(loaded, ["pair", "dt"], "left")
+        .fillna(0, figures)
+        .select("pair", "dt", status.alias("status"), *figures)
+    )
+    _warn_about_empty(report)
+    return report.withColumnsRenamed({"pair": "symbol", "dt": "run_date"})
+
+
 def load_trade_days(
     warehouse: Warehouse,
     landed: DataFrame,
@@ -77,7 +114,7 @@ def load_trade_days(
     raw = warehouse.raw["trades"]
     raw.recover()
     # A folder of only late or lower-case ticks leaves no row by which a rerun would recognise it.
-    ledger = warehouse.table("state/loaded_pair_days", {"pair": "string", "dt": "date"})
+    ledger = warehouse.table("raw/loaded_pair_days", {"pair": "string", "dt": "date"})
     if dates:
         landed = landed.where(dates.contains("dt"))
     landed = landed.withColumn("pair", F.upper("symbol"))
@@ -89,20 +126,21 @@ def load_trade_days(
         .when(F.col("landed_rows") == 0, "empty")
         .otherwise("loaded")
     )
+    wanted = counts.where("pair IS NOT NULL").select("pair")
+    if pairs is not None:
+        wanted = literal_table(warehouse.spark, {"pair": "string"}, [[p.upper()] for p in pairs])
     report = checkpoint(
-        _pair_days(counts, pairs, days)
+        _pair_days(wanted, days)
         .join(counts, ["pair", "dt"], "left")
         .join(present.distinct().withColumn("is_present", F.lit(True)), ["pair", "dt"], "left")
         .fillna({"landed_rows": 0})
         .select("pair", "dt", status.alias("status"), "landed_rows")
     )
     due = report.where("status = 'loaded'").select("pair", "dt")
-    raw.append_whole(restrict_to(landed, due).select(*RAW_TRADES))
-    ledger.append(due)
-    warehouse.ensure_raw_tables("trades")
-    empty = report.where("status = 'empty'").select(F.concat_ws(" ", "pair", "dt").alias("name"))
-    if examples := [row.name for row in empty.orderBy("name").take(_NAMED_IN_A_WARNING)]:
-        log.warning("%d pair-days had no ticks, first %s", empty.count(), ", ".join(examples))
+    rows = restrict_to(landed, due).select(*RAW_TRADES)
+    with warehouse.loading("trades", rows):
+        raw.append_whole(rows, (ledger, due))
+    _warn_about_empty(report)
     rows_loaded = F.expr("IF(status = 'loaded', landed_rows, 0)")
     return report.withColumnRenamed("pair", "symbol").withColumn("rows_loaded", rows_loaded)
 
@@ -122,7 +160,8 @@ def current_ticks(warehouse: Warehouse) -> ParquetTable:
     changes the time, and a merge rewrites only the blocks of ids that it touches.
     """
     folders = {"pair": pair_folder("symbol"), "id_block": id_block("trade_id")}
-    schema = RAW_TRADES | {"outcome": "string", "pair": "string", "id_block": "bigint"}
+    schema = RAW_TRADES | {"outcome": "string", "merge_no": "bigint"}
+    schema |= {"pair": "string", "id_block": "bigint"}
     layout = {"partition_by": list(folders), "derived": folders}
     return warehouse.table("live/current_ticks", schema, **layout)
 
@@ -130,38 +169,58 @@ def current_ticks(warehouse: Warehouse) -> ParquetTable:
 def start_current_ticks(warehouse: Warehouse, raw_trades: DataFrame) -> None:
     """Fill the table of current ticks with the latest version of each raw tick."""
     warehouse.set_aside("ticks_without_identity", _nameless(raw_trades))
-    ticks = latest_per_key(_identified(raw_trades), _IDENTITY, ["ingested_at"])
-    current_ticks(warehouse).overwrite(ticks.withColumn("outcome", F.lit("kept")))
+    ticks = latest_per_key(identified(raw_trades), IDENTITY, ["ingested_at"])
+    unmerged = {"outcome": F.lit("kept"), "merge_no": F.lit(0)}
+    current_ticks(warehouse).overwrite(ticks.withColumns(unmerged))
 
 
 def merge_keep_last(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Upsert landed ticks into the table of current ticks, and return that table.
 
     A landed row beats a stored one whatever their stamps. ``outcome`` compares a tick with the
-    table as it was started: kept, replaced or inserted. Merging the same rows again changes
-    nothing.
+    table before this merge: kept, replaced or inserted. Landed rows equal to those of the latest
+    merge repeat or finish it, which changes no outcome.
     """
     warehouse.set_aside("ticks_without_identity", _nameless(landed))
-    table = current_ticks(warehouse)
-    table.merge(_identified(landed).withColumn("outcome", F.lit("inserted")), _new_over_stored)
-    return table.read().select(*RAW_TRADES, "outcome")
+    table, number = current_ticks(warehouse), _merge_number(warehouse, landed)
+    marks = {"outcome": F.lit("inserted"), "merge_no": F.lit(number)}
+    in_this_merge = F.col("merge_no") == number
+
+    def new_over_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
+        winners = latest_per_key(new, IDENTITY, ["ingested_at"]).drop("outcome")
+        judged = F.when(in_this_merge, F.col("outcome")).otherwise("replaced").alias("outcome")
+        merged = winners.join(stored.select(*IDENTITY, judged), IDENTITY, "left")
+        untouched = stored.join(winners, IDENTITY, "anti")
+        return untouched.unionByName(merged.fillna({"outcome": "inserted"}))
+
+    table.merge(identified(landed).withColumns(marks), new_over_stored)
+    outcome = F.when(in_this_merge, F.col("outcome")).otherwise("kept")
+    return table.read().select(*RAW_TRADES, outcome.alias("outcome"))
 
 
 def rebucket_landing(warehouse: Warehouse, flushed: DataFrame) -> DataFrame:
     """Refile ticks that a collector filed by its flush clock under the hour in which they traded.
 
-    Only the folders that receive ticks are replaced. Returns, per new folder, the rows read back
-    from it and how many of them changed hour or day.
+    Only the folders that receive ticks are replaced, so a run needs all ticks of its hours. Stored
+    ticks that it lacks are set aside with a warning. Returns, per folder written, the rows read
+    back from it and how many of them changed hour or day.
     """
     fileable = F.coalesce(F.col("symbol").isNotNull() & is_epoch_ms("trade_time_ms"), F.lit(False))
     warehouse.set_aside("ticks_without_folder", flushed.where(~fileable))
     schema = RAW_TRADES | {"flush_date": "date", "flush_hour": "int"}
     table = warehouse.hourly_buckets("landing/refiled_trades", schema)
     ticks = flushed.where(fileable).withColumnRenamed("dt", "flush_date")
-    table.overwrite_folders(ticks.withColumn("symbol", F.upper("symbol")))
+    ticks = ticks.withColumn("symbol", F.upper("symbol")).withColumns(dict(table.derived))
+    folders = checkpoint(ticks.select(*table.partition_by).distinct())
+    if table.exists():
+        displaced = checkpoint(table.read_folders(folders).subtract(ticks.select(*table.schema)))
+        if count := displaced.count():
+            warehouse.set_aside("ticks_of_replaced_folders", displaced)
+            log.warning("%d stored ticks are not in this run and went to the quarantine", count)
+    table.overwrite_folders(ticks)
     other_day = F.col("flush_date") != F.col("dt")
     return (
-        table.read()
+        table.read_folders(folders)
         .groupBy("symbol", "dt", "hour")
         .agg(
             F.count("*").alias("row_count"),
@@ -171,42 +230,40 @@ def rebucket_landing(warehouse: Warehouse, flushed: DataFrame) -> DataFrame:
     )
 
 
-def _identified(ticks: DataFrame) -> DataFrame:
-    return ticks.where(_HAS_IDENTITY).withColumn("symbol", F.upper("symbol")).select(*RAW_TRADES)
-
-
 def _nameless(ticks: DataFrame) -> DataFrame:
-    return ticks.where(f"NOT ({_HAS_IDENTITY})").select(*RAW_TRADES)
-
+    return ticks.where(f"NOT ({HAS_IDENTITY})").select(*RAW_TRADES)
 
-def _loaded_near(loaded: DataFrame, landed: DataFrame, first_id: int, last_id: int) -> DataFrame:
-    """The identities of the loaded ticks that could equal a landed one.
 
-    Raw files are sorted by pair and id, so a few literal id ranges let the scan skip most of the
-    history. Of the rest, only ticks in the same pair and id block as a landed one are shuffled.
-    """
-    stretch = F.width_bucket("trade_id", F.lit(first_id), F.lit(last_id), _ID_RANGES)
-    ranges = landed.groupBy(stretch).agg(F.min("trade_id"), F.max("trade_id")).collect()
-    in_range = reduce(or_, (F.col("trade_id").between(*ids) for _, *ids in ranges), F.lit(False))
-    block = id_block("trade_id").alias("block")
-    nearby = loaded.where(in_range).select(*_IDENTITY, block)
-    return restrict_to(nearby, landed.select("symbol", block)).select(_IDENTITY).distinct()
+def _append_unknown(warehouse: Warehouse, ticks: DataFrame) -> DataFrame:
+    """Append and return those of the distinct ticks that the raw table lacks."""
+    raw, ticks = warehouse.raw["trades"], checkpoint(ticks)
+    raw.recover()
+    unknown = ticks.join(raw.identities_near(ticks), IDENTITY, "anti")
+    fresh = checkpoint(unknown.select(ticks.columns))
+    with warehouse.loading("trades", fresh):
+        raw.append(fresh)
+    return fresh
 
 
-def _pair_days(counts: DataFrame, pairs: Sequence[str] | None, days: DataFrame) -> DataFrame:
-    """Each wanted pair with each day. The days travel as one array, which the calendar bounds."""
-    wanted = counts.where("pair IS NOT NULL").select("pair")
-    if pairs is not None:
-        names = [[pair.upper()] for pair in pairs]
-        wanted = literal_table(counts.sparkSession, {"pair": "string"}, names)
-    with_days = wanted.distinct().withColumn("days", days.agg(F.collect_set("dt")).scalar())
+def _pair_days(pairs: DataFrame, days: DataFrame) -> DataFrame:
+    """Each pair with each day. The days travel as one array, which the calendar bounds."""
+    with_days = pairs.distinct().withColumn("days", days.agg(F.collect_set("dt")).scalar())
     return with_days.select("pair", F.explode("days").alias("dt"))
 
 
-def _new_over_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
-    winners = latest_per_key(new, _IDENTITY, ["ingested_at"]).drop("outcome")
-    originals = stored.where("outcome != 'inserted'").select(
-        *_IDENTITY, F.lit("replaced").alias("outcome")
-    )
-    merged = winners.join(originals, _IDENTITY, "left").fillna({"outcome": "inserted"})
-    return stored.join(winners, _IDENTITY, "anti").unionByName(merged)
+def _warn_about_empty(report: DataFrame) -> None:
+    empty = report.where("status = 'empty'").select(F.concat_ws(" ", "pair", "dt").alias("name"))
+    if examples := [row.name for row in empty.orderBy("name").take(_NAMED_IN_A_WARNING)]:
+        log.warning("%d pair-days had no ticks, first %s", empty.count(), ", ".join(examples))
+
+
+def _merge_number(warehouse: Warehouse, landed: DataFrame) -> int:
+    """The number of the latest merge if it had the same rows; else record and return the next."""
+    merges = warehouse.table("state/merges", _MERGES)
+    row_hash = F.xxhash64(F.to_json(F.struct(*RAW_TRADES)))
+    fingerprint = ":".join(map(str, landed.agg(F.count("*"), exact_sum(row_hash)).first()))
+    number, latest = merges.read().orderBy(F.desc("merge_no")).first() or (0, None)
+    if latest != fingerprint:
+        number += 1
+        merges.append(literal_table(warehouse.spark, _MERGES, [(number, fingerprint)]))
+    return number

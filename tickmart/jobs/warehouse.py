@@ -3,15 +3,19 @@
     ROOT/landing      parsed feeds, in folders by date (ticks: by pair, date and hour)
     ROOT/raw          the three append-only raw tables, catalog schema NAME_raw
     ROOT/marts        the star schema, catalog schema NAME_marts
+    ROOT/archive      landed ticks of old dates, in one folder per date
     ROOT/live         tables that streaming jobs keep current
     ROOT/quarantine   rows that were set aside, in one folder per run
     ROOT/state        what jobs remember between runs, and the log of runs
+
+The catalog schemas NAME_staging and NAME_intermediate hold views over the raw tables.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property
@@ -21,16 +25,19 @@ from pyspark.sql import functions as F
 
 from tickmart.dates import calendar_through
 from tickmart.functions.keys import pair_folder
-from tickmart.functions.times import epoch_date, epoch_hour, parse_date, parse_iso_date
-from tickmart.models.lineage import Models
+from tickmart.functions.times import epoch_date, epoch_hour, parse_date
+from tickmart.jobs.mart import Mart
+from tickmart.models.lineage import LAYER_OF, LAYERS, Models
 from tickmart.models.marts import DIM_COIN, DIM_DATE, DIM_SENTIMENT, FACT_TRADES
 from tickmart.session import shared_folder, unique_name
 from tickmart.sources.inputs import literal_table
 from tickmart.sources.parquet_table import ParquetTable
+from tickmart.sources.raw_ticks import RawTicks
 from tickmart.sources.schemas import RAW_MARKETS, RAW_SENTIMENT, RAW_TRADES, Schema
 
 log = logging.getLogger(__name__)
 
+_MARTS = dict(zip(LAYERS["marts"], (DIM_COIN, DIM_DATE, DIM_SENTIMENT, FACT_TRADES)))
 _RUNS = {
     "job": "string",
     "finished_at": "timestamp",
@@ -93,29 +100,22 @@ class Warehouse:
     @cached_property
     def raw(self) -> dict[str, ParquetTable]:
         """The raw table of each source. The two large ones are in folders by day."""
-        trades = self.table(
-            "raw/trades",
-            RAW_TRADES | {"dt": "date"},
-            partition_by=["dt"],
-            derived={"dt": parse_iso_date("trade_time_utc")},
-            sort_by=["symbol", "trade_id"],
-        )
         return {
-            "trades": trades,
+            "trades": RawTicks(self.spark, f"{self.root}/raw/trades"),
             "markets": self.dated_table("raw/markets", RAW_MARKETS, "ingested_date"),
             "sentiment": self.table("raw/sentiment", RAW_SENTIMENT),
         }
 
-    @cached_property
+    def mart(self, name: str) -> Mart:
+        """One table of the star schema with its releases."""
+        folders = ["market_date"] if name == "fact_trades" else []
+        layout = self.table(f"marts/{name}", _MARTS[name], partition_by=folders)
+        return Mart(layout, self.schema_name("marts"), name)
+
+    @property
     def marts(self) -> dict[str, ParquetTable]:
-        """The four tables of the star schema."""
-        fact = self.table("marts/fact_trades", FACT_TRADES, partition_by=["market_date"])
-        return {
-            "dim_coin": self.table("marts/dim_coin", DIM_COIN),
-            "dim_date": self.table("marts/dim_date", DIM_DATE),
-            "dim_sentiment": self.table("marts/dim_sentiment", DIM_SENTIMENT),
-            "fact_trades": fact,
-        }
+        """The four tables of the star schema as they are published now."""
+        return {name: self.mart(name).published() for name in _MARTS}
 
     @cached_property
     def runs(self) -> ParquetTable:
@@ -123,24 +123,30 @@ class Warehouse:
         return self.table("state/runs", _RUNS, partition_by=["run"])
 
     def schema_name(self, layer: str) -> str:
-        """The catalog schema of the ``raw`` or ``marts`` layer."""
+        """The catalog schema of ``raw`` or of a layer of models."""
         return f"{self.name}_{layer}"
 
     def model_name(self, model: str) -> str:
-        """The name of a published model in SQL. Temporary views can have no schema."""
-        if model in self.marts:
-            return f"{self.schema_name('marts')}.{model}"
-        return f"{self.name}_{model}"
+        """The name of a published model in SQL."""
+        return f"{self.schema_name(LAYER_OF[model])}.{model}"
 
     def ensure_raw_tables(self, *sources: str) -> None:
         """Create the raw schema and tables if absent, and bring them up to date in the catalog."""
         for source in sources or self.raw:
             self.raw[source].register(self.schema_name("raw"), source)
 
+    @contextmanager
+    def loading(self, source: str, rows: DataFrame) -> Iterator[ParquetTable]:
+        """The raw table, for adding ``rows``. Only their folders are announced to the catalog."""
+        raw, schema = self.raw[source], self.schema_name("raw")
+        raw.register(schema, source, rows.withColumns(dict(raw.derived)))
+        yield raw
+        self.spark.catalog.refreshTable(f"{schema}.{source}")
+
     def rebuild_mart(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one table of the star schema, and return it as the catalog now has it."""
-        self.marts[name].overwrite(rows)
-        self.marts[name].register(self.schema_name("marts"), name)
+        """Publish a new release of one mart, and return it as the catalog now has it."""
+        self.mart(name).write_aside(rows)
+        self.mart(name).publish()
         return self.spark.table(self.model_name(name))
 
     def models(self, pair_coins: DataFrame, today: date | None = None) -> Models:

@@ -20,6 +20,7 @@ LAYERS = {
     "intermediate": ("daily_ohlcv", "coin_daily_metrics"),
     "marts": ("dim_coin", "dim_date", "dim_sentiment", "fact_trades"),
 }
+LAYER_OF = {model: layer for layer, names in LAYERS.items() for model in names}
 
 
 @dataclass(eq=False)

@@ -25,7 +25,7 @@ COIN_DAYS = {
 }
 
 # Bar measure: the snapshot column that stands in where ticks do not give it.
-_FALLBACKS = {
+SNAPSHOT_FALLBACKS = {
     "open_price": "current_price_usd",
     "high_price": "high_24h_usd",
     "low_price": "low_24h_usd",
@@ -59,7 +59,7 @@ def attach_bars(staged_markets: DataFrame, coin_bars: DataFrame) -> DataFrame:
 
 def prefer_tick_prices(snapshots_with_bars: DataFrame) -> DataFrame:
     """Each measure from the bar, or else from the snapshot. Days without ticks count 0 trades."""
-    measures = {name: F.coalesce(name, fallback) for name, fallback in _FALLBACKS.items()}
+    measures = {name: F.coalesce(name, fallback) for name, fallback in SNAPSHOT_FALLBACKS.items()}
     measures["trade_count"] = F.zeroifnull("trade_count")
     return snapshots_with_bars.withColumns(measures).select(*COIN_DAYS)
 

@@ -6,10 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmart.jobs import build, daily, rebuild, refresh, ticks
+from tickmart.jobs import archive, build, daily, rebuild, refresh, release, repair, ticks
 from tickmart.jobs.warehouse import Warehouse
-from tickmart.plans.inputs import REPORTING_DATE, read_models
+from tickmart.plans.inputs import REPORTING_DATE
+from tickmart.session import side_by_side
 from tickmart.sources.inputs import read_responses, read_table, stream_table
+from tickmart.sources.parquet_table import ParquetTable
+from tickmart.sources.schemas import INPUT_TABLES
+
+# The day on which a trial run archives, unless told otherwise.
+ARCHIVING_DATE = date(2024, 6, 1)
 
 
 def ingest_markets(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +62,26 @@ def load_new_trades(spark: SparkSession, folder: str) -> DataFrame:
     return ticks.load_new_trades(_holding(spark, folder, "trades"), landed).appended
 
 
+def tick_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the scheduled tick load for every landed date, and report on each configured pair."""
+    landed, pairs = (read_table(spark, folder, name) for name in ("landed_trades", "pair_coins"))
+    return ticks.tick_load_run(_holding(spark, folder, "trades"), landed, pairs)
+
+
+def repair_trade_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Refill missing trade ids from the captured stream, and report what each gap still lacks."""
+    messages = read_table(spark, folder, "trade_messages")
+    return repair.repair_trade_gaps(_holding(spark, folder, "trades"), messages)
+
+
+def archive_landing(spark: SparkSession, folder: str, today: date = ARCHIVING_DATE) -> DataFrame:
+    """File the landed ticks by hour, archive the old dates, and describe what lies where."""
+    zone = archive.TieredLanding(Warehouse.scratch(spark))
+    zone.hourly.append(read_table(spark, folder, "landed_trades"))
+    zone.archive_old(today)
+    return zone.contents()
+
+
 def merge_keep_last(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the landed ticks into the stored ones, and read the table back."""
     warehouse = Warehouse.scratch(spark)
@@ -71,8 +97,23 @@ def rebucket_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> DataFrame:
     """Publish and check all nine models, and report their sizes and failed checks."""
-    models = read_models(spark, folder, today)
-    return build.build_marts(Warehouse.scratch(spark), models, refreshable=False).report
+    warehouse = Warehouse.scratch(spark)
+    # A build only reads the raw tables, so the data folder's can serve where they lie.
+    for source in warehouse.raw:
+        name = f"raw_{source}"
+        warehouse.raw[source] = ParquetTable(spark, f"{folder}/{name}.parquet", INPUT_TABLES[name])
+    models = warehouse.models(read_table(spark, folder, "pair_coins"), today)
+    return build.build_marts(warehouse, models, refreshable=False).report
+
+
+def republish_marts(spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> DataFrame:
+    """Publish all models, run all three loads, publish again, and report what readers saw."""
+    warehouse = _holding(spark, folder, "trades", "markets", "sentiment")
+    pair_coins = read_table(spark, folder, "pair_coins")
+    build.materialize_models(warehouse, warehouse.models(pair_coins, today), refreshable=False)
+    return release.republish_marts(
+        warehouse, pair_coins, today, lambda: _load_all(warehouse, folder)
+    )
 
 
 def incremental_fact_refresh(
@@ -82,8 +123,7 @@ def incremental_fact_refresh(
     warehouse = _holding(spark, folder, "trades", "markets", "sentiment")
     pair_coins = read_table(spark, folder, "pair_coins")
     build.materialize_models(warehouse, warehouse.models(pair_coins, today), ["marts"])
-    ticks.load_new_trades(warehouse, read_table(spark, folder, "landed_trades"))
-    daily.daily_ingest_run(warehouse, read_responses(spark, folder))
+    _load_all(warehouse, folder)
     return refresh.refresh_marts(warehouse, pair_coins, today).drop("loaded_at", "market_date")
 
 
@@ -107,6 +147,15 @@ def _holding(spark: SparkSession, folder: str, *sources: str) -> Warehouse:
     return warehouse
 
 
+def _load_all(warehouse: Warehouse, folder: str) -> None:
+    spark = warehouse.spark
+    loads = [
+        lambda: ticks.load_new_trades(warehouse, read_table(spark, folder, "landed_trades")),
+        lambda: daily.daily_ingest_run(warehouse, read_responses(spark, folder)),
+    ]
+    side_by_side(spark, loads)
+
+
 def _land(spark: SparkSession, folder: str, source: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     daily.land_once(warehouse, source, read_responses(spark, folder, source)[source])

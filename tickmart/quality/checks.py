@@ -17,6 +17,7 @@ from tickmart.sources.inputs import literal_table
 
 NOT_NULL, UNIQUE = "not_null", "unique"
 ACCEPTED_VALUES, RELATIONSHIPS = "accepted_values", "relationships"
+ROW_COUNT = "row_count"
 
 _LABELS = {"check_no": "int", "model": "string", "column_name": "string", "check_name": "string"}
 
@@ -33,6 +34,8 @@ class Check:
 
     def value(self) -> Column:
         """The checked value as text; null if any of its columns is."""
+        if self.name in (NOT_NULL, ROW_COUNT):
+            return F.lit(None).cast("string")
         if len(self.columns) == 1:
             return F.col(self.columns[0]).cast("string")
         complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in self.columns))
@@ -40,6 +43,8 @@ class Check:
 
     def may_fail(self) -> Column:
         """Whether a row could be a failure of this check."""
+        if self.name == ROW_COUNT:
+            return F.lit(True)
         if self.name == NOT_NULL:
             return F.col(self.columns[0]).isNull()
         if self.name == ACCEPTED_VALUES:
@@ -67,6 +72,11 @@ def check_relationships(model: str, column: str, parent: str, parent_column: str
     return Check(RELATIONSHIPS, model, (column,), parent=(parent, parent_column))
 
 
+def count_rows(model: str) -> Check:
+    """No rule: it "fails" for every row, and so counts them in the scan that the checks need."""
+    return Check(ROW_COUNT, model, ())
+
+
 def quality_failures(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Each value that fails a check, with the number of rows that carry it."""
     offences = _offences(models, checks)
@@ -81,7 +91,7 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
         .groupBy("check_no")
         .agg(F.sum("row_count").alias("rows"), F.count("*").alias("values"))
     )
-    counts_rows = F.col("check_name").isin(NOT_NULL, RELATIONSHIPS)
+    counts_rows = F.col("check_name").isin(NOT_NULL, RELATIONSHIPS, ROW_COUNT)
     failures = F.zeroifnull(F.when(counts_rows, F.col("rows")).otherwise(F.col("values")))
     return (
         _labels(counts, checks)

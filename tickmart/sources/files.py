@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tickmart.session import unique_name
+from tickmart.session import MOST_THREADS, unique_name
 
 _READY, _DONE = "_READY", "_DONE"
 
@@ -27,9 +28,34 @@ class Files:
         """The path with its scheme and, if it is relative, the working folder."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def any_match(self, pattern: str) -> bool:
-        """Whether any path matches a pattern with ``*`` wildcards."""
-        return bool(self._system.globStatus(self._path(pattern)))
+    def matching(self, pattern: str) -> list[str]:
+        """The absolute paths that match a pattern with ``*`` wildcards, in sorted order."""
+        found = self._system.globStatus(self._path(pattern)) or ()
+        return sorted(status.getPath().toString() for status in found)
+
+    def with_matches(self, patterns: Sequence[str]) -> list[str]:
+        """Those of the patterns that match any path. The storage is asked about many at once."""
+        with ThreadPoolExecutor(MOST_THREADS) as pool:
+            found = pool.map(lambda each: bool(self._system.globStatus(self._path(each))), patterns)
+            return [pattern for pattern, matches in zip(patterns, found) if matches]
+
+    def mark(self, path: str) -> None:
+        """Create an empty file, which every storage does in one step."""
+        self._system.createNewFile(self._path(path))
+
+    def move_data_files(self, source: str, target: str, depth: int) -> None:
+        """Move the Parquet files up to ``depth`` folders down to the same places in ``target``."""
+        source = self.absolute(source)
+        patterns = [f"{source}{'/*' * levels}/*.parquet" for levels in range(depth + 1)]
+
+        def move(file: str) -> None:
+            destination = self._path(target + file.removeprefix(source))
+            self._system.mkdirs(destination.getParent())
+            if not self._system.rename(self._path(file), destination):
+                raise OSError(f"could not move {file} to {target}")
+
+        with ThreadPoolExecutor(MOST_THREADS) as pool:
+            list(pool.map(move, [file for each in patterns for file in self.matching(each)]))
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents if they are absent."""
@@ -50,10 +76,10 @@ class Files:
         self._system.delete(ready, False)
         self._system.delete(self._path(folder), True)
 
-    def unfinished(self, area: str, label: str) -> Iterator[str]:
-        """The fully staged folders of stopped runs. Each is marked done once it was handled."""
-        for marker in self._system.globStatus(self._path(f"{area}/{label}_*/{_READY}")) or ():
-            folder = marker.getPath().getParent().toString()
+    def unfinished(self, folders: str, marker: str = _READY) -> Iterator[str]:
+        """The matching folders that stopped runs fully staged. Each is marked done once handled."""
+        for path in self.matching(f"{folders}/{marker}"):
+            folder = path.rpartition("/")[0]
             if not self.exists(f"{folder}/{_DONE}"):
                 yield folder
-                self._system.createNewFile(self._path(f"{folder}/{_DONE}"))
+                self.mark(f"{folder}/{_DONE}")

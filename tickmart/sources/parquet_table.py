@@ -2,9 +2,9 @@
 
 Spark's writer survives lost executors, but its final commit moves files one by one. If the whole
 application dies during that step, an append is half done, and a partition that was being
-rewritten from its own rows is gone. Writes that a rerun could not repair are therefore staged
-beside the table first, and ``recover`` finishes them from that copy. A table has one writer at a
-time.
+rewritten from its own rows is gone. Such writes leave a complete staged copy, from which
+``recover`` finishes them. Rows are written once and published by renaming. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -14,18 +14,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.operators.selection import few_distinct
-from tickmart.session import cached, temporary_setting
+from tickmart.session import SMALL_TASKS, cached, temporary_setting
 from tickmart.sources.files import Files
 from tickmart.sources.inputs import literal_table
 from tickmart.sources.schemas import Schema, ddl
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
-_SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(eq=False)
@@ -53,7 +53,7 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
-        return self._scan([self.path]) if self._files.exists(self.path) else self._no_rows()
+        return self._scan([self.path]) if self.exists() else self._no_rows()
 
     def read_folders(self, touched: DataFrame) -> DataFrame:
         """The rows of the folders that ``touched`` names by some or all partition columns."""
@@ -64,9 +64,19 @@ class ParquetTable:
         """Add rows. For callers whose rerun works out what is still missing."""
         self._write(self._conform(rows), "append")
 
-    def append_whole(self, rows: DataFrame) -> None:
-        """Add rows so that, after ``recover``, either all or none of them are there."""
-        self._write_staged(self._conform(rows), "append")
+    def append_whole(self, rows: DataFrame, *others: tuple[ParquetTable, DataFrame]) -> None:
+        """Add rows so that, after ``recover``, either all or none of them are there.
+
+        The rows of ``others``, which are tables in the same parent folder, are part of the whole.
+        """
+
+        def fill(staged: str) -> None:
+            for table, added in [(self, rows), *others]:
+                folder = f"{staged}/{table.path.rpartition('/')[2]}"
+                table._write(table._conform(added), "append", folder=folder)
+
+        with self._files.staged(self._staging_area, "append", fill) as staged:
+            self._move_in(staged)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
@@ -109,32 +119,46 @@ class ParquetTable:
         with cached(rows):
             self._rewrite(scope, replaced)
 
-    def compact(self, touched: DataFrame) -> None:
+    def compact(self, touched: DataFrame, drop_repeats: bool = False) -> None:
         """Rewrite the touched folders with the same rows in as few files as their size allows."""
-        self._rewrite(touched, lambda stored: stored)
+        self._rewrite(touched, lambda stored: stored.distinct() if drop_repeats else stored)
 
     def recover(self) -> None:
         """Finish a staged write that an earlier run did not live to complete."""
-        for mode in ("append", "overwrite"):
-            for staged in self._files.unfinished(self._staging_area, mode):
-                rows = self._read_staged(staged)
-                if mode == "append":
-                    rows = rows.exceptAll(self.read_folders(rows))
-                self._write(rows, mode)
-
-    def register(self, database: str, name: str) -> None:
-        """Create the schema and the table in the catalog if absent, and announce new files."""
-        self._files.make_folder(self.path)
-        location = self._files.absolute(self.path)
-        table, parent = f"`{database}`.`{name}`", location.rpartition("/")[0]
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{database}` LOCATION {_quoted(parent)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(self.schema)}) "
-            f"USING parquet {layout} LOCATION {_quoted(location)}"
-        )
-        if self.partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+        files = self._files
+        for staged in files.unfinished(f"{self._staging_area}/append_*"):
+            self._move_in(staged)
+        for staged in files.unfinished(f"{self._staging_area}/overwrite_*"):
+            self._write(self._reader(staged).parquet(staged), "overwrite")
+        # Spark stages the folders that it replaces here, and renames them one by one.
+        for staged in files.unfinished(f"{self.path}/.spark-staging-*", "_SUCCESS"):
+            if left := files.matching(staged + "/*=*" * len(self.partition_by)):
+                self._write(self._reader(staged).parquet(*left).select(*self.schema), "overwrite")
+
+    def exists(self) -> bool:
+        """Whether the table has been written or registered."""
+        return self._files.exists(self.path)
+
+    def register(self, database: str, name: str, touched: DataFrame | None = None) -> None:
+        """Create the schema and the table in the catalog if absent, and announce its folders.
+
+        If the catalog knows the table, only the ``touched`` folders are announced and none is
+        listed. Do that before writing to them, so that no stop can leave their rows unannounced.
+        """
+        if not self.exists():
+            self._files.make_folder(self.path)
+        location, table = self._files.absolute(self.path), f"`{database}`.`{name}`"
+        create_schema(self.spark, database, location.rpartition("/")[0])
+        is_new = not self.spark.catalog.tableExists(table)
+        if is_new:
+            layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {table} ({ddl(self.schema)}) "
+                f"USING parquet {layout} LOCATION {_quoted(location)}"
+            )
+        if self.partition_by and (folders := self._folders_to_announce(touched, is_new)):
+            specs = {f"PARTITION ({self._partition_spec(folder)})" for folder in folders}
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs)}")
         self.spark.catalog.refreshTable(table)
 
     @cached_property
@@ -152,17 +176,17 @@ class ParquetTable:
     def _no_rows(self) -> DataFrame:
         return literal_table(self.spark, self.schema)
 
+    def _reader(self, base: str) -> DataFrameReader:
+        reader = self.spark.read.schema(ddl(self.schema))
+        return reader.option("basePath", base) if self.partition_by else reader
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        rows = reader.parquet(*folders).select(*self.schema)
+        rows = self._reader(self.path).parquet(*folders).select(*self.schema)
         return rows.where(F.col(self.required).isNotNull()) if self.required else rows
 
-    def _read_staged(self, staged: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(staged)
-
     def _stored_in(self, touched: DataFrame) -> DataFrame | None:
         """The rows of the touched folders, or None if it is certain that none of them exists."""
-        if not self._files.exists(self.path):
+        if not self.exists():
             return None
         if not self.partition_by:
             return self.read()
@@ -170,8 +194,7 @@ class ParquetTable:
         listed = few_distinct(keys, self.most_named_folders)
         if listed is None:
             return _join_keys(self.read(), keys.distinct(), "semi")
-        folders = [self._folder(key.asDict()) for key in listed]
-        folders = list(filter(self._files.any_match, folders))
+        folders = self._files.with_matches([self._folder(key.asDict()) for key in listed])
         return self._scan(folders) if folders else None
 
     def _folder(self, key: Mapping[str, object]) -> str:
@@ -179,32 +202,57 @@ class ParquetTable:
         names = (f"{column}={_NULL_FOLDER if value is None else value}" for column, value in values)
         return "/".join([self.path, *names])
 
+    def _folders_to_announce(self, touched: DataFrame | None, is_new: bool) -> list[str]:
+        listed = self._files.matching(self._folder({})) if is_new or touched is None else []
+        keys = [] if touched is None else touched.select(*self.partition_by).distinct().collect()
+        return listed + [self._folder(key.asDict()) for key in keys]
+
+    def _partition_spec(self, folder: str) -> str:
+        levels = (level.split("=") for level in folder.split("/")[-len(self.partition_by) :])
+        return ", ".join(
+            f"{key} = {'NULL' if value == _NULL_FOLDER else _quoted(value)}"
+            for key, value in levels
+        )
+
     def _rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         self.recover()
         stored = self._stored_in(touched)
+        rows = change(self._no_rows() if stored is None else stored).select(*self.schema)
         if stored is None:
-            self._write(change(self._no_rows()).select(*self.schema), "append")
+            self._write(rows, "append")
+        elif self.partition_by:
+            self._write(rows, "overwrite")
         else:
-            self._write_staged(change(stored).select(*self.schema), "overwrite")
-
-    def _write_staged(self, rows: DataFrame, mode: str) -> None:
-        with self._files.staged(self._staging_area, mode, rows.write.parquet) as staged:
-            self._write(self._read_staged(staged), mode)
-
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "dynamic") -> None:
+            # Spark empties a table without folders before it reads it, so this one needs a copy.
+            with self._files.staged(self._staging_area, "overwrite", rows.write.parquet) as staged:
+                self._write(self._reader(staged).parquet(staged), "overwrite")
+
+    def _move_in(self, staged: str) -> None:
+        parent = self.path.rpartition("/")[0]
+        self._files.move_data_files(staged, parent, depth=len(self.partition_by) + 1)
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _write(
+        self, rows: DataFrame, mode: str, overwrite_mode: str = "dynamic", folder: str | None = None
+    ) -> None:
         # Rebalancing gives a small folder one file and spreads a hot folder over many tasks.
-        rows = rows.hint("rebalance", *self.partition_by)
+        # Folders below the second level stay together, so that only one task makes their parent.
+        rows = rows.hint("rebalance", *self.partition_by[:2])
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
         # Under a shared attempt number, the commit would also publish what a dead run left behind.
-        writer = writer.option(_ATTEMPT_OPTION, secrets.randbits(31))
+        writer = writer.option(_ATTEMPT_OPTION, secrets.randbits(31)).option(_MARKER_OPTION, True)
         if not self.partition_by:
-            writer.parquet(self.path)
+            writer.parquet(folder or self.path)
             return
-        # Opening a file costs more than filling a small one, so few bytes must not mean one task.
-        with temporary_setting(rows.sparkSession, _SMALLEST_TASK_SETTING, "1k"):
-            writer.partitionBy(*self.partition_by).parquet(self.path)
+        with temporary_setting(rows.sparkSession, *SMALL_TASKS):
+            writer.partitionBy(*self.partition_by).parquet(folder or self.path)
+
+
+def create_schema(spark: SparkSession, name: str, location: str) -> None:
+    """Create a catalog schema if it is absent."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION {_quoted(location)}")
 
 
 def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
