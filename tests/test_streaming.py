@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer whatever the batches, their order and any restarts."""
 
 import random
+import time
 from functools import partial
 from threading import Event
 
@@ -11,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 from tests.rows import at, frame, message, ms, snapshot, trade_message, write_table
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, files_under
 from tickmart.plans.catalog import plain_sql
-from tickmart.sources.inputs import read_table, stream_table
+from tickmart.sources.inputs import literal_table, read_table, stream_table
 from tickmart.streaming.bars import DailyBars, MinuteBars
 from tickmart.streaming.bursts import TradeBursts
+from tickmart.streaming.journal import TickJournal
 from tickmart.streaming.landing import MarketSnapshots, TradeLanding
 from tickmart.streaming.monitors import FeedHealth, LatestPrices, PriceAlerts
 
@@ -78,6 +80,73 @@ def test_a_stop_flushes_what_has_arrived_for_the_chosen_pairs(spark, warehouse,
     assert_same_rows(landed.select("symbol"), [["ETHUSDT"]])
 
 
+def test_the_timer_flushes_without_a_stop(spark, warehouse, tmp_path):
+    job, folder = TradeLanding(warehouse), tmp_path / "trade_messages.parquet"
+    folder.mkdir()
+    query = job.start(stream_table(spark, str(tmp_path), "trade_messages"), flush_seconds=1)
+    try:
+        for count in (1, 2):
+            write_table(tmp_path / "next", "trade_messages", [trade_message(count, count, 0, 5.0)])
+            (tmp_path / "next").rename(folder / f"{count}.parquet")
+            deadline = time.monotonic() + 120
+            while len(files_under(f"{job.table.path}/pair=BTCUSDT")) < count:
+                assert time.monotonic() < deadline and not query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert job.read().count() == 2
+
+
+def test_a_flush_adds_a_file_and_rewrites_only_a_corrected_folder(warehouse, monkeypatch):
+    job, writes = TradeLanding(warehouse), []
+    flush_each(job, [trade_message(1, 1, 0, 5.0), trade_message(2, 2, MIDNIGHT, 5.0)])
+    before, write = files_under(job.table.path), job.table._write
+
+    def counted(rows, mode):
+        writes.append((mode, rows.count()))
+        write(rows, mode)
+
+    monkeypatch.setattr(job.table, "_write", counted)
+    landed = flush_each(job, [trade_message(3, 1, 0, 6.0), trade_message(4, 3, MIDNIGHT, 7.0)])
+    assert_same_rows(landed.select("trade_id", "price"), [(1, 6.0), (2, 5.0), (3, 7.0)])
+    assert writes == [("overwrite", 1), ("append", 1)]
+    assert [file.parts[-3] for file in before & files_under(job.table.path)] == ["dt=2024-01-10"]
+
+
+@pytest.mark.parametrize("kind", [MinuteBars, TradeBursts])
+def test_a_flush_of_one_tick_writes_only_that_ticks_folders(warehouse, kind):
+    times = [MIDNIGHT + day * 86_400_000 + offset for day in range(4) for offset in (0, 7_200_000)]
+    job = kind(warehouse)
+    flush_each(job, [trade_message(number, number, when, 5.0) for number, when in enumerate(times)])
+    before = files_under(warehouse.root)
+    flush_each(job, [trade_message(9, 9, times[2] + 1, 5.0)])
+    written = {part for file in files_under(warehouse.root) ^ before for part in file.parts}
+    dated = {part for part in written if part.startswith(("trade_date=", "hour="))}
+    assert dated == {"trade_date=2024-01-11", "hour=0"}
+    assert sorted(row.trade_count for row in job.read().collect()) == [1] * 7 + [2]
+
+
+def test_a_crowded_journal_folder_is_compacted(spark, warehouse):
+    schema = {"symbol": "string", "trade_id": "bigint"}
+    journal = TickJournal.by_id(warehouse, "test", schema)
+    journal.most_flushes = 2
+    for trade_id in (1, 2, 2):
+        found = journal.record(literal_table(spark, schema, [("BTC", trade_id)]), "trade_id")
+    assert found.count() == len(files_under(journal.table.path)) == 1
+    assert journal.table.read().count() == 2
+
+
+def test_a_burst_of_many_days_is_joined_from_its_middle(warehouse):
+    ticks = [trade_message(n, n, MIDNIGHT + n * 60_000, 5.0) for n in range(7 * 1440)]
+    missing = ticks.pop(5000)
+    bursts = flush_each(TradeBursts(warehouse), ticks, [missing])
+    assert_same_rows(bursts.select("first_time", "trade_count"), [(at(MIDNIGHT), 7 * 1440)])
+
+
+def test_an_infinite_notional_adds_no_volume(warehouse):
+    rows = [trade_message(1, 1, MIDNIGHT, 4.0), trade_message(2, 2, MIDNIGHT, 1e200, q="1e200")]
+    assert flush_each(DailyBars(warehouse), rows).first().volume_usd == 4.0
+
+
 def test_a_bar_disappears_when_its_only_tick_is_withdrawn(warehouse):
     original, withdrawal = trade_message(1, 7, MIDNIGHT, 5.0), trade_message(2, 7, MIDNIGHT, 0.0)
     assert flush_each(DailyBars(warehouse), [original], [withdrawal]).collect() == []

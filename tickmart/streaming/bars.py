@@ -1,23 +1,27 @@
-"""Price bars that follow the trade stream, with resends and corrections handled exactly."""
+"""Price bars that follow the trade stream, with resends and corrections handled exactly.
 
-from __future__ import annotations
+A correction cannot be subtracted from a high or a low. So ticks go to a journal, and a batch
+recomputes only the hours or minutes that any version of its ticks falls into.
+"""
 
-from abc import abstractmethod
-from typing import ClassVar
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.feeds.trades import parse_messages
-from tickmart.functions.times import MINUTE_MS, SECOND_MS, floor_ms, from_epoch_ms
+from tickmart.functions.numbers import finite
+from tickmart.functions.times import MINUTE_MS, SECOND_MS, epoch_hour, floor_ms, from_epoch_ms
 from tickmart.jobs.warehouse import Warehouse
 from tickmart.operators.bars import BAR, PARTIAL_BAR, finish_bars, merge_bars, partial_bars
 from tickmart.operators.selection import earliest_per_key, latest_per_key
-from tickmart.session import cached
-from tickmart.sources.schemas import Schema
+from tickmart.session import cached, checkpoint
 from tickmart.streaming.job import StreamJob, priced_ticks, stream_trades
 from tickmart.streaming.journal import TickJournal
 
+_DAY = {"symbol": "string", "trade_date": "date"}
+_HOUR = _DAY | {"hour": "int"}
+_MINUTE = _HOUR | {"minute_ms": "bigint"}
 _VERSION = {
     "trade_id": "bigint",
     "trade_time_ms": "bigint",
@@ -27,90 +31,83 @@ _VERSION = {
     "received_at": "timestamp_ntz",
     "message_id": "bigint",
 }
-_TICK = ["trade_id", "symbol", "shard"]
 _ARRIVAL = ["received_at", "message_id"]
 
 
-class _LiveBars(StreamJob):
-    """Bars kept as one partial bar per journal shard.
+class DailyBars(StreamJob):
+    """Daily bars over the last version of each tick in its hour, as the nightly build has them.
 
-    A correction cannot be subtracted from a high or a low. So a batch recomputes the partial bars
-    that any version of its ticks falls into, and then merges only the bars that these belong to.
+    A day's bar is merged from one partial bar for each hour.
     """
 
-    bar_key: ClassVar[Schema]
+    name = "daily_bars"
 
-    def __init__(self, warehouse: Warehouse, journal: TickJournal) -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         layout = {"partition_by": ["trade_date"], "required": "symbol"}
-        part_schema = {**self.bar_key, "shard": "bigint", **PARTIAL_BAR}
-        self.journal = journal
-        self.parts = warehouse.table(f"state/{self.name}/parts", part_schema, **layout)
-        self.table = warehouse.table(f"live/{self.name}", {**self.bar_key, **BAR}, **layout)
-
-    @abstractmethod
-    def _versions(self, batch: DataFrame) -> DataFrame:
-        """The batch's ticks with their bar key."""
-
-    @abstractmethod
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        """Of any versions of some ticks, the one that stands for each."""
+        self.journal = TickJournal.by_hour(warehouse, self.name, _HOUR | _VERSION)
+        self.parts = warehouse.table(f"state/{self.name}/parts", _HOUR | PARTIAL_BAR, **layout)
+        self.table = warehouse.table(f"live/{self.name}", _DAY | BAR, **layout)
 
     def flush(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._versions(batch).select(*self.bar_key, *_VERSION)
-        with cached(self._winners(arrived.withColumn("shard", self.journal.shard))) as ticks:
+        as_staged = {
+            "hour": epoch_hour("trade_time_ms"),
+            "trade_time_ms": floor_ms("trade_time_ms", SECOND_MS),
+            "quote_qty": finite("quote_qty"),
+        }
+        arrived = stream_trades(parse_messages(batch)).withColumns(as_staged)
+        day, hour, tick = list(_DAY), list(_HOUR), ["trade_id", *_HOUR]
+        with cached(latest_per_key(arrived.select(*hour, *_VERSION), tick, _ARRIVAL)) as ticks:
             if ticks.isEmpty():
                 return
-            versions = self.journal.record(ticks)
-            affected = versions.join(ticks, _TICK, "semi")
-            with cached(affected.select(*self.bar_key, "shard").distinct()) as touched:
-                self._recompute(touched, self._winners(versions).where(F.col("price") > 0))
-
-    def _recompute(self, touched: DataFrame, ticks: DataFrame) -> None:
-        bar, part = list(self.bar_key), touched.columns
-        parts = partial_bars(ticks, part, "trade_time_ms", "quote_qty")
-        self.parts.replace(touched, parts.join(touched, part, "semi"))
-        all_parts = self.parts.read_folders(touched).join(touched, bar, "semi")
-        self.table.replace(touched.select(bar), finish_bars(merge_bars(all_parts, bar), bar))
-
-
-class DailyBars(_LiveBars):
-    """Daily bars over the last version of each tick in its hour, as the nightly build has them."""
-
-    name = "daily_bars"
-    bar_key = {"symbol": "string", "trade_date": "date"}
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        journal = TickJournal.by_hour(warehouse, self.name, self.bar_key | _VERSION)
-        super().__init__(warehouse, journal)
+            current = latest_per_key(
+                self.journal.record(ticks, "trade_date", "hour"), tick, _ARRIVAL
+            )
+            parts = partial_bars(current.where("price > 0"), hour, "trade_time_ms", "quote_qty")
+            touched = ticks.select(hour).distinct()
+            self.parts.replace(touched, parts)
+            all_parts = self.parts.read_folders(touched).join(touched, day, "semi")
+            self.table.replace(touched.select(day), finish_bars(merge_bars(all_parts, day), day))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _versions(self, batch: DataFrame) -> DataFrame:
-        ticks = stream_trades(parse_messages(batch))
-        return ticks.withColumn("trade_time_ms", floor_ms("trade_time_ms", SECOND_MS))
-
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, _TICK, _ARRIVAL)
 
+class MinuteBars(StreamJob):
+    """One-minute bars over the first priced version of each tick; later ones are ignored.
 
-class MinuteBars(_LiveBars):
-    """One-minute bars over the first priced version of each tick; later ones are ignored."""
+    A journal by id tells which version of a batch's ticks came first. A journal by hour gets them
+    with that verdict, and a version that has once been outranked stays so.
+    """
 
     name = "minute_bars"
-    bar_key = {"symbol": "string", "trade_date": "date", "bar_start": "timestamp_ntz"}
 
     def __init__(self, warehouse: Warehouse) -> None:
-        journal = TickJournal.by_id(warehouse, self.name, self.bar_key | _VERSION)
-        super().__init__(warehouse, journal)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("trade_date")
+        super().__init__(warehouse)
+        version = _MINUTE | _VERSION
+        layout = {"partition_by": ["trade_date", "hour"], "required": "symbol"}
+        self.versions = TickJournal.by_id(warehouse, self.name, version)
+        self.journal = TickJournal.by_hour(warehouse, self.name, version | {"first": "boolean"})
+        self.table = warehouse.table(f"live/{self.name}", _MINUTE | BAR, **layout)
 
-    def _versions(self, batch: DataFrame) -> DataFrame:
-        minute = from_epoch_ms(floor_ms("trade_time_ms", MINUTE_MS))
-        return priced_ticks(batch).withColumn("bar_start", minute)
+    def flush(self, batch: DataFrame, batch_id: int) -> None:
+        times = {
+            "hour": epoch_hour("trade_time_ms"), "minute_ms": floor_ms("trade_time_ms", MINUTE_MS)
+        }
+        arrived = priced_ticks(batch).withColumns(times).select(*_MINUTE, *_VERSION)
+        minute, tick = list(_MINUTE), ["trade_id", "symbol"]
+        with cached(earliest_per_key(arrived, tick, _ARRIVAL)) as ticks:
+            if ticks.isEmpty():
+                return
+            # A tick has at most one version from each batch.
+            first = F.rank().over(Window.partitionBy(tick).orderBy(_ARRIVAL)) == 1
+            judged = checkpoint(self.versions.record(ticks, "trade_id").withColumn("first", first))
+        in_minutes = self.journal.record(judged, "minute_ms").groupBy(*minute, *_VERSION)
+        counted = in_minutes.agg(F.bool_and("first").alias("first")).where("first")
+        bars = finish_bars(partial_bars(counted, minute, "trade_time_ms", "quote_qty"), minute)
+        self.table.replace(judged.select(minute).distinct(), bars)
 
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        return earliest_per_key(versions, _TICK, _ARRIVAL)
+    def read(self) -> DataFrame:
+        return self.table.read().select(
+            "symbol", from_epoch_ms("minute_ms").alias("bar_start"), *BAR
+        )

@@ -3,29 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmart.functions.times import DAY_MS, SECOND_MS, floor_ms, from_epoch_ms
+from tickmart.functions.times import DAY_MS, SECOND_MS, epoch_date, floor_ms, from_epoch_ms
 from tickmart.jobs.warehouse import Warehouse
-from tickmart.session import cached
+from tickmart.session import cached, checkpoint
+from tickmart.sources.parquet_table import ParquetTable
 from tickmart.streaming.job import StreamJob, priced_ticks
 from tickmart.streaming.journal import TickJournal
 
 LONGEST_PAUSE_MS = 60 * SECOND_MS
 
 _DAY = {"symbol": "string", "trade_date": "date"}
-_TICK = _DAY | {"trade_id": "bigint", "trade_time_ms": "bigint"}
+_TICK = _DAY | {"slot": "bigint", "trade_id": "bigint", "trade_time_ms": "bigint"}
 _SPAN = {"first_ms": "bigint", "last_ms": "bigint", "trade_count": "bigint"}
-_BURSTS = {
-    "symbol": "string",
-    "first_time": "timestamp_ntz",
-    "last_time": "timestamp_ntz",
-    "trade_count": "bigint",
-    "within": "string",
-}
-_AROUND_MIDNIGHT = "midnight"
 
 
 class TradeBursts(StreamJob):
@@ -33,8 +27,8 @@ class TradeBursts(StreamJob):
 
     A busy pair is one burst for months, so bursts are joined in three steps, none of which sees a
     pair's ticks in one task: ticks into slots no longer than the pause, a day's slots into bursts,
-    and the at most two bursts per day that touch midnight into the bursts that cross it. Those lie
-    in a folder of their own; all others are filed by date.
+    and the at most two bursts per day that touch midnight into the bursts that cross it. A burst is
+    filed under its first date, and only the folders of bursts that changed are rewritten.
     """
 
     name = "trade_bursts"
@@ -42,46 +36,81 @@ class TradeBursts(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         state = f"state/{self.name}"
-        slot_schema = _DAY | {"slot": "bigint"} | _SPAN
+        by_date = {"partition_by": ["trade_date"], "required": "symbol"}
         self.journal = TickJournal.by_hour(warehouse, self.name, _TICK)
-        self.slots = warehouse.table(f"{state}/slots", slot_schema, partition_by=["trade_date"])
-        self.day_ends = warehouse.table(f"{state}/day_ends", _DAY | _SPAN)
-        self.table = warehouse.table(
-            f"live/{self.name}", _BURSTS, partition_by=["within"], required="symbol"
-        )
+        self.slots = warehouse.table(f"{state}/slots", _DAY | {"slot": "bigint"} | _SPAN, **by_date)
+        self.day_ends = warehouse.table(f"{state}/day_ends", _DAY | _SPAN, **by_date)
+        self.table = warehouse.table(f"live/{self.name}", _DAY | _SPAN, **by_date)
 
     def flush(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(priced_ticks(batch).select(*_TICK).distinct()) as ticks:
+        slotted = priced_ticks(batch).withColumn(
+            "slot", floor_ms("trade_time_ms", LONGEST_PAUSE_MS)
+        )
+        with cached(slotted.select(*_TICK).distinct()) as ticks:
             if ticks.isEmpty():
                 return
-            self.slots.upsert(_slots(self.journal.record(ticks)), ["symbol", "slot"])
-            days = ticks.select(*_DAY).distinct()
-            slots = self.slots.read_folders(days).join(days, list(_DAY), "semi")
-            with cached(_join_spans(slots, list(_DAY))) as day_bursts:
-                self._publish(day_bursts)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("within")
-
-    def _publish(self, day_bursts: DataFrame) -> None:
+            self.slots.upsert(
+                checkpoint(_slots(self.journal.record(ticks, "slot"))), ["symbol", "slot"]
+            )
+            days = checkpoint(ticks.select(*_DAY).distinct())
+        day_bursts = checkpoint(_join_spans(_of_days(self.slots, days), list(_DAY)))
         touches_midnight = (F.col("first_ms") % DAY_MS < LONGEST_PAUSE_MS) | (
             F.col("last_ms") % DAY_MS >= DAY_MS - LONGEST_PAUSE_MS
         )
-        self.day_ends.upsert(day_bursts.where(touches_midnight), list(_DAY))
-        pairs = day_bursts.select("symbol", F.lit(_AROUND_MIDNIGHT).alias("within")).distinct()
-        crossing = _join_spans(self.day_ends.read().join(pairs, "symbol"), ["symbol", "within"])
-        dated = day_bursts.selectExpr("symbol", "string(trade_date) AS within", *_SPAN)
-        bursts = dated.where(~touches_midnight).unionByName(crossing)
-        times = {"first_time": from_epoch_ms("first_ms"), "last_time": from_epoch_ms("last_ms")}
-        self.table.replace(dated.select("symbol", "within").union(pairs), bursts.withColumns(times))
+        bursts, ends = day_bursts.where(~touches_midnight), day_bursts.where(touches_midnight)
+        if not ends.isEmpty():
+            self.day_ends.upsert(ends, list(_DAY))
+            bursts = bursts.unionByName(self._across_midnight(ends.select(*_DAY).distinct()))
+        self._publish(checkpoint(bursts))
+
+    def read(self) -> DataFrame:
+        times = (from_epoch_ms(f"{end}_ms").alias(f"{end}_time") for end in ("first", "last"))
+        return self.table.read().select("symbol", *times, "trade_count")
+
+    def _across_midnight(self, days: DataFrame) -> DataFrame:
+        """The whole bursts that the ends of these days are part of.
+
+        Day ends are read ever further to both sides, until no such burst could reach beyond them.
+        """
+        reach = 2
+        while True:
+            last = F.least(F.date_add("trade_date", reach), F.lit(date.max))
+            near = F.explode(F.sequence(F.date_sub("trade_date", reach), last)).alias("trade_date")
+            ends = _of_days(self.day_ends, days.select("symbol", near))
+            covering = _with_each_day(_join_spans(ends, ["symbol"])).join(days, list(_DAY), "semi")
+            bursts = checkpoint(
+                covering.withColumn("trade_date", epoch_date("first_ms")).distinct()
+            )
+            if bursts.where(F.datediff(epoch_date("last_ms"), "trade_date") >= reach).isEmpty():
+                return bursts
+            reach *= 16
+
+    def _publish(self, bursts: DataFrame) -> None:
+        """Ticks are only ever added, so a new burst replaces those that start within it."""
+        self.table.recover()
+        changed = checkpoint(bursts.subtract(self.table.read_folders(bursts)))
+        if changed.isEmpty():
+            return
+        spans = _with_each_day(changed).selectExpr(*_DAY, "first_ms AS start", "last_ms AS end")
+        stored = self.table.read_folders(spans).join(spans, list(_DAY))
+        absorbed = stored.where("first_ms BETWEEN start AND end").select(*_DAY, "first_ms")
+        self.table.replace(checkpoint(absorbed.union(changed.select(absorbed.columns))), changed)
+
+
+def _of_days(table: ParquetTable, days: DataFrame) -> DataFrame:
+    return table.read_folders(days).join(days, list(_DAY), "semi")
+
+
+def _with_each_day(bursts: DataFrame) -> DataFrame:
+    days = F.sequence(epoch_date("first_ms"), epoch_date("last_ms"))
+    return bursts.withColumn("trade_date", F.explode(days))
 
 
 def _slots(ticks: DataFrame) -> DataFrame:
-    slot = floor_ms("trade_time_ms", LONGEST_PAUSE_MS).alias("slot")
     return (
         ticks.select(*_TICK)
         .distinct()
-        .groupBy(*_DAY, slot)
+        .groupBy(*_DAY, "slot")
         .agg(
             F.min("trade_time_ms").alias("first_ms"),
             F.max("trade_time_ms").alias("last_ms"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from threading import Event
+from threading import Event, Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self._flushing = Lock()
 
     @abstractmethod
     def flush(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,12 +52,26 @@ class StreamJob(ABC):
             while not stop.is_set() and not query.awaitTermination(1):
                 pass
         finally:
-            query.stop()
+            self._stop_between_flushes(query)
         return self.drain(stream)
 
+    def _stop_between_flushes(self, query: StreamingQuery) -> None:
+        """A stop interrupts a write, and Spark then discards the folders that it staged."""
+        with self._flushing:
+            query.stop()
+
+    def _flush_unless_stopping(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._flushing.acquire(blocking=False):
+            raise InterruptedError("the job is stopping, and will read this batch again")
+        try:
+            self.flush(batch, batch_id)
+        finally:
+            self._flushing.release()
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         progress = f"{self.warehouse.root}/state/{self.name}/progress"
-        return stream.writeStream.foreachBatch(self.flush).option("checkpointLocation", progress)
+        writer = stream.writeStream.foreachBatch(self._flush_unless_stopping)
+        return writer.option("checkpointLocation", progress)
 
 
 def stream_trades(parsed: DataFrame, pairs: Sequence[str] | None = None) -> DataFrame:

@@ -2,53 +2,82 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.keys import id_block, pair_folder
-from tickmart.functions.times import HOUR_MS, floor_ms
+from tickmart.functions.times import epoch_hour
 from tickmart.jobs.warehouse import Warehouse
-from tickmart.operators.selection import few_distinct, restrict_to
+from tickmart.operators.selection import restrict_to
+from tickmart.session import checkpoint
 from tickmart.sources.parquet_table import ParquetTable
 from tickmart.sources.schemas import Schema
 
-# So many shards are also named in a filter, which lets the scan skip row groups.
-_MOST_LITERAL_SHARDS = 100
-
 
 @dataclass(eq=False)
 class TickJournal:
-    """Every version of every tick, in shards of one pair that hold all versions of their ticks.
+    """Every version of every tick, in folders that a flush can open by name.
 
-    A replayed batch is simply recorded twice. Readers pick one version per tick anyway, so the
-    journal needs neither rewrites nor exactly-once appends.
+    A replayed batch is simply recorded twice. Readers pick one version per tick anyway, so appends
+    need not happen exactly once. A folder that a flush takes beyond ``most_flushes`` writes is
+    compacted, which also drops the repeats.
     """
 
     table: ParquetTable
-    shard: Column
+    most_flushes: int = 10
 
     @classmethod
     def by_hour(cls, warehouse: Warehouse, job: str, schema: Schema) -> TickJournal:
-        """For jobs in which versions of a tick meet only within its trade hour."""
-        schema = {**schema, "shard": "bigint"}
-        layout = {"partition_by": ["trade_date"], "sort_by": ["shard", "symbol"]}
-        table = warehouse.table(f"state/{job}/journal", schema, **layout)
-        return cls(table, floor_ms("trade_time_ms", HOUR_MS))
+        """For finding ticks by the time of their trade."""
+        table = warehouse.table(
+            f"state/{job}/journal",
+            {**schema, "hour": "int"},
+            partition_by=["trade_date", "hour"],
+            derived={"hour": epoch_hour("trade_time_ms")},
+            sort_by=["symbol", "trade_time_ms"],
+        )
+        return cls(table)
 
     @classmethod
     def by_id(cls, warehouse: Warehouse, job: str, schema: Schema) -> TickJournal:
-        """For jobs in which versions of a tick meet whatever their times."""
-        schema = {**schema, "pair": "string", "shard": "bigint"}
-        layout = {"partition_by": ["pair", "shard"], "derived": {"pair": pair_folder("symbol")}}
-        return cls(warehouse.table(f"state/{job}/journal", schema, **layout), id_block("trade_id"))
-
-    def record(self, ticks: DataFrame) -> DataFrame:
-        """Add the ticks, and return all rows of the shards that they fall into."""
-        ticks = ticks.withColumns({"shard": self.shard, **self.table.derived})
+        """For finding the versions of a tick whatever their times."""
+        folders = {"pair": pair_folder("symbol"), "id_block": id_block("trade_id")}
+        table = warehouse.table(
+            f"state/{job}/journal_by_id",
+            {**schema, "pair": "string", "id_block": "bigint"},
+            partition_by=list(folders),
+            derived=folders,
+            sort_by=["trade_id"],
+        )
+        return cls(table)
+
+    def record(self, ticks: DataFrame, *keys: str) -> DataFrame:
+        """Add the ticks, and return all rows that share a pair and ``keys`` with one of them.
+
+        The span of the last key is also named in a filter, which lets the scan skip row groups.
+        """
+        ticks = ticks.withColumns(dict(self.table.derived))
+        self.table.recover()
         self.table.append(ticks)
         nearby = self.table.read_folders(ticks)
-        if shards := few_distinct(ticks.select("shard"), _MOST_LITERAL_SHARDS):
-            nearby = nearby.where(F.col("shard").isin([row.shard for row in shards]))
-        return restrict_to(nearby, ticks.select("symbol", "shard"))
+        if self._compact_crowded(nearby):
+            nearby = self.table.read_folders(ticks)
+        span = ticks.agg(F.min(keys[-1]), F.max(keys[-1])).first()
+        within = nearby.where(F.col(keys[-1]).between(*span))
+        return restrict_to(within, ticks.select("symbol", *keys))
+
+    def _compact_crowded(self, rows: DataFrame) -> bool:
+        files = Counter(path.rpartition("/")[0] for path in rows.inputFiles())
+        if max(files.values(), default=0) <= self.most_flushes:
+            return False
+        # A large write has many files, whose names share its id.
+        write = F.regexp_extract("_metadata.file_name", r"^part-\d+-([0-9a-f-]{36})", 1)
+        writes = rows.groupBy(*self.table.partition_by).agg(F.count_distinct(write).alias("writes"))
+        crowded = checkpoint(writes.where(F.col("writes") > self.most_flushes))
+        if crowded.isEmpty():
+            return False
+        self.table.compact(crowded, drop_repeats=True)
+        return True

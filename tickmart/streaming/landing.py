@@ -12,8 +12,8 @@ from tickmart.feeds.markets import coin_rows, scan_market_payloads
 from tickmart.feeds.trades import parse_messages, rejected_messages
 from tickmart.jobs.warehouse import Warehouse
 from tickmart.models.staging import STAGED_MARKETS, latest_snapshots, valid_snapshots
-from tickmart.operators.selection import latest_per_key
-from tickmart.session import cached
+from tickmart.operators.selection import broadcast_if_small, latest_per_key, restrict_to
+from tickmart.session import cached, checkpoint
 from tickmart.sources.schemas import MARKET_RESPONSES, RAW_TRADES
 from tickmart.streaming.job import StreamJob, stream_trades
 
@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 class TradeLanding(StreamJob):
     """The landing zone of ticks: per pair and trade hour, the last message of each trade id.
 
-    Folders follow the trade's own time, not the clock, so a resend meets its original.
+    Folders follow the trade's own time, not the clock, so a resend meets its original. A flush
+    writes each touched folder once: it adds a file, or rewrites the folder if it corrects a tick.
     """
 
     name = "trade_landing"
@@ -39,14 +40,26 @@ class TradeLanding(StreamJob):
             _report_rejects(self, rejected_messages(parsed), batch_id)
             ticks = stream_trades(parsed, self.pairs)
             if not ticks.isEmpty():
-                self.table.merge(ticks, self._last_messages)
+                self._land(ticks.withColumns(dict(self.table.derived)).select(*self.table.schema))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*RAW_TRADES, "dt", "hour")
 
-    def _last_messages(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        tick = ["trade_id", "symbol", *self.table.partition_by]
-        return latest_per_key(stored.union(new), tick, ["ingested_at", "message_id"])
+    def _land(self, ticks: DataFrame) -> None:
+        table, folder = self.table, list(self.table.partition_by)
+        tick, arrival = ["trade_id", "symbol", *folder], ["ingested_at", "message_id"]
+        latest = latest_per_key(ticks, tick, arrival)
+        if not table.exists():
+            table.append(latest)
+            return
+        table.recover()
+        stored = table.read_folders(ticks).select(*tick, F.struct(*arrival).alias("stored"))
+        is_news = F.col("stored").isNull() | (F.struct(*arrival) > F.col("stored"))
+        news = checkpoint(latest.join(stored, tick, "left").where(is_news))
+        corrected = checkpoint(news.where(F.col("stored").isNotNull()).select(folder).distinct())
+        if not corrected.isEmpty():
+            table.upsert(restrict_to(news, corrected), tick)
+        table.append(news.join(broadcast_if_small(corrected), folder, "anti"))
 
 
 class MarketSnapshots(StreamJob):
