@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline take effect in turn. The address and texts are made up."""
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -33,5 +34,31 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert 55 <= len(rare) <= 65 and 50 <= len(result) - len(rare) <= 70
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("language_id", [1, 1, 2, None]),
+        ("near_dedup", [1, 2, 3, 4, None]),
+        ("pii", [1, 1, 2, 3, 4, None]),
+        ("source_mix", [1, 1, 2, 3, 4, None]),
+        ("sentencepiece", [1, 1, 2, 3, 4, None]),
+    ],
+)
+def test_each_stage_on_odd_rows_and_clashing_columns(spark, tmp_path, name, ids):
+    rows = [
+        *[(1, "twice the same", "aa", "web", 14, 7)] * 2,
+        (2, prose("long", 50_000), None, None),
+        (3, None, "aa", "web"),
+        (4, "", None, "web"),
+        (None, "no id at all", "aa", None),
+    ]
+    clashing = ("score", "row", "digest", "tag", "rate", "copies", "piece_ids", "`a.b`")
+    docs = table(spark, ", ".join([DOCUMENTS, *(f"{column} int" for column in clashing)]), rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()
+    assert sorted((row.doc_id for row in result), key=str) == ids
+    assert name == "sentencepiece" or set(result) <= set(docs.collect())
+
+
 def test_an_empty_table(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == []

@@ -126,9 +126,7 @@ def _throw(
 
     # A strip is one unit of an element's height, and a region is one unit of a strip's time.
     elements, levels = unroll(np.ceil(weights).astype(np.int64))
-    strip_seeds = scramble(sets.elements[places][elements]) + (
-        levels.view(np.uint64) << np.uint64(48)
-    )
+    strip_seeds = scramble(sets.elements[places])[elements] + (levels << 48).view(np.uint64)
     strip_owners, covered = owners[elements], weights[elements] - levels
     strips, slots = unroll(n_slots[strip_owners])
     slots += first_slot[strip_owners][strips]

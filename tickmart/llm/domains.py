@@ -55,9 +55,8 @@ def fit_domain_classifier(
     rows = labelled.select(
         F.col(domain).cast("string").alias("domain"), text_or_empty("text").alias("text")
     ).where(F.col("domain").isNotNull())
-    found = (
-        collect_bounded(rows.groupBy("domain").count(), MOST_DOMAINS, "domains").sort_by("domain")
-    )
+    counted = rows.groupBy("domain").count()
+    found = collect_bounded(counted, MOST_DOMAINS, "domains").sort_by("domain")
     domains, sizes = found["domain"].to_pylist(), found["count"].to_numpy()
     place = _place(domains, F.col("domain"))
     sample = rows.where(uniform_draw("text") < F.get(numbers(examples_per_domain / sizes), place))
@@ -108,9 +107,8 @@ def with_memberships(
     schema = "n_tokens long, posteriors array<double>"
     named = (F.col(tag) if tag else F.lit(None)).cast("string")
     posteriors = let(let(_place(classifier.domains, named), weigh), normalise)
-    return with_text_columns(documents, "text", schema, classify).withColumn(
-        "posteriors", posteriors
-    )
+    classified = with_text_columns(documents, "text", schema, classify)
+    return classified.withColumn("posteriors", posteriors)
 
 
 def _place(domains: list[str], name: Column) -> Column:

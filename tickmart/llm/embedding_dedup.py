@@ -70,8 +70,7 @@ class StableHashing:
         directions = random.standard_normal((units.shape[1], count))
         intervals = np.floor(units @ directions / width + shifts).astype(np.int64).view(np.uint64)
         salted = scramble(intervals + scramble(np.arange(count, dtype=np.uint64)))
-        sums = salted.reshape(len(units), self.tables, self.projections).sum(axis=2)
-        return (sums >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        return salted.reshape(len(units), self.tables, self.projections).sum(axis=2).view(np.int64)
 
 
 def find_near_duplicate_vectors(
@@ -130,9 +129,8 @@ def _hashed_nodes(rows: DataFrame, hashing: StableHashing) -> DataFrame:
     distinct = rows.groupBy("digest", "label", "vector").agg(
         F.min("vec_id").alias("least_id"), F.count("*").alias("copies")
     )
-    return distinct.withColumns(
-        {"node": F.monotonically_increasing_id(), "keys": F.arrow_udf(keys, "array<int>")("vector")}
-    )
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    return numbered.withColumn("keys", F.arrow_udf(keys, "array<long>")("vector"))
 
 
 def _link_nodes(nodes: DataFrame, least_cosine: float, vectors_per_block: int) -> DataFrame:

@@ -97,9 +97,7 @@ def fit_transcript_model(labelled: DataFrame, least_share: float = 1e-3) -> Tran
     """
     rows = labelled.select(text_or_empty("text").alias("text"), "line_roles")
     named = rows.select(F.explode("line_roles").alias("role")).dropna().distinct()
-    roles = (
-        sorted(collect_bounded(named, MOST_ROLES, "roles")["role"].to_pylist()) or [DEFAULT_ROLE]
-    )
+    roles = sorted(collect_bounded(named, MOST_ROLES, "roles")[0].to_pylist()) or [DEFAULT_ROLE]
     counts = checkpoint(_count_features(rows, roles))
     states = range(2 * len(roles))
 
