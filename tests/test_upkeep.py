@@ -26,6 +26,7 @@ def test_scores_load_from_any_type_that_holds_them_unchanged(spark, warehouse, t
     for day, scores in values.items():
         rows = [score(f"2024-01-0{day}", None)] * 2
         write_retyped(tmp_path / f"in/dt=2024-01-0{day}", "sentiment", rows, score=scores)
+    (tmp_path / "in/dt=2024-02-30").mkdir()
     # This file is corrupted on purpose.
     (tmp_path / "in/dt=2024-01-06").mkdir()
     (tmp_path / "in/dt=2024-01-06/day.parquet").write_text("cut off")

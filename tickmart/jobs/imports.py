@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from datetime import date
 from functools import partial, reduce
@@ -23,6 +24,8 @@ from tickmart.sources.files import Files
 from tickmart.sources.inputs import literal_table
 from tickmart.sources.schemas import INPUT_TABLES, Schema
 
+log = logging.getLogger(__name__)
+
 _INTEGERS = ("int", "bigint")
 _FILE_TYPES = {"load_date": "date", "column_name": "string", "file_type": "string"}
 
@@ -82,8 +85,12 @@ def _schemas_by_date(
         except (PySparkException, Py4JJavaError):
             return StructType()
 
-    paths = Files(spark, folder).matching(f"{folder}/dt=????-??-??")
-    days = [date.fromisoformat(path.rpartition("=")[2]) for path in paths]
+    days = []
+    for path in Files(spark, folder).matching(f"{folder}/dt=????-??-??"):
+        try:
+            days.append(date.fromisoformat(path.rpartition("=")[2]))
+        except ValueError:
+            log.warning("%s names no real date and is left out", path)
     days = [day for day in days if dates is None or dates.first <= day <= dates.last]
     return dict(zip(days, side_by_side(spark, [partial(schema_of, day) for day in days])))
 

@@ -64,9 +64,8 @@ def affected_facts(models: Models, coin_days: DataFrame, days: list[date]) -> Da
     # A coin's neighbouring rows may lie any number of days away.
     before = top_per_key(history.where(day < days[0]), ["coin_id"], [day.desc()], reach)
     after = top_per_key(history.where(day > days[-1]), ["coin_id"], [day], reach)
-    nearby = history.where(day.between(days[0], days[-1])).union(
-        before.union(after).drop("position")
-    )
+    between = history.where(day.between(days[0], days[-1]))
+    nearby = between.union(before.union(after).drop("position"))
     in_order = Window.partitionBy("coin_id").orderBy("market_date")
     marks = {
         "needed": F.bool_or(day.isin(days)).over(in_order.rowsBetween(-reach, reach)),

@@ -56,7 +56,6 @@ def _gap_of_each(ticks: DataFrame, gaps: DataFrame) -> DataFrame:
     placed = total_before(both, ["symbol"], ["trade_id", F.desc("opens")], started="opens")
     placed = checkpoint(placed.withColumn("gap_no", F.col("started") + F.col("opens")))
     numbered = placed.where("opens = 1").select(*_GAP, "last_missing_id", "gap_no")
-    tried = placed.where("opens = 0").select(*IDENTITY, "gap_no").join(
-        numbered, ["symbol", "gap_no"]
-    )
+    candidates = placed.where("opens = 0 AND gap_no > 0").select(*IDENTITY, "gap_no")
+    tried = candidates.join(numbered, ["symbol", "gap_no"])
     return tried.where("trade_id <= last_missing_id").select("trade_id", *_GAP)

@@ -77,7 +77,7 @@ class MinuteBars(StreamJob):
     """One-minute bars over the first priced version of each tick; later ones are ignored.
 
     A journal by id tells which version of a batch's ticks came first. A journal by hour gets them
-    with that verdict, and a version that has once been outranked stays so.
+    so marked, and a version that has once been outranked stays so.
     """
 
     name = "minute_bars"

@@ -49,9 +49,8 @@ class TradeBursts(StreamJob):
         with cached(slotted.select(*_TICK).distinct()) as ticks:
             if ticks.isEmpty():
                 return
-            self.slots.upsert(
-                checkpoint(_slots(self.journal.record(ticks, "slot"))), ["symbol", "slot"]
-            )
+            slots = checkpoint(_slots(self.journal.record(ticks, "slot")))
+            self.slots.upsert(slots, ["symbol", "slot"])
             days = checkpoint(ticks.select(*_DAY).distinct())
         day_bursts = checkpoint(_join_spans(_of_days(self.slots, days), list(_DAY)))
         touches_midnight = (F.col("first_ms") % DAY_MS < LONGEST_PAUSE_MS) | (
