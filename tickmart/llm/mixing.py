@@ -92,12 +92,12 @@ class RateFit:
 
 
 def fit_rates(memberships: DataFrame, domains: list[str], target: MixTarget) -> RateFit:
-    """Fit rates over all rows of ``n_tokens`` and ``posteriors``.
+    """Fit rates over all rows of ``n_tokens`` and ``posteriors``, which are read once a step.
 
     Targets that no rates can meet are approached until the fit settles, and a warning is logged.
     Without any tokens or domains, every rate is 1.
     """
-    rows = checkpoint(memberships.select("n_tokens", "posteriors"))
+    rows = memberships.select("n_tokens", "posteriors")
 
     def split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         posteriors = as_matrix(batch["posteriors"], len(domains))
@@ -140,16 +140,14 @@ def plan_mix(
     tag: str | None = "source",
     seed: int = 0,
 ) -> DataFrame:
-    """Add ``n_tokens``, ``posteriors``, the fitted ``rate`` and the whole number of ``copies``.
+    """Each row's ``doc_id``, ``tag``, ``n_tokens``, ``posteriors``, ``rate`` and whole ``copies``.
 
     The rate is rounded up or down by a hash of the seed, ``doc_id`` and ``text``, so reruns and
     retries agree, and so do repeated rows. ``with_memberships`` explains ``tag`` and null texts. An
     empty table stays empty. No text is shuffled, and a hot domain is no hot key.
     """
-    members = with_memberships(documents, classifier, tag)
-    fit = fit_rates(members, classifier.domains, target)
-    copies = F.floor(F.col("rate") + uniform_draw(F.lit(seed), "doc_id", "text")).cast("int")
-    return members.withColumn("rate", fit.rate(F.col("posteriors"))).withColumn("copies", copies)
+    members = checkpoint(_members(documents, classifier, tag, seed).drop("row"))
+    return _with_copies(members, fit_rates(members, classifier.domains, target))
 
 
 def mix(
@@ -160,10 +158,30 @@ def mix(
     seed: int = 0,
 ) -> DataFrame:
     """Each row, unchanged, as often as ``plan_mix`` gives it copies."""
-    named = F.col(tag) if tag else F.lit(None)
-    rows = documents.select("doc_id", "text", named.alias("tag"), F.struct("*").alias("row"))
-    planned = plan_mix(rows, classifier, target, "tag", seed)
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    members = _members(documents, classifier, tag, seed)
+    # Classifying the texts a second time costs less than storing or shuffling them.
+    fit = fit_rates(checkpoint(members.drop("row", "draw")), classifier.domains, target)
+    each_copy = F.explode(F.array_repeat(F.lit(0), "copies"))
+    return _with_copies(members, fit).select("row", each_copy).select("row.*")
+
+
+def _members(
+    documents: DataFrame, classifier: DomainClassifier, tag: str | None, seed: int
+) -> DataFrame:
+    rows = documents.select(
+        "doc_id",
+        "text",
+        (F.col(tag) if tag else F.lit(None)).cast("string").alias("tag"),
+        uniform_draw(F.lit(seed), "doc_id", "text").alias("draw"),
+        F.struct("*").alias("row"),
+    )
+    return with_memberships(rows, classifier, "tag").drop("text")
+
+
+def _with_copies(members: DataFrame, fit: RateFit) -> DataFrame:
+    rated = members.withColumn("rate", fit.rate(F.col("posteriors")))
+    copies = F.floor(F.col("rate") + F.col("draw")).cast("int")
+    return rated.withColumn("copies", copies).drop("draw")
 
 
 def _steps_to_try(overlap: np.ndarray, excess: np.ndarray) -> np.ndarray:

@@ -73,7 +73,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = read_corpus_table(spark, folder, "documents")
     planned = mixing.plan_mix(documents, fit_domain_classifier(documents))
-    return planned.select("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")
+    return planned.withColumnRenamed("tag", "source")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
