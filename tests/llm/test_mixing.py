@@ -57,7 +57,7 @@ def test_targets_are_met_although_many_rates_reach_zero(spark):
     posteriors, tokens = random.dirichlet([1.5, 0.3, 0.3], 500), random.integers(0, 900, 500)
     rows = zip(tokens.tolist(), posteriors.tolist())
     fit, rates = fitted(spark, rows, MixTarget({"a": 0.3, "b": 0.5, "c": 0.2}))
-    assert rates.min() == 0 and (rates == 0).mean() > 0.3 and len(fit.steps) > 1
+    assert rates.min() == 0 and (rates == 0).mean() > 0.3 and 1 < len(fit.steps) <= 8
     assert (rates * tokens) @ posteriors / tokens.sum() == pytest.approx([0.3, 0.5, 0.2], abs=1e-4)
 
 

@@ -6,7 +6,7 @@ descent on the squared distance of those totals from the targets, starting from
 
 A document's gradient is its posteriors times one vector that all documents share. Its rate is
 therefore a function of its posteriors and the list of those vectors, so no table of rates is ever
-rewritten or joined: each step is one pass over the memberships that returns a few sums.
+rewritten or joined: a step takes two passes over the memberships, each returning a few sums.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tickmart.session import checkpoint
 
 _LOG = logging.getLogger(__name__)
 
-# Each pass tries the gradient under these dampings of the domains' overlap, from a Newton step to
+# Each step tries the gradient under these dampings of the domains' overlap, from a Newton step to
 # nearly the plain gradient, each at these lengths, and takes the best.
 _DAMPINGS = (1e-9, 1e-3, 3e-2, 10.0)
 _LENGTHS = (0.25, 1.0, 2.0, 4.0, 16.0, 64.0)
@@ -92,7 +92,7 @@ class RateFit:
 
 
 def fit_rates(memberships: DataFrame, domains: list[str], target: MixTarget) -> RateFit:
-    """Fit rates over all rows of ``n_tokens`` and ``posteriors``, which are read once a step.
+    """Fit rates over all rows of ``n_tokens`` and ``posteriors``, which are read twice a step.
 
     Targets that no rates can meet are approached until the fit settles, and a warning is logged.
     Without any tokens or domains, every rate is 1.
@@ -103,9 +103,15 @@ def fit_rates(memberships: DataFrame, domains: list[str], target: MixTarget) ->
         posteriors = as_matrix(batch["posteriors"], len(domains))
         return posteriors, posteriors * batch["n_tokens"].to_numpy()[:, None]
 
-    def overlap_in(batch: pa.RecordBatch) -> np.ndarray:
-        posteriors, tokens = split(batch)
-        return tokens.T @ posteriors
+    def overlap_among_free(fit: RateFit | None) -> np.ndarray:
+        """How domains share the tokens of all documents, or of those whose rate is at no bound."""
+
+        def overlap_in(batch: pa.RecordBatch) -> np.ndarray:
+            posteriors, tokens = split(batch)
+            free = ~np.isin(fit.rates(posteriors), (0, fit.most_rate)) if fit else slice(None)
+            return tokens[free].T @ posteriors[free]
+
+        return sum_over_batches(rows, (len(domains), len(domains)), overlap_in)
 
     def totals_after(fit: RateFit, steps: np.ndarray) -> np.ndarray:
         def totals_in(batch: pa.RecordBatch) -> np.ndarray:
@@ -114,15 +120,17 @@ def fit_rates(memberships: DataFrame, domains: list[str], target: MixTarget) ->
 
         return sum_over_batches(rows, steps.shape, totals_in)
 
-    overlap = sum_over_batches(rows, (len(domains), len(domains)), overlap_in)
+    overlap = overlap_among_free(None)
     present = overlap.sum(axis=1)
     wanted = target.totals(domains, present.sum())
     if not present.sum():
         return RateFit(1.0, (), target.most_rate, wanted, present)
     start = float(min(wanted.sum() / present.sum(), target.most_rate))
     fit = RateFit(start, (), float(target.most_rate), wanted, start * present)
+    scale = np.linalg.eigvalsh(overlap)[-1]
     while (gap := np.abs(fit.expected - wanted).max()) > target.tolerance * wanted.sum():
-        steps = _steps_to_try(overlap, fit.expected - wanted)
+        overlap = overlap_among_free(fit) if fit.steps else overlap
+        steps = _steps_to_try(overlap / scale, (fit.expected - wanted) / scale)
         outcomes = totals_after(fit, steps)
         distances = np.square(outcomes - wanted).sum(axis=1)
         best = distances.argmin()
@@ -185,6 +193,6 @@ def _with_copies(members: DataFrame, fit: RateFit) -> DataFrame:
 
 
 def _steps_to_try(overlap: np.ndarray, excess: np.ndarray) -> np.ndarray:
-    largest = np.linalg.eigvalsh(overlap)[-1] * np.eye(len(excess))
-    directions = [np.linalg.solve(overlap + damping * largest, excess) for damping in _DAMPINGS]
+    identity = np.eye(len(excess))
+    directions = [np.linalg.solve(overlap + damping * identity, excess) for damping in _DAMPINGS]
     return np.array([length * direction for direction in directions for length in _LENGTHS])
