@@ -39,7 +39,7 @@ def test_posteriors_weigh_the_text_against_the_tag(spark, classifier):
     assert [(row.n_tokens, np.round(row.posteriors, 2).tolist()) for row in found.collect()] == [
         (200, [0, 1, 0]),
         (200, [0, 1, 0]),
-        (0, [0.03, 0.03, 0.93]),
+        (0, [0, 0, 0.99]),
         (0, [0.33, 0.33, 0.33]),
         (99_501, [0, 1, 0]),
     ]

@@ -79,13 +79,14 @@ def fit_domain_classifier(
 
 
 def with_memberships(
-    documents: DataFrame, classifier: DomainClassifier, tag: str | None = None, trust: float = 0.9
+    documents: DataFrame, classifier: DomainClassifier, tag: str | None = None, trust: float = 0.99
 ) -> DataFrame:
     """Add ``n_tokens``, the words of the whole ``text``, and its ``posteriors`` over the domains.
 
     If the column ``tag`` names a known domain, that domain gets ``trust`` of the prior, and the
-    text has to outweigh it. Otherwise the prior is the classifier's shares. A null or empty text
-    has no tokens and keeps its prior. With no known domain, the posteriors are empty.
+    text has to outweigh it. The rest is spread evenly; spread by shares, it would fill a large
+    domain's target with other domains' documents. Without a tag, the prior is the shares. A null or
+    empty text has no tokens and keeps its prior. With no known domain, the posteriors are empty.
     """
     if not 0 <= trust < 1:
         raise ValueError("trust must be at least 0 and below 1")
@@ -96,8 +97,9 @@ def with_memberships(
 
     def weigh(tagged: Column) -> Column:
         def with_prior(likelihood: Column, place: Column) -> Column:
-            by_share = numbers((1 - trust) * classifier.shares)[place]
-            return likelihood * (by_share + F.when(place == tagged, trust).otherwise(0.0))
+            rest = (1 - trust) / max(len(classifier.domains), 1)
+            by_tag = F.when(place == tagged, trust + rest).when(tagged >= 0, rest)
+            return likelihood * by_tag.otherwise(numbers(classifier.shares)[place])
 
         return F.transform("posteriors", with_prior)
 
