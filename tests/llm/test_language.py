@@ -21,7 +21,7 @@ def model(spark):
 
 
 def test_scores_are_log_frequencies_of_the_longest_known_features(model):
-    scores = model.score_words(pa.array(["abcde", "both", "abcdq", "qyzq", "qyq", "qqq"]))
+    scores, known = model.score_words(pa.array(["abcde", "both", "abcdq", "qyzq", "qyq", "qqq"]))
     # With its padding, aa has 11 5-grams; bb has 9 2-grams and 7 letters.
     expected = [
         [math.log(3 / 4), ABSENT, ABSENT],
@@ -33,6 +33,7 @@ def test_scores_are_log_frequencies_of_the_longest_known_features(model):
     ]
     assert model.languages == ["aa", "bb", "cc"]
     assert scores.tolist() == [pytest.approx(row, rel=1e-5) for row in expected]
+    assert known.tolist() == [True] * 5 + [False]
 
 
 def test_odd_texts(spark, model):
@@ -42,7 +43,7 @@ def test_odd_texts(spark, model):
     assert "Exchange" not in physical_plan(found)
     assert [(row.lang_pred, round(row.score, 3)) for row in found.collect()] == [
         *[("und", 0)] * 3,
-        ("aa", 0.333),
+        ("aa", 0),
         *[("bb", 1)] * 3,
         ("cc", 1),
     ]
@@ -53,6 +54,13 @@ def test_rejected_rows_go_and_the_others_keep_their_columns(spark, model):
     assert_same_rows(keep_identified(table(spark, f"{TEXTS}, score string", rows), model), rows[:1])
 
 
+@pytest.mark.parametrize("labelled", [[("abc", "aa")], [("abc", "aa"), ("xyz", "bb")]])
+def test_an_unknown_script_is_rejected_however_few_languages_there_are(spark, labelled):
+    model = fit_language_model(table(spark, LABELLED, labelled))
+    rows = [(1, "abc"), (2, "abc abc abc 数据"), (3, "数据"), (4, "abc жук жук жук")]
+    assert_same_rows(keep_identified(table(spark, TEXTS, rows), model), rows[:2])
+
+
 def test_rare_features_are_left_out(spark):
     model = fit_language_model(table(spark, LABELLED, [("a " * 99 + "b", "aa")]), 1, 0.05)
     assert [len(known) for known in model.features.values()] == [1, 1]

@@ -38,8 +38,11 @@ class LanguageModel:
     features: dict[int, pd.Index]
     log_frequencies: dict[int, np.ndarray]
 
-    def score_words(self, words: pa.Array) -> np.ndarray:
-        """A row of log frequencies for each word; zeros if not even a letter of it is known."""
+    def score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, a row of log frequencies and whether even a letter of it is known.
+
+        If none is, the row holds zeros.
+        """
         scores = np.zeros((len(words), len(self.languages)), np.float32)
         unseen = np.arange(len(words))
         for order in sorted(self.features, key=lambda order: (order != _WORD, -order)):
@@ -51,20 +54,24 @@ class LanguageModel:
                 sums = np.bincount(owners, column[rows], len(unseen))
                 scores[unseen, index] = sums / np.maximum(known, 1)
             unseen = unseen[known == 0]
-        return scores
+        return scores, np.bincount(unseen, minlength=len(words)) == 0
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The likeliest language of each text and its probability."""
+        """The likeliest language of each text, and its probability times the share of known words.
+
+        Probabilities alone add up to 1 even for a text in a script that no language uses.
+        """
         names = pa.array([*self.languages, UNDETERMINED])
         if not self.languages:
             return names.take(np.zeros(len(texts), int)), np.zeros(len(texts))
         words = runs_of_letters(texts)
+        totals = words.total(np.column_stack(self.score_words(words.distinct)))
+        n_words, n_known = np.maximum(words.counts, 1), totals[:, -1]
         # Words are far from independent, so n of them count as sqrt(n) observations.
-        evidence = words.total(self.score_words(words.distinct))
-        evidence /= np.sqrt(np.maximum(words.counts, 1))[:, None]
+        evidence = totals[:, :-1] / np.sqrt(n_words)[:, None]
         probability = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         best = np.where(words.counts > 0, evidence.argmax(axis=1), len(self.languages))
-        return names.take(best), np.where(words.counts > 0, probability, 0.0)
+        return names.take(best), probability * n_known / n_words
 
 
 def fit_language_model(
@@ -107,11 +114,11 @@ def fit_language_model(
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score``, from the whole ``text`` and nothing else.
+    """Add ``lang_pred`` and its ``score`` from 0 to 1, from the whole ``text`` and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
     no language. Ties go to the first language in sorted order, so a text in an unknown script gets
-    that one, with one over the number of languages as its score. Nothing is shuffled.
+    that one, with a score of 0. Nothing is shuffled.
     """
     return with_text_columns(
         documents, "text", "lang_pred string, score double", lambda texts: map(model.predict, texts)
@@ -121,7 +128,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, least_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose language the model names with at least that probability."""
+    """The rows, unchanged, whose language the model names with at least that score."""
     rows = documents.select("text", F.struct("*").alias("row"))
     accepted = (F.col("score") > 0) & (F.col("score") >= least_score)
     return identify_language(rows, model).where(accepted).select("row.*")
