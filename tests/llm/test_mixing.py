@@ -45,6 +45,14 @@ def test_posteriors_weigh_the_text_against_the_tag(spark, classifier):
     ]
 
 
+def test_a_domain_of_copies_is_learned_from_its_share_of_the_sample(spark):
+    texts = {name: prose(name, 300, own) for name, own in LETTERS.items()}
+    rows = [(n, text, name) for name, text in texts.items() for n in range(1000)]
+    classifier = fit_domain_classifier(table(spark, SOURCED, rows), "source", 30)
+    found = with_memberships(table(spark, TEXTS, enumerate(texts.values())), classifier)
+    assert np.round([row.posteriors for row in found.collect()], 2).tolist() == np.eye(3).tolist()
+
+
 def test_the_only_solution_is_found(spark):
     # 100 (0.9 r + 0.2 s) = 100 and 100 (0.1 r + 0.8 s) = 300.
     rows = [(100, [0.9, 0.1]), (100, [0.2, 0.8])]

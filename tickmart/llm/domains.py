@@ -50,16 +50,18 @@ def fit_domain_classifier(
     """Learn from ``text`` to tell the non-null values of the column ``domain`` apart.
 
     Shares count all rows. Words are counted in a sample of about ``examples_per_domain`` texts of
-    each domain, chosen by their hash, or in all of a smaller domain.
+    each domain, or in all of a smaller domain. Rows are chosen by the hash of ``doc_id`` and text,
+    so a large group of copies neither floods the sample nor is missing from it.
     """
     rows = labelled.select(
-        F.col(domain).cast("string").alias("domain"), text_or_empty("text").alias("text")
+        "doc_id", F.col(domain).cast("string").alias("domain"), text_or_empty("text").alias("text")
     ).where(F.col("domain").isNotNull())
     counted = rows.groupBy("domain").count()
     found = collect_bounded(counted, MOST_DOMAINS, "domains").sort_by("domain")
     domains, sizes = found["domain"].to_pylist(), found["count"].to_numpy()
     place = _place(domains, F.col("domain"))
-    sample = rows.where(uniform_draw("text") < F.get(numbers(examples_per_domain / sizes), place))
+    chance = F.get(numbers(examples_per_domain / sizes), place)
+    sample = rows.where(uniform_draw("doc_id", "text") < chance)
 
     def count_words(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(slots * len(domains))
