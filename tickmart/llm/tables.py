@@ -1,7 +1,10 @@
-"""Read the corpus tables of a data folder, and name new folders for what is made from them."""
+"""Read the corpus tables of a data folder, and reach the storage for what is made from them."""
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.session import shared_folder, unique_name
@@ -15,3 +18,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def new_output_folder(spark: SparkSession, label: str) -> str:
     """A path on shared storage that no other run uses."""
     return f"{shared_folder(spark)}/{unique_name(label)}"
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a local path, or for one as Hadoop spells it."""
+    scheme, colon, rest = path.partition(":/")
+    if not colon:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:/{quote(rest, safe='/:@')}")

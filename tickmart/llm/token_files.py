@@ -23,11 +23,9 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +33,7 @@ from pyspark.sql import functions as F
 from tickmart.llm.batches import even_runs, text_or_empty, text_runs
 from tickmart.llm.elias_fano import EliasFano
 from tickmart.llm.ragged import offsets_of
+from tickmart.llm.tables import file_system
 from tickmart.llm.token_ids import BatchEncoder, load_tokenizer
 from tickmart.operators.ordered import total_before
 from tickmart.session import checkpoint
@@ -115,7 +114,7 @@ class TokenShard:
     """Random access to one shard, given its path without a suffix. It needs no Spark session."""
 
     def __init__(self, path: str) -> None:
-        self._system, self._path = _file_system(path)
+        self._system, self._path = file_system(path)
         with self._system.open_input_stream(f"{self._path}.index") as file:
             index = io.BytesIO(file.read())
         header = struct.unpack(_HEADER, index.read(struct.calcsize(_HEADER)))
@@ -175,7 +174,7 @@ def _encode(
 
 def _write_shard(path: str, chunks: Iterator[_Chunk], enough_tokens: int) -> dict[str, int]:
     """Take chunks until there are enough tokens or none is left, and return the shard's counts."""
-    system, path = _file_system(path)
+    system, path = file_system(path)
     doc_ids, lengths, n_tokens = [], [], 0
     with system.open_output_stream(f"{path}.ids") as file:
         for chunk in chunks:
@@ -213,11 +212,3 @@ def _documents_of(shard: TokenShard, first_token: int) -> Iterator[pa.RecordBatc
                 "ids": packed.cast(pa.binary()),
             }
         )
-
-
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a local path, or for one as Hadoop spells it."""
-    scheme, colon, rest = path.partition(":/")
-    if not colon:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:/{quote(rest, safe='/:@')}")
