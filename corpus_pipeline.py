@@ -20,7 +20,7 @@ from tickmart.llm.token_ids import tokenizer_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters, or no language with a probability of at least a half.
+    """Drop documents that have no letters, or no language with a score of at least a half.
 
     Languages are learned from the folder's labelled documents. If none has a label, nothing can be
     judged and all documents stay.
