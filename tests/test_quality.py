@@ -36,6 +36,13 @@ def test_each_kind_of_check_finds_its_fault(spark):
     assert_same_rows(checks.quality_failures(models, suite).select("value", "row_count"), failures)
 
 
+def test_ids_beyond_the_precision_of_doubles_stay_apart(spark):
+    ids = [[2**62], [2**62 + 1], [2**62 + 1], [None]]
+    models = {"ticks": literal_table(spark, {"id": "bigint"}, ids)}
+    failures = checks.quality_failures(models, [checks.check_unique("ticks", "id")])
+    assert_same_rows(failures.select("value", "row_count"), [(str(2**62 + 1), 2)])
+
+
 def test_distinct_trades_are_within_five_percent(spark, folder):
     exact = sorted(duckdb_over(folder).sql(plain_sql("exact_distinct_trades")).fetchall())
     estimates = sorted(quality.approx_distinct_trades(spark, folder).collect())

@@ -1,7 +1,8 @@
 """Declare checks on named models and run them together.
 
 However many checks a model has, it is scanned once. Each check marks the rows that it needs to
-look at, and one aggregate counts them per check and value.
+look at, and one aggregate counts them per check and value. Whole numbers that must be unique are
+counted as numbers, and become text only if they fail.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ ACCEPTED_VALUES, RELATIONSHIPS = "accepted_values", "relationships"
 ROW_COUNT = "row_count"
 
 _LABELS = {"check_no": "int", "model": "string", "column_name": "string", "check_name": "string"}
+_MARK = "struct<check_no: int, number: bigint, text: string>"
 
 
 @dataclass(frozen=True)
@@ -114,9 +117,10 @@ def _offences(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
     suspects = reduce(DataFrame.union, (_suspects(models[m], m, checks) for m in checked_models))
     uniques = [no for no, check in enumerate(checks) if check.name == UNIQUE]
     offences = (
-        suspects.groupBy("check_no", "value")
+        suspects.groupBy("check_no", "number", "text")
         .agg(F.count("*").alias("row_count"))
         .where(~F.col("check_no").isin(uniques) | (F.col("row_count") > 1))
+        .selectExpr("check_no", "coalesce(text, string(number)) AS value", "row_count")
     )
     parents = [
         models[check.parent[0]].select(
@@ -131,10 +135,22 @@ def _offences(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
 
 
 def _suspects(rows: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
-    marks = [
-        F.when(check.may_fail(), F.struct(F.lit(no), check.value().alias("value")))
-        for no, check in enumerate(checks)
-        if check.model == model
-    ]
-    marked = rows.select(F.explode(F.array(*marks)).alias("mark"))
-    return marked.where(F.col("mark").isNotNull()).select("mark.*").toDF("check_no", "value")
+    """``check_no`` and the value, as ``number`` or ``text``, for each check that a row may fail."""
+    whole = {(name,) for name, sql_type in rows.dtypes if sql_type in ("int", "bigint")}
+    own = {no: check for no, check in enumerate(checks) if check.model == model}
+
+    def mark(no: int, check: Check) -> Column:
+        if check.name == UNIQUE and check.columns in whole:
+            number, text = F.col(check.columns[0]), F.lit(None)
+            may_fail = number.isNotNull()
+        else:
+            number, text, may_fail = F.lit(None), check.value(), check.may_fail()
+        return F.when(may_fail, F.struct(F.lit(no), number, text).cast(_MARK))
+
+    marks = {no: mark(no, check) for no, check in own.items()}
+    # Nulls are rare, so a row without any is spared the marks of those checks.
+    nulls = [check.may_fail() for check in own.values() if check.name == NOT_NULL]
+    usual = F.array(*(marks[no] for no, check in own.items() if check.name != NOT_NULL))
+    needed = F.when(reduce(or_, nulls, F.lit(False)), F.array(*marks.values())).otherwise(usual)
+    marked = rows.select(F.explode_outer(needed).alias("mark"))
+    return marked.select("mark.*").where(F.col("check_no").isNotNull())
