@@ -80,25 +80,20 @@ def trailing_vwap(ticks: DataFrame) -> DataFrame:
 
     The span is added up from three parts: the current slot so far, the whole slots before it, and
     the rest of the same slot a day earlier. Nothing is subtracted, so a huge trade leaves no
-    rounding error behind once it has left the span. Ticks are first summed per millisecond, which
-    limits a window to the milliseconds of two slots however busy the pair is.
+    rounding error behind once it has left the span. Ticks are first summed per millisecond and
+    salt, which limits a window to the milliseconds of two slots however busy the pair is.
     """
     # Neighbouring ids share one of 64 salts, so only a crowded millisecond is spread over tasks.
     ticks = ticks.withColumn("salt", F.expr("hash(shiftright(trade_id, 10)) & 63"))
-    instants = ticks.groupBy("trade_time_ms", "symbol").agg(
+    instants = ticks.groupBy("trade_time_ms", "symbol", "salt").agg(
         F.count("*").alias("trades"),
         F.sum("notional_usd").alias("volume"),
         F.sum("quantity").alias("quantity"),
-        F.min("salt").alias("first_salt"),
-        F.max("salt").alias("last_salt"),
-        F.expr("bit_or(shiftleft(1L, salt))").alias("salts"),
     )
     trades, volume, quantity = (F.col(name) + F.zeroifnull(f"whole_{name}") for name in _AMOUNTS)
     spans = (
         _span_ends(instants)
         .join(_whole_slots(ticks), ["slot", "symbol"])
-        .withColumn("salt", F.explode(F.sequence("first_salt", "last_salt")))
-        .where("bit_get(salts, salt) = 1")
         .select(
             *("symbol", "trade_time_ms", "salt"),
             trades.alias("trades_24h"),
@@ -106,8 +101,9 @@ def trailing_vwap(ticks: DataFrame) -> DataFrame:
             (volume / quantity).alias("vwap_24h"),
         )
     )
+    trade_time = from_epoch_ms("trade_time_ms").alias("trade_time")
     return ticks.join(spans, ["trade_time_ms", "symbol", "salt"]).select(
-        "symbol", "trade_id", "trade_time", "price", "trades_24h", "volume_24h_usd", "vwap_24h"
+        "symbol", "trade_id", trade_time, "price", "trades_24h", "volume_24h_usd", "vwap_24h"
     )
 
 
@@ -125,12 +121,13 @@ def _whole_slots(ticks: DataFrame) -> DataFrame:
 
 def _span_ends(instants: DataFrame) -> DataFrame:
     """Per instant, the sums over its slot so far and over the rest of that slot a day earlier."""
-    # Each instant also appears a day later, where it is part of yesterday's slot.
-    yesterday = F.col("shift") > 0
+    # Each instant also appears a day later and without its salt, as part of yesterday's slot.
+    yesterday = F.col("salt").isNull()
     overlaid = (
         instants.withColumn("shift", F.explode(F.lit([0, DAY_MS])))
         .withColumn("at", F.col("trade_time_ms") + F.col("shift"))
-        .withColumn("slot", floor_ms("at", _SLOT_MS))
+        .withColumn("salt", F.when(F.col("shift") == 0, F.col("salt")))
+        .select("symbol", floor_ms("at", _SLOT_MS).alias("slot"), "at", "salt", *_AMOUNTS)
     )
     slot = Window.partitionBy("slot", "symbol")
     so_far = slot.orderBy("at")
@@ -140,4 +137,4 @@ def _span_ends(instants: DataFrame) -> DataFrame:
         + F.zeroifnull(F.sum(F.when(yesterday, F.col(name))).over(still_ahead))
         for name in _AMOUNTS
     }
-    return overlaid.withColumns(sums).where(~yesterday)
+    return overlaid.withColumns(sums).where(~yesterday).withColumnRenamed("at", "trade_time_ms")
