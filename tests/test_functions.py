@@ -1,6 +1,7 @@
 """Column helpers, against Python's own arithmetic and calendar."""
 
 from datetime import date, datetime
+from functools import partial
 from hashlib import md5
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tests.rows import at, iso, ms
 from tests.support import assert_matches_sql, duckdb_over
 from tickmart.dates import DateRange, calendar_through
 from tickmart.functions import times
-from tickmart.functions.keys import pair_folder, surrogate_key
+from tickmart.functions.keys import pair_folder, surrogate_key, upper_is_in
 from tickmart.functions.numbers import share_of_total
 from tickmart.models.marts import dim_date
 from tickmart.plans.catalog import plain_sql
@@ -72,3 +73,10 @@ def test_calendar_has_iso_weeks_and_sunday_zero(spark, tiny_folder):
 
 def test_a_range_that_ends_before_it_starts_is_empty(spark):
     assert DateRange(date(2024, 1, 5), date(2024, 1, 1)).spine(spark, "day").count() == 0
+
+
+def test_the_pushable_name_filter_keeps_every_spelling(spark):
+    texts = ["SOL", "Sol", "sOL", "ſol", " SOL", "SOLO", "1inch", "BTC", "ßv", "étoile", ""]
+    for names in ({"SOL", "1INCH", "SSV", "ÉTOILE"}, {""}, set()):
+        found = evaluate(spark, "string", texts, partial(upper_is_in, names=names))
+        assert found == [text.upper() in names for text in texts]

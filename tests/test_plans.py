@@ -41,6 +41,11 @@ def test_the_fact_scans_the_ticks_once(spark, tiny_folder):
     assert physical_plan(models.star_join(spark, tiny_folder)).count("raw_trades.parquet") == 1
 
 
+def test_a_chart_names_its_pairs_in_the_scan_of_the_ticks(spark, tiny_folder):
+    plan = physical_plan(models.price_vs_rolling_avg(spark, tiny_folder))
+    assert re.search(r"PushedFilters: .*StringStartsWith\(symbol,B\)", plan)
+
+
 def test_the_latest_share_skips_older_snapshots_and_all_ticks(spark, tiny_folder):
     plan = physical_plan(models.market_cap_share(spark, tiny_folder))
     assert "GreaterThanOrEqual(ingested_date," in plan

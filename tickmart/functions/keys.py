@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,16 @@ def id_block(trade_id: ColumnOrName) -> Column:
     trade falls into the same block whatever its time.
     """
     return F.shiftright(trade_id, ID_BLOCK_BITS)
+
+
+def upper_is_in(column: str, names: Collection[str]) -> Column:
+    """Whether the column in upper case is one of the names, in a form that Parquet can use.
+
+    Spark pushes no function of a column into a scan. But a spelling starts either as its name does
+    or with a character from ``a`` on, and that much lets the scan skip row groups.
+    """
+    text = F.col(column)
+    possible = text >= "a"
+    for initial in sorted({name[:1] for name in names}):
+        possible |= text.startswith(initial)
+    return possible & F.upper(text).isin(sorted(names))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.dates import DateRange, calendar_through
+from tickmart.functions.keys import upper_is_in
 from tickmart.models import marts, metrics, staging
-from tickmart.operators.selection import restrict_to
+from tickmart.operators.selection import few_distinct, restrict_to
 from tickmart.session import checkpoint, side_by_side
+from tickmart.sources.inputs import literal_table
 
 LAYERS = {
     "staging": ("stage_trades", "stage_markets", "stage_sentiment"),
@@ -22,6 +24,8 @@ LAYERS = {
 }
 LAYER_OF = {model: layer for layer, names in LAYERS.items() for model in names}
 
+_MOST_NAMED_PAIRS = 50
+
 
 @dataclass(eq=False)
 class Models:
@@ -104,11 +108,16 @@ class Models:
 
         A filter on the coin dimension cannot pass through hashed keys. Narrowing the inputs spares
         the work on all other coins' snapshots and ticks, and changes no row of the chosen coins.
+        A few pairs are named in the scan of the ticks; more are picked out by the mapping's join.
         """
         named = self.raw_markets.where(F.upper("symbol").isin(*tickers))
         snapshots = checkpoint(restrict_to(self.raw_markets, named.select("coin_id")))
         pairs = self.pair_coins.join(snapshots.select("coin_id").distinct(), "coin_id", "semi")
-        return replace(self, raw_markets=snapshots, pair_coins=pairs)
+        ticks, listed = self.raw_trades, few_distinct(pairs, _MOST_NAMED_PAIRS)
+        if listed is not None:
+            pairs = literal_table(self.spark, dict(pairs.dtypes), listed)
+            ticks = ticks.where(upper_is_in("symbol", {pair.symbol for pair in listed} - {None}))
+        return replace(self, raw_trades=ticks, raw_markets=snapshots, pair_coins=pairs)
 
     def since_latest_day(self) -> Models:
         """The same models for only the snapshots from the calendar's last priced day on.
