@@ -43,6 +43,35 @@ def test_a_failed_write_leaves_the_published_mart(spark, warehouse):
     assert len(files_under(f"{warehouse.root}/marts")) == 2
 
 
+def test_a_reader_finds_one_whole_release_after_every_statement(spark, warehouse, monkeypatch):
+    def release(*days):
+        schema = warehouse.mart("fact_trades").layout.schema
+        rows = [[{"market_date": date(2024, 1, day)}.get(name) for name in schema] for day in days]
+        warehouse.rebuild_mart("fact_trades", literal_table(spark, schema, rows))
+
+    def run_then_read(*statement, run=spark.sql, **arguments):
+        result = run(*statement, **arguments)
+        fact = spark.newSession().table(warehouse.model_name("fact_trades"))
+        seen.add(frozenset(row.market_date.day for row in fact.collect()))
+        return result
+
+    seen = set()
+    release(1, 2)
+    monkeypatch.setattr(spark, "sql", run_then_read)
+    release(2, 3, 4)
+    release()
+    assert seen == {frozenset({1, 2}), frozenset({2, 3, 4}), frozenset()}
+
+
+def test_a_name_follows_a_table_with_other_columns_or_listed_folders(spark, warehouse):
+    narrow = {"n": "int", "part": "int"}
+    for release, schema in enumerate([narrow, narrow, {"added": "int", **narrow}]):
+        table = warehouse.table(f"release_{release}", schema, partition_by=["part"])
+        table.append(literal_table(spark, schema, rows := [[release] * len(schema)]))
+        (table.take_name if release else table.register)(warehouse.name, "moving")
+        assert_same_rows(spark.table(f"{warehouse.name}.moving"), rows)
+
+
 def test_views_follow_the_loads_at_once_and_marts_with_the_release(spark, warehouse):
     pairs = frame(spark, "pair_coins", [{"symbol": "BTCUSDT", "coin_id": "bitcoin"}])
 

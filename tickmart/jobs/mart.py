@@ -31,30 +31,14 @@ class Mart:
         table = self._folder_of(self._release() + 1)
         if self.published().exists():
             # A run may have stopped between publishing a release and telling the catalog.
-            self._point_catalog_at(self.published())
+            self.published().take_name(self.database, self.name)
         table.overwrite(rows)
         return table.read()
 
     def publish(self) -> None:
         """Put the release that ``write_aside`` has completed in place of the published one."""
         self._files().mark(f"{self.layout.path}/releases/{self._release() + 1:09d}")
-        self._point_catalog_at(self.published())
-
-    def _point_catalog_at(self, table: ParquetTable) -> None:
-        spark, name = table.spark, f"`{self.database}`.`{self.name}`"
-        if not spark.catalog.tableExists(name):
-            table.register(self.database, self.name)
-        elif not self._location(name).endswith(table.path.rpartition("/")[2]):
-            # The tables are external, so dropping one removes no file.
-            upcoming = f"`{self.database}`.`{self.name}_next`"
-            spark.sql(f"DROP TABLE IF EXISTS {upcoming}")
-            table.register(self.database, f"{self.name}_next")
-            spark.sql(f"DROP TABLE {name}")
-            spark.sql(f"ALTER TABLE {upcoming} RENAME TO {name}")
-
-    def _location(self, name: str) -> str:
-        details = self.layout.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-        return next(row.data_type for row in details if row.col_name == "Location")
+        self.published().take_name(self.database, self.name)
 
     def _files(self) -> Files:
         return Files(self.layout.spark, self.layout.path)

@@ -52,7 +52,7 @@ def refresh_marts(
         _refresh_coins(warehouse, coin_days, days)
         warehouse.rebuild_mart("dim_sentiment", models.dim_sentiment)
         _upsert_facts(fact, affected_facts(models, coin_days, days))
-        fact.register(warehouse.schema_name("marts"), "fact_trades")
+        fact.take_name(warehouse.schema_name("marts"), "fact_trades")
         state.built_from.overwrite(now)
     return fact.read()
 

@@ -26,6 +26,7 @@ from tickmart.sources.schemas import Schema, ddl
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_UNLISTED_FOLDERS = ("spark.sql.hive.manageFilesourcePartitions", "false")
 
 
 @dataclass(eq=False)
@@ -145,22 +146,45 @@ class ParquetTable:
         If the catalog knows the table, only the ``touched`` folders are announced and none is
         listed. Do that before writing to them, so that no stop can leave their rows unannounced.
         """
-        if not self.exists():
-            self._files.make_folder(self.path)
-        location, table = self._files.absolute(self.path), f"`{database}`.`{name}`"
-        create_schema(self.spark, database, location.rpartition("/")[0])
-        is_new = not self.spark.catalog.tableExists(table)
-        if is_new:
-            layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {table} ({ddl(self.schema)}) "
-                f"USING parquet {layout} LOCATION {_quoted(location)}"
-            )
+        table, is_new = f"`{database}`.`{name}`", self._create(database, name)
         if self.partition_by and (folders := self._folders_to_announce(touched, is_new)):
             specs = {f"PARTITION ({self._partition_spec(folder)})" for folder in folders}
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs)}")
         self.spark.catalog.refreshTable(table)
 
+    def take_name(self, database: str, name: str) -> None:
+        """Make a catalog name, new or not, stand for this table in one step: no lookup misses it.
+
+        The catalog keeps no list of the folders, which would have to be moved one by one. Only an
+        entry with other columns, or one that has such a list, is dropped first. No file is removed.
+        """
+        spark, table = self.spark, f"`{database}`.`{name}`"
+        if spark.catalog.tableExists(table):
+            details = dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect())
+            same_columns = dict(spark.table(table).dtypes) == dict(self.schema)
+            if not same_columns or "Partition Provider" in details:
+                spark.sql(f"DROP TABLE {table}")
+        with temporary_setting(spark, *_UNLISTED_FOLDERS):
+            is_new = self._create(database, name)
+        if not is_new:
+            location = _quoted(self._files.absolute(self.path))
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+
+    def _create(self, database: str, name: str) -> bool:
+        """Create the folder, the schema and the catalog entry. Returns whether the entry is new."""
+        if not self.exists():
+            self._files.make_folder(self.path)
+        location, table = self._files.absolute(self.path), f"`{database}`.`{name}`"
+        create_schema(self.spark, database, location.rpartition("/")[0])
+        if self.spark.catalog.tableExists(table):
+            return False
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {table} ({ddl(self.schema)}) "
+            f"USING parquet {layout} LOCATION {_quoted(location)}"
+        )
+        return True
+
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.path)
