@@ -74,6 +74,47 @@ def test_an_impossible_target_gets_the_least_squares_answer(spark, caplog):
     assert rates == pytest.approx([2, 0], abs=0.1) and "cannot be met" in caplog.text
 
 
+@pytest.mark.parametrize("tokens", [[10, 990], [19] + [999] * 19, [1, 10**10]])
+def test_a_tiny_domain_reaches_its_target(spark, caplog, tokens):
+    rows = zip(tokens, np.eye(len(tokens)).tolist())
+    _, rates = fitted(spark, rows, MixTarget({str(n): 1 for n in range(len(tokens))}))
+    assert rates * tokens / sum(tokens) == pytest.approx(1 / len(tokens), abs=1e-4)
+    assert "cannot be met" not in caplog.text
+
+
+def test_a_tiny_domain_that_others_faintly_resemble_reaches_its_target(spark):
+    random = np.random.default_rng(0)
+    posteriors = np.vstack([random.dirichlet([5, 5, 0.02], 500), [0.005, 0.005, 0.99]])
+    tokens = np.append(random.integers(0, 90_000, 500), 1)
+    rows = zip(tokens.tolist(), posteriors.tolist())
+    _, rates = fitted(spark, rows, MixTarget({"a": 1, "b": 1, "c": 2}))
+    shares = (rates * tokens) @ posteriors / tokens.sum()
+    assert shares == pytest.approx([0.25, 0.25, 0.5], abs=1e-4)
+
+
+def test_rates_are_bounded_on_request(spark, caplog):
+    rows = [(10, [1.0, 0.0]), (990, [0.0, 1.0])]
+    _, rates = fitted(spark, rows, MixTarget({"a": 1, "b": 1}, most_rate=4))
+    assert rates == pytest.approx([4, 500 / 990], abs=1e-3) and "cannot be met" in caplog.text
+
+
+def test_a_source_with_a_thousandth_of_the_tokens_gets_its_share(spark, classifier):
+    names = ["web"] * 899 + ["news"] * 100 + ["code"]
+    rows = [(n, prose(-n, 30, LETTERS[name]), name) for n, name in enumerate(names)]
+    found = mix(table(spark, SOURCED, rows).coalesce(2), classifier).collect()
+    sources = Counter(row.source for row in found)
+    assert [sources[name] for name in LETTERS] == pytest.approx([333] * 3, abs=35)
+
+
+def test_many_copies_are_exact_and_spread_over_tasks(spark, classifier):
+    rows = [(n, prose(n, 30, own), name) for n, (name, own) in enumerate(LETTERS.items())]
+    documents = table(spark, SOURCED, rows).coalesce(1)
+    target = MixTarget({"code": 5000, "news": 17, "web": 16}, tokens=30 * 5033)
+    found = mix(documents, classifier, target).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in found) == dict(zip(rows, [5000, 17, 16]))
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
 def test_a_hot_domain_is_thinned_and_rows_stay_unchanged(spark, classifier):
     names = ["web"] * 400 + ["news"] * 100 + ["code"] * 100
     rows = [(n, prose(-n, 30, LETTERS[name]), None, name) for n, name in enumerate(names)]

@@ -2,7 +2,9 @@
 
 A document belongs to every domain in part, by its posteriors. Sampled at rate r, it is expected to
 add r times its tokens times its posterior to each. The rates are fitted by projected gradient
-descent on the squared distance of those totals from the targets, starting from equal rates.
+descent on the squared distance of those totals from the targets, starting from equal rates. A rate
+that has risen moves in proportion to its size. Otherwise a tiny domain would need steps so long
+that they upset all other rates, and the fit would stall.
 
 A document's gradient is its posteriors times one vector that all documents share. Its rate is
 therefore a function of its posteriors and the list of those vectors, so no table of rates is ever
@@ -12,6 +14,7 @@ rewritten or joined: a step takes two passes over the memberships, each returnin
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -34,19 +37,22 @@ _DAMPINGS = (1e-9, 1e-3, 3e-2, 10.0)
 _LENGTHS = (0.25, 1.0, 2.0, 4.0, 16.0, 64.0)
 # A step that lowers the squared distance by less than this share shows that the fit has settled.
 _LEAST_GAIN = 2e-3
+# A task turns one row into at most this many. Further copies are made by further tasks.
+_FAN_OUT = 16
 
 
 @dataclass(frozen=True)
 class MixTarget:
     """The wanted ``weights`` of domains, or equal ones, and ``tokens``, or as many as now.
 
-    A domain without a weight gets none. No document is repeated more than ``most_rate`` times. The
-    fit ends when no domain is further from its target than ``tolerance`` of all tokens.
+    A domain without a weight gets none. Rates have no upper bound unless ``most_rate`` sets one,
+    which can leave a small domain short. The fit ends when no domain is further from its target
+    than ``tolerance`` of all tokens.
     """
 
     weights: Mapping[str, float] | None = None
     tokens: float | None = None
-    most_rate: float = 16.0
+    most_rate: float = math.inf
     tolerance: float = 1e-4
 
     def totals(self, domains: list[str], corpus_tokens: float) -> np.ndarray:
@@ -74,15 +80,24 @@ class RateFit:
         """The rate of each row of posteriors."""
         rates = np.full(len(posteriors), self.start)
         for step in self.steps:
-            rates = np.clip(rates - posteriors @ step, 0, self.most_rate)
+            rates = self.moved(rates, posteriors @ step)
         return rates
 
+    def paces(self, rates: np.ndarray) -> np.ndarray:
+        """How far each rate moves for a gradient of 1."""
+        return np.maximum(rates, self.start)
+
+    def moved(self, rates: np.ndarray, gradients: np.ndarray) -> np.ndarray:
+        """The rates after one step, held within their bounds."""
+        return np.clip(rates - self.paces(rates) * gradients, 0, self.most_rate)
+
     def rate(self, posteriors: Column) -> Column:
         """The same as ``rates``, as a column expression."""
 
         def descend(own: Column) -> Column:
             def take(rate: Column, step: Column) -> Column:
-                moved = rate - total(F.zip_with(own, step, lambda share, size: share * size))
+                gradient = total(F.zip_with(own, step, lambda share, size: share * size))
+                moved = rate - F.greatest(rate, F.lit(self.start)) * gradient
                 return F.least(F.greatest(moved, F.lit(0.0)), F.lit(self.most_rate))
 
             steps = F.array(*map(numbers, self.steps)).cast("array<array<double>>")
@@ -104,19 +119,22 @@ def fit_rates(memberships: DataFrame, domains: list[str], target: MixTarget) ->
         return posteriors, posteriors * batch["n_tokens"].to_numpy()[:, None]
 
     def overlap_among_free(fit: RateFit | None) -> np.ndarray:
-        """How domains share the tokens of all documents, or of those whose rate is at no bound."""
+        """How domains share the tokens of all documents, or, by pace, of those at no bound."""
 
         def overlap_in(batch: pa.RecordBatch) -> np.ndarray:
             posteriors, tokens = split(batch)
-            free = ~np.isin(fit.rates(posteriors), (0, fit.most_rate)) if fit else slice(None)
-            return tokens[free].T @ posteriors[free]
+            if fit is None:
+                return tokens.T @ posteriors
+            rates = fit.rates(posteriors)
+            free = ~np.isin(rates, (0, fit.most_rate))
+            return (tokens[free].T * fit.paces(rates[free])) @ posteriors[free]
 
         return sum_over_batches(rows, (len(domains), len(domains)), overlap_in)
 
     def totals_after(fit: RateFit, steps: np.ndarray) -> np.ndarray:
         def totals_in(batch: pa.RecordBatch) -> np.ndarray:
             posteriors, tokens = split(batch)
-            return np.clip(fit.rates(posteriors) - steps @ posteriors.T, 0, fit.most_rate) @ tokens
+            return fit.moved(fit.rates(posteriors), steps @ posteriors.T) @ tokens
 
         return sum_over_batches(rows, steps.shape, totals_in)
 
@@ -127,7 +145,8 @@ def fit_rates(memberships: DataFrame, domains: list[str], target: MixTarget) ->
         return RateFit(1.0, (), target.most_rate, wanted, present)
     start = float(min(wanted.sum() / present.sum(), target.most_rate))
     fit = RateFit(start, (), float(target.most_rate), wanted, start * present)
-    scale = np.linalg.eigvalsh(overlap)[-1]
+    overlap = start * overlap
+    scale = np.linalg.eigvalsh(overlap)[-1] or 1.0
     while (gap := np.abs(fit.expected - wanted).max()) > target.tolerance * wanted.sum():
         overlap = overlap_among_free(fit) if fit.steps else overlap
         steps = _steps_to_try(overlap / scale, (fit.expected - wanted) / scale)
@@ -165,12 +184,21 @@ def mix(
     tag: str | None = "source",
     seed: int = 0,
 ) -> DataFrame:
-    """Each row, unchanged, as often as ``plan_mix`` gives it copies."""
+    """Each row, unchanged, as often as ``plan_mix`` gives it copies.
+
+    Only rows with many copies are shuffled, so that no single task writes a small domain's share.
+    """
     members = _members(documents, classifier, tag, seed)
     # Classifying the texts a second time costs less than storing or shuffling them.
-    fit = fit_rates(checkpoint(members.drop("row", "draw")), classifier.domains, target)
-    each_copy = F.explode(F.array_repeat(F.lit(0), "copies"))
-    return _with_copies(members, fit).select("row", each_copy).select("row.*")
+    memberships = checkpoint(members.drop("row", "draw"))
+    fit = fit_rates(memberships, classifier.domains, target)
+    top_rate = memberships.agg(F.max(fit.rate(F.col("posteriors")))).first()[0] or 0.0
+    counted = _with_copies(members, fit).select("row", "copies")
+    if top_rate > _FAN_OUT:
+        many = F.col("copies") > _FAN_OUT
+        counted = counted.where(~many).unionByName(_spread(counted.where(many), top_rate))
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return counted.select("row", each_copy).select("row.*")
 
 
 def _members(
@@ -188,10 +216,25 @@ def _members(
 
 def _with_copies(members: DataFrame, fit: RateFit) -> DataFrame:
     rated = members.withColumn("rate", fit.rate(F.col("posteriors")))
-    copies = F.floor(F.col("rate") + F.col("draw")).cast("int")
+    copies = F.floor(F.col("rate") + F.col("draw"))
     return rated.withColumn("copies", copies).drop("draw")
 
 
+def _spread(counted: DataFrame, top_rate: float, size: int = _FAN_OUT) -> DataFrame:
+    """Deal each row's positive ``copies`` out to tasks in parts of at most ``size``.
+
+    Larger parts are dealt out first, so that making the parts is shared among tasks too.
+    """
+    if top_rate <= size:
+        return counted
+    larger = _spread(counted, top_rate, size * _FAN_OUT)
+    left = F.sequence(F.col("copies"), F.lit(1), F.lit(-size))
+    part = F.explode(F.transform(left, lambda copies: F.least(copies, F.lit(size))))
+    # With a stated number of tasks, Spark does not merge them for their few bytes.
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return larger.select("row", part.alias("copies")).repartition(tasks)
+
+
 def _steps_to_try(overlap: np.ndarray, excess: np.ndarray) -> np.ndarray:
     identity = np.eye(len(excess))
     directions = [np.linalg.solve(overlap + damping * identity, excess) for damping in _DAMPINGS]
