@@ -75,6 +75,32 @@ def test_checksums_and_context_decide_the_added_spans(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def test_context_reaches_past_a_neighbouring_match(spark):
+    # The numbers are made up for the test.
+    cases = {
+        "Call 222-555-0100 or 222-555-0199": "Call <LOCAL_PHONE> or <LOCAL_PHONE>",
+        "222-555-0100 222-555-0199 (fax)": "<LOCAL_PHONE> <LOCAL_PHONE> (fax)",
+        "routing 123456780, 123456780": "routing <BANK_ROUTING>, <BANK_ROUTING>",
+        "order 123-45-6789 or 123-45-6780": "order 123-45-6789 or 123-45-6780",
+    }
+    redacted = redact_personal_data(table(spark, TEXTS, enumerate(cases)))
+    assert [row.text for row in redacted.collect()] == list(cases.values())
+
+
+def test_context_has_the_same_width_anywhere_in_a_text(spark):
+    # The numbers are made up for the test.
+    pair = "222-555-0100, 222-555-0199"
+    cases = {
+        f"call{' ' * 22}{pair}": 2,
+        f"call{' ' * 23}{pair}": 1,
+        f"{pair}{' ' * 3}fax": 2,
+        f"{pair}{' ' * 4}fax": 1,
+    }
+    leads = [0, *range(980, 1030), 2040]
+    found = spans_of(spark, ["🙂" * lead + text for lead in leads for text in cases])
+    assert [len(spans) for spans in found] == [*cases.values()] * len(leads)
+
+
 def test_redaction_of_overlapping_many_and_no_spans(spark):
     changed = {
         "🙂 a@b.org, 10.0.0.1.": "🙂 <EMAIL>, <IP>.",

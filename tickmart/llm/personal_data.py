@@ -214,14 +214,17 @@ def spans_in(
 def _spans_of_kind(text: Column, recognizer: Recognizer, rank: int) -> Column:
     """The confirmed and scored matches, or null. Offsets are sums over matches and their gaps."""
 
-    def span(value: Column, end: Column, before: Column, after: Column) -> Column:
-        nearby = F.concat_ws(
-            " ", F.right(before, F.lit(CONTEXT_BEFORE)), F.left(after, F.lit(CONTEXT_AFTER))
+    def span(value: Column, end: Column, chunks: Column) -> Column:
+        start = end - F.length(value)
+        before = _between(chunks, F.greatest(start - CONTEXT_BEFORE, F.lit(0)), start)
+        after = _between(chunks, end, end + CONTEXT_AFTER)
+        hints = let(
+            F.concat_ws(" ", before, after),
+            lambda nearby: _mentions(nearby, recognizer.context) - _mentions(nearby, _IMPERSONAL),
         )
-        hints = _mentions(nearby, recognizer.context) - _mentions(nearby, _IMPERSONAL)
         score = F.least(F.greatest(recognizer.score + CONTEXT_WEIGHT * hints, F.lit(0)), F.lit(1))
         fields = {
-            "start": end - F.length(value),
+            "start": start,
             "rank": F.lit(rank),
             "end": end,
             "kind": F.lit(recognizer.kind),
@@ -234,7 +237,10 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, rank: int) -> Column:
     def locate(values: Column, gaps: Column) -> Column:
         lengths = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         ends = running(lengths, lambda earlier, own: earlier + own)
-        spans = F.transform(ends, lambda end, at: span(values[at], end, gaps[at], gaps[at + 1]))
+        spans = let(
+            _in_chunks(text),
+            lambda chunks: F.transform(ends, lambda end, at: span(values[at], end, chunks)),
+        )
         return F.filter(spans, lambda found: found.isNotNull())
 
     def if_any(values: Column) -> Column:
@@ -257,22 +263,28 @@ def _before(reached: Column, place: Column) -> Column:
     return F.coalesce(F.get(reached, place - 1), F.lit(0))
 
 
-def _replace_spans(text: Column, spans: Column) -> Column:
+def _in_chunks(text: Column) -> Column:
     """Finding an offset in UTF-8 means counting from the start, so parts are cut out of chunks."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)
 
-    def rebuild(chunks: Column, reached: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            numbers = F.sequence((start / _CHUNK).cast("int"), (end / _CHUNK).cast("int"))
-            around = F.array_join(F.transform(numbers, lambda number: F.get(chunks, number)), "")
-            return F.substr(around, start % _CHUNK + 1, end - start)
 
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` up to ``end``, which may lie beyond its last character."""
+    numbers = F.sequence((start / _CHUNK).cast("int"), (end / _CHUNK).cast("int"))
+    around = F.array_join(F.transform(numbers, lambda number: F.get(chunks, number)), "")
+    return F.substr(around, start % _CHUNK + 1, end - start)
+
+
+def _replace_spans(text: Column, spans: Column) -> Column:
+    def rebuild(chunks: Column, reached: Column) -> Column:
         def up_to(span: Column, place: Column) -> Column:
             done = _before(reached, place)
             mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mark))
+            kept = _between(chunks, done, span["start"])
+            return F.when(span["start"] >= done, F.concat(kept, mark))
 
         rest = F.substr(text, F.element_at(reached, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    in_chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)
+    in_chunks = _in_chunks(text)
     return let(in_chunks, lambda chunks: let(_reach(spans), lambda ends: rebuild(chunks, ends)))
