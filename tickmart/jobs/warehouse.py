@@ -34,6 +34,7 @@ from tickmart.sources.inputs import literal_table
 from tickmart.sources.parquet_table import ParquetTable
 from tickmart.sources.raw_ticks import RawTicks
 from tickmart.sources.schemas import RAW_MARKETS, RAW_SENTIMENT, RAW_TRADES, Schema
+from tickmart.sources.small_folders import SmallFolderTable
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +87,7 @@ class Warehouse:
             "hour": epoch_hour("trade_time_ms"),
         }
         schema = {**schema, "pair": "string", "dt": "date", "hour": "int"}
-        return self.table(path, schema, partition_by=list(folders), derived=folders)
+        return SmallFolderTable(self.spark, f"{self.root}/{path}", schema, list(folders), folders)
 
     @cached_property
     def landing(self) -> dict[str, ParquetTable]:

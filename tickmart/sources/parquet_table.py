@@ -23,7 +23,7 @@ from tickmart.sources.files import Files
 from tickmart.sources.inputs import literal_table
 from tickmart.sources.schemas import Schema, ddl
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _UNLISTED_FOLDERS = ("spark.sql.hive.manageFilesourcePartitions", "false")
@@ -98,7 +98,7 @@ class ParquetTable:
         same_row = list(dict.fromkeys([*self.partition_by, *key]))
 
         def upserted(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return _join_keys(stored, new.select(same_row), "anti").union(new)
+            return join_keys(stored, new.select(same_row), "anti").union(new)
 
         self.merge(rows, upserted)
 
@@ -113,7 +113,7 @@ class ParquetTable:
         rows, folders = self._conform(rows), list(self.partition_by)
 
         def replaced(stored: DataFrame) -> DataFrame:
-            kept = _join_keys(stored, scope, "anti").union(rows)
+            kept = join_keys(stored, scope, "anti").union(rows)
             emptied = scope.select(folders).subtract(kept.select(folders).distinct())
             return kept.unionByName(emptied, allowMissingColumns=True)
 
@@ -217,13 +217,13 @@ class ParquetTable:
         keys = touched.select([name for name in self.partition_by if name in touched.columns])
         listed = few_distinct(keys, self.most_named_folders)
         if listed is None:
-            return _join_keys(self.read(), keys.distinct(), "semi")
+            return join_keys(self.read(), keys.distinct(), "semi")
         folders = self._files.with_matches([self._folder(key.asDict()) for key in listed])
         return self._scan(folders) if folders else None
 
     def _folder(self, key: Mapping[str, object]) -> str:
         values = ((column, key.get(column, "*")) for column in self.partition_by)
-        names = (f"{column}={_NULL_FOLDER if value is None else value}" for column, value in values)
+        names = (f"{column}={NULL_FOLDER if value is None else value}" for column, value in values)
         return "/".join([self.path, *names])
 
     def _folders_to_announce(self, touched: DataFrame | None, is_new: bool) -> list[str]:
@@ -234,7 +234,7 @@ class ParquetTable:
     def _partition_spec(self, folder: str) -> str:
         levels = (level.split("=") for level in folder.split("/")[-len(self.partition_by) :])
         return ", ".join(
-            f"{key} = {'NULL' if value == _NULL_FOLDER else _quoted(value)}"
+            f"{key} = {'NULL' if value == NULL_FOLDER else _quoted(value)}"
             for key, value in levels
         )
 
@@ -279,7 +279,7 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION {_quoted(location)}")
 
 
-def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``keys``, in which null matches null."""
     same = F.expr(" AND ".join(f"rows.`{name}` <=> keys.`{name}`" for name in keys.columns))
     return rows.alias("rows").join(keys.alias("keys"), same, how)
