@@ -112,6 +112,20 @@ def test_a_flush_adds_a_file_and_rewrites_only_a_corrected_folder(warehouse, mon
     assert [file.parts[-3] for file in before & files_under(job.table.path)] == ["dt=2024-01-10"]
 
 
+def test_a_flush_of_many_folders_opens_no_other_folder(warehouse):
+    job = TradeLanding(warehouse)
+    job.table.most_named_folders = 1
+    flush_each(job, [trade_message(1, 1, 0, 5.0), trade_message(2, 1, 0, 5.0, s="ETHUSDT")])
+    (other,) = files_under(f"{job.table.path}/pair=ETHUSDT")
+    content = other.read_bytes()
+    # This content is made up for the test: opening the file would fail.
+    other.write_text("cut off")
+    flush_each(job, [trade_message(3, 1, 0, 6.0), trade_message(4, 2, MIDNIGHT, 7.0)])
+    other.write_bytes(content)
+    expected = [("BTCUSDT", 1, 6.0), ("BTCUSDT", 2, 7.0), ("ETHUSDT", 1, 5.0)]
+    assert_same_rows(job.read().select("symbol", "trade_id", "price"), expected)
+
+
 @pytest.mark.parametrize("kind", [MinuteBars, TradeBursts])
 def test_a_flush_of_one_tick_writes_only_that_ticks_folders(warehouse, kind):
     times = [MIDNIGHT + day * 86_400_000 + offset for day in range(4) for offset in (0, 7_200_000)]

@@ -60,6 +60,12 @@ class SmallFolderTable(ParquetTable):
         rows = self._rows_of(choose(self._files_in(self.spark.range(1)))) if self.exists() else None
         return self._no_rows().withColumn("file", F.lit("")) if rows is None else rows
 
+    def _stored_in(self, touched: DataFrame) -> DataFrame | None:
+        if not (self.exists() and self._mounted(self.path)):
+            return super()._stored_in(touched)
+        rows = self._rows_of(self._files_in(touched))
+        return None if rows is None else rows.drop("file")
+
     def _mounted(self, path: str) -> str | None:
         """The path as the operating system knows it, or None if only Hadoop can reach it."""
         scheme, _, location = self._files.absolute(path).partition(":")
