@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
-from tests.rows import frame, trade_message, write_table
+from tests.rows import frame, ms, tick, trade_message, write_table
 from tests.support import assert_same_rows, files_under
-from tickmart.jobs import rebuild
+from tickmart.jobs import rebuild, ticks
 from tickmart.sources import small_folders
 from tickmart.sources.inputs import literal_table, stream_table
 from tickmart.sources.parquet_table import ParquetTable
@@ -102,3 +102,11 @@ def test_a_rebuild_leaves_the_hourly_folders_to_tasks(spark, warehouse, tmp_path
     landing = warehouse.landing["trades"]
     assert len(files_under(landing.path)) == warehouse.raw["trades"].read().count() == 30
     assert committed == [] and landing.read().inputFiles() == []
+
+
+def test_refiling_commits_only_the_folders_that_it_replaces(spark, warehouse, committed):
+    rows = [tick(pair, 1, ms("2024-03-10"), 5.0) for pair in ("BTCUSDT", "ETHUSDT", "SOLUSDT")]
+    ticks.rebucket_landing(warehouse, frame(spark, "landed_trades", rows[:1]))
+    folders = ticks.rebucket_landing(warehouse, frame(spark, "landed_trades", rows))
+    assert_same_rows(folders.select("symbol", "row_count"), [(row["symbol"], 1) for row in rows])
+    assert committed == [1]

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from tickmart.session import SMALL_TASKS, checkpoint, temporary_setting
 from tickmart.sources.inputs import literal_table
-from tickmart.sources.parquet_table import NULL_FOLDER, ParquetTable
+from tickmart.sources.parquet_table import NULL_FOLDER, ParquetTable, join_keys
 
 _BATCH_ROWS = 10_000
 _BATCH_FILES = 500
@@ -60,6 +60,18 @@ class SmallFolderTable(ParquetTable):
         rows = self._rows_of(choose(self._files_in(self.spark.range(1)))) if self.exists() else None
         return self._no_rows().withColumn("file", F.lit("")) if rows is None else rows
 
+    def overwrite_folders(self, rows: DataFrame) -> None:
+        if not self._mounted(self.path):
+            super().overwrite_folders(rows)
+            return
+        rows = self._conform(rows)
+        if self.exists():
+            filled = self._files_in(rows).select(*self.partition_by)
+            if not filled.isEmpty():
+                self._write(join_keys(rows, filled, "semi"), "overwrite")
+                rows = join_keys(rows, filled, "anti")
+        self._write(rows, "append")
+
     def _stored_in(self, touched: DataFrame) -> DataFrame | None:
         if not (self.exists() and self._mounted(self.path)):
             return super()._stored_in(touched)
