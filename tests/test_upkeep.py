@@ -96,3 +96,15 @@ def test_old_dates_are_archived_once_despite_a_stop_and_a_late_file(spark, wareh
         ("BTC", "landing", 1, 1, 1, recent, recent),
     ]
     assert_same_rows(zone.contents().drop("dt"), expected)
+
+
+def test_a_retired_file_is_never_opened_again(spark, warehouse):
+    zone, today = TieredLanding(warehouse), date(2024, 6, 1)
+    rows = [tick("BTC", 1, ms("2024-03-03"), 1.0), tick("BTC", 2, ms("2024-03-04"), 1.0)]
+    zone.hourly.append(frame(spark, "landed_trades", rows))
+    assert zone.archive_old(today) == 1
+    (retired,) = files_under(f"{zone.hourly.path}/dt=2024-03-03")
+    # This content is made up for the test: opening the file would fail.
+    retired.write_text("cut off")
+    assert zone.archive_old(today) == 0
+    assert_same_rows(zone.contents().select("tier", "row_count"), [("archive", 1), ("landing", 1)])

@@ -13,8 +13,8 @@ from tickmart.functions.numbers import exact_sum
 from tickmart.jobs.warehouse import Warehouse
 from tickmart.operators.selection import broadcast_if_small, restrict_to
 from tickmart.session import checkpoint
-from tickmart.sources.parquet_table import ParquetTable
 from tickmart.sources.schemas import LANDED_TRADES
+from tickmart.sources.small_folders import SmallFolderTable
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,8 @@ class TieredLanding:
         folders = {"pair": pair_folder(F.upper("symbol"))}
         layout = {"partition_by": ["dt", "pair", "flush_hour"], "derived": folders}
         schema = LANDED_TRADES | {"pair": "string"}
-        self.hourly = warehouse.table("landing/flushed_trades", schema, **layout)
+        path = f"{warehouse.root}/landing/flushed_trades"
+        self.hourly = SmallFolderTable(warehouse.spark, path, schema, **layout)
         self.archive = warehouse.table(
             "archive/trades",
             LANDED_TRADES | {"file": "string"},
@@ -44,10 +45,17 @@ class TieredLanding:
         )
         self.retired = warehouse.table("archive/retired_files", {"dt": "date", "file": "string"})
 
-    def landed(self) -> DataFrame:
-        """The rows of the hourly files that are not retired, each with its ``file``."""
-        retired = broadcast_if_small(self.retired.read().select("file"))
-        return _with_file(self.hourly).join(retired, "file", "anti").select(*self.archive.schema)
+    def landed(self, through: date | None = None) -> DataFrame:
+        """The rows of the hourly files that are not retired, each with its ``file``.
+
+        Retired files, and those of dates after ``through``, are not opened.
+        """
+
+        def wanted(files: DataFrame) -> DataFrame:
+            dated = files.where(F.col("dt") <= through) if through else files
+            return dated.join(self.retired.read().select("file"), "file", "anti")
+
+        return self.hourly.read_files(wanted).select(*self.archive.schema)
 
     def read(self) -> DataFrame:
         """Every row once, with the ``tier`` that it lies in: landing or archive."""
@@ -61,7 +69,7 @@ class TieredLanding:
         Later dates are not read. A stopped run is completed by the next, and doubles nothing.
         """
         self.archive.recover()
-        old = checkpoint(self.landed().where(F.col("dt") <= today - timedelta(age_days)))
+        old = checkpoint(self.landed(through=today - timedelta(age_days)))
         expected = checkpoint(_digests(old))
         if expected.isEmpty():
             return 0
@@ -89,14 +97,6 @@ class TieredLanding:
         )
 
 
-def _with_file(table: ParquetTable) -> DataFrame:
-    """Add the path of each row's file within the table."""
-    if not table.exists():
-        return table.read().withColumn("file", F.lit(""))
-    levels = len(table.partition_by) + 1
-    return table.read().withColumn("file", F.substring_index("_metadata.file_path", "/", -levels))
-
-
 def _digests(rows: DataFrame) -> DataFrame:
     checksum = exact_sum(F.xxhash64(*LANDED_TRADES)).alias("checksum")
     return rows.groupBy("dt", "file").agg(F.count("*").alias("row_count"), checksum)
