@@ -1,11 +1,13 @@
 """Views last and equal their models, and marts stay readable while they are rebuilt."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import frame, ms, score, snapshot, tick
-from tests.support import assert_same_rows, files_under
+from tests.support import assert_same_rows, files_under, physical_plan
 from tickmart.jobs.build import materialize_models
 from tickmart.jobs.release import changed_rows, republish_marts
 from tickmart.models.views import VIEWS
@@ -25,6 +27,30 @@ def test_another_session_reads_views_that_equal_the_models(spark, warehouse, odd
         assert_same_rows(view, getattr(models, name))
 
 
+def test_counting_a_view_reads_no_column_that_only_breaks_ties(spark, warehouse):
+    rows = [snapshot("bitcoin", "2024-01-02", price) for price in (7.0, 8.0)]
+    warehouse.raw["markets"].append(frame(spark, "raw_markets", rows))
+    models = warehouse.models(frame(spark, "pair_coins", []))
+    views = materialize_models(warehouse, models, ["staging", "intermediate"])
+    for name in ("stage_markets", "coin_daily_metrics"):
+        counted = views[name].groupBy().count()
+        assert "circulating_supply" not in physical_plan(counted)
+        assert_same_rows(counted, [[1]])
+
+
+def test_marts_are_built_without_the_bars_of_unmapped_pairs(spark, warehouse):
+    pairs = frame(spark, "pair_coins", [{"symbol": "BTCUSDT", "coin_id": "bitcoin"}])
+    ticks = [tick(pair, 1, ms("2024-01-02"), 9.0) for pair in ("btcusdt", "ETHUSDT")]
+    snapshots = [snapshot("bitcoin", "2024-01-02", 7.0)]
+    warehouse.raw["trades"].append(frame(spark, "raw_trades", ticks))
+    warehouse.raw["markets"].append(frame(spark, "raw_markets", snapshots))
+    models = warehouse.models(pairs, TODAY)
+    trap = F.expr("IF(symbol = 'ETHUSDT', raise_error('summed in vain'), quantity)")
+    trapped = replace(models, raw_trades=models.raw_trades.withColumn("quantity", trap))
+    fact = materialize_models(warehouse, trapped, ["marts"])["fact_trades"]
+    assert_same_rows(fact.select("close_price", "trade_count"), [(9.0, 1)])
+
+
 def test_a_failed_write_leaves_the_published_mart(spark, warehouse):
     def coins(expression):
         columns = [f"{expression} AS {name}" for name in ("coin_key", "coin_id", "symbol", "name")]

@@ -32,7 +32,7 @@ def build_marts(
     A failed check withdraws nothing but marks the run failed. The report has one row per model,
     with the rows read back from it and its failed checks.
     """
-    published = materialize_models(warehouse, models, layers, refreshable)
+    published = materialize_models(warehouse, models, layers, refreshable, pin=Models.pinned)
     checks_and_counts = [*_checks_on(published), *map(count_rows, published)]
     results = checkpoint(quality_report(published, checks_and_counts))
     is_count = F.col("check_name") == ROW_COUNT
@@ -55,6 +55,7 @@ def materialize_models(
     layers: Sequence[str] = tuple(LAYERS),
     refreshable: bool = True,
     before_publishing: Callable[[Mapping[str, DataFrame]], None] | None = None,
+    pin: Callable[[Models], Models] = Models.pinned_for_marts,
 ) -> dict[str, DataFrame]:
     """Publish the models of the given layers, and return their rows by name.
 
@@ -62,6 +63,7 @@ def materialize_models(
     written beside the published ones and shown to ``before_publishing``; if anything fails by then,
     readers notice nothing. They are then swapped in, the dimensions before the fact so that its
     keys always resolve. Turn ``refreshable`` off if the raw tables are not in folders by day.
+    ``pin`` computes once what the marts share; ``Models.pinned`` suits a caller who reads all bars.
     """
     names = [model for model, layer in LAYER_OF.items() if layer in layers]
     if views := [name for name in names if name in VIEWS]:
@@ -69,7 +71,7 @@ def materialize_models(
     if "marts" not in layers:
         return {name: warehouse.spark.table(warehouse.model_name(name)) for name in names}
 
-    computed, state = models.pinned(), BuildState(warehouse)
+    computed, state = pin(models), BuildState(warehouse)
     marts = {name: warehouse.mart(name) for name in LAYERS["marts"]}
     steps = [partial(mart.write_aside, getattr(computed, name)) for name, mart in marts.items()]
     written = dict(zip(marts, side_by_side(warehouse.spark, steps)))

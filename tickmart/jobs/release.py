@@ -14,6 +14,7 @@ from tickmart.functions.numbers import finite
 from tickmart.jobs.build import materialize_models
 from tickmart.jobs.warehouse import Warehouse
 from tickmart.models.lineage import LAYER_OF
+from tickmart.session import side_by_side
 from tickmart.sources.inputs import literal_table
 
 # Sums in another order differ by far less than this share, and real changes by far more.
@@ -39,9 +40,13 @@ def republish_marts(
     before, during, changed = _rows_that_readers_see(warehouse), {}, {}
 
     def compare(written: Mapping[str, DataFrame]) -> None:
-        during.update(_rows_that_readers_see(warehouse))
         old = warehouse.marts
-        changed.update(_counts({n: changed_rows(old[n].read(), new) for n, new in written.items()}))
+        differing = {name: changed_rows(old[name].read(), new) for name, new in written.items()}
+        steps = [
+            lambda: during.update(_rows_that_readers_see(warehouse)),
+            lambda: changed.update(_counts(differing)),
+        ]
+        side_by_side(warehouse.spark, steps)
 
     if load_arrivals:
         load_arrivals()

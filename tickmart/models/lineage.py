@@ -103,6 +103,19 @@ class Models:
         models.stage_markets, models.daily_ohlcv = side_by_side(self.spark, steps)
         return models
 
+    def pinned_for_marts(self) -> Models:
+        """The same models with the coin-days computed once, for work that reads only the marts.
+
+        No mart holds a bar of an unmapped pair, so those bars are computed only if they are read.
+        """
+        models = replace(self)
+        ticks = self.raw_trades.withColumn("pair", F.upper("symbol"))
+        mapped = restrict_to(ticks, self.pair_coins.select(F.col("symbol").alias("pair")))
+        bars = checkpoint(metrics.daily_ohlcv(staging.stage_trades(mapped)))
+        models.coin_days = checkpoint(metrics.coin_days(self.stage_markets, bars, self.pair_coins))
+        models.dim_coin = marts.dim_coin(models.coin_days)
+        return models
+
     def for_tickers(self, tickers: Sequence[str]) -> Models:
         """The same models for only the coins that ever had one of the tickers.
 

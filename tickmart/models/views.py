@@ -6,7 +6,7 @@ braces stand for the raw tables and the earlier views.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from tickmart.models.metrics import ROLLING_ROWS, SNAPSHOT_FALLBACKS
 from tickmart.models.staging import STAGED_MARKETS
@@ -23,15 +23,16 @@ def _date(text: str) -> str:
     return f"IF(length({text}) = 10 AND {text} RLIKE '{_DAY}', try_cast({text} AS date), NULL)"
 
 
-def _latest(rows: str, columns: Iterable[str], keys: list[str], required: str) -> str:
+def _latest(rows: str, columns: Collection[str], keys: list[str], required: str) -> str:
+    """An aggregate, not a window: a reader who counts or lists keys then sorts no values."""
     ties = [name for name in columns if name not in (*keys, "ingested_at")]
-    order = ", ".join(f"{name} DESC" for name in ("ingested_at", *ties))
     return f"""
-        SELECT * EXCEPT (place) FROM (
-            SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {order}) AS place
+        SELECT {", ".join(name if name in keys else f"latest.{name}" for name in columns)} FROM (
+            SELECT {", ".join(keys)}, max(struct(ingested_at, {", ".join(ties)})) AS latest
             FROM ({rows})
             WHERE {" AND ".join(f"{name} IS NOT NULL" for name in (*keys, required))}
-        ) WHERE place = 1"""
+            GROUP BY {", ".join(keys)}
+        )"""
 
 
 _SNAPSHOT = {
@@ -65,7 +66,7 @@ VIEWS = {
     "stage_sentiment": _latest(
         f"SELECT {_date('score_date')} AS score_date, score, classification, ingested_at "
         "FROM {sentiment}",
-        ["score", "classification"],
+        ["score_date", "score", "classification", "ingested_at"],
         ["score_date"],
         "score",
     ),
@@ -81,6 +82,8 @@ VIEWS = {
             try_divide(sum(price * quantity), sum(quantity)) AS vwap
         FROM {stage_trades}
         GROUP BY symbol, trade_date""",
+    # The semi join drops unmapped pairs as they are scanned. With a plain = on the dates, Spark
+    # would first parse every tick's date to see that it is not null.
     "coin_daily_metrics": f"""
         SELECT *, avg(close_price) OVER recent AS rolling_7d_avg_price
         FROM (
@@ -88,8 +91,11 @@ VIEWS = {
                 snapshot.coin_id, snapshot.symbol, name, market_date, {_BLENDED}, market_cap_usd,
                 zeroifnull(trade_count) AS trade_count, vwap
             FROM {{stage_markets}} snapshot
-            LEFT JOIN (SELECT * FROM {{daily_ohlcv}} JOIN {{pair_coins}} USING (symbol)) bar
-                ON bar.coin_id = snapshot.coin_id AND trade_date = market_date
+            LEFT JOIN (
+                SELECT * FROM {{daily_ohlcv}}
+                SEMI JOIN {{pair_coins}} USING (symbol)
+                JOIN {{pair_coins}} USING (symbol)
+            ) bar ON bar.coin_id = snapshot.coin_id AND trade_date <=> market_date
         )
         WINDOW recent AS (
             PARTITION BY coin_id ORDER BY market_date ROWS {ROLLING_ROWS - 1} PRECEDING

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -142,8 +143,11 @@ def feeds_to_fact(spark: SparkSession, folder: str, today: date = REPORTING_DATE
 def _holding(spark: SparkSession, folder: str, *sources: str) -> Warehouse:
     """A new warehouse whose raw tables start as the data folder's."""
     warehouse = Warehouse.scratch(spark)
-    for source in sources:
+
+    def fill(source: str) -> None:
         warehouse.raw[source].append(read_table(spark, folder, f"raw_{source}"))
+
+    side_by_side(spark, [partial(fill, source) for source in sources])
     return warehouse
 
 

@@ -98,8 +98,10 @@ class RawTicks(ParquetTable):
             ends = F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id")
             return stored.union(new).groupBy(*_BLOCK, "dt").agg(*ends)
 
-        dated = identified(rows).withColumns(dict(self.derived))
-        self.id_ranges.merge(checkpoint(_ranges(dated, "dt")), widest)
+        # Grouping by the date's text leaves one date to parse for each range, not for each tick.
+        day = F.substring("trade_time_utc", 1, 10)
+        ranges = _ranges(identified(rows).withColumn("trade_time_utc", day), "trade_time_utc")
+        self.id_ranges.merge(checkpoint(ranges.withColumns(dict(self.derived))), widest)
 
 
 def identified(ticks: DataFrame, *keep: str) -> DataFrame:
